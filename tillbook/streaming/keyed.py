@@ -1,0 +1,47 @@
+"""Upserts into tables that are too large to rewrite for every micro-batch."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.ranking import top_rows
+from tillbook.sources.store import Tables
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one current row for each value of its non-null ``keys``.
+
+    An upsert writes only the changed rows, stamped with the warehouse version, and readers take each key's
+    latest row. After ``max_upserts`` of them a partition is rewritten without its outdated rows, which also
+    bounds the number of rows that one key can have.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    partition_by: str | None = None
+    max_upserts: int = 16
+
+    def read(self, tables: Tables, partitions: Iterable | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those in ``partitions`` whose keys occur in ``matching``."""
+        rows = tables.read(self.name, partitions)
+        if matching is not None:
+            rows = rows.join(matching.select(*self.keys), list(self.keys), "left_semi")
+        return top_rows(rows, [F.desc("version")], 1, self.keys).drop("position", "version")
+
+    def with_stored(self, tables: Tables, changes: DataFrame, partitions: Iterable | None = None) -> DataFrame:
+        """``changes`` together with the current rows for their keys, ready to be combined and upserted."""
+        if self.name not in tables:
+            return changes
+        return changes.unionByName(self.read(tables, partitions, matching=changes).select(*changes.columns))
+
+    def upsert(self, tables: Tables, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` current for their keys, known or new, and return them as stored."""
+        stamp = {"version": F.lit(tables.version)}
+        stored = tables.append(self.name, rows.withColumns(stamp), self.partition_by)
+        if crowded := tables.fragmented(self.name, self.max_upserts):
+            current = self.read(tables, crowded).withColumns(stamp)
+            tables.replace_partitions(self.name, current, self.partition_by, crowded)
+        return stored.drop("version")
