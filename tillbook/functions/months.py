@@ -27,3 +27,8 @@ def month_number(month: Column | str) -> Column:
 def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """How many calendar months ``later`` lies after ``earlier``."""
     return month_number(later) - month_number(earlier)
+
+
+def numbered_month(number: Column) -> Column:
+    """The month that has a given ``month_number``."""
+    return F.last_day(F.make_date(F.floor(number / 12), F.pmod(number, 12) + 1, F.lit(1)))
