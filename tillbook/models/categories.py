@@ -82,7 +82,7 @@ def _range_categories(range_words: DataFrame, max_categories: int, seed: int) ->
     counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(checkpoint(texts.orderBy("range")))
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
     points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    model = KMeans(k=max_categories, seed=seed).fit(points)
+    model = KMeans(k=max_categories, seed=seed, solver="row").fit(points)
 
     centres = np.array([centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)])
     category = F.get(F.lit(name_clusters(centres, vocabulary)), "prediction")

@@ -27,7 +27,8 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
     logged = customers.withColumn("logged", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     points = StandardScaler(inputCol="logged", outputCol="features", withMean=True).fit(logged).transform(logged)
-    clustered = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points).transform(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    clustered = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points).transform(points)
 
     mean_spend = clustered.groupBy("prediction").agg(F.avg("total_revenue").alias("spend")).collect()
     ascending = [row.prediction for row in sorted(mean_spend, key=lambda row: (row.spend, row.prediction))]

@@ -12,10 +12,9 @@ from tillbook.operators import estimates, quality
 from tillbook.operators.selection import Selection
 from tillbook.plans import build, incremental, views
 from tillbook.plans.sales_report import sales_report
-from tillbook.plans.warehouse import QUARANTINE_TABLE, RAW_TABLE, SKETCH_TABLE, SUMMARY_TABLE, Warehouse
+from tillbook.plans.warehouse import QUARANTINE_TABLE, RAW_TABLE, SKETCH_TABLE, SUMMARY_TABLE, Warehouse, new_warehouse
 from tillbook.sources import workbooks
 from tillbook.sources.dataset import corrections, deliveries, export, feed, history, selections
-from tillbook.sources.scratch import new_location
 
 MAIN_MARKETS_2023 = Selection(date(2023, 2, 1), date(2023, 11, 1), ("Norvessa", "Kaldria", "Ostrevia"))
 
@@ -23,10 +22,6 @@ MAIN_MARKETS_2023 = Selection(date(2023, 2, 1), date(2023, 11, 1), ("Norvessa",
 FEED_LOADS = ((None, date(2025, 4, 1)), (date(2025, 3, 25), None))
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_location(spark, "warehouse"))
-
-
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     build.write_fact_table(history(spark, data_dir), warehouse)

@@ -3,10 +3,11 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.views import FACT_TABLE, publish_metric_views
 from tillbook.schema import FACT_COLUMNS
+from tillbook.sources.scratch import new_location
 from tillbook.sources.store import Tables, TableStore
 
 RAW_TABLE = "raw_transactions"
@@ -55,3 +56,8 @@ class Warehouse(TableStore):
             yield tables
         if self.spark.conf.get(_PUBLISHED_LOCATION, None) == self.location:
             self.publish_views()
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared checkpoint folder, for a trial run."""
+    return Warehouse(spark, new_location(spark, "warehouse"))

@@ -132,9 +132,10 @@ class Tables:
     def _widened_schema(self, name: str, added: StructType) -> StructType:
         fields = {field.name.lower(): field for field in self.schema(name)}
         for field in added:
-            stored_type = fields.setdefault(field.name.lower(), field).dataType.simpleString()
-            if stored_type != field.dataType.simpleString():
-                raise TypeError(f"{name}.{field.name} holds {stored_type}, not {field.dataType.simpleString()}.")
+            stored = fields.setdefault(field.name.lower(), field)
+            if stored.dataType.simpleString() != field.dataType.simpleString():
+                raise TypeError(f"Table {name} holds {stored.simpleString()}, not {field.simpleString()}.")
+            stored.metadata = stored.metadata | field.metadata
         return StructType(list(fields.values()))
 
     def _empty(self, schema: StructType) -> DataFrame:

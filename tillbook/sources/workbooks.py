@@ -5,7 +5,8 @@ Input is a frame of files with ``file_id`` and ``file_bytes``. Executors unpack
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import chain, count
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -131,29 +132,33 @@ def raw_lines(rows: DataFrame, stored_columns: Mapping[str, str] | None = None)
     as ``stored_columns`` to keep its names.
     """
     complete = rows.where(F.array_size(F.array_except(_expected_headers(), "headers")) == 0)
-    columns = dict(stored_columns or {})
-    taken = {name.lower() for name in (FILE_LINEAGE, ROW_LINEAGE, *columns.values())}
-    for header in (*SOURCE_COLUMNS, *_distinct_headers(complete)):
-        if header not in columns:
-            name, number = header, 1
-            while not name or name.lower() in taken:
-                number += 1
-                name = f"{header}_{number}"
-            columns[header] = name
-            taken.add(name.lower())
-    return complete.where(F.col("sheet_row") > _HEADER_ROW).select(
-        *(_cell(header).alias(name, metadata={"header": header}) for header, name in columns.items()),
-        F.col("file_id").alias(FILE_LINEAGE),
-        F.col("sheet_row").alias(ROW_LINEAGE),
+    found = _distinct_headers(complete)
+    names = _column_names([*SOURCE_COLUMNS, *sorted(found)], stored_columns or {})
+    cells = (
+        _cell(header).alias(name, metadata={"header": header} if header in found else {})
+        for header, name in names.items()
     )
+    lineage = F.col("file_id").alias(FILE_LINEAGE), F.col("sheet_row").alias(ROW_LINEAGE)
+    return complete.where(F.col("sheet_row") > _HEADER_ROW).select(*cells, *lineage)
 
 
-def _distinct_headers(rows: DataFrame) -> list[str]:
+def _column_names(headers: Iterable[str], settled: Mapping[str, str]) -> dict[str, str]:
+    names = dict(settled)
+    taken = {name.lower() for name in (FILE_LINEAGE, ROW_LINEAGE, "", *names.values())}
+    for header in headers:
+        if header not in names:
+            choices = chain([header], (f"{header}_{number}" for number in count(2)))
+            names[header] = next(name for name in choices if name.lower() not in taken)
+            taken.add(names[header].lower())
+    return names
+
+
+def _distinct_headers(rows: DataFrame) -> set[str]:
     headers = rows.where(F.col("sheet_row") == _HEADER_ROW).select(F.explode("headers").alias("header"))
     found = headers.dropna().distinct().orderBy("header").take(xlsx.MAX_SHEET_COLUMNS + 1)
     if len(found) > xlsx.MAX_SHEET_COLUMNS:
         raise ValueError(f"The workbooks use over {xlsx.MAX_SHEET_COLUMNS} different headers, too many for one table.")
-    return [row.header for row in found]
+    return {row.header for row in found}
 
 
 def header_columns(schema: StructType) -> dict[str, str]:
@@ -163,9 +168,10 @@ def header_columns(schema: StructType) -> dict[str, str]:
 
 def column_fill(raw: DataFrame) -> DataFrame:
     """For each workbook header of a raw table, how many rows there are and how many of them have a value."""
-    filled = [
-        F.struct(F.lit(header).alias("column_name"), F.count(f"`{name.replace('`', '``')}`").alias("filled_rows"))
+    filled = (
+        F.struct(F.lit(header), F.count(f"`{name.replace('`', '``')}`"))
         for header, name in header_columns(raw.schema).items()
-    ]
-    counts = raw.agg(F.count("*").alias("row_count"), F.array(*filled).alias("columns"))
+    )
+    columns = F.array(*filled).cast("array<struct<column_name string, filled_rows bigint>>")
+    counts = raw.agg(F.count("*").alias("row_count"), columns.alias("columns"))
     return counts.select("row_count", F.inline("columns")).select("column_name", "row_count", "filled_rows")

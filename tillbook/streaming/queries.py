@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.incremental import fact_with_messages
-from tillbook.plans.queries import new_warehouse
 from tillbook.plans.views import FACT_TABLE
-from tillbook.plans.warehouse import LOAD_LOG_TABLE, Warehouse
+from tillbook.plans.warehouse import LOAD_LOG_TABLE, Warehouse, new_warehouse
 from tillbook.sources.dataset import delivery_stream, feed_stream, history
 from tillbook.streaming import live_tables
 from tillbook.streaming.ingest import follow_feed, follow_workbooks
