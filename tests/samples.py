@@ -136,13 +136,15 @@ def odd_dataset(folder: Path) -> Path:
         (6, date(2023, 5, 1), date(2023, 7, 1), None),
         (7, date(2023, 12, 31), None, ["Île d'Ormay", "Norvessa", "' OR 1=1 --"]),
     ]
-    delivery = (1, "lines.xlsx", datetime(2025, 1, 1), workbook([schema.SOURCE_COLUMNS, *SMALL_EXPORT]))
+    complete = workbook([schema.SOURCE_COLUMNS, *SMALL_EXPORT])
+    received = [(3, complete), (2, complete), (2, complete), (1, complete[:-1])]
+    deliveries = [(key, "lines.xlsx", datetime(2025, 1, day), file) for key, (day, file) in enumerate(received)]
     return write_dataset(
         folder,
         raw_invoice_lines=export,
         transaction_history=odd_history(),
         invoice_feed=odd_feed(),
         invoice_corrections=corrections,
-        invoice_workbooks=[delivery],
+        invoice_workbooks=deliveries,
         report_filters=selections,
     )

@@ -18,8 +18,6 @@ from pyspark.sql.types import StructType
 from tillbook import schema
 from tillbook.session import session_builder
 
-SQL_TABLES = ("raw_invoice_lines", "transaction_history", "invoice_feed", "invoice_corrections", "report_filters")
-
 
 def local_session() -> SparkSession:
     builder = session_builder("tillbook-tests").master("local[*]").config("spark.sql.shuffle.partitions", "8")
@@ -92,8 +90,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 def assert_agrees_with_sql(result: DataFrame, statement: str, data_dir: Path) -> None:
     with duckdb.connect() as database:
-        for table in SQL_TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in data_dir.glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         answer = database.execute(statement)
         assert result.columns == [column[0] for column in answer.description]
         assert_same_rows(result, answer.fetchall())

@@ -32,10 +32,10 @@ def sets_of(orders, size):
     ("min_orders", "limits"),
     [
         (4, baskets.WorkLimits()),
-        (4, baskets.WorkLimits(orders_per_shard=5)),
-        (4, baskets.WorkLimits(basket_size=30)),
-        (4, baskets.WorkLimits(basket_size=6, orders_per_shard=20)),
-        (1, baskets.WorkLimits(basket_size=2)),
+        (4, baskets.WorkLimits(shard_lines=5)),
+        (4, baskets.WorkLimits(basket_lines=30)),
+        (4, baskets.WorkLimits(basket_lines=6, shard_lines=20)),
+        (1, baskets.WorkLimits(basket_lines=2)),
     ],
 )
 def test_pairs_are_exact_however_the_work_is_divided(spark, orders, min_orders, limits):

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns the same rows as it: on sample data, odd data and no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import samples
@@ -22,9 +24,23 @@ def folders(datasets, tmp_path_factory):
     }
 
 
-@pytest.mark.parametrize(("name", "data"), CASES)
-def test_query_agrees_with_its_sql(spark, folders, name, data):
-    assert_agrees_with_sql(QUERIES[name](spark, str(folders[data])), sql.statement(name), folders[data])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected cases, running several at a time in their own sessions, since one alone leaves most cores idle."""
+
+    def compare(name, data):
+        result = QUERIES[name](spark.newSession(), str(folders[data]))
+        assert_agrees_with_sql(result, sql.statement(name), folders[data])
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_agrees_with_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

@@ -1,8 +1,11 @@
 """Workbooks that the tests write are read back cell for cell. The damaged files are made up for the tests."""
 
+import subprocess
+import sys
 from datetime import datetime
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import CellXml, assert_same_rows, frame, rows, workbook
 from tillbook.schema import SOURCE_COLUMNS
@@ -44,6 +47,13 @@ def test_custom_date_formats_and_serials_from_before_march_1900():
     assert xlsx.first_tab(workbook([serials]))[1] == ["1900-01-01 00:00:00", "1900-03-01 00:00:00", "2025-02-24 12:00:00"]
 
 
+def test_executors_can_unpack_without_the_library_installed(tmp_path):
+    task = cloudpickle.dumps((xlsx.first_tab, workbook([("a", 1.5)])))
+    worker = "import pickle, sys; unpack, content = pickle.load(sys.stdin.buffer); print(unpack(content))"
+    done = subprocess.run([sys.executable, "-I", "-c", worker], input=task, cwd=tmp_path, capture_output=True, check=True)
+    assert done.stdout.decode().strip() == "{1: ['a', '1.5']}"
+
+
 def test_lines_are_matched_to_headers_and_keep_their_row_numbers(spark):
     reordered = [("Channel", *(f" {name}\n" for name in reversed(SOURCE_COLUMNS)), "Country"), ("web", *reversed(LINE), "x")]
     gappy = [SOURCE_COLUMNS, (), ("",), LINE, (*[None] * 9, "note")]

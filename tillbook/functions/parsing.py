@@ -45,8 +45,11 @@ def is_present(text: Column) -> Column:
 
 
 def finite(number: Column) -> Column:
-    """``number``, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) < float("inf"), number)
+    """``number``, or null for NaN and the infinities.
+
+    Infinity times 0 is NaN. Written without a condition, this lets Spark evaluate ``number`` only once.
+    """
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def read_number(text: Column) -> Column:

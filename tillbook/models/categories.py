@@ -8,21 +8,23 @@ words whose products are most often ordered together. Ranges have enough words,
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
-from tillbook.functions.parsing import is_present
-from tillbook.operators.metrics import product_revenue
-from tillbook.operators.products import with_known_code
+from tillbook.operators.baskets import WorkLimits, item_orders, numbered_codes, order_baskets, order_sizes
+from tillbook.operators.products import catalogue
 from tillbook.operators.ranking import top_rows
 from tillbook.schema import ORDER_KEY
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.dataset import use_all_cores
+from tillbook.sources.scratch import checkpoint, stage
 
 UNCATEGORISED = "uncategorised"
 
+_BASKET = [*ORDER_KEY, "piece"]
 _WORD = r"\p{L}{2,}"
 _VOCABULARY_SIZE = 10_000
 _WORDS_IN_NAME = 3
@@ -30,23 +32,42 @@ _WORDS_IN_NAME = 3
 _SAME_CATEGORY = 0.6
 
 
-def _ranges(words: DataFrame, contents: DataFrame) -> DataFrame:
-    """The ``range`` of each stock code that has words.
+def _item_words(products: DataFrame, codes: DataFrame) -> DataFrame:
+    """The distinct ``words`` of each item's usual description, and their hashes as compact ``word_ids``."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0)).alias("words")
+    worded = products.join(codes, "stock_code").select("item", words).where(F.size("words") > 0)
+    return worded.withColumn("word_ids", F.transform("words", lambda word: F.xxhash64(word)))
 
-    A word's lift compares how often one of its products is accompanied by another with how often chance would
-    have that happen. It follows from how many products of each order have the word, so no pairs are formed.
+
+def _word_lifts(words: DataFrame, baskets: DataFrame) -> DataFrame:
+    """How often a product with a word is accompanied by another with it, against how often chance would do that.
+
+    This follows from how often the word repeats within each basket, so no pairs of products are formed.
     """
-    sizes = contents.groupBy(*ORDER_KEY).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    in_orders = contents.join(words, "stock_code").groupBy(*ORDER_KEY, "word").count().join(sizes, list(ORDER_KEY))
-    count = F.col("count")
-    evidence = in_orders.groupBy("word").agg(
-        F.sum(count * (count - 1) / (F.col("size") - 1)).alias("accompanied"), F.sum(count).alias("ordered")
-    )
-    by_chance = F.col("ordered") ** 2 / sizes.agg(F.sum("size")).scalar()
-    lifts = evidence.select("word", F.round((F.col("accompanied") + 1) / (by_chance + 1), 6).alias("lift"))
-    best = top_rows(words.join(lifts, "word", "left"), [F.desc("lift"), F.asc("word")], 1, ["stock_code"])
-    alone = F.concat(F.lit("#"), "stock_code")
-    return best.select("stock_code", F.when(F.col("lift") > 1, F.col("word")).otherwise(alone).alias("range"))
+    baskets = baskets.withColumn("size", F.size("items")).where(F.col("size") > 1)
+    worded = _entries(baskets).join(words, "item").groupBy(*_BASKET, "size")
+    texts = worded.agg(F.sort_array(F.flatten(F.collect_list("word_ids"))).alias("text"))
+    placed = texts.select("*", F.posexplode("text").alias("place", "word_id"))
+    repeats = placed.where(F.col("word_id") == F.get("text", F.col("place") - 1)).groupBy(*_BASKET, "size", "word_id")
+    accompanied = F.sum(F.col("count") * (F.col("count") + 1) / (F.col("size") - 1)).alias("accompanied")
+    observed = repeats.count().groupBy("word_id").agg(accompanied)
+
+    ordered = item_orders(baskets).join(words, "item").withColumn("word_id", F.explode("word_ids")).groupBy("word_id")
+    evidence = ordered.agg(F.sum("orders").alias("orders")).join(observed, "word_id")
+    by_chance = F.col("orders") ** 2 / baskets.agg(F.sum("size")).scalar()
+    return evidence.select("word_id", F.round((F.col("accompanied") + 1) / (by_chance + 1), 6).alias("lift"))
+
+
+def _entries(baskets: DataFrame) -> DataFrame:
+    return use_all_cores(baskets).withColumn("item", F.explode("items")).drop("items")
+
+
+def _ranges(words: DataFrame, baskets: DataFrame) -> DataFrame:
+    """``words`` with each item's ``range``: its word with the highest lift, or itself if none beats chance."""
+    lifts = _word_lifts(words, baskets).where(F.col("lift") > 1)
+    options = words.select("item", F.explode("word_ids").alias("word_id")).join(lifts, "word_id")
+    best = options.groupBy("item").agg(F.max(F.struct("lift", "word_id"))["word_id"].alias("range"))
+    return words.join(best, "item", "left").select("item", "words", F.coalesce("range", "item").alias("range"))
 
 
 def name_clusters(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
@@ -71,15 +92,17 @@ def name_clusters(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
     return [names[cluster] for cluster in range(len(centres))]
 
 
-def _range_categories(range_words: DataFrame, max_categories: int, seed: int) -> DataFrame:
+def _range_categories(ranges: DataFrame, max_categories: int, seed: int) -> DataFrame:
     """The ``category`` of each range that shares a word with another range."""
+    range_words = ranges.select("range", F.explode("words").alias("word")).distinct()
     shared = range_words.groupBy("word").count().where(F.col("count") > 1)
     vocabulary = [row.word for row in shared.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
     if not vocabulary:
-        return range_words.select("range", F.lit(UNCATEGORISED).alias("category")).distinct()
+        return ranges.select("range", F.lit(UNCATEGORISED).alias("category")).distinct()
 
-    texts = range_words.where(F.col("word").isin(vocabulary)).groupBy("range").agg(F.collect_list("word").alias("words"))
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(checkpoint(texts.orderBy("range")))
+    known = range_words.join(ranges.sparkSession.createDataFrame(pa.table({"word": vocabulary})), "word", "left_semi")
+    texts = checkpoint(known.groupBy("range").agg(F.collect_list("word").alias("words")).sortWithinPartitions("range"))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(texts)
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
     points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     model = KMeans(k=max_categories, seed=seed, solver="row").fit(points)
@@ -99,24 +122,18 @@ def categorise_products(lines: DataFrame, max_categories: int = 24, seed: int =
 
     A code that its descriptions do not place takes the category that leads most of its orders.
     """
-    products = checkpoint(product_revenue(lines))
-    contents = checkpoint(with_known_code(lines).select(*ORDER_KEY, "stock_code").distinct())
-    worded = with_known_code(products).where(is_present(F.col("description")))
-    word = F.explode(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0)).alias("word")
-    words = checkpoint(worded.select("stock_code", word).distinct())
-
-    ranges = checkpoint(_ranges(words, contents))
-    range_words = words.join(ranges, "stock_code").select("range", "word").distinct()
-    placed = ranges.join(_range_categories(range_words, max_categories, seed), "range").select("stock_code", "category")
-    placed = checkpoint(placed)
-
-    order_leaders = _most_common_category(contents.join(placed, "stock_code"), list(ORDER_KEY))
-    unplaced = contents.join(placed, "stock_code", "left_anti").join(order_leaders, list(ORDER_KEY))
-    categories = placed.unionByName(_most_common_category(unplaced, ["stock_code"]))
-
-    codes = products.groupBy("stock_code").agg(money_sum("total_revenue").alias("total_revenue"))
-    categorised = codes.join(categories, "stock_code", "left").fillna({"category": UNCATEGORISED})
-    return checkpoint(categorised.select("stock_code", "category", "total_revenue"))
+    products, codes = stage(catalogue(lines)), numbered_codes(lines)
+    baskets = order_baskets(lines, codes, order_sizes(lines), WorkLimits.basket_lines)
+    ranges = stage(_ranges(stage(_item_words(products, codes)), baskets))
+    placed = stage(ranges.join(_range_categories(ranges, max_categories, seed), "range").select("item", "category"))
+
+    unplaced = stage(_entries(baskets).join(placed, "item", "left_anti"))
+    companions = _entries(baskets).join(unplaced.select(_BASKET).distinct(), _BASKET, "left_semi").join(placed, "item")
+    adopted = _most_common_category(unplaced.join(_most_common_category(companions, _BASKET), _BASKET), ["item"])
+
+    categories = placed.unionByName(adopted).join(codes, "item")
+    categorised = products.join(categories, "stock_code", "left").fillna({"category": UNCATEGORISED})
+    return stage(categorised.select("stock_code", "category", "total_revenue"))
 
 
 def revenue_by_category(categorised: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tillbook.functions.money import comparable, money_sum, money_sum_if
 from tillbook.functions.months import month_number
 from tillbook.models.holdout import hold_out, latest_month_number
 from tillbook.operators.metrics import order_revenue, revenue_by
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 
 _YEAR = 12
 # Half-lives in months of the two order rates; their difference shows a customer speeding up or fading.
@@ -34,8 +34,9 @@ def _snapshots(lines: DataFrame, cutoffs: Sequence[int], horizon: int) -> DataFr
 
     age, orders, revenue = F.col("cutoff") - F.col("month"), F.col("orders"), F.col("revenue")
     past = age >= 0
-    customers = months.withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs))))).groupBy("customer_id", "cutoff")
-    snapshots = customers.agg(
+    # A customer has one row a month by now, so gathering them before they are copied for each cutoff is safe.
+    copies = months.repartition("customer_id").withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
+    snapshots = copies.groupBy("customer_id", "cutoff").agg(
         F.min(F.when(past, age)).alias("recency"),
         F.max(F.when(past, age + 1)).alias("tenure"),
         F.sum(F.when(past, orders)).alias("past_orders"),
@@ -97,7 +98,7 @@ def predict_customer_value(lines: DataFrame, months: int = 6, as_of: int | None
     """
     as_of = latest_month_number(lines) if as_of is None else as_of
     same_season, latest_complete = as_of - _YEAR * math.ceil(months / _YEAR), as_of - months
-    snapshots = checkpoint(_snapshots(lines, [same_season, latest_complete, as_of], months))
+    snapshots = stage(_snapshots(lines, [same_season, latest_complete, as_of], months))
 
     cutoffs = snapshots.groupBy("cutoff").agg(
         F.max("tenure").alias("history"),
@@ -129,7 +130,7 @@ def predict_retention(lines: DataFrame, as_of: int | None = None) -> DataFrame:
     earlier, which lets the model shift for the season.
     """
     as_of = latest_month_number(lines) if as_of is None else as_of
-    active = checkpoint(_snapshots(lines, range(as_of - _YEAR, as_of + 1), 1).where(F.col("recent_orders") > 0))
+    active = stage(_snapshots(lines, range(as_of - _YEAR, as_of + 1), 1).where(F.col("recent_orders") > 0))
     features = {**_habits(), "same_season": F.col("cutoff").isin(as_of - _YEAR, as_of).cast("double")}
     chance = _chance_of_buying(active.where(F.col("cutoff") < as_of), features)
     probability = F.round(chance, _STABLE_DECIMALS).alias("probability")

@@ -34,3 +34,8 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock code with its learned category, and that category's size, revenue and share."""
     return categories.with_category_totals(categories.categorise_products(history(spark, data_dir)))
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned categories, each with its number of stock codes, its revenue and its share."""
+    return categories.revenue_by_category(categories.categorise_products(history(spark, data_dir)))

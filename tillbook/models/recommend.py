@@ -11,7 +11,8 @@ from tillbook.models.holdout import hold_out
 from tillbook.operators.baskets import products_bought_together
 from tillbook.operators.products import with_known_code
 from tillbook.operators.ranking import top_rows, with_position
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.dataset import use_all_cores
+from tillbook.sources.scratch import stage
 
 # Large orders alone make any two products meet a few times as often as chance, so a rule has to beat that.
 _MIN_LIFT = 5.0
@@ -38,6 +39,14 @@ def _rules(lines: DataFrame) -> DataFrame:
     return rules.select("stock_code", "suggestion", strength.alias("strength"))
 
 
+def _best_new(evidence: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` codes with the highest summed ``score`` that they do not own; ties go by ``rank``."""
+    marked = evidence.unionByName(owned, allowMissingColumns=True).groupBy("customer_id", "stock_code")
+    totals = marked.agg(F.sum("score").alias("score"), F.max("rank").alias("rank"), F.count("purchases").alias("owned"))
+    new = totals.where(F.col("owned") == 0).drop("owned")
+    return top_rows(new, [F.desc("score"), F.asc("rank")], count, ["customer_id"])
+
+
 def _best_sellers_for(owned: DataFrame, count: int) -> DataFrame:
     """For each customer, enough of the top popularity ranks that ``count`` of them are sure to be new.
 
@@ -55,23 +64,23 @@ def recommend_products(lines: DataFrame, count: int = 10) -> DataFrame:
     Every purchase adds the strength of its product's rules to their suggestions. Best sellers break ties and
     fill a list that the rules leave short.
     """
-    purchases = with_known_code(lines).groupBy("customer_id", "stock_code")
-    owned = checkpoint(purchases.agg(F.count("*").alias("purchases")))
+    owned = stage(with_known_code(lines).groupBy("customer_id", "stock_code").agg(F.count("*").alias("purchases")))
     buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     ranks = with_position(buyers, [F.desc("buyers"), F.asc("stock_code")])
     ranks = ranks.select("stock_code", F.col("position").alias("rank"))
 
-    rules = _rules(lines).join(ranks.withColumnRenamed("stock_code", "suggestion"), "suggestion")
-    score = (F.col("purchases") * F.col("strength")).alias("score")
-    evidence = (
-        owned.join(rules, "stock_code")
-        .select("customer_id", "rank", score, F.lit(False).alias("owned"))
-        .union(_best_sellers_for(owned, count).select("*", F.lit(0), F.lit(False)))
-        .union(owned.join(ranks, "stock_code").select("customer_id", "rank", F.lit(0), F.lit(True)))
-    )
-    candidates = evidence.groupBy("customer_id", "rank").agg(F.sum("score").alias("score"), F.max("owned").alias("owned"))
-    best = top_rows(candidates.where(~F.col("owned")), [F.desc("score"), F.asc("rank")], count, ["customer_id"])
-    return best.join(ranks, "rank").select("customer_id", "position", "stock_code")
+    rules = stage(_rules(lines).join(ranks.withColumnRenamed("stock_code", "suggestion"), "suggestion"))
+    fired = use_all_cores(owned).join(rules, "stock_code").withColumn("score", F.col("purchases") * F.col("strength"))
+    evidence = fired.select("customer_id", F.col("suggestion").alias("stock_code"), "score", "rank")
+    personal = stage(_best_new(evidence, owned, count))
+
+    served = personal.where(F.col("position") == count)
+    owned_by_rest = owned.join(served, "customer_id", "left_anti")
+    best_sellers = _best_sellers_for(owned_by_rest, count).join(ranks, "rank").withColumn("score", F.lit(0))
+    short_lists = personal.join(served, "customer_id", "left_anti").drop("position")
+    filled = _best_new(short_lists.unionByName(best_sellers), owned_by_rest, count)
+    lists = personal.join(served, "customer_id", "left_semi").unionByName(filled)
+    return lists.select("customer_id", "position", "stock_code")
 
 
 def backtest_recommendations(lines: DataFrame, months: int = 3, count: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.months import months_apart
 from tillbook.operators.customers import customer_profiles
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 
 _MEASURES = ("recency_months", "order_count", "total_revenue")
 
@@ -18,7 +18,7 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
     Measures are compared on a standardised logarithmic scale, where a few wholesalers do not dwarf the rest.
     """
-    profiles = checkpoint(customer_profiles(lines))
+    profiles = stage(customer_profiles(lines))
     last_purchase = profiles.agg(F.max("last_purchase")).first()[0]
     recency = months_apart("last_purchase", F.lit(last_purchase).cast("date"))
     customers = profiles.withColumn("recency_months", recency).select("customer_id", *_MEASURES)

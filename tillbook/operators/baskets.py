@@ -11,95 +11,113 @@ from pyspark.sql import functions as F
 from tillbook.operators.products import with_known_code
 from tillbook.operators.ranking import top_rows, with_position
 from tillbook.schema import ORDER_KEY
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.dataset import use_all_cores
+from tillbook.sources.scratch import stage
 
 
 @dataclass(frozen=True)
 class WorkLimits:
     """How pair counting divides its work. No setting changes the result."""
 
-    # An order with more products than this is a bulk order, and is never held in one row.
-    basket_size: int = 1_000
-    # A product that is in more orders than this is counted by several tasks.
-    orders_per_shard: int = 1_000_000
+    # An order with more lines than this is a bulk order, and is never held in one row.
+    basket_lines: int = 2_000
+    # A product with more lines than this is counted by several tasks.
+    shard_lines: int = 1_000_000
 
 
-def _order_contents(lines: DataFrame) -> tuple[DataFrame, int, int]:
-    """One row per order and known stock code, the number of all orders, and the most codes that any has."""
-    contents = checkpoint(lines.select(*ORDER_KEY, "stock_code").distinct())
-    orders, largest = contents.groupBy(*ORDER_KEY).count().agg(F.count("*"), F.max("count")).first()
-    return with_known_code(contents), orders, largest or 0
+def order_sizes(lines: DataFrame) -> DataFrame:
+    """Every order with its number of ``lines``, computed at once."""
+    return stage(lines.groupBy(*ORDER_KEY).agg(F.count("*").alias("lines")))
 
 
-def _frequent_codes(contents: DataFrame, min_orders: int) -> DataFrame:
-    """The codes that are in enough ``orders``; no pair or set with any other code can be."""
-    return contents.groupBy("stock_code").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+def numbered_codes(lines: DataFrame, min_lines: int = 1) -> DataFrame:
+    """The stock codes that have enough ``lines``, each with its ``item`` number: 1 for the one with the most."""
+    codes = with_known_code(lines).groupBy("stock_code").agg(F.count("*").alias("lines"))
+    numbered = with_position(codes.where(F.col("lines") >= min_lines), [F.desc("lines"), F.asc("stock_code")])
+    return stage(numbered.select("stock_code", "lines", F.col("position").alias("item")))
 
 
-def _stripes(entries: DataFrame, partners: Column) -> DataFrame:
-    """A *stripe* is one item of one order with ``partners``, more popular items of the same order."""
-    shard = F.pmod(F.xxhash64(*ORDER_KEY), "shards").alias("shard")
-    return entries.select("item", "shards", shard, partners.alias("partners")).where(F.size("partners") > 0)
+def order_baskets(lines: DataFrame, codes: DataFrame, sizes: DataFrame, basket_lines: int) -> DataFrame:
+    """Each order's sorted ``items``, computed at once. A bulk order is cut by item into ``pieces``, a row each."""
+    pieces = F.ceil(F.col("lines") / basket_lines).alias("pieces")
+    bulk_orders = sizes.where(F.col("lines") > basket_lines).select(*ORDER_KEY, pieces)
+    entries = lines.join(codes.select("stock_code", "item"), "stock_code")
+    if bulk_orders.isEmpty():
+        entries = entries.withColumn("pieces", F.lit(1))
+    else:
+        entries = entries.join(stage(bulk_orders), list(ORDER_KEY), "left").fillna({"pieces": 1})
+    baskets = entries.groupBy(*ORDER_KEY, "pieces", _piece().alias("piece"))
+    return stage(baskets.agg(F.sort_array(F.collect_set("item")).alias("items")))
+
+
+def _piece() -> Column:
+    return F.pmod(F.xxhash64("item"), "pieces")
+
+
+def item_orders(baskets: DataFrame) -> DataFrame:
+    """The number of ``orders`` that each item is in."""
+    return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("orders"))
 
 
-def _basket_stripes(entries: DataFrame) -> DataFrame:
-    """The stripes of orders that are small enough for one row."""
-    baskets = entries.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_list(F.struct("item", "shards"))).alias("basket"))
-    baskets = baskets.withColumn("items", F.col("basket.item"))
-    placed = baskets.select(*ORDER_KEY, "items", F.posexplode("basket").alias("place", "entry"))
-    return _stripes(placed.select("*", "entry.*"), F.slice("items", 1, F.col("place")))
+def _stripes(baskets: DataFrame) -> DataFrame:
+    """A *stripe* is one item of one order with its ``partners``, the more popular items of that order."""
+    placed = use_all_cores(baskets).select("*", F.posexplode("items").alias("place", "item")).where(F.col("place") > 0)
+    return placed.select(*ORDER_KEY, "item", F.slice("items", 1, F.col("place")).alias("partners"))
 
 
-def _bulk_stripes(anchors: DataFrame, bulk: DataFrame, basket_size: int) -> DataFrame:
-    """The stripes of ``anchors`` in bulk orders, cut into basket-sized pieces and spread over many tasks."""
-    pieces = F.ceil(F.col("size") / basket_size)
-    piece = F.pmod(F.xxhash64("item"), pieces)
-    parts = bulk.groupBy(*ORDER_KEY, "size", piece.alias("part")).agg(F.collect_list("item").alias("items"))
-    parts = parts.select(*ORDER_KEY, "items", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
-    paired = anchors.withColumn("piece", piece).join(parts, [*ORDER_KEY, "piece"])
-    return _stripes(paired, F.filter("items", lambda partner: partner < F.col("item")))
+def _bulk_stripes(entries: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The stripes of some entries of bulk orders, one for each piece. An order's entries meet in many tasks."""
+    offered = baskets.select(*ORDER_KEY, "items", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    partners = F.filter("items", lambda partner: partner < F.col("item")).alias("partners")
+    return entries.join(offered, [*ORDER_KEY, "piece"]).select(*ORDER_KEY, "item", partners)
 
 
-def _count_partners(stripes: DataFrame, min_orders: int) -> DataFrame:
-    """Pairs with at least ``min_orders`` stripes, given the benefit of the item's ``unread`` orders.
+def _shard_counts(codes: DataFrame, shard_lines: int) -> Column:
+    """Over how many tasks an item is counted. Item n cannot have more than an nth of the best sellers' lines."""
+    best_sellers, lines = codes.where(F.col("lines") > shard_lines).agg(F.count("*"), F.sum("lines")).first()
+    return F.when(F.col("item") <= best_sellers, F.ceil((lines or 0) / shard_lines / F.col("item"))).otherwise(1)
+
+
+def _count_partners(stripes: DataFrame, shards: Column) -> DataFrame:
+    """The pairs that have as many stripes as their item has ``needed``.
 
     An item's stripes meet in one task, which counts its partners and drops the rare ones on the spot. Only
     the shards of a best seller pass on partial counts, and it has few partners more popular than itself.
     """
-    enough = F.col("order_count") + F.col("unread") >= min_orders
+    enough = F.col("order_count") >= F.col("needed")
     return (
-        stripes.repartition("item", "shard")
+        stripes.select("item", "needed", "partners", F.pmod(F.xxhash64(*ORDER_KEY), shards).alias("shard"))
+        .repartition("item", "shard")
         .withColumn("partner", F.explode("partners"))
-        .groupBy("item", "shard", "shards", "unread", "partner")
+        .groupBy("item", "shard", "needed", "partner")
         .agg(F.count("*").alias("order_count"))
-        .where(enough | (F.col("shards") > 1))
-        .groupBy("item", "unread", "partner")
+        .where(enough | (shards > 1))
+        .groupBy("item", "needed", "partner")
         .agg(F.sum("order_count").alias("order_count"))
         .where(enough)
-        .drop("unread")
+        .drop("needed")
     )
 
 
-def _count_with_bulk_orders(entries: DataFrame, min_orders: int, basket_size: int) -> DataFrame:
+def _count_with_bulk_orders(baskets: DataFrame, shards: Column, min_orders: int) -> DataFrame:
     """Count pairs without letting a few huge orders cost the square of their size.
 
     This is prefix filtering (Chaudhuri et al., 2006). Each item leaves its largest bulk orders unread, up to
     ``min_orders - 1`` of them. A frequent pair shares at least one other order, so it is still found; the
     unread orders are then only asked whether they hold the partners that were found.
     """
-    sizes = entries.groupBy(*ORDER_KEY).agg(F.count("*").alias("size"))
-    bulk_orders = checkpoint(sizes.where(F.col("size") > basket_size))
-    bulk = checkpoint(entries.join(bulk_orders, list(ORDER_KEY)))
-    unread = top_rows(bulk, [F.desc("size"), *map(F.asc, ORDER_KEY)], min_orders - 1, ["item"])
-    unread = unread.select(*ORDER_KEY, "item")
-
-    stripes = _basket_stripes(entries.join(bulk_orders, list(ORDER_KEY), "left_anti")).unionByName(
-        _bulk_stripes(bulk.join(unread, [*ORDER_KEY, "item"], "left_anti"), bulk, basket_size)
+    entry = [*ORDER_KEY, "item"]
+    bulk = baskets.where(F.col("pieces") > 1)
+    entries = stage(bulk.withColumn("item", F.explode("items")).drop("items"))
+    unread = stage(top_rows(entries, [F.desc("pieces"), *map(F.asc, ORDER_KEY)], min_orders - 1, ["item"]).select(entry))
+
+    stripes = _stripes(baskets.where(F.col("pieces") == 1)).unionByName(
+        _bulk_stripes(entries.join(unread, entry, "left_anti"), bulk)
     )
-    unread_counts = unread.groupBy("item").agg(F.count("*").alias("unread"))
-    found = checkpoint(_count_partners(stripes.join(unread_counts, "item", "left").fillna({"unread": 0}), min_orders))
+    needs = unread.groupBy("item").agg((min_orders - F.count("*")).alias("needed"))
+    found = stage(_count_partners(stripes.join(needs, "item", "left").fillna({"needed": min_orders}), shards))
 
-    held = bulk.select(*ORDER_KEY, F.col("item").alias("partner"))
+    held = entries.withColumnRenamed("item", "partner")
     in_unread = found.join(unread, "item").join(held, [*ORDER_KEY, "partner"], "left_semi")
     sightings = found.unionByName(in_unread.select("item", "partner", F.lit(1).alias("order_count")))
     totals = sightings.groupBy("item", "partner").agg(F.sum("order_count").alias("order_count"))
@@ -109,23 +127,21 @@ def _count_with_bulk_orders(entries: DataFrame, min_orders: int, basket_size: in
 def products_bought_together(lines: DataFrame, min_orders: int = 10, limits: WorkLimits = WorkLimits()) -> DataFrame:
     """Pairs of stock codes that share at least ``min_orders`` orders, with confidence both ways and lift.
 
-    Orders are not joined with themselves and no row per pair and order is shuffled. Codes are numbered by
-    popularity, and each pair is counted where its rarer code is.
+    Orders are not joined with themselves and no row per pair and order is shuffled: each pair is counted in
+    the task that has its rarer code.
     """
-    contents, order_total, largest_order = _order_contents(lines)
-    codes = with_position(_frequent_codes(contents, min_orders), [F.desc("orders"), F.asc("stock_code")])
-    shards = F.ceil(F.col("orders") / limits.orders_per_shard).alias("shards")
-    entries = contents.join(codes, "stock_code").select(*ORDER_KEY, F.col("position").alias("item"), shards)
-    if largest_order <= limits.basket_size:
-        pairs = _count_partners(_basket_stripes(entries).withColumn("unread", F.lit(0)), min_orders)
+    sizes, codes = order_sizes(lines), numbered_codes(lines, min_orders)
+    order_total, most_lines = sizes.agg(F.count("*"), F.max("lines")).first()
+    baskets = order_baskets(lines, codes, sizes, limits.basket_lines)
+    shards = _shard_counts(codes, limits.shard_lines)
+    if order_total and most_lines > limits.basket_lines:
+        pairs = _count_with_bulk_orders(baskets, shards, min_orders)
     else:
-        pairs = _count_with_bulk_orders(entries, min_orders, limits.basket_size)
+        pairs = _count_partners(_stripes(baskets).withColumn("needed", F.lit(min_orders)), shards)
 
-    for side in ("item", "partner"):
-        named = codes.select(F.col("position").alias(side), F.struct("stock_code", "orders").alias(f"{side}_code"))
-        pairs = pairs.join(named, side)
-    a, b = F.least("item_code", "partner_code"), F.greatest("item_code", "partner_code")
-    together = F.col("order_count")
+    named = codes.join(item_orders(baskets), "item").select("item", F.struct("stock_code", "orders"))
+    pairs = pairs.join(named.toDF("item", "one"), "item").join(named.toDF("partner", "other"), "partner")
+    a, b, together = F.least("one", "other"), F.greatest("one", "other"), F.col("order_count")
     return pairs.select(
         a["stock_code"].alias("stock_code_a"),
         b["stock_code"].alias("stock_code_b"),
@@ -137,47 +153,41 @@ def products_bought_together(lines: DataFrame, min_orders: int = 10, limits: Wor
 
 
 def _branch(projections: DataFrame) -> DataFrame:
-    """Extend each ``stem`` by each code of its ``rest`` that has further codes after it."""
-    stepped = projections.select("*", F.posexplode("rest").alias("place", "code"))
-    return stepped.where(F.col("place") < F.size("rest") - 1).select(
-        F.array_append("stem", F.col("code")).alias("stem"),
-        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-        "orders",
+    """Extend each ``stem`` by each item of its ``rest`` that has more popular items before it."""
+    placed = use_all_cores(projections).select("*", F.posexplode("rest").alias("place", "item"))
+    return placed.where(F.col("place") > 0).select(
+        F.array_append("stem", F.col("item")).alias("stem"), F.slice("rest", 1, F.col("place")).alias("rest"), "orders"
     )
 
 
 def frequent_product_sets(lines: DataFrame, min_orders: int = 20, min_support: float = 0.002) -> DataFrame:
     """Every set of two or more stock codes that is in at least ``min_orders`` orders and ``min_support`` of all.
 
-    Sets grow by one code per pass, rarest code first, and only by codes with which their stem was already
-    frequent. Each order keeps just the codes that can still extend a stem; at the start that is at most the
+    Sets grow by one item per pass, rarest item first, and only by items with which their stem was already
+    frequent. Each order keeps just the items that can still extend a stem; at the start that is at most the
     mean order size divided by ``min_support``. Counts are partial sums, so unlike in FP-growth no task has to
     hold all the orders of a best seller.
     """
-    contents, order_total, _ = _order_contents(lines)
+    order_total = lines.select(*ORDER_KEY).distinct().count()
     needed = max(min_orders, math.ceil(Fraction(str(min_support)) * order_total))
-    rarest_first = F.sort_array(F.collect_list(F.struct("orders", "stock_code")))["stock_code"]
-    baskets = contents.join(_frequent_codes(contents, needed), "stock_code").groupBy(*ORDER_KEY)
-    projections = baskets.agg(rarest_first.alias("rest")).select(
-        F.array().cast("array<string>").alias("stem"), "rest", F.lit(1).alias("orders")
-    )
+    codes = numbered_codes(lines, needed).drop("lines")
+    orders = lines.join(codes, "stock_code").groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_set("item")).alias("rest"))
+    projections = orders.select(F.array().cast("array<bigint>").alias("stem"), "rest", F.lit(1).alias("orders"))
 
     levels = []
-    while True:
-        distinct = projections.where(F.size("rest") > 1).groupBy("stem", "rest").agg(F.sum("orders").alias("orders"))
-        branches = _branch(checkpoint(distinct))
-        counts = branches.withColumn("code", F.explode("rest")).groupBy("stem", "code")
-        frequent = checkpoint(counts.agg(F.sum("orders").alias("order_count")).where(F.col("order_count") >= needed))
-        levels.append(frequent)
-        if frequent.isEmpty():
-            break
-        extensions = frequent.groupBy("stem").agg(F.collect_list("code").alias("extensions"))
+    while not levels or not levels[-1].isEmpty():
+        alike = projections.where(F.size("rest") > 1).groupBy("stem", "rest")
+        branches = _branch(stage(alike.agg(F.sum("orders").alias("orders"))))
+        sets = branches.withColumn("item", F.explode("rest")).groupBy("stem", "item")
+        levels.append(stage(sets.agg(F.sum("orders").alias("order_count")).where(F.col("order_count") >= needed)))
+        extensions = levels[-1].groupBy("stem").agg(F.collect_list("item").alias("extensions"))
         projections = branches.join(extensions, "stem").withColumn("rest", F.array_intersect("rest", "extensions"))
 
-    stock_codes = F.sort_array(F.array_append("stem", F.col("code")))
-    return reduce(DataFrame.unionByName, levels).select(
-        stock_codes.alias("stock_codes"),
-        F.size(stock_codes).alias("set_size"),
+    found = reduce(DataFrame.unionByName, levels).withColumn("items", F.array_append("stem", F.col("item")))
+    members = found.withColumn("item", F.explode("items")).join(codes, "item").groupBy("items", "order_count")
+    return members.agg(F.sort_array(F.collect_list("stock_code")).alias("stock_codes")).select(
+        "stock_codes",
+        F.size("items").alias("set_size"),
         "order_count",
         F.try_divide("order_count", F.lit(order_total)).alias("support"),
     )

@@ -5,7 +5,7 @@ Repeated lines are kept and cancellations are dropped rather than netted: revenu
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +67,7 @@ def _source_columns(raw: DataFrame) -> list[str]:
     return [spelling[name.lower()] for name in SOURCE_COLUMNS]
 
 
+@cache
 def _stripped(name: str) -> Column:
     return strip(F.col(name).cast("string"))
 
@@ -129,6 +130,7 @@ def is_cancellation(invoice_no: Column | str = "invoice_no") -> Column:
     return F.substring(invoice_no, 1, 1).isin("C", "c")
 
 
+@cache
 def _rejection_rules() -> dict[str, Column]:
     """Why a parsed line is not a sale, in the order in which the rules are applied."""
     return {

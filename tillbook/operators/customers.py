@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import comparable, money_sum
 from tillbook.operators.metrics import customer_spend
 from tillbook.operators.ranking import distribution, largest_first, value_at, with_position
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 
 _TOP_SCORE = 5
 _DECILES = 10
@@ -39,7 +39,7 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         "frequency_score": F.col("order_count").cast("double"),
         "monetary_score": comparable("total_revenue"),
     }
-    profiles = checkpoint(customer_profiles(lines))
+    profiles = stage(customer_profiles(lines))
     values = profiles.withColumns(measures).unpivot([], list(measures), "score", "measure")
     cuts = distribution(values, "measure", ["score"], around=_fifths).groupBy("score")
     cuts = dict(cuts.agg(F.array(*map(value_at, _fifths(F.col("group_rows"))))).collect())

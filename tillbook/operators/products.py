@@ -12,7 +12,7 @@ from tillbook.operators.metrics import TOP_PRODUCTS, product_revenue, revenue_by
 from tillbook.operators.ranking import largest_first, with_position, with_revenue_rank
 from tillbook.operators.series import in_month_order
 from tillbook.schema import MISSING_TEXT, PRODUCT_KEY
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import stage
 
 
 def with_known_code(lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def catalogue(lines: DataFrame) -> DataFrame:
 
 def canonical_product_ranking(lines: DataFrame) -> DataFrame:
     """The catalogue ranked by revenue, so that a product's differing descriptions do not split its sales."""
-    return with_revenue_rank(checkpoint(catalogue(lines)))
+    return with_revenue_rank(stage(catalogue(lines)))
 
 
 def product_abc_classes(lines: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
@@ -97,7 +97,7 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
     Codes under one description are each linked to its smallest code only, which connects them just as well
     as linking every pair would.
     """
-    products = checkpoint(product_revenue(with_known_code(lines)))
+    products = stage(product_revenue(with_known_code(lines)))
     worded = products.where(is_present(F.col("description")))
     smallest_codes = worded.groupBy("description").agg(F.min("stock_code").alias("smallest_code"))
     components = connected_components(worded.join(smallest_codes, "description").select("stock_code", "smallest_code"))

@@ -8,6 +8,7 @@ from tillbook.functions.months import month_end
 from tillbook.functions.parsing import is_present, read_number, read_timestamp, strip
 from tillbook.operators.cleaning import is_cancellation, require_columns
 from tillbook.schema import FACT_COLUMNS, ORDER_KEY, SOURCE_COLUMNS
+from tillbook.sources.scratch import stage
 
 _REVENUE_TOLERANCE = 0.0001
 
@@ -83,13 +84,19 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_invoices(lines: DataFrame) -> DataFrame:
-    """Invoice numbers that span months or customers. They are why the two average order values differ."""
-    orders = lines.groupBy(*ORDER_KEY).agg(
+    """Invoice numbers that span months or customers. They are why the two average order values differ.
+
+    They are rare, so a cheap first pass finds them and only their lines go through the distinct counts.
+    """
+    varies = (F.min("invoice_month") < F.max("invoice_month")) | (F.min("customer_id") < F.max("customer_id"))
+    split = stage(lines.groupBy("invoice_no").agg(varies.alias("varies")).where("varies"))
+    invoices = lines.join(split, "invoice_no", "left_semi").groupBy(*ORDER_KEY)
+    orders = invoices.agg(
         F.min("invoice_timestamp").alias("first_line"),
         F.max("invoice_timestamp").alias("last_line"),
         money_sum("line_revenue").alias("revenue"),
     )
-    invoices = orders.groupBy("invoice_no").agg(
+    return orders.groupBy("invoice_no").agg(
         F.count("*").alias("order_count"),
         F.count_distinct("invoice_month").alias("month_count"),
         F.count_distinct("customer_id").alias("customer_count"),
@@ -97,7 +104,6 @@ def split_invoices(lines: DataFrame) -> DataFrame:
         F.max("last_line").alias("last_timestamp"),
         money_sum("revenue").alias("revenue"),
     )
-    return invoices.where(F.col("order_count") > 1)
 
 
 def monthly_controls(lines: DataFrame) -> DataFrame:
@@ -110,3 +116,34 @@ def monthly_controls(lines: DataFrame) -> DataFrame:
         F.max("invoice_timestamp").alias("last_timestamp"),
         F.count_if(F.isnull("description") | F.isnull("country")).alias("null_text_lines"),
     )
+
+
+def country_spellings(lines: DataFrame) -> DataFrame:
+    """Countries that differ only in case from a more common spelling. A selection of that one misses their revenue."""
+    countries = lines.groupBy("country").agg(F.count("*").alias("line_count"), money_sum("line_revenue").alias("revenue"))
+    countries = countries.withColumn("folded", F.lower("country"))
+    most_common = F.min(F.struct(-F.col("line_count"), "country"))["country"].alias("usual_spelling")
+    variants = countries.join(countries.groupBy("folded").agg(most_common), "folded")
+    return variants.where("country <> usual_spelling").select("country", "usual_spelling", "line_count", "revenue")
+
+
+def duplicate_deliveries(files: DataFrame) -> DataFrame:
+    """Workbooks with the same content as one received earlier. Loading counts the lines of both."""
+    digests = stage(files.select("file_id", "file_name", "received_at", F.sha2("file_bytes", 256).alias("digest")))
+    first = F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id")
+    copies = digests.join(digests.groupBy("digest").agg(first), "digest")
+    return copies.where("file_id <> first_file_id").drop("digest")
+
+
+def feed_health(feed: DataFrame) -> DataFrame:
+    """For each day of sending: messages, redeliveries, lines sent late or dated ahead, and the longest delay."""
+    messages = feed.groupBy("message_id", "sent_at", "invoicedate").count()
+    sent_date = F.col("sent_at").cast("date")
+    delay = F.datediff(sent_date, F.col("invoicedate").cast("date"))
+    return messages.groupBy(sent_date.alias("sent_date")).agg(
+        F.count("*").alias("message_count"),
+        F.sum(F.col("count") - 1).alias("redeliveries"),
+        F.count_if(delay > 0).alias("late_messages"),
+        F.count_if(F.col("invoicedate") > F.col("sent_at")).alias("future_dated_messages"),
+        F.max(delay).alias("max_delay_days"),
+    )

@@ -18,21 +18,21 @@ from tillbook.operators import (
     retention,
     revenue,
 )
-from tillbook.operators.selection import PER_SELECTION, Selection, for_every_selection, per_selection
-from tillbook.schema import FACT_COLUMNS
-from tillbook.sources.dataset import export, feed, history, selections
+from tillbook.operators.selection import (
+    PER_SELECTION,
+    Selection,
+    for_every_selection,
+    per_selection,
+    revenue_per_selection,
+)
+from tillbook.schema import FACT_COLUMNS, ORDER_KEY
+from tillbook.sources.dataset import deliveries, export, feed, history, selections
 
 EXPORT_MARKETS_2023 = Selection(date(2023, 2, 15), date(2023, 11, 10), ("Kaldria", "Ostrevia", "Île d'Ormay"))
 
 
-def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return per_selection(history(spark, data_dir), selections(spark, data_dir))
-
-
-def _selected_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selections only look at month and country, so figures at that level are totalled before they are selected."""
-    markets = metrics.revenue_by(history(spark, data_dir), ["invoice_month", "country"], "line_revenue")
-    return per_selection(markets, selections(spark, data_dir))
+def _selected(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return revenue_per_selection(history(spark, data_dir), selections(spark, data_dir), *keys)
 
 
 # Cleaning
@@ -154,34 +154,35 @@ def apply_filters(spark: SparkSession, data_dir: str, selection: Selection = EXP
 
 def filtered_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue series of every saved selection."""
-    return metrics.mrr_monthly(_selected_markets(spark, data_dir), PER_SELECTION)
+    return metrics.mrr_monthly(_selected(spark, data_dir), PER_SELECTION)
 
 
 def filtered_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per country over the whole range of every saved selection."""
-    return metrics.revenue_by_country(_selected_markets(spark, data_dir), PER_SELECTION)
+    return metrics.revenue_by_country(_selected(spark, data_dir), PER_SELECTION)
 
 
 def filtered_aov(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per invoice number in every saved selection."""
-    aov = metrics.aov_per_invoice(_selected(spark, data_dir), PER_SELECTION)
+    aov = metrics.aov_per_invoice(_selected(spark, data_dir, "invoice_no"), PER_SELECTION)
     return for_every_selection(selections(spark, data_dir), aov)
 
 
 def filtered_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer lifetime value within every saved selection."""
-    return metrics.customer_lifetime_value(_selected(spark, data_dir), PER_SELECTION)
+    return metrics.customer_lifetime_value(_selected(spark, data_dir, *ORDER_KEY), PER_SELECTION)
 
 
 def median_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of customer spend in every saved selection."""
-    medians = metrics.median_clv(_selected(spark, data_dir), PER_SELECTION)
+    medians = metrics.median_clv(_selected(spark, data_dir, "customer_id"), PER_SELECTION)
     return for_every_selection(selections(spark, data_dir), medians).fillna({"customer_count": 0})
 
 
 def filtered_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of every saved selection, with chart labels."""
-    return report.labelled_top_products(_selected(spark, data_dir), PER_SELECTION)
+    selected = per_selection(history(spark, data_dir), selections(spark, data_dir))
+    return report.labelled_top_products(selected, PER_SELECTION)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +256,11 @@ def order_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.order_value_spread(history(spark, data_dir))
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue on a year before, split into price, volume and product range."""
+    return revenue.price_volume_bridge(history(spark, data_dir))
+
+
 def net_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's reported revenue reconciled with anonymous sales and cancellations."""
     return reconciliation.net_revenue_monthly(export(spark, data_dir))
@@ -293,6 +299,11 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_price_history(history(spark, data_dir))
 
 
+def product_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each stock code's sales in the export is cancelled."""
+    return reconciliation.product_cancellation_rates(export(spark, data_dir))
+
+
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes united through shared descriptions, with each group's revenue."""
     return products.product_identity_groups(history(spark, data_dir))
@@ -331,6 +342,21 @@ def split_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.split_invoices(history(spark, data_dir))
 
 
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual spellings of countries, with the revenue that a selection of the usual one misses."""
+    return quality.country_spellings(history(spark, data_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks whose content had been delivered before."""
+    return quality.duplicate_deliveries(deliveries(spark, data_dir))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's volume, redeliveries and delays for each day of sending."""
+    return quality.feed_health(feed(spark, data_dir))
+
+
 # Estimates
 
 
@@ -341,7 +367,7 @@ def approx_monthly_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_clv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of customer spend in every saved selection."""
-    return estimates.approx_clv_quantiles(_selected(spark, data_dir), PER_SELECTION)
+    return estimates.approx_clv_quantiles(_selected(spark, data_dir, "customer_id"), PER_SELECTION)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,14 @@ from tillbook.functions.months import month_start
 from tillbook.operators import metrics
 from tillbook.operators.ranking import with_position
 from tillbook.operators.retention import RetentionRule, customer_retention_monthly
-from tillbook.operators.selection import PER_SELECTION, Selection, for_every_selection, per_selection
+from tillbook.operators.selection import (
+    PER_SELECTION,
+    Selection,
+    for_every_selection,
+    per_selection,
+    revenue_per_selection,
+)
+from tillbook.schema import ORDER_KEY
 
 KPI_COLUMNS = ("current_mrr", "current_retention", "aov", "median_clv", "top_product_revenue")
 
@@ -54,13 +61,10 @@ def labelled_top_products(lines: DataFrame, by: Sequence[str] = (), count: int =
     return best.orderBy(*by, "position").drop("position")
 
 
-def _selected_figures(selected: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
-    return [
-        latest_mrr(selected, by),
-        metrics.aov_per_invoice(selected, by),
-        metrics.median_clv(selected, by).drop("customer_count"),
-        top_product_revenue(selected, by),
-    ]
+def _order_figures(orders: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]:
+    """The three figures that need no product. Given orders instead of lines, they share one scan and shuffle."""
+    median = metrics.median_clv(orders, by).drop("customer_count")
+    return [latest_mrr(orders, by), metrics.aov_per_invoice(orders, by), median]
 
 
 def kpi_summary(
@@ -70,14 +74,20 @@ def kpi_summary(
 
     Retention always covers all of ``lines``, since the rate is too noisy on a narrow selection.
     """
-    figures = [*_selected_figures(selection.apply(lines)), latest_retention(lines, rule)]
+    selected = selection.apply(lines)
+    orders = metrics.revenue_by(selected, ORDER_KEY, "line_revenue")
+    figures = [*_order_figures(orders), top_product_revenue(selected), latest_retention(lines, rule)]
     one_row = lines.sparkSession.range(1, numPartitions=1)
     return one_row.select(*(figure.scalar().alias(*figure.columns) for figure in figures)).select(*KPI_COLUMNS)
 
 
 def kpi_summaries(lines: DataFrame, selections: DataFrame, rule: RetentionRule = RetentionRule.DOCUMENTED) -> DataFrame:
     """The figures of ``kpi_summary`` for every saved selection."""
-    figures = for_every_selection(selections, *_selected_figures(per_selection(lines, selections), PER_SELECTION))
+    figures = for_every_selection(
+        selections,
+        *_order_figures(revenue_per_selection(lines, selections, *ORDER_KEY), PER_SELECTION),
+        top_product_revenue(per_selection(lines, selections), PER_SELECTION),
+    )
     retention = latest_retention(lines, rule).scalar()
     return figures.withColumn("current_retention", retention).select(*PER_SELECTION, *KPI_COLUMNS)
 

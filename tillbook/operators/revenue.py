@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import money_sum
+from tillbook.functions.money import money_sum, money_sum_if
+from tillbook.functions.months import shift_month
 from tillbook.operators.metrics import order_revenue, revenue_by
 from tillbook.operators.ranking import distribution, quantile, quantile_positions, sum_through
 from tillbook.operators.series import fill_months, in_month_order
@@ -65,3 +66,37 @@ def order_value_spread(lines: DataFrame) -> DataFrame:
         *(quantile(fraction).alias(name) for name, fraction in _ORDER_QUANTILES.items()),
         (sum_through(kept) / F.max(kept)).alias("trimmed_aov"),
     )
+
+
+def price_volume_bridge(lines: DataFrame) -> DataFrame:
+    """Each month's change in revenue on the same month a year before, by cause.
+
+    For a stock code with units in both months, ``volume_effect`` values the change in units at the earlier mean
+    price and ``price_effect`` is the rest of its change. Every other code counts under ``range_effect``. A month
+    is reported if both it and the earlier month have sales.
+    """
+    sales = lines.groupBy("stock_code", "invoice_month").agg(
+        F.sum("quantity").alias("units"), money_sum("line_revenue").alias("revenue")
+    )
+    earlier = F.col("months_ahead") > 0
+    both_years = sales.withColumn("months_ahead", F.explode(F.lit([0, 12])))
+    codes = both_years.groupBy("stock_code", shift_month("invoice_month", F.col("months_ahead")).alias("invoice_month"))
+    codes = codes.agg(
+        F.sum(F.when(earlier, F.col("units"))).alias("units_before"),
+        F.sum(F.when(~earlier, F.col("units"))).alias("units"),
+        money_sum_if(earlier, F.col("revenue")).alias("revenue_before"),
+        money_sum_if(~earlier, F.col("revenue")).alias("revenue"),
+    )
+
+    before, now = F.col("revenue_before"), F.col("revenue")
+    continued = (F.zeroifnull("units_before") > 0) & (F.zeroifnull("units") > 0)
+    at_earlier_price = before * F.try_divide("units", "units_before")
+    months = codes.groupBy("invoice_month").agg(
+        money_sum(before).alias("revenue_year_before"),
+        money_sum_if(continued, now - at_earlier_price).alias("price_effect"),
+        money_sum_if(continued, at_earlier_price - before).alias("volume_effect"),
+        money_sum_if(~continued, now - before).alias("range_effect"),
+        money_sum(now).alias("revenue"),
+        F.least(F.count("units_before"), F.count("units")).alias("codes_in_smaller_month"),
+    )
+    return months.where(F.col("codes_in_smaller_month") > 0).drop("codes_in_smaller_month")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.months import month_end, month_start
+from tillbook.operators.metrics import revenue_by
 
 PER_SELECTION = ("filter_id",)
 
@@ -72,6 +73,15 @@ def per_selection(rows: DataFrame, selections: DataFrame) -> DataFrame:
     return rows.withColumn("_place", F.explode(places)).join(filed, covered).select("filter_id", *rows.columns)
 
 
+def revenue_per_selection(lines: DataFrame, selections: DataFrame, *keys: str) -> DataFrame:
+    """``per_selection`` over lines that are first totalled by month, country and ``keys``.
+
+    The total keeps the name ``line_revenue``, so any metric that needs no other columns takes it for lines.
+    """
+    grain = list(dict.fromkeys(("invoice_month", "country", *keys)))
+    return per_selection(revenue_by(lines, grain, "line_revenue"), selections)
+
+
 def for_every_selection(selections: DataFrame, *figures: DataFrame) -> DataFrame:
     """One row per saved selection with the columns of all ``figures``, null where one has no row for it."""
     stacked = selections.select("filter_id")

@@ -1,13 +1,7 @@
-WITH lines AS (
-    SELECT *, left(invoice_no, 1) IN ('C', 'c') AS cancelled, NOT cancelled AND quantity > 0 AS sold,
-           (abs(quantity) * unit_price)::DECIMAL(28, 8) AS amount
-    FROM {{typed_export}}
-    WHERE invoice_timestamp IS NOT NULL AND quantity IS NOT NULL AND unit_price > 0
-)
 SELECT last_day(invoice_timestamp) AS invoice_month,
        coalesce(sum(amount) FILTER (sold AND customer_number IS NOT NULL), 0)::DOUBLE AS reported_revenue,
        coalesce(sum(amount) FILTER (sold AND customer_number IS NULL), 0)::DOUBLE AS anonymous_revenue,
        coalesce(sum(amount) FILTER (cancelled), 0)::DOUBLE AS cancelled_value,
        reported_revenue + anonymous_revenue - cancelled_value AS net_revenue
-FROM lines
+FROM {{priced_export}}
 GROUP BY invoice_month

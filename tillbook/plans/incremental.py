@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import money_sum
+from tillbook.functions.money import comparable, money_sum
 from tillbook.functions.parsing import is_present, strip
 from tillbook.operators import cleaning
 from tillbook.operators.estimates import market_sketches
@@ -121,15 +121,31 @@ def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[date
     return months
 
 
+def _changed_months(earlier: Tables, later: Tables) -> list[date]:
+    """The months whose fact files differ between two versions, whatever job changed them."""
+    before, after = earlier.folders(FACT_TABLE), later.folders(FACT_TABLE)
+    return sorted(date.fromisoformat(month) for month in before | after if before.get(month) != after.get(month))
+
+
+def restated_revenue(warehouse: Warehouse, since_version: int) -> DataFrame:
+    """The months whose revenue is not what an earlier version reported. Unchanged months are not read."""
+    earlier, later = warehouse.as_of(since_version), warehouse.current()
+    months = _changed_months(earlier, later)
+    before, after = (
+        revenue_by(tables.read(FACT_TABLE, months, if_absent=FACT_SCHEMA), ["invoice_month"], name)
+        for tables, name in ((earlier, "revenue_before"), (later, "revenue_after"))
+    )
+    both = before.join(after, "invoice_month", "full").fillna(0.0)
+    return both.withColumn("change", comparable(F.col("revenue_after") - F.col("revenue_before"))).where("change <> 0")
+
+
 def _refresh_by_month(warehouse: Warehouse, name: str, summarise: Callable[[DataFrame], DataFrame]) -> list[date]:
-    """Recompute a summary for the months whose fact files have changed, by whatever job, since it was written."""
+    """Recompute a summary for the months that have changed since it was written."""
     with warehouse.update() as tables:
-        summarised = warehouse.as_of(tables.entries[name].written_in if name in tables else 0).folders(FACT_TABLE)
-        current = tables.folders(FACT_TABLE)
-        months = sorted(month for month in summarised | current if summarised.get(month) != current.get(month))
+        months = _changed_months(warehouse.as_of(tables.entries[name].written_in if name in tables else 0), tables)
         if months or name not in tables:
             tables.replace_partitions(name, summarise(tables.read(FACT_TABLE, months)), BY_MONTH, months)
-    return [date.fromisoformat(month) for month in months]
+    return months
 
 
 def refresh_revenue_summary(warehouse: Warehouse) -> list[date]:

@@ -94,6 +94,14 @@ def merge_invoice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact()
 
 
+def restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the restated invoices into the history, and report how that changed each month's revenue."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    reported = warehouse.current().version
+    incremental.merge_corrections(corrections(spark, data_dir), warehouse)
+    return incremental.restated_revenue(warehouse, reported)
+
+
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the history by month and country, merge the corrections, and recompute the months they touch."""
     warehouse = _warehouse_with_history(spark, data_dir)

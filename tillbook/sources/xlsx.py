@@ -26,7 +26,7 @@ def first_tab(content: bytes) -> dict[int, list[str | None]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _Workbook(archive)
         rows, number = {}, 0
-        for row in _elements(archive, workbook.first_sheet, "row"):
+        for row in _elements(archive, workbook.first_sheet, f"{workbook.namespace}row"):
             number = int(row.get("r", number + 1))
             if cells := workbook.cells(row):
                 rows[number] = cells
@@ -45,19 +45,19 @@ class _Workbook:
 
         tab = book.find("{*}sheets/{*}sheet")
         self.first_sheet = parts[next(value for name, value in tab.items() if name.endswith("}id"))]
-        self._namespace = book.tag.removesuffix("workbook")
+        self.namespace = book.tag.removesuffix("workbook")
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self._strings, self._date_styles = [], set()
         if "sharedStrings" in parts:
-            self._strings = [self._text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+            self._strings = list(map(self._text, _elements(archive, parts["sharedStrings"], f"{self.namespace}si")))
         if "styles" in parts:
             self._date_styles = _date_styles(ElementTree.fromstring(archive.read(parts["styles"])))
 
     def cells(self, row: ElementTree.Element) -> list[str | None]:
         values, column = {}, 0
-        for cell in row.iter(f"{self._namespace}c"):
+        for cell in row.iter(f"{self.namespace}c"):
             address = cell.get("r")
-            column = _column_number(address) if address else column + 1
+            column = _column_number(address.rstrip("0123456789")) if address else column + 1
             if value := self._value(cell):
                 values[column] = value
         return [values.get(number) for number in range(1, max(values, default=0) + 1)]
@@ -66,7 +66,7 @@ class _Workbook:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             return "".join(map(self._text, cell))
-        stored = cell.findtext(f"{self._namespace}v")
+        stored = cell.findtext(f"{self.namespace}v")
         if not stored or kind == "e":
             return None
         if kind == "s":
@@ -79,15 +79,15 @@ class _Workbook:
 
     def _text(self, item: ElementTree.Element) -> str:
         """Plain text, or the runs of formatted text joined; phonetic hints are not part of the value."""
-        holders = (item, *item.findall(f"{self._namespace}r"))
-        return "".join(holder.findtext(f"{self._namespace}t", "") for holder in holders)
+        holders = (item, *item.findall(f"{self.namespace}r"))
+        return "".join(holder.findtext(f"{self.namespace}t", "") for holder in holders)
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str):
-    """Stream the elements called ``name`` without keeping the whole document in memory."""
+def _elements(archive: zipfile.ZipFile, part: str, tag: str):
+    """Stream the elements that have ``tag`` without keeping the whole document in memory."""
     with archive.open(part) as document:
         for _, element in ElementTree.iterparse(document):
-            if element.tag.rpartition("}")[2] == name:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
@@ -101,12 +101,12 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(index) for index, number_format in enumerate(formats) if shows_date.get(number_format)}
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= MAX_SHEET_COLUMNS:
-        raise ValueError(f"cell address {address!r} lies outside the sheet")
+        raise ValueError(f"column {letters!r} lies outside the sheet")
     return number
 
 
