@@ -50,7 +50,7 @@ _TABLES = {
 
 _COUNTRIES = ["Norvessa", "Norvessa", "Kaldria", "KALDRIA", "Île d'Ormay", "nan", "", None]
 # U+FF21 sorts before U+1F381 by code point, but after it by UTF-16 code unit.
-_CODES = ["A", "A", "A", "B", "B", "C", "a", "nan", "", "Ａ", "\U0001f381"]
+_CODES = ["A", "A", "A", "B", "B", "C", "a", "nan", "", "\uff21", "\U0001f381"]
 _DESCRIPTIONS = ["MUG", "MUG", "mug", "nan", "", None, "\U0001f381" * 25]
 
 
@@ -75,7 +75,8 @@ def odd_history() -> list[tuple]:
         }
         for code in (pick(_CODES) for _ in range(pick([1, 4, 12]))):
             description = pick(_DESCRIPTIONS if code in ("A", "a") else [f"ITEM {code}", None])
-            lines.append(sale(revenue=pick([0.1, 0.2, 0.3, 0.00001, 2.5, 1e6]), code=code, description=description, **order))
+            revenue = pick([0.1, 0.2, 0.3, 0.00001, 2.5, 1e6])
+            lines.append(sale(revenue=revenue, code=code, description=description, **order))
     chain = [
         sale("2024-03-05", 5, 100 + link, str(link), f"K{link * 7 % 20}", f"LINK {link + end}")
         for link in range(20)
@@ -87,14 +88,15 @@ def odd_history() -> list[tuple]:
 def odd_feed() -> list[tuple]:
     """Messages that are late, early, invalid, equal under different ids, or delivered again."""
     pick = random.Random(11).choice
+    days = ("2024-02-14", "2024-12-31", "2025-01-01", "2025-02-28", "2025-04-03")
     messages = [
         message(
             number,
             sent=(datetime(2025, 1, 1) + timedelta(hours=11 * number)).isoformat(),
-            time=pick([None, *(f"{day} 12:00" for day in ("2024-02-14", "2024-12-31", "2025-01-01", "2025-02-28", "2025-04-03"))]),
+            time=pick([None, *(f"{day} 12:00" for day in days)]),
             price=pick([0.1, 0.1, 2.5, 2.5, 7.0, 7.0, 0.0, float("nan"), float("inf"), None]),
             customer=pick([None, 2**60 + 1, 2**40, *range(12)]),
-            invoice=pick(["7", " 7 ", "8", "9", "10", "\tC7", "", None]),
+            invoice=pick(["7", " 7\u00a0", "8", "9", "10", "\tC7", "", None]),
             code=pick([None, " A", *"ABCDEFGHIJKLMN"]),
             quantity=pick([1.0, 1.0, 0.5, 1.5, 2.5, 3.0, -1.0, None]),
             country=pick(_COUNTRIES),
@@ -109,7 +111,7 @@ def odd_dataset(folder: Path) -> Path:
         *SMALL_EXPORT,
         (None,) * 8,
         ("",) * 8,
-        ("　", "\x1cA1 ", "", ".5", "3/9/2011 2:30", "1E+1", "+7.", " "),
+        ("\u3000", "\x1cA1\u00a0", "", ".5", "3/9/2011 2:30", "1E+1", "+7.", " "),
         ("1020", "A1", "RED MUG", "1", "2011-01-06T10:00", "5", "1", "UK"),
         ("999", "A1", "RED MUG", "1", "2011-01-06 10:00:00", "5", "1.5", "UK"),
         ("1021", "A1", "RED MUG", "1e999", "2011-02-30 10:00:00", "1,25", "#1", "UK"),

@@ -132,7 +132,8 @@ def workbook(*tabs: list[Iterable], inline: bool = False, from_1904: bool = Fals
 
     def row(number, values):
         filled = ((chr(ord("A") + index), value) for index, value in enumerate(values) if value is not None)
-        return f'<row r="{number}">' + "".join(f'<c r="{at}{number}" {cell(value)}</c>' for at, value in filled) + "</row>"
+        cells = "".join(f'<c r="{column}{number}" {cell(value)}</c>' for column, value in filled)
+        return f'<row r="{number}">{cells}</row>'
 
     parts, sheets, links = {"styles.xml": _STYLES}, "", {"styles": ("styles", "styles.xml")}
     for index, tab in enumerate(tabs):
@@ -145,9 +146,10 @@ def workbook(*tabs: list[Iterable], inline: bool = False, from_1904: bool = Fals
         parts["sharedStrings.xml"] = f"<sst {_MAIN}>" + "".join(f"<si>{text}</si>" for text in strings) + "</sst>"
         links["strings"] = ("sharedStrings", "/xl/sharedStrings.xml")
     parts["workbook.xml"] = (
-        f'<workbook {_MAIN} xmlns:r="{_LINKS}"><workbookPr date1904="{from_1904:d}"/><sheets>{sheets}</sheets></workbook>'
+        f'<workbook {_MAIN} xmlns:r="{_LINKS}">'
+        f'<workbookPr date1904="{from_1904:d}"/><sheets>{sheets}</sheets></workbook>'
     )
-    listed = (f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{path}"/>' for key, (kind, path) in links.items())
+    listed = (f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in links.items())
     parts["_rels/workbook.xml.rels"] = f"<Relationships>{''.join(listed)}</Relationships>"
 
     content = io.BytesIO()

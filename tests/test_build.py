@@ -17,12 +17,13 @@ def export(spark):
     return frame(spark, SMALL_EXPORT, EXPORT_SCHEMA)
 
 
-def test_a_folder_of_workbooks_builds_the_same_fact_table_as_the_export(export, warehouse, tmp_path, stop_before_publishing):
+def test_workbooks_build_the_same_fact_table_as_the_export(export, warehouse, tmp_path, stop_before_publishing):
     typed_first_line = (1001, "A1", "RED MUG", 2, datetime(2011, 1, 5, 10), 5.0, 1.0, "UK")
+    web_lines = [("web", *line) for line in SMALL_EXPORT[2:]]
     files = {
         "typed.xlsx": workbook([SOURCE_COLUMNS, typed_first_line]),
         "later/typed again.XLSX": workbook([SOURCE_COLUMNS, typed_first_line]),
-        "rest.xlsx": workbook([("Channel", *SOURCE_COLUMNS), *(("web", *line) for line in SMALL_EXPORT[2:])], inline=True),
+        "rest.xlsx": workbook([("Channel", *SOURCE_COLUMNS), *web_lines], inline=True),
         "incomplete.xlsx": workbook([SOURCE_COLUMNS[:7], VALID_LINES[0]]),
         "broken.xlsx": b"made up for the test: not a workbook",
         "notes.txt": b"not a delivery",
@@ -41,7 +42,8 @@ def test_a_folder_of_workbooks_builds_the_same_fact_table_as_the_export(export,
     tables = warehouse.current()
     assert_same_rows(warehouse.fact(), clean_transactions(export))
     assert tables.read(RAW_TABLE).where(F.col("Channel") == "web").count() == 20
-    log = [("loaded", 1, 1, 10.0)] * 2 + [("loaded", 20, 8, 138.0), ("missing_columns", 0, 0, 0.0), ("unreadable", 0, 0, 0.0)]
+    refused = [("missing_columns", 0, 0, 0.0), ("unreadable", 0, 0, 0.0)]
+    log = [("loaded", 1, 1, 10.0), ("loaded", 1, 1, 10.0), ("loaded", 20, 8, 138.0), *refused]
     assert_same_rows(tables.read(LOAD_LOG_TABLE).select("status", "raw_rows", "clean_rows", "revenue"), log)
 
 

@@ -17,7 +17,8 @@ def export(spark):
 
 def cleaned(spark, *changes):
     template = dict(zip(EXPORT_SCHEMA.names, VALID_LINES[0]))
-    return cleaning.clean_transactions(frame(spark, [(template | change).values() for change in changes], EXPORT_SCHEMA))
+    lines = [(template | change).values() for change in changes]
+    return cleaning.clean_transactions(frame(spark, lines, EXPORT_SCHEMA))
 
 
 def test_valid_lines_become_fact_lines(export):
@@ -39,7 +40,8 @@ def test_row_counts_follow_the_steps_in_order(export):
     assert rows(cleaning.row_counts(export)) == [(22, 4, 2, 2, 4, 10)]
 
     lines, left = cleaning.parse_lines(export), []
-    for step in (cleaning.drop_incomplete, cleaning.drop_anonymous, cleaning.drop_cancellations, cleaning.keep_positive_lines):
+    steps = cleaning.drop_incomplete, cleaning.drop_anonymous, cleaning.drop_cancellations, cleaning.keep_positive_lines
+    for step in steps:
         lines = step(lines)
         left.append(lines.count())
     assert left == [18, 16, 14, 10]

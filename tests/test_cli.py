@@ -24,7 +24,8 @@ def test_from_workbooks_to_report_and_sql(spark, run, tmp_path):
 
     assert "Build it first" in run("report", location, status=1)
     assert "22 raw rows and 10 clean rows" in run("setup", inbox, location)
-    assert "£32.50" in run("report", location, "--start", "2011-02", "--end", "2011-03", "--countries", "Germany", "France")
+    selection = ["--start", "2011-02", "--end", "2011-03", "--countries", "Germany", "France"]
+    assert "£32.50" in run("report", location, *selection)
 
     run("quarantine", location)
     run("sql", location, "SELECT count(*) AS lines FROM rejected_lines", "--output", tmp_path / "answer")

@@ -17,7 +17,7 @@ def applied(spark, function, values, column_type="string"):
 
 def test_strip_removes_exactly_what_python_calls_white_space(spark):
     spaces = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()]
-    edges = [*spaces, "​", "﻿", "\x00", "\x7f", "~", "é", "\U0001f381", ""]
+    edges = [*spaces, "\u200b", "\ufeff", "\x00", "\x7f", "~", "é", "\U0001f381", ""]
     values = [text for edge in edges for text in (edge, f"{edge}a b", f"a b{edge}", f"{edge} a{edge}b {edge}")]
     assert applied(spark, parsing.strip, values) == {value: value.strip() for value in values}
 

@@ -79,11 +79,13 @@ def test_corrections_can_be_merged_again_after_a_rebuild(spark, warehouse):
 
 
 def test_summaries_are_recomputed_for_changed_months_only(warehouse):
-    assert incremental.refresh_revenue_summary(warehouse) == incremental.refresh_market_sketches(warehouse) == [JAN, FEB, MAR]
+    assert incremental.refresh_revenue_summary(warehouse) == [JAN, FEB, MAR]
+    assert incremental.refresh_market_sketches(warehouse) == [JAN, FEB, MAR]
     untouched = files_of(warehouse, SUMMARY_TABLE, JAN)
 
     merge(warehouse, correction("2025-06-01", invoice="2", quantity=0.0))
-    assert incremental.refresh_revenue_summary(warehouse) == incremental.refresh_market_sketches(warehouse) == [FEB, MAR]
+    assert incremental.refresh_revenue_summary(warehouse) == [FEB, MAR]
+    assert incremental.refresh_market_sketches(warehouse) == [FEB, MAR]
     assert incremental.refresh_revenue_summary(warehouse) == []
 
     tables = warehouse.current()

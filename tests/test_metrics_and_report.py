@@ -102,7 +102,8 @@ def test_the_report_offers_all_choices_and_stores_each_section_as_a_table(spark,
     french = sales_report(lines, Selection(countries=["France"]))
     assert (french.first_month, french.last_month) == (JAN, JUL)
     assert rows(french.available_countries) == [("France",), ("Germany",), ("UK",), ("nan",)]
-    assert [row.label for row in french.top_products.collect()] == ["B2 - LARGE BLUE PICNIC BA", "A1 - MUG, RED", "C3 - nan"]
+    labels = [row.label for row in french.top_products.collect()]
+    assert labels == ["B2 - LARGE BLUE PICNIC BA", "A1 - MUG, RED", "C3 - nan"]
 
     french.save(TableStore(spark, tmp_path))
     stored = TableStore(spark, tmp_path).current()

@@ -42,7 +42,8 @@ def test_predicted_value_ranks_customers_better_than_past_spend(shop):
 
 def test_predicted_retention_beats_counting_recent_orders(shop):
     result = customer_outlook.backtest_retention(shop).toPandas()
-    assert area_under_curve(result.probability, result.retained) > area_under_curve(result.recent_orders, result.retained)
+    baseline = area_under_curve(result.recent_orders, result.retained)
+    assert area_under_curve(result.probability, result.retained) > baseline
     assert result.probability.mean() == pytest.approx(result.retained.mean(), abs=0.15)
 
 
@@ -124,9 +125,14 @@ def test_segments_are_tighter_than_bands_of_spend(shop):
 
 def test_categories_recover_planted_departments(spark):
     generator = random.Random(4)
-    nouns = {"K": ["JUG", "BOWL", "LADLE", "TEAPOT"], "T": ["KITE", "DRUM", "PUZZLE", "DOLL"], "G": ["RAKE", "HOSE", "SPADE", "SEEDS"]}
+    nouns = {
+        "K": ["JUG", "BOWL", "LADLE", "TEAPOT"],
+        "T": ["KITE", "DRUM", "PUZZLE", "DOLL"],
+        "G": ["RAKE", "HOSE", "SPADE", "SEEDS"],
+    }
+    colours = ["RED", "BLUE"]
     ranges = [
-        [(f"{kind}{letter}{noun}", f"{kind}{letter}IA {generator.choice(['RED', 'BLUE'])} {noun}") for noun in nouns[kind]]
+        [(f"{kind}{letter}{noun}", f"{kind}{letter}IA {generator.choice(colours)} {noun}") for noun in nouns[kind]]
         for kind in nouns
         for letter in "ABCDEFGHIJ"
     ]

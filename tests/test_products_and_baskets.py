@@ -15,7 +15,8 @@ def orders():
     """Small orders with a best seller, a few bulk orders, and one order of the whole catalogue."""
     generator = random.Random(5)
     catalogue = [f"P{number:02}" for number in range(40)]
-    small = [generator.choices(catalogue, [1 / rank for rank in range(1, 41)], k=generator.randint(1, 5)) for _ in range(150)]
+    popularity = [1 / rank for rank in range(1, 41)]
+    small = [generator.choices(catalogue, popularity, k=generator.randint(1, 5)) for _ in range(150)]
     bulk = [generator.sample(catalogue, generator.choice([15, 15, 25])) for _ in range(7)]
     return [*small, *bulk, catalogue, ["nan"], ["nan", "P00"]]
 

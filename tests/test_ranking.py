@@ -35,7 +35,9 @@ def test_quantiles_of_groups_of_any_size_including_the_null_group(spark, amounts
     groups = {"all": amounts, None: amounts[:101], "pair": amounts[:2], "single": amounts[:1]}
     table = frame(spark, [(name, amount) for name in groups for amount in groups[name]], "name string, amount double")
     fractions = {"least": 0.0, "low": 0.07, "middle": 0.5, "high": 0.99, "most": 1.0}
-    expected = [(name, len(group), *np.quantile(group, list(fractions.values())).tolist()) for name, group in groups.items()]
+    expected = [
+        (name, len(group), *np.quantile(group, list(fractions.values())).tolist()) for name, group in groups.items()
+    ]
     assert_same_rows(ranking.exact_quantiles(table, "amount", fractions, ["name"]), expected)
 
 

@@ -19,7 +19,7 @@ from tillbook.streaming.ingest import follow_feed, follow_workbooks
 from tillbook.streaming.keyed import KeyedTable
 
 
-def test_live_tables_do_not_depend_on_order_batching_stops_or_replays(spark, warehouse, tmp_path, stop_before_publishing):
+def test_live_tables_survive_shuffled_batches_stops_and_replays(spark, warehouse, tmp_path, stop_before_publishing):
     dataset, inbox = samples.odd_dataset(tmp_path), tmp_path / "inbox"
     inbox.mkdir()
     messages = samples.odd_feed()
@@ -61,7 +61,8 @@ def test_arriving_workbooks_continue_a_built_warehouse(spark, warehouse, tmp_pat
     build.build_warehouse(inbox, warehouse)
 
     files = workbook_files(spark, inbox, streaming=True)
-    (inbox / "second.xlsx").write_bytes(workbook([(*SOURCE_COLUMNS, "Channel"), *((*line, "web") for line in lines[4:])]))
+    web_lines = [(*line, "web") for line in lines[4:]]
+    (inbox / "second.xlsx").write_bytes(workbook([(*SOURCE_COLUMNS, "Channel"), *web_lines]))
     with stop_before_publishing():
         follow_workbooks(files, warehouse).awaitTermination()
     (inbox / "third.xlsx").write_bytes(b"made up for the test: not a workbook")

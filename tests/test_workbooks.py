@@ -44,18 +44,20 @@ def test_cells_are_read_as_text(inline, from_1904):
 
 def test_custom_date_formats_and_serials_from_before_march_1900():
     serials = [CellXml(f's="2"><v>{serial}</v>') for serial in (1, 61, 45712.5)]
-    assert xlsx.first_tab(workbook([serials]))[1] == ["1900-01-01 00:00:00", "1900-03-01 00:00:00", "2025-02-24 12:00:00"]
+    expected = ["1900-01-01 00:00:00", "1900-03-01 00:00:00", "2025-02-24 12:00:00"]
+    assert xlsx.first_tab(workbook([serials]))[1] == expected
 
 
 def test_executors_can_unpack_without_the_library_installed(tmp_path):
     task = cloudpickle.dumps((xlsx.first_tab, workbook([("a", 1.5)])))
     worker = "import pickle, sys; unpack, content = pickle.load(sys.stdin.buffer); print(unpack(content))"
-    done = subprocess.run([sys.executable, "-I", "-c", worker], input=task, cwd=tmp_path, capture_output=True, check=True)
-    assert done.stdout.decode().strip() == "{1: ['a', '1.5']}"
+    printed = subprocess.check_output([sys.executable, "-I", "-c", worker], input=task, cwd=tmp_path)
+    assert printed.decode().strip() == "{1: ['a', '1.5']}"
 
 
 def test_lines_are_matched_to_headers_and_keep_their_row_numbers(spark):
-    reordered = [("Channel", *(f" {name}\n" for name in reversed(SOURCE_COLUMNS)), "Country"), ("web", *reversed(LINE), "x")]
+    padded = [f" {name}\n" for name in reversed(SOURCE_COLUMNS)]
+    reordered = [("Channel", *padded, "Country"), ("web", *reversed(LINE), "x")]
     gappy = [SOURCE_COLUMNS, (), ("",), LINE, (*[None] * 9, "note")]
     misspelt = [(*SOURCE_COLUMNS[:7], "country"), LINE]
     files = workbook(reordered), workbook(gappy, [SOURCE_COLUMNS, LINE]), workbook(misspelt), workbook(gappy)[:-30]

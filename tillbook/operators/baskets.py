@@ -109,7 +109,8 @@ def _count_with_bulk_orders(baskets: DataFrame, shards: Column, min_orders: int)
     entry = [*ORDER_KEY, "item"]
     bulk = baskets.where(F.col("pieces") > 1)
     entries = stage(bulk.withColumn("item", F.explode("items")).drop("items"))
-    unread = stage(top_rows(entries, [F.desc("pieces"), *map(F.asc, ORDER_KEY)], min_orders - 1, ["item"]).select(entry))
+    largest_orders_first = [F.desc("pieces"), *map(F.asc, ORDER_KEY)]
+    unread = stage(top_rows(entries, largest_orders_first, min_orders - 1, ["item"]).select(entry))
 
     stripes = _stripes(baskets.where(F.col("pieces") == 1)).unionByName(
         _bulk_stripes(entries.join(unread, entry, "left_anti"), bulk)

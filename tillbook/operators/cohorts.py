@@ -114,5 +114,7 @@ def rolling_active_customers(lines: DataFrame, spans: Sequence[int] = (1, 3, 12)
         earlier = in_month_order().rowsBetween(Window.unboundedPreceding, -months_ago)
         return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
-    counts = {f"active_{span}m": total_until(f"joins_{span}", 0) - total_until(f"pauses_{span}", span) for span in spans}
+    counts = {
+        f"active_{span}m": total_until(f"joins_{span}", 0) - total_until(f"pauses_{span}", span) for span in spans
+    }
     return months.withColumns(counts).select("invoice_month", *counts)

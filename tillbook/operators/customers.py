@@ -72,7 +72,8 @@ def purchase_intervals(lines: DataFrame) -> DataFrame:
     A customer has at most one row per calendar day here, which bounds both the window and the median.
     """
     days = lines.select("customer_id", F.col("invoice_timestamp").cast("date").alias("day")).distinct()
-    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))))
+    previous_day = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    gaps = days.withColumn("gap", F.datediff("day", previous_day))
     return gaps.groupBy("customer_id").agg(
         F.count("*").alias("purchase_days"),
         F.min_by("gap", F.when(F.isnotnull("gap"), F.col("day"))).alias("first_gap_days"),

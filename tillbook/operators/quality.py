@@ -120,7 +120,9 @@ def monthly_controls(lines: DataFrame) -> DataFrame:
 
 def country_spellings(lines: DataFrame) -> DataFrame:
     """Countries that differ only in case from a more common spelling. A selection of that one misses their revenue."""
-    countries = lines.groupBy("country").agg(F.count("*").alias("line_count"), money_sum("line_revenue").alias("revenue"))
+    countries = lines.groupBy("country").agg(
+        F.count("*").alias("line_count"), money_sum("line_revenue").alias("revenue")
+    )
     countries = countries.withColumn("folded", F.lower("country"))
     most_common = F.min(F.struct(-F.col("line_count"), "country"))["country"].alias("usual_spelling")
     variants = countries.join(countries.groupBy("folded").agg(most_common), "folded")

@@ -22,7 +22,8 @@ def _start(
         with warehouse.update() as tables:
             load(tables, batch)
 
-    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+    progress = f"{warehouse.location}/_streams/{name}"
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", progress)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

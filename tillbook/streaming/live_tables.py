@@ -98,12 +98,14 @@ def update_retention(tables: Tables, lines: DataFrame, months: Sequence[date]) -
     """
     newly_active = _remember(tables, _CUSTOMER_MONTHS, lines.select("invoice_month", "customer_id"), months)
     beside = F.explode(F.array(shift_month("invoice_month", -1), shift_month("invoice_month", 1)))
-    sought = newly_active.select("customer_id", F.col("invoice_month").alias("new_month"), beside.alias("invoice_month"))
+    sought = newly_active.withColumn("new_month", F.col("invoice_month")).withColumn("invoice_month", beside)
     active = tables.read(_CUSTOMER_MONTHS, (adjacent for month in months for adjacent in _adjacent_months(month)))
     pairs = active.join(sought, ["customer_id", "invoice_month"])
     retained = pairs.select("customer_id", F.greatest("invoice_month", "new_month").alias("invoice_month")).distinct()
 
-    increments = _stack(_count_by_month(newly_active, "active_customers"), _count_by_month(retained, "customers_retained"))
+    increments = _stack(
+        _count_by_month(newly_active, "active_customers"), _count_by_month(retained, "customers_retained")
+    )
     series = retention.with_customers_previous(_added_to_stored(tables, RETENTION, increments, ["invoice_month"]))
     counts = ("active_customers", "customers_previous", "customers_retained")
     tables.replace(RETENTION, series.select("invoice_month", *counts, retention.retention_rate()))
