@@ -20,8 +20,15 @@ from tillbook.session import session_builder
 
 
 def local_session() -> SparkSession:
-    builder = session_builder("tillbook-tests").master("local[*]").config("spark.sql.shuffle.partitions", "8")
-    spark = builder.config("spark.ui.showConsoleProgress", "false").config("spark.driver.memory", "4g").getOrCreate()
+    """A session for many short queries, for which the JVM's optimising compiler costs more than it saves."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+    }
+    spark = session_builder("tillbook-tests").master("local[*]").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -14,10 +14,10 @@ from tillbook.operators.ranking import top_rows, with_position
 from tillbook.sources.dataset import use_all_cores
 from tillbook.sources.scratch import stage
 
-# Large orders alone make any two products meet a few times as often as chance, so a rule has to beat that.
-_MIN_LIFT = 5.0
+# Large orders alone give unrelated products about this lift, so only what a rule has beyond it counts.
+_BACKGROUND_LIFT = 3.0
 # This also bounds a product's rules: it can have no more than its mean order size divided by this.
-_MIN_CONFIDENCE = 0.02
+_MIN_CONFIDENCE = 0.05
 # Strengths are whole numbers, so that their sums and ties do not depend on the order of the rows.
 _STRENGTH_UNITS = 1_000_000
 _RANKS_PER_BLOCK = 10_000
@@ -25,7 +25,7 @@ _RANKS_PER_BLOCK = 10_000
 
 def _rules(lines: DataFrame) -> DataFrame:
     """For each ``stock_code``, how much more likely it makes a ``suggestion`` to be in the same order."""
-    pairs = products_bought_together(lines).where(F.col("lift") >= _MIN_LIFT)
+    pairs = products_bought_together(lines).where(F.col("lift") > _BACKGROUND_LIFT)
     both_ways = [
         F.struct(
             F.col(f"stock_code_{given}").alias("stock_code"),
@@ -35,7 +35,7 @@ def _rules(lines: DataFrame) -> DataFrame:
         for given, other in ("ab", "ba")
     ]
     rules = pairs.select("lift", F.inline(F.array(*both_ways))).where(F.col("confidence") >= _MIN_CONFIDENCE)
-    strength = F.floor(F.col("confidence") * (1 - 1 / F.col("lift")) * _STRENGTH_UNITS)
+    strength = F.floor(F.col("confidence") * (1 - _BACKGROUND_LIFT / F.col("lift")) * _STRENGTH_UNITS)
     return rules.select("stock_code", "suggestion", strength.alias("strength"))
 
 

@@ -3,6 +3,7 @@
 A job that stores tables gets a new warehouse in the shared checkpoint folder, and what it stored is read back.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,6 +17,8 @@ from tillbook.plans.warehouse import QUARANTINE_TABLE, RAW_TABLE, SKETCH_TABLE,
 from tillbook.sources import workbooks
 from tillbook.sources.dataset import corrections, deliveries, export, feed, history, selections
 
+_log = logging.getLogger(__name__)
+
 MAIN_MARKETS_2023 = Selection(date(2023, 2, 1), date(2023, 11, 1), ("Norvessa", "Kaldria", "Ostrevia"))
 
 # The feed's first quarter, then the rest with a week's overlap: from which day, and before which day.
@@ -62,8 +65,10 @@ def publish_metric_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def setup_and_check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse from the export, publish its views, and list its tables and views."""
+    """Build a warehouse from the export, publish its views, log a few rows, and list its tables and views."""
     check = build.set_up(lambda warehouse: build.full_refresh(export(spark, data_dir), warehouse), new_warehouse(spark))
+    for name, preview in check.previews.items():
+        _log.info("The first rows of %s are %s", name, preview.collect())
     return check.relations
 
 

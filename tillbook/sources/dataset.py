@@ -60,7 +60,7 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered workbook files, one per row."""
-    return _read(spark, data_dir, DELIVERY_TABLE, schema.DELIVERY_SCHEMA)
+    return use_all_cores(_read(spark, data_dir, DELIVERY_TABLE, schema.DELIVERY_SCHEMA))
 
 
 def delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:

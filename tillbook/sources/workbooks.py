@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from tillbook.schema import SOURCE_COLUMNS
 from tillbook.sources import xlsx
-from tillbook.sources.dataset import use_all_cores
 from tillbook.sources.scratch import stage
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -32,7 +31,10 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def workbook_files(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
-    """The ``.xlsx`` files in and below a folder, as a batch or as they arrive. A file's id is its path."""
+    """The ``.xlsx`` files in and below a folder, as a batch or as they arrive. A file's id is its path.
+
+    Spark passes over files of zero bytes and names that start with a dot or an underscore.
+    """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True).load(str(folder))
     return files.select(F.col("path").alias("file_id"), F.col("content").alias("file_bytes"))
@@ -75,7 +77,7 @@ def sheet_rows(files: DataFrame) -> DataFrame:
 
     id_type = files.schema["file_id"].dataType.simpleString()
     schema = f"file_id {id_type}, sheet_row int, headers array<string>, cells array<string>, error string"
-    return use_all_cores(files.select("file_id", "file_bytes")).mapInArrow(unpack, schema)
+    return files.select("file_id", "file_bytes").mapInArrow(unpack, schema)
 
 
 def open_workbooks(files: DataFrame) -> DataFrame:

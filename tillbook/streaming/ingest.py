@@ -10,6 +10,7 @@ from tillbook.plans.build import add_workbooks
 from tillbook.plans.incremental import add_each_message_once, without_known
 from tillbook.plans.warehouse import LOAD_LOG_TABLE, Warehouse
 from tillbook.sources import workbooks
+from tillbook.sources.dataset import use_all_cores
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Tables
 from tillbook.streaming.live_tables import LIVE_TABLES
@@ -53,6 +54,7 @@ def follow_workbooks(files: DataFrame, warehouse: Warehouse, every: str | None =
     """
 
     def load(tables, batch):
+        batch = use_all_cores(batch)
         if LOAD_LOG_TABLE in tables:
             batch = without_known(batch, tables.read(LOAD_LOG_TABLE), ["file_id"])
         with cached(workbooks.sheet_rows(batch)) as rows:
