@@ -77,7 +77,7 @@ def test_the_earlier_retention_rule_skips_short_months_and_months_without_return
     documented = [(FEB, 2, 1, 0.5), (MAR, 2, 1, 0.5), (APR, 2, 1, 0.5), (MAY, 1, 0, 0.0)]
     assert rows(retention.customer_retention_monthly(lines)) == documented
     assert rows(retention.customer_retention_monthly(lines, rule=RetentionRule.AS_CODED)) == [(MAR, 2, 1, 0.5)]
-    assert rows(report.latest_retention(lines, RetentionRule.AS_CODED)) == [(0.5,)]
+    assert report.kpi_summary(lines, rule=RetentionRule.AS_CODED).first().current_retention == 0.5
 
 
 @pytest.mark.parametrize(("selection", "figures"), HEADLINES.items())

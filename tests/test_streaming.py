@@ -13,10 +13,10 @@ from tillbook.plans.incremental import fact_with_messages
 from tillbook.plans.warehouse import LOAD_LOG_TABLE, RAW_TABLE
 from tillbook.schema import EXPORT_SCHEMA, FEED_SCHEMA, SOURCE_COLUMNS
 from tillbook.sources.dataset import history
+from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.workbooks import workbook_files
 from tillbook.streaming import live_tables
 from tillbook.streaming.ingest import follow_feed, follow_workbooks
-from tillbook.streaming.keyed import KeyedTable
 
 
 def test_live_tables_survive_shuffled_batches_stops_and_replays(spark, warehouse, tmp_path, stop_before_publishing):
@@ -41,14 +41,14 @@ def test_live_tables_survive_shuffled_batches_stops_and_replays(spark, warehouse
     live_tables.start_customer_value(history(spark, dataset), warehouse)
     follow_feed(feed, warehouse).awaitTermination()
 
-    tables = warehouse.current()
+    warehouse.publish_views()
     results = {
         "stream_clean_to_fact": fact_with_messages(warehouse),
-        "stream_mrr_and_aov": tables.read(live_tables.MONTHLY_REVENUE),
-        "stream_daily_country_revenue": tables.read(live_tables.DAILY_REVENUE).drop("invoice_month"),
-        "stream_retention": tables.read(live_tables.RETENTION),
-        "stream_top_products": tables.read(live_tables.TOP_PRODUCTS),
-        "stream_customer_lifetime_value": live_tables.CUSTOMER_VALUE.read(tables).drop("invoice_months"),
+        "stream_mrr_and_aov": spark.table(live_tables.MONTHLY_REVENUE),
+        "stream_daily_country_revenue": spark.table(live_tables.DAILY_REVENUE).drop("invoice_month"),
+        "stream_retention": spark.table(live_tables.RETENTION),
+        "stream_top_products": spark.table(live_tables.TOP_PRODUCTS),
+        "stream_customer_lifetime_value": spark.table(live_tables.CUSTOMER_VALUE.name).drop("invoice_months"),
     }
     for name, result in results.items():
         assert_agrees_with_sql(result, sql.statement(name), dataset)

@@ -44,15 +44,14 @@ def latest_mrr(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return metrics.mrr_monthly(lines, by).groupBy(*by).agg(F.max_by("mrr", "invoice_month").alias("current_mrr"))
 
 
-def latest_retention(lines: DataFrame, rule: RetentionRule = RetentionRule.DOCUMENTED) -> DataFrame:
-    """One row: the last rate of the retention series, or null if the series is empty."""
-    series = customer_retention_monthly(lines, rule=rule)
+def latest_retention(series: DataFrame) -> DataFrame:
+    """One row: the last rate of a retention series, or null if the series is empty."""
     return series.agg(F.max_by("retention_rate", "invoice_month").alias("current_retention"))
 
 
-def top_product_revenue(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The revenue of the best-selling product."""
-    return metrics.product_revenue(lines, by).groupBy(*by).agg(F.max("total_revenue").alias("top_product_revenue"))
+def top_product_revenue(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The largest of the products' revenue totals."""
+    return products.groupBy(*by).agg(F.max("total_revenue").alias("top_product_revenue"))
 
 
 def labelled_top_products(lines: DataFrame, by: Sequence[str] = (), count: int = metrics.TOP_PRODUCTS) -> DataFrame:
@@ -67,6 +66,13 @@ def _order_figures(orders: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]
     return [latest_mrr(orders, by), metrics.aov_per_invoice(orders, by), median]
 
 
+def headline_figures(orders: DataFrame, products: DataFrame, retention: DataFrame) -> DataFrame:
+    """One row of ``KPI_COLUMNS`` from ``line_revenue`` per order, product totals and a retention series."""
+    figures = [*_order_figures(orders), top_product_revenue(products), latest_retention(retention)]
+    one_row = orders.sparkSession.range(1, numPartitions=1)
+    return one_row.select(*(figure.scalar().alias(*figure.columns) for figure in figures)).select(*KPI_COLUMNS)
+
+
 def kpi_summary(
     lines: DataFrame, selection: Selection = Selection(), rule: RetentionRule = RetentionRule.DOCUMENTED
 ) -> DataFrame:
@@ -76,19 +82,18 @@ def kpi_summary(
     """
     selected = selection.apply(lines)
     orders = metrics.revenue_by(selected, ORDER_KEY, "line_revenue")
-    figures = [*_order_figures(orders), top_product_revenue(selected), latest_retention(lines, rule)]
-    one_row = lines.sparkSession.range(1, numPartitions=1)
-    return one_row.select(*(figure.scalar().alias(*figure.columns) for figure in figures)).select(*KPI_COLUMNS)
+    return headline_figures(orders, metrics.product_revenue(selected), customer_retention_monthly(lines, rule=rule))
 
 
 def kpi_summaries(lines: DataFrame, selections: DataFrame, rule: RetentionRule = RetentionRule.DOCUMENTED) -> DataFrame:
     """The figures of ``kpi_summary`` for every saved selection."""
+    products = metrics.product_revenue(per_selection(lines, selections), PER_SELECTION)
     figures = for_every_selection(
         selections,
         *_order_figures(revenue_per_selection(lines, selections, *ORDER_KEY), PER_SELECTION),
-        top_product_revenue(per_selection(lines, selections), PER_SELECTION),
+        top_product_revenue(products, PER_SELECTION),
     )
-    retention = latest_retention(lines, rule).scalar()
+    retention = latest_retention(customer_retention_monthly(lines, rule=rule)).scalar()
     return figures.withColumn("current_retention", retention).select(*PER_SELECTION, *KPI_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from tillbook.plans.warehouse import (
     RAW_TABLE,
     Warehouse,
 )
-from tillbook.schema import FACT_SCHEMA
+from tillbook.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillbook.sources import workbooks
 from tillbook.sources.store import Tables
 
@@ -53,7 +53,7 @@ def stored_contents(warehouse: Warehouse) -> DataFrame:
 
 
 def _replace_fact(tables: Tables, lines: DataFrame) -> None:
-    tables.replace(FACT_TABLE, lines.to(FACT_SCHEMA), BY_MONTH)
+    tables.replace(FACT_TABLE, lines.select(*FACT_COLUMNS).to(FACT_SCHEMA), BY_MONTH)
     # The new lines have seen no corrections, so any of them may be merged again.
     tables.forget(CORRECTIONS_TABLE)
 

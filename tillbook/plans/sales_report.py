@@ -12,6 +12,8 @@ from tillbook.operators import metrics, report
 from tillbook.operators.ranking import largest_first, with_position
 from tillbook.operators.retention import RetentionRule, customer_retention_monthly
 from tillbook.operators.selection import Selection
+from tillbook.schema import ORDER_KEY
+from tillbook.sources.scratch import checkpoint, stage
 from tillbook.sources.store import TableStore
 
 
@@ -21,7 +23,7 @@ class NoSalesError(RuntimeError):
 
 @dataclass(frozen=True)
 class SalesReport:
-    """What can be selected, and the report's five sections as lazy tables."""
+    """What can be selected, and the report's five sections as tables."""
 
     first_month: date
     last_month: date
@@ -66,18 +68,25 @@ class SalesReport:
 def sales_report(
     fact: DataFrame, selection: Selection = Selection(), rule: RetentionRule = RetentionRule.DOCUMENTED
 ) -> SalesReport:
-    """The report on the selected lines of ``fact``. Retention ignores the selection."""
+    """The report on the selected lines of ``fact``. Retention ignores the selection.
+
+    The lines are reduced at once to orders, best sellers and the retention series. All sections come from those
+    three, so reading or saving them does not scan the fact table again.
+    """
     bounds = report.month_bounds(fact).first()
     if bounds.min_month is None:
         raise NoSalesError("The fact table has no lines. Build the warehouse from a source with valid sales first.")
     selected = selection.apply(fact)
+    orders = stage(metrics.revenue_by(selected, [*ORDER_KEY, "country"], "line_revenue"))
+    top_products = checkpoint(report.labelled_top_products(selected))
+    retention = checkpoint(customer_retention_monthly(fact, rule=rule))
     return SalesReport(
         first_month=bounds.min_month,
         last_month=bounds.max_month,
         available_countries=report.distinct_countries(fact),
-        kpi=report.kpi_summary(fact, selection, rule),
-        mrr=metrics.mrr_monthly(selected),
-        retention=customer_retention_monthly(fact, rule=rule),
-        top_products=report.labelled_top_products(selected),
-        country=metrics.revenue_by_country(selected),
+        kpi=report.headline_figures(orders, top_products, retention),
+        mrr=metrics.mrr_monthly(orders),
+        retention=retention,
+        top_products=top_products,
+        country=metrics.revenue_by_country(orders),
     )

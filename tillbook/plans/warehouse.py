@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.views import FACT_TABLE, publish_metric_views
 from tillbook.schema import FACT_COLUMNS
+from tillbook.sources.keyed import current_rows
 from tillbook.sources.scratch import new_location
 from tillbook.sources.store import Tables, TableStore
 
@@ -44,7 +45,7 @@ class Warehouse(TableStore):
         tables = self.current()
         publish_metric_views(tables.read(FACT_TABLE).select(*FACT_COLUMNS))
         for name in tables.entries.keys() - {FACT_TABLE}:
-            tables.read(name).createOrReplaceTempView(name)
+            current_rows(tables.read(name)).createOrReplaceTempView(name)
         for name in set(self.spark.conf.get(_PUBLISHED_TABLES, "").split()) - tables.entries.keys():
             self.spark.catalog.dropTempView(name)
         self.spark.conf.set(_PUBLISHED_LOCATION, self.location)

@@ -3,12 +3,21 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.ranking import top_rows
 from tillbook.sources.store import Tables
 
+_VERSION = "_upserted_in"
+
+
+def current_rows(stored: DataFrame) -> DataFrame:
+    """A stored table without the rows that upserts have outdated. One that takes no upserts is returned as it is."""
+    if _VERSION not in stored.columns:
+        return stored
+    latest = F.max(_VERSION).over(Window.partitionBy(*stored.schema[_VERSION].metadata["keys"]))
+    return stored.withColumn("_current", F.col(_VERSION) == latest).where("_current").drop("_current", _VERSION)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -29,7 +38,7 @@ class KeyedTable:
         rows = tables.read(self.name, partitions)
         if matching is not None:
             rows = rows.join(matching.select(*self.keys), list(self.keys), "left_semi")
-        return top_rows(rows, [F.desc("version")], 1, self.keys).drop("position", "version")
+        return current_rows(rows)
 
     def with_stored(self, tables: Tables, changes: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """``changes`` together with the current rows for their keys, ready to be combined and upserted."""
@@ -38,10 +47,10 @@ class KeyedTable:
         return changes.unionByName(self.read(tables, partitions, matching=changes).select(*changes.columns))
 
     def upsert(self, tables: Tables, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` current for their keys, known or new, and return them as stored."""
-        stamp = {"version": F.lit(tables.version)}
-        stored = tables.append(self.name, rows.withColumns(stamp), self.partition_by)
+        """Make ``rows`` current for their keys, known or new, and return them as stored. Once per version."""
+        stamp = F.lit(tables.version).alias(_VERSION, metadata={"keys": list(self.keys)})
+        stored = tables.append(self.name, rows.select("*", stamp), self.partition_by)
         if crowded := tables.fragmented(self.name, self.max_upserts):
-            current = self.read(tables, crowded).withColumns(stamp)
+            current = self.read(tables, crowded).select("*", stamp)
             tables.replace_partitions(self.name, current, self.partition_by, crowded)
-        return stored.drop("version")
+        return stored.drop(_VERSION)

@@ -20,9 +20,9 @@ from tillbook.plans.incremental import AddLines, add_to_fact, without_known
 from tillbook.plans.views import FACT_TABLE
 from tillbook.plans.warehouse import BY_MONTH, Warehouse
 from tillbook.schema import ORDER_KEY, PRODUCT_KEY
+from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Tables
-from tillbook.streaming.keyed import KeyedTable
 
 DAILY_REVENUE = "live_daily_revenue"
 MONTHLY_REVENUE = "live_monthly_revenue"
