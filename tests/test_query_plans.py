@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support import fact, sale
 from tillbook.catalog import QUERIES
 from tillbook.operators import metrics
 from tillbook.operators.cleaning import clean_transactions
+from tillbook.operators.joins import splittable_join
 from tillbook.operators.selection import Selection
 from tillbook.plans.build import write_fact_table
 
@@ -57,3 +59,19 @@ def test_top_lists_are_cut_before_the_shuffle(query, plan_of, name):
 def test_the_product_ranking_orders_only_bands_in_one_task(query, plan_of):
     windows = re.findall(r"windowspecdefinition\((\w+)", plan_of(query("top_products_by_revenue")))
     assert set(windows) == {"band", "specifiedwindowframe"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_join_key_is_split_even_between_two_aggregations_by_that_key(spark, settings, plan_of, how, hot_key):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    key = F.when(F.col("id") < 40_000, F.lit(hot_key)).otherwise(F.col("id"))
+    lines = spark.range(50_000, numPartitions=8).withColumn("key", key)
+
+    joined = splittable_join(lines, lines.groupBy("key").agg(F.min("id").alias("first")), ["key"], how)
+    totals = joined.groupBy("key").agg(F.count("*"), *map(F.max, joined.columns))
+    assert {row[0]: row[1] for row in totals.collect()} == {hot_key: 40_000} | dict.fromkeys(range(40_000, 50_000), 1)
+    assert "skew=true" in plan_of(totals)

@@ -35,7 +35,8 @@ def strip(text: Column) -> Column:
 
     Trimming by a character set is slow, so values that start and end in visible ASCII skip it.
     """
-    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
 from tillbook.operators.baskets import WorkLimits, item_orders, numbered_codes, order_baskets, order_sizes
+from tillbook.operators.joins import splittable_join
 from tillbook.operators.products import catalogue
 from tillbook.operators.ranking import top_rows
 from tillbook.schema import ORDER_KEY
@@ -32,6 +33,10 @@ _WORDS_IN_NAME = 3
 _SAME_CATEGORY = 0.6
 
 
+def _entries(baskets: DataFrame) -> DataFrame:
+    return use_all_cores(baskets).withColumn("item", F.explode("items")).drop("items")
+
+
 def _item_words(products: DataFrame, codes: DataFrame) -> DataFrame:
     """The distinct ``words`` of each item's usual description, and their hashes as compact ``word_ids``."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0)).alias("words")
@@ -45,7 +50,7 @@ def _word_lifts(words: DataFrame, baskets: DataFrame) -> DataFrame:
     This follows from how often the word repeats within each basket, so no pairs of products are formed.
     """
     baskets = baskets.withColumn("size", F.size("items")).where(F.col("size") > 1)
-    worded = _entries(baskets).join(words, "item").groupBy(*_BASKET, "size")
+    worded = splittable_join(_entries(baskets), words, ["item"]).groupBy(*_BASKET, "size")
     texts = worded.agg(F.sort_array(F.flatten(F.collect_list("word_ids"))).alias("text"))
     placed = texts.select("*", F.posexplode("text").alias("place", "word_id"))
     repeats = placed.where(F.col("word_id") == F.get("text", F.col("place") - 1)).groupBy(*_BASKET, "size", "word_id")
@@ -58,19 +63,15 @@ def _word_lifts(words: DataFrame, baskets: DataFrame) -> DataFrame:
     return evidence.select("word_id", F.round((F.col("accompanied") + 1) / (by_chance + 1), 6).alias("lift"))
 
 
-def _entries(baskets: DataFrame) -> DataFrame:
-    return use_all_cores(baskets).withColumn("item", F.explode("items")).drop("items")
-
-
 def _ranges(words: DataFrame, baskets: DataFrame) -> DataFrame:
     """``words`` with each item's ``range``: its word with the highest lift, or itself if none beats chance."""
     lifts = _word_lifts(words, baskets).where(F.col("lift") > 1)
-    options = words.select("item", F.explode("word_ids").alias("word_id")).join(lifts, "word_id")
+    options = splittable_join(words.select("item", F.explode("word_ids").alias("word_id")), lifts, ["word_id"])
     best = options.groupBy("item").agg(F.max(F.struct("lift", "word_id"))["word_id"].alias("range"))
     return words.join(best, "item", "left").select("item", "words", F.coalesce("range", "item").alias("range"))
 
 
-def name_clusters(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
+def _name_clusters(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
     """Name each cluster by the heaviest words of its category, merging the most alike ones while they are close.
 
     ``centres`` holds one row of word weights per cluster, scaled by the cluster's size.
@@ -108,7 +109,7 @@ def _range_categories(ranges: DataFrame, max_categories: int, seed: int) -> Data
     model = KMeans(k=max_categories, seed=seed, solver="row").fit(points)
 
     centres = np.array([centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)])
-    category = F.get(F.lit(name_clusters(centres, vocabulary)), "prediction")
+    category = F.get(F.lit(_name_clusters(centres, vocabulary)), "prediction")
     return model.transform(points).select("range", category.alias("category"))
 
 
@@ -117,21 +118,24 @@ def _most_common_category(rows: DataFrame, keys: list[str]) -> DataFrame:
     return top_rows(votes, [F.desc("count"), F.asc("category")], 1, keys).select(*keys, "category")
 
 
-def categorise_products(lines: DataFrame, max_categories: int = 24, seed: int = 1) -> DataFrame:
-    """Every stock code with its ``category`` and ``total_revenue``.
+def _adopted_categories(placed: DataFrame, baskets: DataFrame) -> DataFrame:
+    """For each item that its words have not ``placed``, the category that leads most of its baskets."""
+    entries = _entries(baskets)
+    unplaced = stage(splittable_join(entries, placed, ["item"], "left_anti"))
+    companions = entries.join(unplaced.select(_BASKET).distinct(), _BASKET, "left_semi")
+    leaders = _most_common_category(splittable_join(companions, placed, ["item"]), _BASKET)
+    return _most_common_category(unplaced.join(leaders, _BASKET), ["item"])
 
-    A code that its descriptions do not place takes the category that leads most of its orders.
-    """
+
+def categorise_products(lines: DataFrame, max_categories: int = 24, seed: int = 1) -> DataFrame:
+    """Every stock code with its ``category`` and ``total_revenue``."""
     products, codes = stage(catalogue(lines)), numbered_codes(lines)
     baskets = order_baskets(lines, codes, order_sizes(lines), WorkLimits.basket_lines)
     ranges = stage(_ranges(stage(_item_words(products, codes)), baskets))
-    placed = stage(ranges.join(_range_categories(ranges, max_categories, seed), "range").select("item", "category"))
-
-    unplaced = stage(_entries(baskets).join(placed, "item", "left_anti"))
-    companions = _entries(baskets).join(unplaced.select(_BASKET).distinct(), _BASKET, "left_semi").join(placed, "item")
-    adopted = _most_common_category(unplaced.join(_most_common_category(companions, _BASKET), _BASKET), ["item"])
+    placed = splittable_join(ranges, _range_categories(ranges, max_categories, seed), ["range"])
+    placed = stage(placed.select("item", "category"))
 
-    categories = placed.unionByName(adopted).join(codes, "item")
+    categories = placed.unionByName(_adopted_categories(placed, baskets)).join(codes, "item")
     categorised = products.join(categories, "stock_code", "left").fillna({"category": UNCATEGORISED})
     return stage(categorised.select("stock_code", "category", "total_revenue"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money_sum, money_sum_if
 from tillbook.functions.months import month_number, numbered_month
 from tillbook.models.holdout import hold_out, latest_month_number
-from tillbook.operators.joins import join_groups
+from tillbook.operators.joins import splittable_join
 from tillbook.operators.metrics import order_revenue, revenue_by
 from tillbook.sources.scratch import checkpoint
 
@@ -77,4 +77,4 @@ def backtest_country_revenue(lines: DataFrame, months: int = 3) -> DataFrame:
     market = ["country", "invoice_month"]
     actual = revenue_by(held_out, market, "actual_revenue")
     forecast = forecast_country_revenue(earlier, months, as_of)
-    return join_groups(forecast, actual, market, "left").fillna({"actual_revenue": 0.0})
+    return splittable_join(forecast, actual, market, "left").fillna({"actual_revenue": 0.0})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.models.holdout import hold_out
 from tillbook.operators.baskets import products_bought_together
+from tillbook.operators.joins import splittable_join
 from tillbook.operators.products import with_known_code
 from tillbook.operators.ranking import top_rows, with_position
 from tillbook.sources.dataset import use_all_cores
@@ -70,15 +71,16 @@ def recommend_products(lines: DataFrame, count: int = 10) -> DataFrame:
     ranks = ranks.select("stock_code", F.col("position").alias("rank"))
 
     rules = stage(_rules(lines).join(ranks.withColumnRenamed("stock_code", "suggestion"), "suggestion"))
-    fired = use_all_cores(owned).join(rules, "stock_code").withColumn("score", F.col("purchases") * F.col("strength"))
-    evidence = fired.select("customer_id", F.col("suggestion").alias("stock_code"), "score", "rank")
+    fired = splittable_join(use_all_cores(owned), rules, ["stock_code"])
+    score = (F.col("purchases") * F.col("strength")).alias("score")
+    evidence = fired.select("customer_id", F.col("suggestion").alias("stock_code"), score, "rank")
     personal = stage(_best_new(evidence, owned, count))
 
-    served = personal.where(F.col("position") == count)
-    owned_by_rest = owned.join(served, "customer_id", "left_anti")
-    best_sellers = _best_sellers_for(owned_by_rest, count).join(ranks, "rank").withColumn("score", F.lit(0))
+    served = personal.where(F.col("position") == count).select("customer_id")
+    owned_by_rest = splittable_join(owned, served, ["customer_id"], "left_anti")
+    best_sellers = splittable_join(_best_sellers_for(owned_by_rest, count), ranks, ["rank"])
     short_lists = personal.join(served, "customer_id", "left_anti").drop("position")
-    filled = _best_new(short_lists.unionByName(best_sellers), owned_by_rest, count)
+    filled = _best_new(short_lists.unionByName(best_sellers.withColumn("score", F.lit(0))), owned_by_rest, count)
     lists = personal.join(served, "customer_id", "left_semi").unionByName(filled)
     return lists.select("customer_id", "position", "stock_code")
 

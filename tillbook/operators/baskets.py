@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import splittable_join
 from tillbook.operators.products import with_known_code
 from tillbook.operators.ranking import top_rows, with_position
 from tillbook.schema import ORDER_KEY
@@ -41,11 +42,11 @@ def order_baskets(lines: DataFrame, codes: DataFrame, sizes: DataFrame, basket_l
     """Each order's sorted ``items``, computed at once. A bulk order is cut by item into ``pieces``, a row each."""
     pieces = F.ceil(F.col("lines") / basket_lines).alias("pieces")
     bulk_orders = sizes.where(F.col("lines") > basket_lines).select(*ORDER_KEY, pieces)
-    entries = lines.join(codes.select("stock_code", "item"), "stock_code")
+    entries = splittable_join(lines, codes.select("stock_code", "item"), ["stock_code"])
     if bulk_orders.isEmpty():
         entries = entries.withColumn("pieces", F.lit(1))
     else:
-        entries = entries.join(stage(bulk_orders), list(ORDER_KEY), "left").fillna({"pieces": 1})
+        entries = splittable_join(entries, stage(bulk_orders), ORDER_KEY, "left").fillna({"pieces": 1})
     baskets = entries.groupBy(*ORDER_KEY, "pieces", _piece().alias("piece"))
     return stage(baskets.agg(F.sort_array(F.collect_set("item")).alias("items")))
 
@@ -116,7 +117,8 @@ def _count_with_bulk_orders(baskets: DataFrame, shards: Column, min_orders: int)
         _bulk_stripes(entries.join(unread, entry, "left_anti"), bulk)
     )
     needs = unread.groupBy("item").agg((min_orders - F.count("*")).alias("needed"))
-    found = stage(_count_partners(stripes.join(needs, "item", "left").fillna({"needed": min_orders}), shards))
+    stripes = splittable_join(stripes, needs, ["item"], "left").fillna({"needed": min_orders})
+    found = stage(_count_partners(stripes, shards))
 
     held = entries.withColumnRenamed("item", "partner")
     in_unread = found.join(unread, "item").join(held, [*ORDER_KEY, "partner"], "left_semi")
@@ -141,7 +143,8 @@ def products_bought_together(lines: DataFrame, min_orders: int = 10, limits: Wor
         pairs = _count_partners(_stripes(baskets).withColumn("needed", F.lit(min_orders)), shards)
 
     named = codes.join(item_orders(baskets), "item").select("item", F.struct("stock_code", "orders"))
-    pairs = pairs.join(named.toDF("item", "one"), "item").join(named.toDF("partner", "other"), "partner")
+    for side, name in (("item", "one"), ("partner", "other")):
+        pairs = splittable_join(pairs, named.toDF(side, name), [side])
     a, b, together = F.least("one", "other"), F.greatest("one", "other"), F.col("order_count")
     return pairs.select(
         a["stock_code"].alias("stock_code_a"),
@@ -172,7 +175,8 @@ def frequent_product_sets(lines: DataFrame, min_orders: int = 20, min_support: f
     order_total = lines.select(*ORDER_KEY).distinct().count()
     needed = max(min_orders, math.ceil(Fraction(str(min_support)) * order_total))
     codes = numbered_codes(lines, needed).drop("lines")
-    orders = lines.join(codes, "stock_code").groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_set("item")).alias("rest"))
+    entries = splittable_join(lines, codes, ["stock_code"])
+    orders = entries.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_set("item")).alias("rest"))
     projections = orders.select(F.array().cast("array<bigint>").alias("stem"), "rest", F.lit(1).alias("orders"))
 
     levels = []
@@ -182,7 +186,8 @@ def frequent_product_sets(lines: DataFrame, min_orders: int = 20, min_support: f
         sets = branches.withColumn("item", F.explode("rest")).groupBy("stem", "item")
         levels.append(stage(sets.agg(F.sum("orders").alias("order_count")).where(F.col("order_count") >= needed)))
         extensions = levels[-1].groupBy("stem").agg(F.collect_list("item").alias("extensions"))
-        projections = branches.join(extensions, "stem").withColumn("rest", F.array_intersect("rest", "extensions"))
+        extensible = splittable_join(branches, extensions, ["stem"])
+        projections = extensible.withColumn("rest", F.array_intersect("rest", "extensions"))
 
     found = reduce(DataFrame.unionByName, levels).withColumn("items", F.array_append("stem", F.col("item")))
     members = found.withColumn("item", F.explode("items")).join(codes, "item").groupBy("items", "order_count")

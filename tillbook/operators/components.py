@@ -8,6 +8,7 @@ ever reduced to their minimum, never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import splittable_join
 from tillbook.sources.scratch import checkpoint
 
 
@@ -17,14 +18,14 @@ def _smallest_parents(edges: DataFrame, key: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its parent, at that one's smallest parent."""
-    skipping = edges.join(_smallest_parents(edges, "parent"), "parent", "left")
+    skipping = splittable_join(edges, _smallest_parents(edges, "parent"), ["parent"], "left")
     return skipping.select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node its smallest parent, and hand its other parents over to that one."""
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    adopted = edges.join(_smallest_parents(edges, "node"), "node")
+    adopted = splittable_join(edges, _smallest_parents(edges, "node"), ["node"])
     return adopted.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 

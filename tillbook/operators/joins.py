@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""The join for keys that may be null or very frequent."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on grouping keys, under which null equals null, and keep the left side's copy of each key."""
+def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, with null equal to null, in a form that lets Spark split a hot key of the left side.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and the next step
+    does not reuse the join's partitioning. A plain join fails that test exactly where it matters: when its
+    right side is an aggregate by the same keys, or when it is followed by one. Spark partitions a null-safe
+    join by expressions of the keys instead, which no neighbouring step shares. A side that is small enough is
+    still broadcast.
+    """
     right_names = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in right_names.items()]
     return left.join(right.withColumnsRenamed(right_names), matches, how).drop(*right_names.values())

@@ -7,7 +7,7 @@ from tillbook.functions.money import comparable, money_sum
 from tillbook.functions.months import month_start
 from tillbook.functions.parsing import is_present
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import join_groups
+from tillbook.operators.joins import splittable_join
 from tillbook.operators.metrics import TOP_PRODUCTS, product_revenue, revenue_by, top_products
 from tillbook.operators.ranking import largest_first, with_position, with_revenue_rank
 from tillbook.operators.series import in_month_order
@@ -59,7 +59,7 @@ def product_abc_classes(lines: DataFrame, a_share: float = 0.8, b_share: float =
 def top_products_by_country_month(lines: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The best-selling products of every country in every month, with their share of its revenue."""
     market = ["invoice_month", "country"]
-    best = join_groups(top_products(lines, market, count), revenue_by(lines, market), market)
+    best = splittable_join(top_products(lines, market, count), revenue_by(lines, market), market)
     share = F.try_divide("total_revenue", "revenue").alias("revenue_share")
     return best.select(*market, "position", *PRODUCT_KEY, "total_revenue", share)
 
@@ -100,7 +100,8 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
     products = stage(product_revenue(with_known_code(lines)))
     worded = products.where(is_present(F.col("description")))
     smallest_codes = worded.groupBy("description").agg(F.min("stock_code").alias("smallest_code"))
-    components = connected_components(worded.join(smallest_codes, "description").select("stock_code", "smallest_code"))
+    links = splittable_join(worded, smallest_codes, ["description"]).select("stock_code", "smallest_code")
+    components = connected_components(links)
 
     members = (
         products.groupBy("stock_code")
@@ -111,4 +112,4 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
     groups = members.groupBy("group_code").agg(
         F.count("*").alias("group_size"), money_sum("revenue").alias("group_revenue")
     )
-    return members.join(groups, "group_code").select("stock_code", "group_code", "group_size", "group_revenue")
+    return splittable_join(members.select("stock_code", "group_code"), groups, ["group_code"])

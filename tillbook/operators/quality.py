@@ -7,6 +7,7 @@ from tillbook.functions.money import money_sum
 from tillbook.functions.months import month_end
 from tillbook.functions.parsing import is_present, read_number, read_timestamp, strip
 from tillbook.operators.cleaning import is_cancellation, require_columns
+from tillbook.operators.joins import splittable_join
 from tillbook.schema import FACT_COLUMNS, ORDER_KEY, SOURCE_COLUMNS
 from tillbook.sources.scratch import stage
 
@@ -90,7 +91,7 @@ def split_invoices(lines: DataFrame) -> DataFrame:
     """
     varies = (F.min("invoice_month") < F.max("invoice_month")) | (F.min("customer_id") < F.max("customer_id"))
     split = stage(lines.groupBy("invoice_no").agg(varies.alias("varies")).where("varies"))
-    invoices = lines.join(split, "invoice_no", "left_semi").groupBy(*ORDER_KEY)
+    invoices = splittable_join(lines, split, ["invoice_no"], "left_semi").groupBy(*ORDER_KEY)
     orders = invoices.agg(
         F.min("invoice_timestamp").alias("first_line"),
         F.max("invoice_timestamp").alias("last_line"),
@@ -125,7 +126,7 @@ def country_spellings(lines: DataFrame) -> DataFrame:
     )
     countries = countries.withColumn("folded", F.lower("country"))
     most_common = F.min(F.struct(-F.col("line_count"), "country"))["country"].alias("usual_spelling")
-    variants = countries.join(countries.groupBy("folded").agg(most_common), "folded")
+    variants = splittable_join(countries, countries.groupBy("folded").agg(most_common), ["folded"])
     return variants.where("country <> usual_spelling").select("country", "usual_spelling", "line_count", "revenue")
 
 
@@ -133,7 +134,7 @@ def duplicate_deliveries(files: DataFrame) -> DataFrame:
     """Workbooks with the same content as one received earlier. Loading counts the lines of both."""
     digests = stage(files.select("file_id", "file_name", "received_at", F.sha2("file_bytes", 256).alias("digest")))
     first = F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id")
-    copies = digests.join(digests.groupBy("digest").agg(first), "digest")
+    copies = splittable_join(digests, digests.groupBy("digest").agg(first), ["digest"])
     return copies.where("file_id <> first_file_id").drop("digest")
 
 

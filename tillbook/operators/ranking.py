@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import comparable, money_sum
-from tillbook.operators.joins import join_groups
+from tillbook.operators.joins import splittable_join
 from tillbook.sources.scratch import checkpoint
 
 # A band spans a thousandth of its values' size: amounts from 0 to a thousand billion make 28,000 bands.
@@ -68,7 +68,7 @@ def distribution(
         bands = bands.where(reduce(or_, map(_holds, around(F.col("group_rows")))))
 
     earlier_values = _before(Window.partitionBy(*by, "band").orderBy("value"))
-    return join_groups(values, bands.drop("rows", "amount"), [*by, "band"]).select(
+    return splittable_join(values, bands.drop("rows", "amount"), [*by, "band"]).select(
         *by,
         "value",
         "rows",
@@ -114,7 +114,7 @@ def with_revenue_rank(frame: DataFrame, amount: str = "total_revenue") -> DataFr
     """Add ``revenue_rank``: 1 plus the number of rows with a larger amount, so that ties give 1, 1, 3."""
     larger = F.col("group_rows") - F.col("rows_before") - F.col("rows")
     ranks = distribution(frame, comparable(amount)).select("value", (larger + 1).alias("revenue_rank"))
-    return join_groups(frame.withColumn("value", comparable(amount)), ranks, ["value"]).drop("value")
+    return splittable_join(frame.withColumn("value", comparable(amount)), ranks, ["value"]).drop("value")
 
 
 def with_position(frame: DataFrame, order: Sequence[Column], running_total: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from tillbook.functions.money import comparable, money_sum
 from tillbook.functions.parsing import is_present, strip
 from tillbook.operators import cleaning
 from tillbook.operators.estimates import market_sketches
+from tillbook.operators.joins import splittable_join
 from tillbook.operators.metrics import revenue_by
 from tillbook.plans.views import FACT_TABLE
 from tillbook.plans.warehouse import BY_MONTH, CORRECTIONS_TABLE, SKETCH_TABLE, SUMMARY_TABLE, Warehouse
@@ -111,11 +112,12 @@ def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[date
         outdated = (F.col("invoice_no") == F.col("applied_to")) & (F.col("issued_at") <= F.col("applied_issue"))
         pending = tables.append(CORRECTIONS_TABLE, latest.join(applied, outdated, "left_anti"))
 
-        inserted = cleaning.clean_transactions(restated.join(pending, version, "left_semi"))
-        removed = tables.read(FACT_TABLE).join(pending, "invoice_no", "left_semi")
+        inserted = cleaning.clean_transactions(splittable_join(restated, pending, version, "left_semi"))
+        stored_invoices = tables.read(FACT_TABLE).select("invoice_no", "invoice_month").distinct()
+        removed = stored_invoices.join(pending, "invoice_no", "left_semi")
         months = months_in(removed.select("invoice_month").union(inserted.select("invoice_month")))
         if months:
-            kept = tables.read(FACT_TABLE, months).join(pending, "invoice_no", "left_anti")
+            kept = splittable_join(tables.read(FACT_TABLE, months), pending, ["invoice_no"], "left_anti")
             merged = kept.unionByName(inserted, allowMissingColumns=True)
             tables.replace_partitions(FACT_TABLE, merged, BY_MONTH, months)
     return months
