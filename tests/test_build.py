@@ -17,7 +17,7 @@ def export(spark):
     return frame(spark, SMALL_EXPORT, EXPORT_SCHEMA)
 
 
-def test_workbooks_build_the_same_fact_table_as_the_export(export, warehouse, tmp_path, stop_before_publishing):
+def test_workbooks_build_the_same_fact_table_as_the_export(export, warehouse, tmp_path, stop_before_publishing, caplog):
     typed_first_line = (1001, "A1", "RED MUG", 2, datetime(2011, 1, 5, 10), 5.0, 1.0, "UK")
     web_lines = [("web", *line) for line in SMALL_EXPORT[2:]]
     files = {
@@ -26,6 +26,7 @@ def test_workbooks_build_the_same_fact_table_as_the_export(export, warehouse, tm
         "rest.xlsx": workbook([("Channel", *SOURCE_COLUMNS), *web_lines], inline=True),
         "incomplete.xlsx": workbook([SOURCE_COLUMNS[:7], VALID_LINES[0]]),
         "broken.xlsx": b"made up for the test: not a workbook",
+        "empty.xlsx": b"",
         "notes.txt": b"not a delivery",
     }
     source = tmp_path / "source"
@@ -38,6 +39,7 @@ def test_workbooks_build_the_same_fact_table_as_the_export(export, warehouse, tm
     assert not warehouse.is_built()
     for _ in range(2):
         assert build.build_warehouse(source, warehouse) == (22, 10)
+    assert "zero bytes, which load nothing: 1" in caplog.text
 
     tables = warehouse.current()
     assert_same_rows(warehouse.fact(), clean_transactions(export))

@@ -1,9 +1,12 @@
 import csv
+import re
+from pathlib import Path
 
 import pytest
 
 from tests import samples
 from tests.support import rows, workbook
+from tillbook.catalog import QUERIES
 from tillbook.cli import main
 from tillbook.schema import SOURCE_COLUMNS
 
@@ -27,9 +30,11 @@ def test_from_workbooks_to_report_and_sql(spark, run, tmp_path):
     selection = ["--start", "2011-02", "--end", "2011-03", "--countries", "Germany", "France"]
     assert "£32.50" in run("report", location, *selection)
 
+    (inbox / "more.xlsx").write_bytes(workbook([SOURCE_COLUMNS, *samples.REJECTED_LINES]))
+    run("follow-workbooks", inbox, location)
     run("quarantine", location)
     run("sql", location, "SELECT count(*) AS lines FROM rejected_lines", "--output", tmp_path / "answer")
-    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(12,)]
+    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(24,)]
 
 
 def test_from_a_csv_export_through_the_daily_updates(run, tmp_path):
@@ -43,3 +48,8 @@ def test_from_a_csv_export_through_the_daily_updates(run, tmp_path):
     assert "Months summarised: 2011-01" in run("summarise", location)
     assert "fct_transactions/write=" in run("compact", location)
     assert "raw_rows" in run("query", "cleaning_row_counts", dataset)
+
+
+def test_the_documentation_lists_exactly_the_queries_that_can_be_run():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|[^|]*\|$", text, re.MULTILINE)) == set(QUERIES)

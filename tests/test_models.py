@@ -107,6 +107,18 @@ def test_predictions_stay_finite_on_odd_or_scant_data(spark, sales):
         assert values and all(0 <= value <= highest for value in values)
 
 
+def test_suggestions_and_categories_are_whole_on_odd_data(spark):
+    lines = fact(spark, odd_history())
+    owned = set(rows(lines.where("stock_code <> 'nan'").select("customer_id", "stock_code")))
+    suggested = rows(recommend.recommend_products(lines))
+    places = [(customer, position) for customer in {customer for customer, _ in owned} for position in range(1, 11)]
+    assert_same_rows([row[:2] for row in suggested], places)
+    assert len({(customer, code) for customer, _, code in suggested if code != "nan"} - owned) == len(suggested)
+
+    categorised = categories.with_category_totals(categories.categorise_products(lines))
+    assert_same_rows(categorised.select("stock_code", "total_revenue"), lines.groupBy("stock_code").sum("line_revenue"))
+
+
 def test_segments_are_tighter_than_bands_of_spend(shop):
     result = segments.customer_segments(shop).toPandas().sort_values(["total_revenue", "customer_id"])
     assert result.groupby("segment").total_revenue.mean().sort_values().index.tolist() == [1, 2, 3, 4, 5]

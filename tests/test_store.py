@@ -26,6 +26,7 @@ def test_a_failed_update_publishes_nothing(spark, store):
     assert store.current().read("items").count() == 3
     with pytest.raises(MissingTableError, match="no table other"):
         store.current().read("other")
+    assert [Path(folder).parent.name for folder in store.superseded_folders()] == ["items", "other"]
 
 
 def test_replacing_partitions_keeps_old_files_and_old_versions(spark, store, tmp_path):

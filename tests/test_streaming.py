@@ -14,8 +14,8 @@ from tillbook.plans.warehouse import LOAD_LOG_TABLE, RAW_TABLE
 from tillbook.schema import EXPORT_SCHEMA, FEED_SCHEMA, SOURCE_COLUMNS
 from tillbook.sources.dataset import history
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.workbooks import workbook_files
-from tillbook.streaming import live_tables
+from tillbook.sources.workbooks import arriving_workbook_files
+from tillbook.streaming import live_tables, queries
 from tillbook.streaming.ingest import follow_feed, follow_workbooks
 
 
@@ -60,7 +60,7 @@ def test_arriving_workbooks_continue_a_built_warehouse(spark, warehouse, tmp_pat
     (inbox / "first delivery.xlsx").write_bytes(workbook([SOURCE_COLUMNS, *lines[:4]]))
     build.build_warehouse(inbox, warehouse)
 
-    files = workbook_files(spark, inbox, streaming=True)
+    files = arriving_workbook_files(spark, inbox)
     web_lines = [(*line, "web") for line in lines[4:]]
     (inbox / "second.xlsx").write_bytes(workbook([(*SOURCE_COLUMNS, "Channel"), *web_lines]))
     with stop_before_publishing():
@@ -76,6 +76,11 @@ def test_arriving_workbooks_continue_a_built_warehouse(spark, warehouse, tmp_pat
     assert_same_rows(warehouse.fact(), clean_transactions(frame(spark, lines, EXPORT_SCHEMA)))
 
 
+def test_a_stream_of_delivered_files_loads_equal_content_each_time_and_logs_the_rest(spark, tmp_path):
+    log = queries.stream_workbook_ingest(spark, samples.odd_dataset(tmp_path))
+    assert_same_rows(log, [*((file_id, "loaded", 22, 10, 158.0) for file_id in range(3)), (3, "unreadable", 0, 0, 0.0)])
+
+
 def test_upserts_keep_one_current_row_per_key_and_shed_outdated_ones(spark, warehouse):
     table = KeyedTable("totals", ("key",), max_upserts=2)
     for changes in ([(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(3, "c")], [(1, "d")]):

@@ -18,8 +18,9 @@ from tillbook.plans.sales_report import NoSalesError, sales_report
 from tillbook.plans.warehouse import RAW_TABLE, Warehouse
 from tillbook.schema import CORRECTION_SCHEMA, FEED_SCHEMA
 from tillbook.session import session_builder
+from tillbook.sources.dataset import file_stream
 from tillbook.sources.store import ConcurrentUpdateError, MissingTableError, TableStore
-from tillbook.sources.workbooks import workbook_files
+from tillbook.sources.workbooks import arriving_workbook_files
 from tillbook.streaming import ingest, live_tables
 
 Options = argparse.Namespace
@@ -107,13 +108,13 @@ def _follow_feed(spark: SparkSession, options: Options) -> None:
     if live_tables.CUSTOMER_VALUE.name in options.tables:
         before_feed = incremental.fact_with_messages(warehouse).where("message_id IS NULL")
         live_tables.start_customer_value(before_feed, warehouse)
-    feed = spark.readStream.schema(FEED_SCHEMA).parquet(options.source)
+    feed = file_stream(spark).schema(FEED_SCHEMA).parquet(options.source)
     ingest.follow_feed(feed, warehouse, options.tables, options.every).awaitTermination()
 
 
 def _follow_workbooks(spark: SparkSession, options: Options) -> None:
     """Load workbooks as they arrive in a folder."""
-    files = workbook_files(spark, options.source, streaming=True)
+    files = arriving_workbook_files(spark, options.source)
     ingest.follow_workbooks(files, Warehouse(spark, options.warehouse), options.every).awaitTermination()
 
 

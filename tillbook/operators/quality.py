@@ -91,8 +91,8 @@ def split_invoices(lines: DataFrame) -> DataFrame:
     """
     varies = (F.min("invoice_month") < F.max("invoice_month")) | (F.min("customer_id") < F.max("customer_id"))
     split = stage(lines.groupBy("invoice_no").agg(varies.alias("varies")).where("varies"))
-    invoices = splittable_join(lines, split, ["invoice_no"], "left_semi").groupBy(*ORDER_KEY)
-    orders = invoices.agg(
+    split_lines = splittable_join(lines, split, ["invoice_no"], "left_semi")
+    orders = split_lines.groupBy(*ORDER_KEY).agg(
         F.min("invoice_timestamp").alias("first_line"),
         F.max("invoice_timestamp").alias("last_line"),
         money_sum("line_revenue").alias("revenue"),

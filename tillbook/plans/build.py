@@ -107,7 +107,9 @@ def add_workbooks(tables: Tables, sheet_rows: DataFrame) -> None:
 
 def build_warehouse(source_folder: str, warehouse: Warehouse) -> RowCounts:
     """Replace the raw table, the fact table and the load log with the contents of a folder of workbooks."""
-    sheet_rows = workbooks.open_workbooks(workbooks.workbook_files(warehouse.spark, source_folder))
+    files = workbooks.workbook_files(warehouse.spark, source_folder)
+    workbooks.warn_about_empty_files(files)
+    sheet_rows = workbooks.open_workbooks(files)
     with warehouse.update() as tables:
         tables.forget(RAW_TABLE, FACT_TABLE, LOAD_LOG_TABLE, CORRECTIONS_TABLE)
         add_workbooks(tables, sheet_rows)

@@ -4,6 +4,7 @@ Schemas are declared, so opening a table starts no Spark job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillbook import schema
@@ -20,9 +21,14 @@ def _read(spark: SparkSession, data_dir: str, table: str, columns: StructType) -
     return spark.read.schema(columns).parquet(table_path(data_dir, table))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that works through a backlog in batches, each about a gigabyte per core."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 2**30)
+
+
 def _stream(spark: SparkSession, data_dir: str, table: str, columns: StructType) -> DataFrame:
     # A file stream refuses a path to a single file, but takes a pattern that matches a file or a folder.
-    return spark.readStream.schema(columns).parquet(table_path(data_dir, f"{{{table}}}"))
+    return file_stream(spark).schema(columns).parquet(table_path(data_dir, f"{{{table}}}"))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

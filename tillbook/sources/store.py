@@ -177,14 +177,12 @@ class TableStore:
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to clear once no job needs them."""
         tables = self.current()
+        used = {folder for name in tables.entries for folders in tables.folders(name).values() for folder in folders}
+        children = (f"{name}/{child}" for name in self._root.names_in("") for child in self._root.names_in(name))
         unused = []
-        for name in tables.entries:
-            used = {folder for folders in tables.folders(name).values() for folder in folders}
-            for write in (f"{name}/{child}" for child in self._root.names_in(name)):
-                if write in used:
-                    continue
-                partitions = {f"{write}/{child}" for child in self._root.names_in(write) if "=" in child}
-                unused += sorted(partitions - used) if partitions & used else [write]
+        for write in (child for child in children if "/write=" in child and child not in used):
+            partitions = {f"{write}/{child}" for child in self._root.names_in(write) if "=" in child}
+            unused += sorted(partitions - used) if partitions & used else [write]
         return [self._root / folder for folder in unused]
 
 

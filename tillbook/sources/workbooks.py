@@ -10,12 +10,14 @@ from itertools import chain, count
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillbook.schema import SOURCE_COLUMNS
 from tillbook.sources import xlsx
+from tillbook.sources.dataset import file_stream
 from tillbook.sources.scratch import stage
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -30,14 +32,23 @@ _FILES_NAMED_IN_WARNING = 20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def workbook_files(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
-    """The ``.xlsx`` files in and below a folder, as a batch or as they arrive. A file's id is its path.
+def _files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True).load(str(folder))
+    return files.select(F.col("path").alias("file_id"), F.col("content").alias("file_bytes"))
+
+
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.xlsx`` files in and below a folder. A file's id is its path.
 
     Spark passes over files of zero bytes and names that start with a dot or an underscore.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True).load(str(folder))
-    return files.select(F.col("path").alias("file_id"), F.col("content").alias("file_bytes"))
+    return _files(spark.read, folder)
+
+
+def arriving_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``workbook_files`` as a stream."""
+    return _files(file_stream(spark), folder)
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
@@ -87,6 +98,12 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     return rows
 
 
+def warn_about_empty_files(files: DataFrame) -> None:
+    """Log how many ``workbook_files`` have zero bytes. Spark lists those but gives them no row."""
+    if empty := len(files._jdf.inputFiles()) - files.count():
+        _log.warning("Workbooks of zero bytes, which load nothing: %d", empty)
+
+
 def warn_about_problems(rows: DataFrame) -> None:
     """Log the files that cannot be opened or lack expected columns; ``check_headers`` gives them as a table."""
     problems = check_headers(rows).where(F.col("status") != OK)
