@@ -100,7 +100,8 @@ def test_compaction_merges_files_and_changes_no_row(spark, warehouse):
         incremental.append_feed(feed, warehouse)
     before = rows(incremental.fact_with_messages(warehouse))
 
-    assert incremental.compact(warehouse, max_folders=1)[FACT_TABLE] == 1
+    assert not any(incremental.compact(warehouse, max_folders=1, small_bytes=100).values())
+    assert incremental.compact(warehouse, max_folders=1)[FACT_TABLE] == 3
     assert len(files_of(warehouse, FACT_TABLE, JAN)) == 1
     assert incremental.append_feed(feeds[0], warehouse) == []
     assert_same_rows(incremental.fact_with_messages(warehouse), before)

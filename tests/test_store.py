@@ -49,6 +49,17 @@ def test_appends_may_add_columns_but_not_change_types(spark, store):
     assert_same_rows(store.current().read("items", [1]), [(1, "a", None), (1, None, 0.5)])
 
 
+def test_merging_small_folders_leaves_large_ones_alone(spark, store):
+    with store.update() as tables:
+        large = tables.append("numbers", spark.range(100_000)).inputFiles()
+        for _ in range(3):
+            tables.append("numbers", spark.range(10))
+        assert tables.merge_small_folders("numbers", max_folders=2, small_bytes=50_000) == 3
+    numbers = store.current().read("numbers")
+    assert numbers.count() == 100_030
+    assert len(set(numbers.inputFiles()) ^ set(large)) == 1
+
+
 def test_the_second_of_two_overlapping_updates_is_refused(spark, store):
     with pytest.raises(ConcurrentUpdateError), store.update() as slow:
         slow.replace("items", frame(spark, [(1, "slow")], COLUMNS))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.months import month_number
+from tillbook.functions.months import month_number, numbered_month
 
 
 class Holdout(NamedTuple):
@@ -23,5 +23,5 @@ def latest_month_number(lines: DataFrame) -> int:
 def hold_out(lines: DataFrame, months: int) -> Holdout:
     """Set aside the last ``months`` calendar months."""
     as_of = latest_month_number(lines) - months
-    known = month_number("invoice_month") <= as_of
+    known = F.col("invoice_month") <= numbered_month(F.lit(as_of))
     return Holdout(lines.where(known), lines.where(~known), as_of)

@@ -61,19 +61,25 @@ def aov_per_invoice(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per customer: first and last month, distinct invoice numbers, revenue, and ``invoice_months`` (orders)."""
-    invoices = order_revenue(lines, by).groupBy(*by, "customer_id", "invoice_no")
-    invoices = invoices.agg(
-        F.min("invoice_month").alias("first_month"),
-        F.max("invoice_month").alias("last_month"),
-        F.count("*").alias("months"),
-        money_sum("order_revenue").alias("revenue"),
+    orders_by_invoice = order_revenue(lines, by).groupBy(*by, "customer_id", "invoice_no")
+    invoices = orders_by_invoice.agg(
+        F.min("invoice_month").alias("first_order_month"),
+        F.max("invoice_month").alias("last_order_month"),
+        F.lit(1).alias("order_count"),
+        money_sum("order_revenue").alias("total_revenue"),
+        F.count("*").alias("invoice_months"),
     )
-    return invoices.groupBy(*by, "customer_id").agg(
-        F.min("first_month").alias("first_order_month"),
-        F.max("last_month").alias("last_order_month"),
-        F.count("*").alias("order_count"),
-        money_sum("revenue").alias("total_revenue"),
-        F.sum("months").alias("invoice_months"),
+    return combine_customer_totals(invoices, by)
+
+
+def combine_customer_totals(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up partial ``customer_totals`` that count no invoice or order twice."""
+    return parts.groupBy(*by, "customer_id").agg(
+        F.min("first_order_month").alias("first_order_month"),
+        F.max("last_order_month").alias("last_order_month"),
+        F.sum("order_count").alias("order_count"),
+        money_sum("total_revenue").alias("total_revenue"),
+        F.sum("invoice_months").alias("invoice_months"),
     )
 
 

@@ -168,12 +168,11 @@ def refresh_market_sketches(warehouse: Warehouse) -> list[date]:
     return _refresh_by_month(warehouse, SKETCH_TABLE, market_sketches)
 
 
-def compact(warehouse: Warehouse, max_folders: int = 8) -> dict[str, int]:
-    """Rewrite partitions that many appends have left in small files; return how many, by table. No row changes."""
-    rewritten = {}
+def compact(warehouse: Warehouse, max_folders: int = 8, small_bytes: int = 128 * 2**20) -> dict[str, int]:
+    """Merge the small folders that many appends leave, and return how many were merged in each table.
+
+    No row changes. A folder of ``small_bytes`` or more is never rewritten, so the work follows recent appends
+    rather than the size of the tables.
+    """
     with warehouse.update() as tables:
-        for name, table in list(tables.entries.items()):
-            if partitions := tables.fragmented(name, max_folders):
-                tables.replace_partitions(name, tables.read(name, partitions), table.partition_by, partitions)
-                rewritten[name] = len(partitions)
-    return rewritten
+        return {name: tables.merge_small_folders(name, max_folders, small_bytes) for name in list(tables.entries)}

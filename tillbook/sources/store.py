@@ -72,9 +72,7 @@ class Tables:
             if if_absent is None:
                 raise MissingTableError(f"There is no table {name} at {self._root.path}. Build it first.")
             return self._empty(if_absent)
-        folders = self.folders(name)
-        wanted = folders if partitions is None else sorted(set(map(str, partitions)))
-        return self._scan(name, [folder for partition in wanted for folder in folders.get(partition, ())])
+        return self._scan(name, self._folders_of(name, self.folders(name) if partitions is None else partitions))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -83,7 +81,7 @@ class Tables:
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str | None, partitions: Iterable) -> None:
         """Take ``partitions`` out of a table and add ``rows``. No file of any other partition is touched."""
-        self._add(name, rows, partition_by, replaced=set(map(str, partitions)))
+        self._add(name, rows, partition_by, replaced=set(self._folders_of(name, partitions)))
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows`` to a table, creating it if need be, and return them as stored.
@@ -101,9 +99,28 @@ class Tables:
         """The partitions of a table that appends have spread over more than ``max_folders`` folders."""
         return [partition for partition, folders in self.folders(name).items() if len(folders) > max_folders]
 
+    def merge_small_folders(self, name: str, max_folders: int, small_bytes: int) -> int:
+        """Where a partition has over ``max_folders`` small folders, rewrite those as one; return how many went."""
+        merged = []
+        for partition in self.fragmented(name, max_folders):
+            small = [folder for folder in self.folders(name)[partition] if self._root.bytes_in(folder) < small_bytes]
+            if len(small) > max_folders:
+                merged += small
+        if merged:
+            partition_by, rows = self.entries[name].partition_by, self._scan(name, merged)
+            self._add(name, rows if partition_by else rows.hint("rebalance"), partition_by, replaced=set(merged))
+        return len(merged)
+
+    def _folders_of(self, name: str, partitions: Iterable) -> list[str]:
+        return [folder for key in sorted(set(map(str, partitions))) for folder in self.folders(name).get(key, ())]
+
     def _add(self, name: str, rows: DataFrame, partition_by: str | None, replaced: Container[str] = ()) -> list[str]:
         schema = self._widened_schema(name, rows.schema)
-        folders = {key: kept for key, kept in self.folders(name).items() if key not in replaced}
+        folders = {
+            key: kept
+            for key, stored in self.folders(name).items()
+            if (kept := [folder for folder in stored if folder not in replaced])
+        }
         written = self._write(f"{name}/write=v{self.version}-{uuid.uuid4().hex[:12]}", rows, partition_by)
         for key, folder in written.items():
             folders[key] = [*folders.get(key, ()), folder]

@@ -127,17 +127,6 @@ def update_top_products(tables: Tables, lines: DataFrame, months: Sequence[date]
     tables.replace_partitions(TOP_PRODUCTS, board, BY_MONTH, months)
 
 
-def _by_customer(parts: DataFrame) -> DataFrame:
-    """Combine partial customer totals that count no order twice."""
-    return parts.groupBy("customer_id").agg(
-        F.min("first_order_month").alias("first_order_month"),
-        F.max("last_order_month").alias("last_order_month"),
-        F.sum("order_count").alias("order_count"),
-        money_sum("total_revenue").alias("total_revenue"),
-        F.sum("invoice_months").alias("invoice_months"),
-    )
-
-
 def update_customer_value(tables: Tables, lines: DataFrame, months: Sequence[date] = ()) -> None:
     """Lifetime value per customer. Only the customers on ``lines`` are written.
 
@@ -158,7 +147,8 @@ def update_customer_value(tables: Tables, lines: DataFrame, months: Sequence[dat
             money_sum("revenue").alias("total_revenue"),
             F.count_if(~known).alias("invoice_months"),
         )
-        totals = _by_customer(CUSTOMER_VALUE.with_stored(tables, _by_customer(invoices)))
+        increments = metrics.combine_customer_totals(invoices)
+        totals = metrics.combine_customer_totals(CUSTOMER_VALUE.with_stored(tables, increments))
         CUSTOMER_VALUE.upsert(tables, metrics.with_avg_order_value(totals))
 
 
