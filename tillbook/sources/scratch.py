@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,12 +42,43 @@ def stage(frame: DataFrame) -> DataFrame:
     This has a higher fixed cost than ``checkpoint``. In return, readers can skip columns and rows, and Spark
     knows the true size of the result when it decides whether a join may broadcast it.
     """
+    return _stage_at(frame, new_location(frame.sparkSession, "stage"))
+
+
+def _stage_at(frame: DataFrame, location: str) -> DataFrame:
+    # Nothing reads the shuffle files of a stored result again, so they need not wait for a garbage collection.
     spark = frame.sparkSession
-    location = new_location(spark, "stage")
-    frame.write.parquet(location)
+    usual = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(location)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, usual)
     return spark.read.schema(frame.schema).parquet(location)
 
 
+class Workspace:
+    """A new folder for the intermediate tables of one job, which is removed when the ``with`` block ends.
+
+    Whatever the job returns must no longer depend on those tables, so it ends with the plain ``stage``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._location = new_location(spark, "work")
+        self._numbers = count()
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        return _stage_at(frame, f"{self._location}/{next(self._numbers)}")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        own_folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(own_folder, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while a block runs. Its lineage stays, so a lost part is computed again.
