@@ -37,7 +37,9 @@ def mixing_exponent(sources: DataFrame, budget: int, target_entropy: float, max_
         mass, exponent = F.pow("tokens", "exponent"), F.col("exponent")
         entropy = (F.log(F.sum(mass)) - F.sum(mass * F.log(mass)) / F.sum(mass)) / math.log(count)
         most_epochs = F.pow(float(smallest), exponent - 1) / F.sum(mass) * budget
-        uneven, allowed = entropy * _ROUNDING < target_entropy, most_epochs <= max_epochs * _ROUNDING
+        # Entropy is too flat at its peak to find that by comparing.
+        uneven = exponent > 0 if target_entropy == 1 else entropy < target_entropy
+        allowed = most_epochs <= max_epochs * _ROUNDING
         trials = sorted(tried.groupBy(exponent).agg(uneven.alias("uneven"), allowed.alias("allowed")).collect())
         too_high = next((at for at, trial in enumerate(trials) if trial.uneven and trial.allowed), None)
         if not too_high:
@@ -116,7 +118,7 @@ def mix_sources(
     and documents without tokens are never drawn. The draw depends on ``seed`` and not on how the input is split.
     """
     size = (F.size(words("text")) if tokens is None else tokens).cast("long")
-    carried = F.struct(*(documents[at] for at, name in enumerate(documents.columns) if name.lower() not in _RESULTS))
+    carried = F.struct("*").dropFields(*_RESULTS)
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = documents.select(carried.alias("row"), "source", F.greatest(size, F.lit(0)).alias("size"), lot.alias("lot"))
     with Workspace(documents.sparkSession) as work:
