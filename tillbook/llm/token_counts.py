@@ -22,8 +22,9 @@ from tillbook.llm.arrays import bounds_of, lists, ranges, row_sums, structs
 
 # The part with the token's first character, with its last, or with most of them (the earlier part in a tie).
 RULES = ("first", "last", "largest")
-# The pre-tokenisation pattern of byte-level BPE vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-tokenisation pattern of byte-level BPE vocabularies. White space is matched in bounded steps, which gives
+# the same pieces as one greedy step, but does not overflow the matcher's stack on a run of millions.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,999}(?!\S))+|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 _SLICE_BYTES = 2**20
