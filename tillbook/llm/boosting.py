@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 _BINS = 64
-_DEPTH = 3
+_DEPTH = 2
 _LEARNING_RATE = 0.25
 _LEAF_PENALTY = 1.0
 _FEATURE_SHARE = 0.4

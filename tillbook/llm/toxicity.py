@@ -35,9 +35,9 @@ SECOND_PERSON = """you your yours yourself yourselves u ur du dich dir dein dein
 # Characters that are written for letters to get past filters, and the letters that they stand for.
 DISGUISES, DISGUISED_LETTERS = b"013457@$*", b"oieastasu"
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 # Each learned lexicon: in how many toxic texts a term must be, and how many times commoner there than in clean ones.
-_EVIDENCE = ((2, 20), (4, 20), (12, 20), (4, 4))
+_EVIDENCE = ((2, 20), (3, 60), (8, 60), (4, 4))
 _NEARBY_WORDS = 5
 _SHORT_TEXT_WORDS = 20
 
@@ -60,7 +60,7 @@ _INSULTS, _SECOND_PERSON = _listed(INSULTS), _listed(SECOND_PERSON)
 
 def _terms(words: Words) -> list[np.ndarray]:
     """A hash per word for each kind of term: the whole word, then its stems."""
-    return [words.hashes(), *(words.stems(length) + np.uint64(length) for length in _STEM_BYTES)]
+    return [words.hashes(), *words.stems(_STEM_BYTES)]
 
 
 @dataclass(frozen=True)

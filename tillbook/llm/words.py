@@ -73,9 +73,10 @@ class Words:
         after_breaks = np.searchsorted(self.starts, np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord("\n")))
         return after_breaks[np.diff(after_breaks, append=len(self)) > 0]
 
-    def stems(self, length: int) -> np.ndarray:
-        """A hash of each word's first ``length`` bytes, of which there may be up to eight."""
-        return scramble(self._leading(self.starts, np.minimum(self.ends - self.starts, length)))
+    def stems(self, lengths: Sequence[int]) -> list[np.ndarray]:
+        """For each length up to eight, a hash of that many bytes from the start of every word."""
+        leading = self._leading(self.starts, self.ends - self.starts)
+        return [scramble(leading & _LOW_BYTES[length]) + np.uint64(length) for length in lengths]
 
     def sketches(self, which: np.ndarray) -> np.ndarray:
         """A cheap hash of some words, from their length and their first eight bytes."""
