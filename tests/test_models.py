@@ -161,3 +161,37 @@ def test_categories_recover_planted_departments(spark):
     assert len(found) == 5 and len({category for _, category in found}) == 4
     totals = categories.revenue_by_category(categorised).agg(F.sum("category_revenue"), F.sum("category_share"))
     assert rows(totals) == [pytest.approx((10.0 * (len(sales) + 2), 1.0))]
+
+
+def test_a_department_is_found_by_rare_words_beside_ten_thousand_commoner_ones(spark):
+    def word(number):
+        return "".join(chr(ord("A") + int(digit)) for digit in f"{number:05d}")
+
+    def shop_range(name, wordings):
+        lines = [(f"{name}{number}", f"{name}IA {wording}") for number, wording in enumerate(wordings)]
+        return [sale(invoice=f"{name}{order}", code=code, description=text) for order in range(5) for code, text in lines]
+
+    wordy = [" ".join(map(word, range(part, 10_500, 3))) for part in range(3)]
+    sales = [line for letter in "ABCD" for line in shop_range(f"W{letter}", wordy)]
+    sales += [line for letter in "AB" for line in shop_range(f"R{letter}", ["ZITHER", "ZURNA", "ZHALEIKA"])]
+    found = {(row.stock_code[0], row.category) for row in categories.categorise_products(fact(spark, sales)).collect()}
+    assert len(found) == 2 and ("R", "zhaleika / zither / zurna") in found
+
+
+def test_a_huge_order_votes_once_for_the_category_of_a_product_without_words(spark):
+    def order(invoice, name, nouns, copies=1):
+        products = [(f"{name}{noun}{copy}", f"{name}IA {noun}") for noun in nouns for copy in range(copies)]
+        return [sale(invoice=invoice, code=code, description=text) for code, text in [*products, ("?", None)]]
+
+    sales = [*order("1", "KA", ["JUG", "BOWL"]), *order("2", "KB", ["JUG", "BOWL"]), *order("3", "KC", ["JUG", "BOWL"])]
+    sales += [*order("4", "TA", ["KITE", "DRUM"]), *order("5", "TB", ["KITE", "DRUM"], copies=5000)]
+    found = dict(rows(categories.categorise_products(fact(spark, sales)).drop("total_revenue")))
+    assert found["?"] == found["KAJUG0"] != found["TBKITE0"]
+
+
+def test_a_handful_of_examples_is_fitted_like_any_other_number(spark):
+    regulars = [sale(f"2024-0{month}-05", customer=1) for month in range(1, 7)]
+    passers_by = [sale(f"2024-0{month}-05", customer=10 + month) for month in range(1, 7)]
+    predicted = customer_outlook.predict_retention(fact(spark, regulars + passers_by))
+    chances = dict(rows(predicted.select("customer_id", "probability")))
+    assert 1 > chances[1] > 0.5 > chances[16] > 0

@@ -8,109 +8,107 @@ words whose products are most often ordered together. Ranges have enough words,
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
-from tillbook.operators.baskets import WorkLimits, item_orders, numbered_codes, order_baskets, order_sizes
 from tillbook.operators.joins import splittable_join
-from tillbook.operators.products import catalogue
+from tillbook.operators.products import catalogue, with_known_code
 from tillbook.operators.ranking import top_rows
 from tillbook.schema import ORDER_KEY
-from tillbook.sources.dataset import use_all_cores
-from tillbook.sources.scratch import checkpoint, stage
+from tillbook.sources.scratch import Workspace, checkpoint, stage
 
 UNCATEGORISED = "uncategorised"
 
-_BASKET = [*ORDER_KEY, "piece"]
 _WORD = r"\p{L}{2,}"
-_VOCABULARY_SIZE = 10_000
+# Every word is hashed to one of this many dimensions. Words that share one blur a little; none is left out.
+_DIMENSIONS = 2**15
 _WORDS_IN_NAME = 3
 # Clusters whose centres have at least this cosine similarity are one category.
 _SAME_CATEGORY = 0.6
 
 
-def _entries(baskets: DataFrame) -> DataFrame:
-    return use_all_cores(baskets).withColumn("item", F.explode("items")).drop("items")
+def _order_entries(lines: DataFrame) -> DataFrame:
+    """The distinct stock codes of every order that has several, each with that ``size``."""
+    entries = with_known_code(lines).select(*ORDER_KEY, "stock_code").distinct()
+    sizes = entries.groupBy(*ORDER_KEY).agg(F.count("*").alias("size"))
+    return splittable_join(entries, sizes.where(F.col("size") > 1), ORDER_KEY)
 
 
-def _item_words(products: DataFrame, codes: DataFrame) -> DataFrame:
-    """The distinct ``words`` of each item's usual description, and their hashes as compact ``word_ids``."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0)).alias("words")
-    worded = products.join(codes, "stock_code").select("item", words).where(F.size("words") > 0)
-    return worded.withColumn("word_ids", F.transform("words", lambda word: F.xxhash64(word)))
+def _product_words(products: DataFrame) -> DataFrame:
+    """A row for each distinct ``word`` of each stock code's usual description."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0))
+    return products.select("stock_code", F.explode(words).alias("word"))
 
 
-def _word_lifts(words: DataFrame, baskets: DataFrame) -> DataFrame:
+def _word_lifts(words: DataFrame, entries: DataFrame) -> DataFrame:
     """How often a product with a word is accompanied by another with it, against how often chance would do that.
 
-    This follows from how often the word repeats within each basket, so no pairs of products are formed.
+    This follows from how often the word occurs within each whole order, so no pairs of products are formed.
     """
-    baskets = baskets.withColumn("size", F.size("items")).where(F.col("size") > 1)
-    worded = splittable_join(_entries(baskets), words, ["item"]).groupBy(*_BASKET, "size")
-    texts = worded.agg(F.sort_array(F.flatten(F.collect_list("word_ids"))).alias("text"))
-    placed = texts.select("*", F.posexplode("text").alias("place", "word_id"))
-    repeats = placed.where(F.col("word_id") == F.get("text", F.col("place") - 1)).groupBy(*_BASKET, "size", "word_id")
-    accompanied = F.sum(F.col("count") * (F.col("count") + 1) / (F.col("size") - 1)).alias("accompanied")
-    observed = repeats.count().groupBy("word_id").agg(accompanied)
+    in_orders = splittable_join(entries, words, ["stock_code"]).groupBy(*ORDER_KEY, "size", "word").count()
+    accompanied = F.sum(F.col("count") * (F.col("count") - 1) / (F.col("size") - 1)).alias("accompanied")
+    evidence = in_orders.groupBy("word").agg(F.sum("count").alias("orders"), accompanied).where("accompanied > 0")
+    by_chance = F.col("orders") ** 2 / entries.groupBy().count().scalar()
+    return evidence.select("word", F.round((F.col("accompanied") + 1) / (by_chance + 1), 6).alias("lift"))
 
-    ordered = item_orders(baskets).join(words, "item").withColumn("word_id", F.explode("word_ids")).groupBy("word_id")
-    evidence = ordered.agg(F.sum("orders").alias("orders")).join(observed, "word_id")
-    by_chance = F.col("orders") ** 2 / baskets.agg(F.sum("size")).scalar()
-    return evidence.select("word_id", F.round((F.col("accompanied") + 1) / (by_chance + 1), 6).alias("lift"))
 
+def _ranges(words: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each worded code's ``range``: its word with the highest lift, or the code itself if none beats chance."""
+    options = splittable_join(words, _word_lifts(words, entries).where(F.col("lift") > 1), ["word"], "left")
+    best = F.max(F.when(F.col("lift").isNotNull(), F.struct("lift", F.xxhash64("word").alias("id"))))["id"]
+    return options.groupBy("stock_code").agg(F.coalesce(best, F.xxhash64(F.lit(0), "stock_code")).alias("range"))
 
-def _ranges(words: DataFrame, baskets: DataFrame) -> DataFrame:
-    """``words`` with each item's ``range``: its word with the highest lift, or itself if none beats chance."""
-    lifts = _word_lifts(words, baskets).where(F.col("lift") > 1)
-    options = splittable_join(words.select("item", F.explode("word_ids").alias("word_id")), lifts, ["word_id"])
-    best = options.groupBy("item").agg(F.max(F.struct("lift", "word_id"))["word_id"].alias("range"))
-    return words.join(best, "item", "left").select("item", "words", F.coalesce("range", "item").alias("range"))
 
-
-def _name_clusters(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Name each cluster by the heaviest words of its category, merging the most alike ones while they are close.
+def _merge_clusters(centres: np.ndarray) -> list[int]:
+    """Each cluster's group, from merging the most alike groups while they are close.
 
     ``centres`` holds one row of word weights per cluster, scaled by the cluster's size.
     """
+    products = centres @ centres.T
 
     def likeness(pair):
-        first, second = (centres[group].sum(axis=0) for group in pair)
-        return first @ second / (np.linalg.norm(first) * np.linalg.norm(second) or 1.0)
+        first, second = pair
+        squares = products[np.ix_(first, first)].sum() * products[np.ix_(second, second)].sum()
+        return products[np.ix_(first, second)].sum() / (np.sqrt(squares) or 1.0)
 
     groups = [[cluster] for cluster in range(len(centres))]
     while len(groups) > 1 and likeness(closest := max(combinations(groups, 2), key=likeness)) >= _SAME_CATEGORY:
         groups = [group for group in groups if group not in closest] + [closest[0] + closest[1]]
+    return [next(min(group) for group in groups if cluster in group) for cluster in range(len(centres))]
+
 
-    names = {}
-    for group in groups:
-        weights = centres[group].sum(axis=0)
-        heaviest = [word for word in np.argsort(-weights, kind="stable")[:_WORDS_IN_NAME] if weights[word] > 0]
-        names |= dict.fromkeys(group, " / ".join(vocabulary[word] for word in heaviest) or UNCATEGORISED)
-    return [names[cluster] for cluster in range(len(centres))]
+def _group_names(grouped_words: DataFrame, ranges: int) -> DataFrame:
+    """Each ``group`` of ranges with its ``category``: the words that are frequent in it and rare elsewhere."""
+    weight = F.count("*") * F.log((ranges + 1) / (F.col("ranges") + 1))
+    weights = grouped_words.groupBy("group", "word", "ranges").agg(weight.alias("weight")).where("weight > 0")
+    heaviest = top_rows(weights, [F.desc("weight"), F.asc("word")], _WORDS_IN_NAME, ["group"])
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return heaviest.groupBy("group").agg(F.array_join(in_order, " / ").alias("category"))
 
 
-def _range_categories(ranges: DataFrame, max_categories: int, seed: int) -> DataFrame:
+def _range_categories(range_words: DataFrame, max_categories: int, seed: int, work: Workspace) -> DataFrame:
     """The ``category`` of each range that shares a word with another range."""
-    range_words = ranges.select("range", F.explode("words").alias("word")).distinct()
-    shared = range_words.groupBy("word").count().where(F.col("count") > 1)
-    vocabulary = [row.word for row in shared.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
-    if not vocabulary:
-        return ranges.select("range", F.lit(UNCATEGORISED).alias("category")).distinct()
-
-    known = range_words.join(ranges.sparkSession.createDataFrame(pa.table({"word": vocabulary})), "word", "left_semi")
-    texts = checkpoint(known.groupBy("range").agg(F.collect_list("word").alias("words")).sortWithinPartitions("range"))
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(texts)
+    shared = range_words.groupBy("word").agg(F.count("*").alias("ranges")).where(F.col("ranges") > 1)
+    known = work.stage(splittable_join(range_words, shared, ["word"]))
+    # Words are gathered as short hashes, so the row of even the largest range has a bounded size.
+    hashes = F.collect_set(F.pmod(F.xxhash64("word"), F.lit(8 * _DIMENSIONS))).alias("words")
+    texts = checkpoint(known.groupBy("range").agg(hashes).sortWithinPartitions("range"))
+    if not (ranges := texts.count()):
+        return range_words.select("range", F.lit(UNCATEGORISED).alias("category")).distinct()
+
+    counts = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="words", outputCol="counts").transform(texts)
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
     points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     model = KMeans(k=max_categories, seed=seed, solver="row").fit(points)
 
     centres = np.array([centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)])
-    category = F.get(F.lit(_name_clusters(centres, vocabulary)), "prediction")
-    return model.transform(points).select("range", category.alias("category"))
+    group = F.get(F.lit(_merge_clusters(centres)), "prediction").alias("group")
+    groups = work.stage(model.transform(points).select("range", group))
+    names = _group_names(splittable_join(known, groups, ["range"]), ranges)
+    return groups.join(F.broadcast(names), "group", "left").select("range", "category").fillna(UNCATEGORISED)
 
 
 def _most_common_category(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -118,26 +116,27 @@ def _most_common_category(rows: DataFrame, keys: list[str]) -> DataFrame:
     return top_rows(votes, [F.desc("count"), F.asc("category")], 1, keys).select(*keys, "category")
 
 
-def _adopted_categories(placed: DataFrame, baskets: DataFrame) -> DataFrame:
-    """For each item that its words have not ``placed``, the category that leads most of its baskets."""
-    entries = _entries(baskets)
-    unplaced = stage(splittable_join(entries, placed, ["item"], "left_anti"))
-    companions = entries.join(unplaced.select(_BASKET).distinct(), _BASKET, "left_semi")
-    leaders = _most_common_category(splittable_join(companions, placed, ["item"]), _BASKET)
-    return _most_common_category(unplaced.join(leaders, _BASKET), ["item"])
+def _adopted_categories(placed: DataFrame, entries: DataFrame, work: Workspace) -> DataFrame:
+    """For each code that its words have not ``placed``, the category that leads most of its orders."""
+    unplaced = work.stage(splittable_join(entries, placed, ["stock_code"], "left_anti"))
+    companions = splittable_join(entries, unplaced.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
+    leaders = _most_common_category(splittable_join(companions, placed, ["stock_code"]), list(ORDER_KEY))
+    return _most_common_category(splittable_join(unplaced, leaders, ORDER_KEY), ["stock_code"])
 
 
 def categorise_products(lines: DataFrame, max_categories: int = 24, seed: int = 1) -> DataFrame:
-    """Every stock code with its ``category`` and ``total_revenue``."""
-    products, codes = stage(catalogue(lines)), numbered_codes(lines)
-    baskets = order_baskets(lines, codes, order_sizes(lines), WorkLimits.basket_lines)
-    ranges = stage(_ranges(stage(_item_words(products, codes)), baskets))
-    placed = splittable_join(ranges, _range_categories(ranges, max_categories, seed), ["range"])
-    placed = stage(placed.select("item", "category"))
-
-    categories = placed.unionByName(_adopted_categories(placed, baskets)).join(codes, "item")
-    categorised = products.join(categories, "stock_code", "left").fillna({"category": UNCATEGORISED})
-    return stage(categorised.select("stock_code", "category", "total_revenue"))
+    """Every stock code with its ``category`` and ``total_revenue``, learned from all words and all whole orders."""
+    with Workspace(lines.sparkSession) as work:
+        products, entries = work.stage(catalogue(lines)), work.stage(_order_entries(lines))
+        words = _product_words(products)
+        ranges = work.stage(_ranges(words, entries))
+        range_words = words.join(ranges, "stock_code").select("range", "word").distinct()
+        placed = splittable_join(ranges, _range_categories(range_words, max_categories, seed, work), ["range"])
+        placed = work.stage(placed.select("stock_code", "category"))
+
+        categories = placed.unionByName(_adopted_categories(placed, entries, work))
+        categorised = products.join(categories, "stock_code", "left").fillna({"category": UNCATEGORISED})
+        return stage(categorised.select("stock_code", "category", "total_revenue"))
 
 
 def revenue_by_category(categorised: DataFrame) -> DataFrame:

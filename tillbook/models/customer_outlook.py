@@ -4,6 +4,7 @@ Both models learn from *snapshots*: a customer's habits as they stood at the end
 the customer then did. The same habits as they stand now give the prediction.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -18,11 +19,13 @@ from tillbook.models.holdout import hold_out, latest_month_number
 from tillbook.operators.metrics import order_revenue, revenue_by
 from tillbook.sources.scratch import stage
 
+_log = logging.getLogger(__name__)
+
 _YEAR = 12
 # Half-lives in months of the two order rates; their difference shows a customer speeding up or fading.
 _HALF_LIVES = {"short_rate": 2, "long_rate": 8}
-_RIDGE = 1e-3
-_EXAMPLES_PER_WEIGHT = 3
+# The ridge penalty on the mean loss, and one on the summed loss, which keeps a fit to few examples modest.
+_RIDGE, _PRIOR = 1e-3, 1.0
 # Digits beyond these depend on how the rows were partitioned rather than on the data.
 _STABLE_DECIMALS = 6
 
@@ -63,30 +66,32 @@ def _habits() -> dict[str, Column]:
     return habits
 
 
-def _fit(examples: DataFrame, features: Mapping[str, Column], outcome: Column, family: str) -> Column:
+def _fit(examples: DataFrame, count: int, features: Mapping[str, Column], outcome: Column, family: str) -> Column:
     """Fit a linear model and return its score as an expression, so that predicting needs no model object."""
     table = examples.select(*(column.alias(name) for name, column in features.items()), outcome.alias("label"))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(vectors)
+    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE + _PRIOR / count, tol=1e-4).fit(vectors)
     intercept, *weights = (round(float(value), _STABLE_DECIMALS) for value in (model.intercept, *model.coefficients))
     return sum((weight * column for weight, column in zip(weights, features.values())), F.lit(intercept))
 
 
 def _chance_of_buying(examples: DataFrame, features: Mapping[str, Column]) -> Column:
-    """A logistic model of buying again, or the plain share if either outcome has too few examples."""
+    """A logistic model of buying again. No fit exists unless both outcomes occur; it is then their smoothed share."""
     bought = F.col("next_revenue") > 0
     buyers, others = examples.agg(F.count_if(bought), F.count_if(~bought)).first()
-    if min(buyers, others) < _EXAMPLES_PER_WEIGHT * len(features):
+    if not (buyers and others):
+        _log.warning("%d past customers bought again and %d did not, so all get the same chance", buyers, others)
         return F.lit((buyers + 1) / (buyers + others + 2))
-    return 1 / (1 + F.exp(-_fit(examples, features, bought.cast("double"), "binomial")))
+    return 1 / (1 + F.exp(-_fit(examples, buyers + others, features, bought.cast("double"), "binomial")))
 
 
 def _relative_spend(examples: DataFrame) -> Column:
-    """What a customer spends if they do buy, up to a common factor; their monthly mean if too few have."""
-    buyers, features = examples.where(F.col("next_revenue") > 0), _habits()
-    if buyers.count() < _EXAMPLES_PER_WEIGHT * len(features):
+    """What a customer spends if they do buy, up to a common factor. No fit exists if nobody has bought again."""
+    buyers = examples.where(F.col("next_revenue") > 0)
+    if not (count := buyers.count()):
+        _log.warning("No past customer bought again, so each one's monthly mean stands for their spend")
         return F.col("past_revenue") / F.col("tenure")
-    return F.exp(_fit(buyers, features, F.log1p("next_revenue"), "gaussian"))
+    return F.exp(_fit(buyers, count, _habits(), F.log1p("next_revenue"), "gaussian"))
 
 
 def predict_customer_value(lines: DataFrame, months: int = 6, as_of: int | None = None) -> DataFrame:

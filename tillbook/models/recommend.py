@@ -15,18 +15,14 @@ from tillbook.operators.ranking import top_rows, with_position
 from tillbook.sources.dataset import use_all_cores
 from tillbook.sources.scratch import stage
 
-# Large orders alone give unrelated products about this lift, so only what a rule has beyond it counts.
-_BACKGROUND_LIFT = 3.0
-# This also bounds a product's rules: it can have no more than its mean order size divided by this.
-_MIN_CONFIDENCE = 0.05
 # Strengths are whole numbers, so that their sums and ties do not depend on the order of the rows.
 _STRENGTH_UNITS = 1_000_000
 _RANKS_PER_BLOCK = 10_000
 
 
-def _rules(lines: DataFrame) -> DataFrame:
+def _rules(lines: DataFrame, min_orders: int, damping: float) -> DataFrame:
     """For each ``stock_code``, how much more likely it makes a ``suggestion`` to be in the same order."""
-    pairs = products_bought_together(lines).where(F.col("lift") > _BACKGROUND_LIFT)
+    pairs = products_bought_together(lines, min_orders)
     both_ways = [
         F.struct(
             F.col(f"stock_code_{given}").alias("stock_code"),
@@ -35,9 +31,10 @@ def _rules(lines: DataFrame) -> DataFrame:
         )
         for given, other in ("ab", "ba")
     ]
-    rules = pairs.select("lift", F.inline(F.array(*both_ways))).where(F.col("confidence") >= _MIN_CONFIDENCE)
-    strength = F.floor(F.col("confidence") * (1 - _BACKGROUND_LIFT / F.col("lift")) * _STRENGTH_UNITS)
-    return rules.select("stock_code", "suggestion", strength.alias("strength"))
+    beyond_chance = F.greatest(1 - 1 / F.col("lift"), F.lit(0.0))
+    strength = F.ceil(F.col("confidence") * beyond_chance**damping * _STRENGTH_UNITS).alias("strength")
+    rules = pairs.select("lift", F.inline(F.array(*both_ways))).select("stock_code", "suggestion", strength)
+    return rules.where(F.col("strength") > 0)
 
 
 def _best_new(evidence: DataFrame, owned: DataFrame, count: int) -> DataFrame:
@@ -59,18 +56,23 @@ def _best_sellers_for(owned: DataFrame, count: int) -> DataFrame:
     return blocks.repartition("customer_id", "first").select("customer_id", F.explode(ranks).alias("rank"))
 
 
-def recommend_products(lines: DataFrame, count: int = 10) -> DataFrame:
+def recommend_products(lines: DataFrame, count: int = 10, min_orders: int = 10, damping: float = 4.0) -> DataFrame:
     """For each customer, the ``count`` best stock codes that they have not bought, by ``position``.
 
     Every purchase adds the strength of its product's rules to their suggestions. Best sellers break ties and
     fill a list that the rules leave short.
+
+    Two products make a rule once they share ``min_orders`` orders, the model's minimum support. Its strength is its
+    confidence times the part of it that chance does not explain, to the power ``damping``. Large orders alone lift
+    unrelated products a little, and the power weighs such weak rules down without discarding any.
     """
     owned = stage(with_known_code(lines).groupBy("customer_id", "stock_code").agg(F.count("*").alias("purchases")))
     buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     ranks = with_position(buyers, [F.desc("buyers"), F.asc("stock_code")])
     ranks = ranks.select("stock_code", F.col("position").alias("rank"))
 
-    rules = stage(_rules(lines).join(ranks.withColumnRenamed("stock_code", "suggestion"), "suggestion"))
+    rules = _rules(lines, min_orders, damping)
+    rules = stage(rules.join(ranks.withColumnRenamed("stock_code", "suggestion"), "suggestion"))
     fired = splittable_join(use_all_cores(owned), rules, ["stock_code"])
     score = (F.col("purchases") * F.col("strength")).alias("score")
     evidence = fired.select("customer_id", F.col("suggestion").alias("stock_code"), score, "rank")
