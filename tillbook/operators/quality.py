@@ -1,6 +1,6 @@
 """Data quality: a profile of the raw export, tests of the fact table, and the oddities that cleaning lets through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
@@ -8,6 +8,8 @@ from tillbook.functions.months import month_end
 from tillbook.functions.parsing import is_present, read_number, read_timestamp, strip
 from tillbook.operators.cleaning import is_cancellation, require_columns
 from tillbook.operators.joins import splittable_join
+from tillbook.operators.products import with_known_code
+from tillbook.operators.ranking import distribution, quantile
 from tillbook.schema import FACT_COLUMNS, ORDER_KEY, SOURCE_COLUMNS
 from tillbook.sources.scratch import stage
 
@@ -150,3 +152,37 @@ def feed_health(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("invoicedate") > F.col("sent_at")).alias("future_dated_messages"),
         F.max(delay).alias("max_delay_days"),
     )
+
+
+def _usual_values(lines: DataFrame) -> DataFrame:
+    """Each stock code's exact median quantity and price, with its largest quantity and its extreme prices."""
+    measures = lines.select("stock_code", F.col("quantity").cast("double"), F.col("unit_price").alias("price"))
+    measures = measures.unpivot("stock_code", ["quantity", "price"], "measure", "value")
+    spread = distribution(measures, "value", ["stock_code", "measure"]).groupBy("stock_code", "measure")
+    figures = spread.agg(quantile(0.5).alias("median"), F.min("value").alias("least"), F.max("value").alias("most"))
+    wanted = [("median", "quantity"), ("most", "quantity"), ("median", "price"), ("least", "price"), ("most", "price")]
+    picked = (F.max(F.when(F.col("measure") == of, F.col(figure))).alias(f"{figure}_{of}") for figure, of in wanted)
+    return figures.groupBy("stock_code").agg(*picked)
+
+
+def outlying_lines(lines: DataFrame, quantity_factor: float = 100, price_factor: float = 10) -> DataFrame:
+    """Possible keying errors: lines whose quantity or price is far from the median of their stock code.
+
+    A quantity is far if it is over ``quantity_factor`` times the median, or times 1 if that is larger. A price is far
+    if it is over ``price_factor`` times the median, or the median over that many times it. A code's extremes tell
+    whether it has such a line at all, so only those few codes are joined back to the lines.
+    """
+
+    def far_quantity(quantity: str) -> Column:
+        return F.col(quantity) > quantity_factor * F.greatest("median_quantity", F.lit(1.0))
+
+    def far_price(price: str) -> Column:
+        return F.round(F.greatest(price, "median_price") / F.least(price, "median_price"), 6) > price_factor
+
+    lines = with_known_code(lines)
+    usual = _usual_values(lines).where(far_quantity("most_quantity") | far_price("least_price") | far_price("most_price"))
+    suspects = stage(usual.select("stock_code", "median_quantity", "median_price"))
+    shown = ("invoice_no", "invoice_timestamp", "customer_id", "stock_code", "quantity", "unit_price", "line_revenue")
+    flags = {"quantity_outlier": far_quantity("quantity"), "price_outlier": far_price("unit_price")}
+    judged = splittable_join(lines.select(*shown), suspects, ["stock_code"]).withColumns(flags)
+    return judged.where("quantity_outlier OR price_outlier")

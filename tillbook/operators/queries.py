@@ -342,6 +342,11 @@ def split_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.split_invoices(history(spark, data_dir))
 
 
+def outlying_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose quantity or price is far from their product's usual one."""
+    return quality.outlying_lines(history(spark, data_dir))
+
+
 def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual spellings of countries, with the revenue that a selection of the usual one misses."""
     return quality.country_spellings(history(spark, data_dir))
