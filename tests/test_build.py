@@ -27,6 +27,7 @@ def test_workbooks_build_the_same_fact_table_as_the_export(export, warehouse, tm
         "incomplete.xlsx": workbook([SOURCE_COLUMNS[:7], VALID_LINES[0]]),
         "broken.xlsx": b"made up for the test: not a workbook",
         "empty.xlsx": b"",
+        "_march.xlsx": workbook([SOURCE_COLUMNS, typed_first_line]),
         "notes.txt": b"not a delivery",
     }
     source = tmp_path / "source"
@@ -39,14 +40,17 @@ def test_workbooks_build_the_same_fact_table_as_the_export(export, warehouse, tm
     assert not warehouse.is_built()
     for _ in range(2):
         assert build.build_warehouse(source, warehouse) == (22, 10)
-    assert "zero bytes, which load nothing: 1" in caplog.text
+    assert "empty.xlsx is unreadable (it has zero bytes)" in caplog.text
+    assert "_march.xlsx is unreadable (a name in its path starts with a dot or an underscore)" in caplog.text
 
     tables = warehouse.current()
     assert_same_rows(warehouse.fact(), clean_transactions(export))
     assert tables.read(RAW_TABLE).where(F.col("Channel") == "web").count() == 20
-    refused = [("missing_columns", 0, 0, 0.0), ("unreadable", 0, 0, 0.0)]
+    refused = [("missing_columns", 0, 0, 0.0), *[("unreadable", 0, 0, 0.0)] * 3]
     log = [("loaded", 1, 1, 10.0), ("loaded", 1, 1, 10.0), ("loaded", 20, 8, 138.0), *refused]
     assert_same_rows(tables.read(LOAD_LOG_TABLE).select("status", "raw_rows", "clean_rows", "revenue"), log)
+    logged = {row.file_id.removeprefix(f"file:{source}/") for row in tables.read(LOAD_LOG_TABLE).collect()}
+    assert logged == files.keys() - {"notes.txt"}
 
 
 def test_a_refresh_replaces_everything_or_nothing(spark, export, warehouse, stop_before_publishing):

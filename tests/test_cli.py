@@ -47,6 +47,10 @@ def test_from_a_csv_export_through_the_daily_updates(run, tmp_path):
     assert "2020-05" in run("merge-corrections", dataset / "invoice_corrections.parquet", location)
     assert "Months summarised: 2011-01" in run("summarise", location)
     assert "fct_transactions/write=" in run("compact", location)
+    assert "2025-04" in run("load-mart", dataset / "invoice_feed.parquet", location, tmp_path / "mart")
+    run("export-reports", location, dataset / "report_filters.parquet", tmp_path / "reports")
+    run("share", location, "shared_by_command")
+    assert "2011-01-31" in run("sql", location, "SELECT * FROM shared_by_command.revenue_summary")
     assert "raw_rows" in run("query", "cleaning_row_counts", dataset)
 
 

@@ -2,12 +2,14 @@ from datetime import date
 
 import pytest
 
+from tests.samples import SMALL_EXPORT
 from tests.support import assert_same_rows, correction, fact, frame, message, month, rows, sale
 from tillbook.operators.estimates import market_sketches
-from tillbook.plans import build, incremental
+from tillbook.operators.retention import retention_counts
+from tillbook.plans import build, incremental, summaries
 from tillbook.plans.views import FACT_TABLE
 from tillbook.plans.warehouse import SKETCH_TABLE, SUMMARY_TABLE
-from tillbook.schema import CORRECTION_SCHEMA, FEED_SCHEMA
+from tillbook.schema import CORRECTION_SCHEMA, EXPORT_SCHEMA, FEED_SCHEMA
 
 JAN, FEB, MAR, APR = (month(f"2025-0{number}") for number in range(1, 5))
 
@@ -79,14 +81,14 @@ def test_corrections_can_be_merged_again_after_a_rebuild(spark, warehouse):
 
 
 def test_summaries_are_recomputed_for_changed_months_only(warehouse):
-    assert incremental.refresh_revenue_summary(warehouse) == [JAN, FEB, MAR]
-    assert incremental.refresh_market_sketches(warehouse) == [JAN, FEB, MAR]
+    assert summaries.refresh_revenue_summary(warehouse) == [JAN, FEB, MAR]
+    assert summaries.SKETCHES.refresh(warehouse) == [JAN, FEB, MAR]
     untouched = files_of(warehouse, SUMMARY_TABLE, JAN)
 
     merge(warehouse, correction("2025-06-01", invoice="2", quantity=0.0))
-    assert incremental.refresh_revenue_summary(warehouse) == [FEB, MAR]
-    assert incremental.refresh_market_sketches(warehouse) == [FEB, MAR]
-    assert incremental.refresh_revenue_summary(warehouse) == []
+    assert summaries.refresh_revenue_summary(warehouse) == [FEB, MAR]
+    assert summaries.SKETCHES.refresh(warehouse) == [FEB, MAR]
+    assert summaries.refresh_revenue_summary(warehouse) == []
 
     tables = warehouse.current()
     assert_same_rows(tables.read(SUMMARY_TABLE), [(JAN, "Aland", 20.0, False), (MAR, "Aland", 40.0, True)])
@@ -105,3 +107,40 @@ def test_compaction_merges_files_and_changes_no_row(spark, warehouse):
     assert len(files_of(warehouse, FACT_TABLE, JAN)) == 1
     assert incremental.append_feed(feeds[0], warehouse) == []
     assert_same_rows(incremental.fact_with_messages(warehouse), before)
+
+
+def test_feed_lines_come_back_exactly_once_after_a_rebuild(spark, warehouse):
+    feed = frame(spark, [message(1), message(2), message(2)], FEED_SCHEMA)
+    incremental.append_feed(feed, warehouse)
+    build.full_refresh(frame(spark, SMALL_EXPORT, EXPORT_SCHEMA), warehouse)
+    assert warehouse.fact().count() == 10
+    assert [incremental.append_feed(feed, warehouse) for _ in range(2)] == [[JAN], []]
+    assert warehouse.fact().count() == 12
+
+
+def test_compacting_the_fact_table_touches_only_months_with_several_files(spark, warehouse, stop_before_publishing):
+    for number in range(2):
+        incremental.append_feed(frame(spark, [message(number)], FEED_SCHEMA), warehouse)
+    summaries.refresh_revenue_summary(warehouse)
+    untouched = files_of(warehouse, FACT_TABLE, FEB, MAR)
+
+    with stop_before_publishing():
+        incremental.compact_fact_table(warehouse)
+    report = incremental.compact_fact_table(warehouse).drop("bytes_before")
+    assert_same_rows(report, [(JAN, 4, 4, 40.0, 3, 1), (FEB, 1, 1, 20.0, 1, 1), (MAR, 2, 2, 70.0, 1, 1)])
+    assert files_of(warehouse, FACT_TABLE, FEB, MAR) == untouched
+
+    version = warehouse.current().version
+    incremental.compact_fact_table(warehouse)
+    assert summaries.refresh_revenue_summary(warehouse) == []
+    assert warehouse.current().version == version
+
+
+def test_stored_retention_follows_a_change_into_the_next_month(spark, warehouse):
+    summaries.RETENTION.refresh(warehouse)
+    incremental.append_feed(frame(spark, [message(1, customer=2)], FEED_SCHEMA), warehouse)
+    expected = [(JAN, 2, 0, 0), (FEB, 1, 1, 2), (MAR, 2, 0, 1)]
+    assert_same_rows(retention_counts(warehouse.fact()), expected)
+    assert_same_rows(summaries.RETENTION.up_to_date(warehouse, warehouse.current()), expected)
+    assert summaries.RETENTION.refresh(warehouse) == [JAN, FEB]
+    assert_same_rows(warehouse.current().read(summaries.RETENTION.name), expected)

@@ -11,8 +11,8 @@ from tillbook.catalog import QUERIES
 from tillbook.plans.sales_report import NoSalesError
 
 STATED = [name for name in QUERIES if name in sql.NAMES]
-REFUSED = ("filtered_report", "empty")
-CASES = [(name, data) for name in STATED for data in ("sample", "odd", "empty") if (name, data) != REFUSED]
+REFUSED = [("filtered_report", "empty"), ("export_saved_reports", "empty")]
+CASES = [(name, data) for name in STATED for data in ("sample", "odd", "empty") if (name, data) not in REFUSED]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,7 @@ def test_other_queries_give_no_rows_for_no_data(spark, folders, name):
     assert QUERIES[name](spark, str(folders["empty"])).collect() == []
 
 
-def test_the_report_stops_with_a_message_when_there_is_no_data(spark, folders):
-    name, data = REFUSED
+@pytest.mark.parametrize(("name", "data"), REFUSED)
+def test_a_report_stops_with_a_message_when_there_is_no_data(spark, folders, name, data):
     with pytest.raises(NoSalesError, match="has no lines"):
         QUERIES[name](spark, str(folders[data]))

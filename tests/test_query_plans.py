@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import fact, sale
+from tests.support import assert_same_rows, fact, month, rows, sale
 from tillbook.catalog import QUERIES
-from tillbook.operators import metrics
+from tillbook.operators import metrics, report
 from tillbook.operators.cleaning import clean_transactions
 from tillbook.operators.joins import splittable_join
 from tillbook.operators.selection import Selection
+from tillbook.plans import summaries
 from tillbook.plans.build import write_fact_table
+from tillbook.plans.sales_report import sales_report, warehouse_report
+from tillbook.plans.views import FACT_TABLE
+from tillbook.sources.store import TableStore
 
 
 @pytest.fixture
@@ -75,3 +79,31 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations_by_that_key(spark
     totals = joined.groupBy("key").agg(F.count("*"), *map(F.max, joined.columns))
     assert {row[0]: row[1] for row in totals.collect()} == {hot_key: 40_000} | dict.fromkeys(range(40_000, 50_000), 1)
     assert "skew=true" in plan_of(totals)
+
+
+def test_the_current_retention_reads_only_the_last_two_adjacent_months(spark, warehouse, plan_of):
+    sales = [sale(f"2024-0{number}-01") for number in (1, 2, 3, 5)] + [sale("2024-02-01", customer=2)]
+    write_fact_table(fact(spark, sales), warehouse)
+    retention = report.current_retention(warehouse.fact())
+    assert rows(retention) == [(0.5,)]
+    assert set(re.findall(r"PartitionFilters: .* IN (\(.*\))", plan_of(retention))) == {"(2024-02-29,2024-03-31)"}
+
+
+def test_the_monthly_figures_scan_the_fact_table_once(query, plan_of):
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan_of(query("daily_metrics_refresh")))) == 1
+
+
+def test_a_report_on_a_summarised_warehouse_opens_only_the_selected_months(spark, warehouse, tmp_path):
+    lines = fact(spark, [sale("2024-01-05", country="Elsewhere"), sale("2024-02-05"), sale("2024-03-05", customer=2)])
+    write_fact_table(lines, warehouse)
+    summaries.refresh_revenue_summary(warehouse)
+    summaries.RETENTION.refresh(warehouse)
+    for file in (tmp_path / "warehouse" / FACT_TABLE).glob("*/invoice_month=2024-0[13]-*/*.parquet"):
+        file.write_bytes(b"damaged for the test, so that any read of it fails")
+
+    february, stored = Selection(date(2024, 2, 1), date(2024, 2, 1)), TableStore(spark, tmp_path / "report")
+    found = warehouse_report(warehouse, february)
+    assert_same_rows(found.as_rows(), sales_report(lines, february).as_rows())
+    found.save(stored)
+    assert rows(stored.current().read("month_choices")) == [(month("2024-01"), month("2024-03"))]
+    assert_same_rows(stored.current().read("country_choices"), [("Aland",), ("Elsewhere",)])

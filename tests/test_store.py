@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, files_in, frame
-from tillbook.sources.scratch import shared_folder
+from tillbook.sources.scratch import Workspace, shared_folder, stage
 from tillbook.sources.store import ConcurrentUpdateError, MissingTableError, TableStore
 
 COLUMNS = "part int, value string"
@@ -68,6 +68,37 @@ def test_the_second_of_two_overlapping_updates_is_refused(spark, store):
     assert_same_rows(store.current().read("items"), [(1, "fast")])
 
 
+def test_overlapping_updates_of_different_tables_both_succeed(spark, store):
+    with store.update() as slow:
+        slow.replace("other", frame(spark, [(1, "slow")], COLUMNS))
+        with TableStore(spark, store.location).update() as fast:
+            fast.replace("items", frame(spark, [(1, "fast")], COLUMNS))
+    tables = TableStore(spark, store.location).current()
+    assert_same_rows(tables.read("items").union(tables.read("other")), [(1, "fast"), (1, "slow")])
+
+
+def test_a_job_that_is_overtaken_runs_again_on_the_new_version(spark, store):
+    seen = []
+
+    def add_count(tables):
+        seen.append(tables.read("items").count())
+        if len(seen) == 1:
+            store.run(lambda other: other.append("items", frame(spark, [(4, "d")], COLUMNS), "part"))
+        tables.append("items", frame(spark, [(9, str(seen[-1]))], COLUMNS), "part")
+
+    store.run(add_count)
+    assert seen == [3, 4]
+    assert_same_rows(store.current().read("items", [4, 9]), [(4, "d"), (9, "4")])
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with Workspace(spark) as work:
+        inner = work.stage(spark.range(3))
+        result, inner_files = stage(inner), inner.inputFiles()
+    assert result.count() == 3
+    assert inner_files and not any(Path(file.removeprefix("file://")).exists() for file in inner_files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

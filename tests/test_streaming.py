@@ -3,19 +3,34 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests import samples
-from tests.support import arrow_table, assert_agrees_with_sql, assert_same_rows, frame, workbook
+from tests.support import (
+    arrow_table,
+    assert_agrees_with_sql,
+    assert_same_rows,
+    correction,
+    fact,
+    frame,
+    message,
+    month,
+    rows,
+    sale,
+    workbook,
+)
 from tillbook import sql
 from tillbook.operators.cleaning import clean_transactions
-from tillbook.plans import build
+from tillbook.plans import build, incremental, summaries
 from tillbook.plans.incremental import fact_with_messages
-from tillbook.plans.warehouse import LOAD_LOG_TABLE, RAW_TABLE
-from tillbook.schema import EXPORT_SCHEMA, FEED_SCHEMA, SOURCE_COLUMNS
+from tillbook.plans.views import FACT_TABLE
+from tillbook.plans.warehouse import LOAD_LOG_TABLE, RAW_TABLE, SUMMARY_TABLE, Warehouse
+from tillbook.schema import CORRECTION_SCHEMA, EXPORT_SCHEMA, FEED_SCHEMA, SOURCE_COLUMNS
+from tillbook.sources import keyed
 from tillbook.sources.dataset import history
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.workbooks import arriving_workbook_files
-from tillbook.streaming import live_tables, queries
+from tillbook.streaming import ingest, live_tables, queries
 from tillbook.streaming.ingest import follow_feed, follow_workbooks
 
 
@@ -88,3 +103,72 @@ def test_upserts_keep_one_current_row_per_key_and_shed_outdated_ones(spark, ware
             table.upsert(tables, frame(spark, changes, "key int, value string"))
     assert_same_rows(table.read(warehouse.current()), [(1, "d"), (2, "b"), (3, "c")])
     assert warehouse.current().read("totals").count() == 4
+
+
+def test_a_followed_folder_logs_every_file_and_is_loaded_again_after_a_rebuild(spark, warehouse, tmp_path):
+    inbox, content = tmp_path / "inbox", workbook([SOURCE_COLUMNS, *samples.SMALL_EXPORT])
+    inbox.mkdir()
+    (inbox / "a.xlsx").write_bytes(content)
+    (inbox / "empty.xlsx").touch()
+    follow_workbooks(inbox, warehouse).awaitTermination()
+    (inbox / "_march.xlsx").write_bytes(content)
+    expected = [("_march.xlsx", "unreadable"), ("a.xlsx", "loaded"), ("empty.xlsx", "unreadable")]
+
+    for fact_rows in (10, 20):
+        follow_workbooks(inbox, warehouse).awaitTermination()
+        log = warehouse.current().read(LOAD_LOG_TABLE).selectExpr("substring_index(file_id, '/', -1)", "status")
+        assert_same_rows(log, expected)
+        assert warehouse.fact().count() == fact_rows
+        build.full_refresh(frame(spark, samples.SMALL_EXPORT, EXPORT_SCHEMA), warehouse)
+        assert LOAD_LOG_TABLE not in warehouse.current()
+
+
+def test_a_stream_of_many_batches_outlives_other_writers_and_keeps_few_folders(spark, warehouse, tmp_path, monkeypatch):
+    batches, inbox, other_job = 12, tmp_path / "inbox", Warehouse(spark, warehouse.location)
+    build.write_fact_table(fact(spark, [sale("2025-01-02", invoice="old")]), warehouse)
+    inbox.mkdir()
+    for number in range(batches):
+        pq.write_table(arrow_table([message(number), message(0)], FEED_SCHEMA), inbox / f"{number}.parquet")
+    restated = frame(spark, [correction("2025-02-01", invoice="old", price=1000.0)], CORRECTION_SCHEMA)
+    in_mid_batch = [
+        lambda: summaries.refresh_revenue_summary(other_job),
+        lambda: incremental.merge_corrections(restated, other_job),
+        lambda: None,
+        lambda: incremental.compact_fact_table(other_job),
+    ]
+
+    def add_and_be_overtaken(tables, messages):
+        incremental.add_messages_to_fact(tables, messages)
+        if in_mid_batch:
+            in_mid_batch.pop(0)()
+
+    monkeypatch.setattr(ingest, "add_messages_to_fact", add_and_be_overtaken)
+    feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    follow_feed(feed, warehouse, [FACT_TABLE]).awaitTermination()
+
+    summaries.refresh_revenue_summary(other_job)
+    tables = warehouse.current()
+    assert rows(tables.read(SUMMARY_TABLE)) == [(month("2025-01"), "Aland", 1000.0 + 10 * batches, True)]
+    assert not any(tables.fragmented(name, incremental.MAX_FOLDERS) for name in tables.entries)
+
+
+@pytest.mark.parametrize("orders", [50_000, 500_000])
+def test_a_small_batch_decodes_one_page_per_table_however_long_the_history_is(spark, warehouse, monkeypatch, orders):
+    columns = ("string(5000000 + id) invoice_no", "DATE '2024-01-31' invoice_month", "id DIV 5 customer_id")
+    live_tables.start_customer_value(spark.range(orders).selectExpr(*columns, "1D line_revenue"), warehouse)
+    near, decoded = keyed.near, []
+
+    def measured(*arguments):
+        lookup = near(*arguments)
+        lookup.collect()
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        decoded.append(scan.metrics().apply("numOutputRows").value())
+        return lookup
+
+    for module in (keyed, live_tables):
+        monkeypatch.setattr(module, "near", measured)
+    with warehouse.update() as tables:
+        live_tables.update_customer_value(tables, fact(spark, [sale(invoice="5000007"), sale(invoice="9")]))
+    assert decoded == [500, 500]
+    updated = live_tables.CUSTOMER_VALUE.read(tables).where("customer_id = 1").first()
+    assert (updated.order_count, updated.total_revenue) == (6, 25.0)

@@ -116,3 +116,20 @@ def test_sample_deliveries_give_lines_only_where_they_can_be_opened(spark, datas
     lines = rows(queries.read_workbooks(spark, folder).select("file_id", "sheet_row"))
     assert len(set(lines)) == len(lines) > 0
     assert "unreadable" not in {status[file_id] for file_id, _ in lines}
+
+
+def test_every_bad_file_is_named_and_the_whole_check_is_stored(spark, caplog):
+    files = frame(spark, enumerate([b"made up for the test: not a workbook"] * 25), "file_id long, file_bytes binary")
+    workbooks.open_workbooks(files)
+    assert all(f"Workbook {file_id} is unreadable" in caplog.text for file_id in range(25))
+    stored = spark.read.parquet(caplog.messages[-1].removeprefix("25 workbooks have a problem; see "))
+    assert stored.where("status = 'unreadable'").count() == 25
+
+
+def test_headers_beyond_the_width_of_a_table_keep_their_cells_and_name_their_file(spark, caplog):
+    usual = workbook([(*SOURCE_COLUMNS, "Channel"), (*LINE, "web")])
+    unusual = workbook([(*SOURCE_COLUMNS, "Channel", "Aside"), (*LINE, "shop", "kept")])
+    raw = workbooks.raw_lines(unpacked(spark, usual, unusual), max_columns=9)
+    expected = [("web", None), ("shop", '[{"headers":"Aside","cells":"kept"}]')]
+    assert_same_rows(raw.select("Channel", workbooks.OTHER_CELLS), expected)
+    assert "Workbook 1 has rare headers" in caplog.text and "Workbook 0" not in caplog.text

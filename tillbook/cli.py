@@ -13,14 +13,13 @@ from tillbook.operators.cleaning import MissingColumnsError
 from tillbook.operators.report import format_kpis
 from tillbook.operators.retention import RetentionRule
 from tillbook.operators.selection import Selection
-from tillbook.plans import build, incremental
-from tillbook.plans.sales_report import NoSalesError, sales_report
+from tillbook.plans import build, incremental, mart, summaries
+from tillbook.plans.sales_report import NoSalesError, export_saved_reports, warehouse_report
 from tillbook.plans.warehouse import RAW_TABLE, Warehouse
-from tillbook.schema import CORRECTION_SCHEMA, FEED_SCHEMA
+from tillbook.schema import CORRECTION_SCHEMA, FEED_SCHEMA, SELECTION_SCHEMA
 from tillbook.session import session_builder
 from tillbook.sources.dataset import file_stream
 from tillbook.sources.store import ConcurrentUpdateError, MissingTableError, TableStore
-from tillbook.sources.workbooks import arriving_workbook_files
 from tillbook.streaming import ingest, live_tables
 
 Options = argparse.Namespace
@@ -89,15 +88,17 @@ def _merge_corrections(spark: SparkSession, options: Options) -> None:
 
 
 def _summarise(spark: SparkSession, options: Options) -> None:
-    """Bring the stored revenue summary and sketches up to date."""
+    """Bring the stored summaries of revenue and retention, and the sketches, up to date."""
     warehouse = Warehouse(spark, options.warehouse)
-    _print_months("Months summarised", incremental.refresh_revenue_summary(warehouse))
-    _print_months("Months sketched", incremental.refresh_market_sketches(warehouse))
+    _print_months("Months summarised", summaries.refresh_revenue_summary(warehouse))
+    _print_months("Months of retention", summaries.RETENTION.refresh(warehouse))
+    _print_months("Months sketched", summaries.SKETCHES.refresh(warehouse))
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Merge small files, and print the folders that are no longer in use."""
     warehouse = Warehouse(spark, options.warehouse)
+    incremental.compact_fact_table(warehouse)
     incremental.compact(warehouse)
     print(*warehouse.superseded_folders(), sep="\n")
 
@@ -114,14 +115,13 @@ def _follow_feed(spark: SparkSession, options: Options) -> None:
 
 def _follow_workbooks(spark: SparkSession, options: Options) -> None:
     """Load workbooks as they arrive in a folder."""
-    files = arriving_workbook_files(spark, options.source)
-    ingest.follow_workbooks(files, Warehouse(spark, options.warehouse), options.every).awaitTermination()
+    ingest.follow_workbooks(options.source, Warehouse(spark, options.warehouse), options.every).awaitTermination()
 
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Print or store the sales report for a range of months and a list of countries."""
     selection = Selection(options.start, options.end, options.countries)
-    report = sales_report(Warehouse(spark, options.warehouse).fact(), selection, RetentionRule(options.retention))
+    report = warehouse_report(Warehouse(spark, options.warehouse), selection, RetentionRule(options.retention))
     print(f"Sales run from {report.first_month:%Y-%m} to {report.last_month:%Y-%m}.")
     if options.output is not None:
         report.save(TableStore(spark, options.output))
@@ -131,6 +131,25 @@ def _report(spark: SparkSession, options: Options) -> None:
         _show(title, section)
 
 
+def _export_reports(spark: SparkSession, options: Options) -> None:
+    """Store a self-contained report for every saved selection."""
+    selections = spark.read.schema(SELECTION_SCHEMA).parquet(options.selections)
+    export_saved_reports(Warehouse(spark, options.warehouse).fact(), selections, options.output)
+
+
+def _share(spark: SparkSession, options: Options) -> None:
+    """Register the tables and metric views as a database in Spark's catalog, which later jobs keep current."""
+    Warehouse(spark, options.warehouse).share(options.database)
+
+
+def _load_mart(spark: SparkSession, options: Options) -> None:
+    """Start a star schema from the warehouse's lines that precede the feed, and add the feed's new lines."""
+    before_feed = incremental.fact_with_messages(Warehouse(spark, options.warehouse)).where("message_id IS NULL")
+    store = TableStore(spark, options.mart)
+    mart.load_history(before_feed, store)
+    _print_months("Months with new lines", mart.load_feed(spark.read.schema(FEED_SCHEMA).parquet(options.source), store))
+
+
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run Spark SQL over the warehouse's tables and metric views."""
     Warehouse(spark, options.warehouse).publish_views()
@@ -168,6 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-corrections", _merge_corrections, "source", "warehouse")
     command("summarise", _summarise, "warehouse")
     command("compact", _compact, "warehouse")
+    command("share", _share, "warehouse", "database")
+    command("export-reports", _export_reports, "warehouse", "selections", "output")
+    command("load-mart", _load_mart, "source", "warehouse", "mart")
 
     feed = command("follow-feed", _follow_feed, "source", "warehouse")
     feed.add_argument("--tables", nargs="+", choices=live_tables.LIVE_TABLES, default=list(live_tables.LIVE_TABLES))

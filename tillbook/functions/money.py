@@ -24,6 +24,13 @@ def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
     return (whole * _PARTS_PER_PENNY + parts) / (_PENCE_PER_POUND * _PARTS_PER_PENNY)
 
 
+def money_sum_sql(column: str) -> str:
+    """``money_sum`` as Spark SQL, for views that are stored in a catalog."""
+    pence = f"{column} * {_PENCE_PER_POUND}D"
+    whole, parts = f"sum(rint({pence}))", f"sum(rint(({pence} - rint({pence})) * {_PARTS_PER_PENNY}D))"
+    return f"(({whole} * {_PARTS_PER_PENNY}D + {parts}) / {_PENCE_PER_POUND * _PARTS_PER_PENNY}D)"
+
+
 def money_sum_if(condition: Column, amount: Column) -> Column:
     """The sum of ``amount`` over a group's rows that meet ``condition``; 0 if none does."""
     return money_sum(F.when(condition, amount).otherwise(0.0))

@@ -1,5 +1,7 @@
 """Calendar months. A month is always named by its last day."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,11 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
 def numbered_month(number: Column) -> Column:
     """The month that has a given ``month_number``."""
     return F.last_day(F.make_date(F.floor(number / 12), F.pmod(number, 12) + 1, F.lit(1)))
+
+
+def month_before(month: date) -> date:
+    return month.replace(day=1) - timedelta(days=1)
+
+
+def month_after(month: date) -> date:
+    return month_before(month.replace(day=1) + timedelta(days=63))

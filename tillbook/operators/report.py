@@ -1,12 +1,13 @@
 """The parts of the sales report: what can be selected, the five headline figures and the chart series."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.display import currency_text, percent_text, product_label
-from tillbook.functions.months import month_start
+from tillbook.functions.months import month_before, month_start
 from tillbook.operators import metrics
 from tillbook.operators.ranking import with_position
 from tillbook.operators.retention import RetentionRule, customer_retention_monthly
@@ -17,6 +18,7 @@ from tillbook.operators.selection import (
     per_selection,
     revenue_per_selection,
 )
+from tillbook.operators.series import months_in
 from tillbook.schema import ORDER_KEY
 
 KPI_COLUMNS = ("current_mrr", "current_retention", "aov", "median_clv", "top_product_revenue")
@@ -49,6 +51,24 @@ def latest_retention(series: DataFrame) -> DataFrame:
     return series.agg(F.max_by("retention_rate", "invoice_month").alias("current_retention"))
 
 
+def current_retention(
+    lines: DataFrame, rule: RetentionRule = RetentionRule.DOCUMENTED, months: Sequence[date] | None = None
+) -> DataFrame:
+    """One row: the last rate of the retention series, from the lines of its two months alone.
+
+    Pass the ``months`` that have sales if they are known, as they are from a warehouse's partitions. Which month the
+    earlier rule reports last depends on who came back, so that rule needs the whole series.
+    """
+    if RetentionRule(rule) is RetentionRule.AS_CODED:
+        return latest_retention(customer_retention_monthly(lines, rule=rule))
+    months = months_in(lines) if months is None else months
+    earlier, later = max(((month_before(one), one) for one in months if month_before(one) in months), default=[None] * 2)
+    month = F.col("invoice_month")
+    customers = lines.where(month.isin(earlier, later)).groupBy("customer_id")
+    bought = customers.agg((F.min(month) == earlier).alias("before"), (F.max(month) == later).alias("again"))
+    return bought.where("before").agg(F.try_divide(F.count_if("again"), F.count("*")).alias("current_retention"))
+
+
 def top_product_revenue(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The largest of the products' revenue totals."""
     return products.groupBy(*by).agg(F.max("total_revenue").alias("top_product_revenue"))
@@ -67,8 +87,8 @@ def _order_figures(orders: DataFrame, by: Sequence[str] = ()) -> list[DataFrame]
 
 
 def headline_figures(orders: DataFrame, products: DataFrame, retention: DataFrame) -> DataFrame:
-    """One row of ``KPI_COLUMNS`` from ``line_revenue`` per order, product totals and a retention series."""
-    figures = [*_order_figures(orders), top_product_revenue(products), latest_retention(retention)]
+    """One row of ``KPI_COLUMNS`` from ``line_revenue`` per order, product totals and the current retention."""
+    figures = [*_order_figures(orders), top_product_revenue(products), retention]
     one_row = orders.sparkSession.range(1, numPartitions=1)
     return one_row.select(*(figure.scalar().alias(*figure.columns) for figure in figures)).select(*KPI_COLUMNS)
 
@@ -82,19 +102,23 @@ def kpi_summary(
     """
     selected = selection.apply(lines)
     orders = metrics.revenue_by(selected, ORDER_KEY, "line_revenue")
-    return headline_figures(orders, metrics.product_revenue(selected), customer_retention_monthly(lines, rule=rule))
+    return headline_figures(orders, metrics.product_revenue(selected), current_retention(lines, rule))
+
+
+def headline_figures_per_selection(
+    selections: DataFrame, orders: DataFrame, products: DataFrame, retention: DataFrame
+) -> DataFrame:
+    """``headline_figures`` for every saved selection, from orders and products that have a ``filter_id``."""
+    figures = [*_order_figures(orders, PER_SELECTION), top_product_revenue(products, PER_SELECTION)]
+    summaries = for_every_selection(selections, *figures).withColumn("current_retention", retention.scalar())
+    return summaries.select(*PER_SELECTION, *KPI_COLUMNS)
 
 
 def kpi_summaries(lines: DataFrame, selections: DataFrame, rule: RetentionRule = RetentionRule.DOCUMENTED) -> DataFrame:
     """The figures of ``kpi_summary`` for every saved selection."""
+    orders = revenue_per_selection(lines, selections, *ORDER_KEY)
     products = metrics.product_revenue(per_selection(lines, selections), PER_SELECTION)
-    figures = for_every_selection(
-        selections,
-        *_order_figures(revenue_per_selection(lines, selections, *ORDER_KEY), PER_SELECTION),
-        top_product_revenue(products, PER_SELECTION),
-    )
-    retention = latest_retention(customer_retention_monthly(lines, rule=rule)).scalar()
-    return figures.withColumn("current_retention", retention).select(*PER_SELECTION, *KPI_COLUMNS)
+    return headline_figures_per_selection(selections, orders, products, current_retention(lines, rule))
 
 
 def format_kpis(kpis: DataFrame) -> DataFrame:
@@ -105,7 +129,9 @@ def format_kpis(kpis: DataFrame) -> DataFrame:
     return kpis.withColumns(texts)
 
 
-def chart_series(points: DataFrame, label: Column, value: str, order: Sequence[Column | str]) -> DataFrame:
+def chart_series(
+    points: DataFrame, label: Column, value: str, order: Sequence[Column | str], by: Sequence[str] = ()
+) -> DataFrame:
     """A monthly series or a top list as the ``position``, ``label`` and ``value`` that a chart draws."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return points.select(position.alias("position"), label.alias("label"), F.col(value).alias("value"))
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return points.select(*by, position.alias("position"), label.alias("label"), F.col(value).alias("value"))

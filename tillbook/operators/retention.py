@@ -63,17 +63,23 @@ def retention_rate() -> Column:
     return F.try_divide("customers_retained", "customers_previous").alias("retention_rate")
 
 
-def customer_retention_monthly(
-    lines: DataFrame, by: Sequence[str] = (), rule: RetentionRule = RetentionRule.DOCUMENTED
+def retention_series(
+    counts: DataFrame, by: Sequence[str] = (), rule: RetentionRule = RetentionRule.DOCUMENTED
 ) -> DataFrame:
-    """The share of the previous month's customers who bought again, oldest month first."""
+    """The months of ``retention_counts`` that a rule reports, with their rates, oldest first."""
     reported = F.col("customers_previous") > 0
     if RetentionRule(rule) is RetentionRule.AS_CODED:
         lands_on_month_end = F.add_months("invoice_month", -1) == shift_month("invoice_month", -1)
         reported = lands_on_month_end & (F.col("customers_retained") > 0)
     return (
-        retention_counts(lines, by)
-        .where(reported)
+        counts.where(reported)
         .select(*by, "invoice_month", "customers_previous", "customers_retained", retention_rate())
         .orderBy(*by, "invoice_month")
     )
+
+
+def customer_retention_monthly(
+    lines: DataFrame, by: Sequence[str] = (), rule: RetentionRule = RetentionRule.DOCUMENTED
+) -> DataFrame:
+    """The share of the previous month's customers who bought again, oldest month first."""
+    return retention_series(retention_counts(lines, by), by, rule)

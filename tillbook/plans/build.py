@@ -15,6 +15,7 @@ from tillbook.plans.views import FACT_TABLE
 from tillbook.plans.warehouse import (
     BY_MONTH,
     CORRECTIONS_TABLE,
+    FACT_MESSAGES_TABLE,
     LOAD_LOG_TABLE,
     QUARANTINE_TABLE,
     RAW_TABLE,
@@ -22,11 +23,14 @@ from tillbook.plans.warehouse import (
 )
 from tillbook.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillbook.sources import workbooks
+from tillbook.sources.scratch import Workspace
 from tillbook.sources.store import Tables
 
 _log = logging.getLogger(__name__)
 
 LOADED = "loaded"
+# The records of what has gone into the fact table. They go with its lines, so that all of it can be loaded again.
+_LOAD_RECORDS = (FACT_MESSAGES_TABLE, CORRECTIONS_TABLE, LOAD_LOG_TABLE)
 _PREVIEWED = (FACT_TABLE, "mrr_monthly")
 
 
@@ -43,25 +47,27 @@ def stored_row_counts(warehouse: Warehouse) -> RowCounts:
     return counts
 
 
+def monthly_contents(warehouse: Warehouse) -> DataFrame:
+    """The lines and the revenue of each month of the fact table as it is stored now."""
+    months = warehouse.fact().groupBy("invoice_month")
+    return months.agg(F.count("*").alias("line_count"), money_sum("line_revenue").alias("revenue"))
+
+
 def stored_contents(warehouse: Warehouse) -> DataFrame:
     """The raw table's row count, and the fact table's row count and revenue for each month."""
-    tables = warehouse.current()
-    row_count = F.count("*").alias("row_count")
-    months = tables.read(FACT_TABLE).groupBy(F.lit("fact").alias("table_name"), "invoice_month")
-    raw = tables.read(RAW_TABLE).select(F.lit("raw").alias("table_name"), row_count)
-    return months.agg(row_count, money_sum("line_revenue").alias("revenue")).unionByName(raw, allowMissingColumns=True)
+    months = monthly_contents(warehouse).withColumnRenamed("line_count", "row_count")
+    raw = warehouse.current().read(RAW_TABLE).select(F.lit("raw").alias("table_name"), F.count("*").alias("row_count"))
+    return months.select(F.lit("fact").alias("table_name"), "*").unionByName(raw, allowMissingColumns=True)
 
 
 def _replace_fact(tables: Tables, lines: DataFrame) -> None:
     tables.replace(FACT_TABLE, lines.select(*FACT_COLUMNS).to(FACT_SCHEMA), BY_MONTH)
-    # The new lines have seen no corrections, so any of them may be merged again.
-    tables.forget(CORRECTIONS_TABLE)
+    tables.forget(*_LOAD_RECORDS)
 
 
 def write_fact_table(lines: DataFrame, warehouse: Warehouse) -> None:
     """Replace the fact table with lines that are already clean."""
-    with warehouse.update() as tables:
-        _replace_fact(tables, lines)
+    warehouse.run(lambda tables: _replace_fact(tables, lines))
 
 
 def write_raw_table(raw: DataFrame, warehouse: Warehouse) -> None:
@@ -80,11 +86,15 @@ def full_refresh(raw: DataFrame, warehouse: Warehouse) -> RowCounts:
     """Replace the raw and fact tables together. Missing columns fail the job before anything is written.
 
     The source is read once: the fact table is cleaned from the stored raw table, so the two always agree.
+    Feed messages, corrections and workbooks that were loaded before are forgotten along with their lines.
     """
     raw = cleaning.require_columns(raw)
-    with warehouse.update() as tables:
+
+    def refresh(tables: Tables) -> None:
         tables.replace(RAW_TABLE, raw)
         _replace_fact(tables, cleaning.clean_transactions(tables.read(RAW_TABLE)))
+
+    warehouse.run(refresh)
     return stored_row_counts(warehouse)
 
 
@@ -106,13 +116,22 @@ def add_workbooks(tables: Tables, sheet_rows: DataFrame) -> None:
 
 
 def build_warehouse(source_folder: str, warehouse: Warehouse) -> RowCounts:
-    """Replace the raw table, the fact table and the load log with the contents of a folder of workbooks."""
-    files = workbooks.workbook_files(warehouse.spark, source_folder)
-    workbooks.warn_about_empty_files(files)
-    sheet_rows = workbooks.open_workbooks(files)
-    with warehouse.update() as tables:
-        tables.forget(RAW_TABLE, FACT_TABLE, LOAD_LOG_TABLE, CORRECTIONS_TABLE)
-        add_workbooks(tables, sheet_rows)
+    """Replace the raw table, the fact table and the load log with the contents of a folder of workbooks.
+
+    Every ``.xlsx`` file in and below the folder gets a row in the load log, whether or not it could be loaded.
+    """
+    spark = warehouse.spark
+    overlooked = workbooks.overlooked_files(spark, source_folder)
+    unpacked = workbooks.sheet_rows(workbooks.workbook_files(spark, source_folder))
+    with Workspace(spark) as work:
+        sheet_rows = work.stage(unpacked.unionByName(overlooked, allowMissingColumns=True))
+        workbooks.warn_about_problems(sheet_rows)
+
+        def rebuild(tables: Tables) -> None:
+            tables.forget(RAW_TABLE, FACT_TABLE, *_LOAD_RECORDS)
+            add_workbooks(tables, sheet_rows)
+
+        warehouse.run(rebuild)
     return stored_row_counts(warehouse)
 
 

@@ -1,35 +1,32 @@
-"""Keeping the warehouse current without rebuilding it: new lines, corrections, summaries and compaction.
+"""Keeping the warehouse current without rebuilding it: new lines, corrections and compaction.
 
 What a job has already taken in is recorded in the same version as its effect on the data. A job that stops has
 therefore done nothing, and one that is repeated finds nothing left to do.
 """
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import comparable, money_sum
+from tillbook.functions.money import money_sum
 from tillbook.functions.parsing import is_present, strip
 from tillbook.operators import cleaning
-from tillbook.operators.estimates import market_sketches
 from tillbook.operators.joins import splittable_join
-from tillbook.operators.metrics import revenue_by
+from tillbook.operators.series import months_in
 from tillbook.plans.views import FACT_TABLE
-from tillbook.plans.warehouse import BY_MONTH, CORRECTIONS_TABLE, SKETCH_TABLE, SUMMARY_TABLE, Warehouse
+from tillbook.plans.warehouse import BY_MONTH, CORRECTIONS_TABLE, FACT_MESSAGES_TABLE, Warehouse
 from tillbook.schema import FACT_COLUMNS, FACT_SCHEMA
+from tillbook.sources.folders import Usage
+from tillbook.sources.keyed import UPSERT_STAMP
 from tillbook.sources.scratch import cached
-from tillbook.sources.store import Tables
+from tillbook.sources.store import FILE_BYTES, Tables
 
 # Brings a table up to date with new feed lines, given the months that they fall in.
 AddLines = Callable[[Tables, DataFrame, Sequence[date]], None]
 
-
-def months_in(rows: DataFrame) -> list[date]:
-    """The months that occur in ``rows``: twelve a year, however many rows there are."""
-    return sorted(row.invoice_month for row in rows.select("invoice_month").distinct().collect())
+MAX_FOLDERS = 8
 
 
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,22 +39,35 @@ def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(known.join(rows.select(keys), keys, "left_semi"), keys, "left_anti")
 
 
-def add_each_message_once(tables: Tables, table: str, messages: DataFrame, add: AddLines) -> list[date]:
-    """Pass ``add`` those cleaned ``messages`` that ``table`` has not had yet, and return their months.
+def _with_tables_to_update(tables: Tables, ledger: str, names: list[str], messages: DataFrame) -> DataFrame:
+    """The ``messages`` that one of the named tables has not had, each with its day of sending and those ``tables``."""
+    messages = messages.withColumn("sent_on", F.col("sent_at").cast("date"))
+    if ledger not in tables:
+        return messages.withColumn("tables", F.lit(names))
+    days = [row.sent_on for row in messages.select("sent_on").distinct().collect()]
+    noted = tables.read(ledger, days).join(messages.select("message_id"), "message_id", "left_semi")
+    had = noted.groupBy("message_id").agg(F.flatten(F.collect_list("tables")).alias("tables"))
+    wanting = F.array_except(F.lit(names), F.coalesce("tables", F.array()))
+    return messages.join(had, "message_id", "left").withColumn("tables", wanting).where(F.size("tables") > 0)
+
+
+def add_each_message_once(
+    tables: Tables, ledger: str, updates: Mapping[str, AddLines], messages: DataFrame
+) -> list[date]:
+    """Pass each table's update those cleaned ``messages`` that it has not had yet, and return their months.
 
-    The ids that a table has had are kept by month. A redelivery is an exact copy and so falls in the same
-    month as the original, however much later it comes; the ids of other months are not read.
+    One ``ledger`` notes for all of the tables which messages they have had, by day of sending. A redelivery is an
+    exact copy and so has the day of the original, however much later it comes; other days are not read.
     """
-    ledger, keys = f"{table}_messages", ["invoice_month", "message_id"]
-    with ExitStack() as caches:
-        months = months_in(messages)
-        if ledger in tables:
-            messages = caches.enter_context(cached(without_known(messages, tables.read(ledger, months), keys)))
-            months = months_in(messages)
-        if months or table not in tables:
-            add(tables, messages, months)
-            tables.append(ledger, messages.select(keys), BY_MONTH)
-    return months
+    with cached(_with_tables_to_update(tables, ledger, list(updates), messages)) as unseen:
+        news = unseen.select("tables", "invoice_month").distinct().collect()
+        for name, add in updates.items():
+            months = sorted({row.invoice_month for row in news if name in row.tables})
+            if months or name not in tables:
+                add(tables, unseen.where(F.array_contains("tables", name)), months)
+        if news:
+            tables.append(ledger, unseen.select("sent_on", "message_id", "tables"), "sent_on")
+    return sorted({row.invoice_month for row in news})
 
 
 def add_to_fact(tables: Tables, lines: DataFrame, months: Sequence[date]) -> None:
@@ -65,6 +75,11 @@ def add_to_fact(tables: Tables, lines: DataFrame, months: Sequence[date]) -> Non
     tables.append(FACT_TABLE, lines.select(*FACT_COLUMNS, "message_id"), BY_MONTH)
 
 
+def add_messages_to_fact(tables: Tables, messages: DataFrame) -> list[date]:
+    """The fact table has a ledger of its own, because a rebuild forgets that along with the lines."""
+    return add_each_message_once(tables, FACT_MESSAGES_TABLE, {FACT_TABLE: add_to_fact}, messages)
+
+
 def append_feed(
     feed: DataFrame, warehouse: Warehouse, sent_from: date | None = None, sent_before: date | None = None
 ) -> list[date]:
@@ -76,8 +91,8 @@ def append_feed(
         feed = feed.where(F.col("sent_at") >= F.lit(sent_from))
     if sent_before is not None:
         feed = feed.where(F.col("sent_at") < F.lit(sent_before))
-    with warehouse.update() as tables, cached(cleaning.clean_messages(feed)) as messages:
-        return add_each_message_once(tables, FACT_TABLE, messages, add_to_fact)
+    with cached(cleaning.clean_messages(feed)) as messages:
+        return warehouse.run(lambda tables: add_messages_to_fact(tables, messages))
 
 
 def fact_with_messages(warehouse: Warehouse) -> DataFrame:
@@ -107,72 +122,61 @@ def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[date
     restated = corrections.withColumn("invoice_no", strip(F.col("invoiceno"))).where(is_present(F.col("invoice_no")))
     latest = restated.groupBy("invoice_no").agg(F.max("issued_at").alias("issued_at"))
 
-    with warehouse.update() as tables:
+    def merge(tables: Tables) -> list[date]:
         applied = tables.read(CORRECTIONS_TABLE, if_absent=latest.schema).toDF("applied_to", "applied_issue")
         outdated = (F.col("invoice_no") == F.col("applied_to")) & (F.col("issued_at") <= F.col("applied_issue"))
-        pending = tables.append(CORRECTIONS_TABLE, latest.join(applied, outdated, "left_anti"))
+        pending = latest.join(applied, outdated, "left_anti")
+        if pending.isEmpty():
+            return []
+        pending = tables.append(CORRECTIONS_TABLE, pending)
 
         inserted = cleaning.clean_transactions(splittable_join(restated, pending, version, "left_semi"))
         stored_invoices = tables.read(FACT_TABLE).select("invoice_no", "invoice_month").distinct()
         removed = stored_invoices.join(pending, "invoice_no", "left_semi")
         months = months_in(removed.select("invoice_month").union(inserted.select("invoice_month")))
-        if months:
-            kept = splittable_join(tables.read(FACT_TABLE, months), pending, ["invoice_no"], "left_anti")
-            merged = kept.unionByName(inserted, allowMissingColumns=True)
-            tables.replace_partitions(FACT_TABLE, merged, BY_MONTH, months)
-    return months
-
-
-def _changed_months(earlier: Tables, later: Tables) -> list[date]:
-    """The months whose fact files differ between two versions, whatever job changed them."""
-    before, after = earlier.folders(FACT_TABLE), later.folders(FACT_TABLE)
-    return sorted(date.fromisoformat(month) for month in before | after if before.get(month) != after.get(month))
-
-
-def restated_revenue(warehouse: Warehouse, since_version: int) -> DataFrame:
-    """The months whose revenue is not what an earlier version reported. Unchanged months are not read."""
-    earlier, later = warehouse.as_of(since_version), warehouse.current()
-    months = _changed_months(earlier, later)
-    before, after = (
-        revenue_by(tables.read(FACT_TABLE, months, if_absent=FACT_SCHEMA), ["invoice_month"], name)
-        for tables, name in ((earlier, "revenue_before"), (later, "revenue_after"))
-    )
-    both = before.join(after, "invoice_month", "full").fillna(0.0)
-    return both.withColumn("change", comparable(F.col("revenue_after") - F.col("revenue_before"))).where("change <> 0")
+        kept = splittable_join(tables.read(FACT_TABLE, months), pending, ["invoice_no"], "left_anti")
+        tables.replace_partitions(FACT_TABLE, kept.unionByName(inserted, allowMissingColumns=True), BY_MONTH, months)
+        return months
 
+    return warehouse.run(merge)
 
-def _refresh_by_month(warehouse: Warehouse, name: str, summarise: Callable[[DataFrame], DataFrame]) -> list[date]:
-    """Recompute a summary for the months that have changed since it was written."""
-    with warehouse.update() as tables:
-        months = _changed_months(warehouse.as_of(tables.entries[name].written_in if name in tables else 0), tables)
-        if months or name not in tables:
-            tables.replace_partitions(name, summarise(tables.read(FACT_TABLE, months)), BY_MONTH, months)
-    return months
 
+def merge_small_folders(tables: Tables, max_folders: int = MAX_FOLDERS, small_bytes: int = FILE_BYTES) -> dict[str, int]:
+    """``compact`` within an update. Tables that take upserts merge their own folders."""
+    names = [name for name in tables.entries if UPSERT_STAMP not in tables.schema(name).names]
+    return {name: tables.merge_small_folders(name, max_folders, small_bytes) for name in names}
 
-def refresh_revenue_summary(warehouse: Warehouse) -> list[date]:
-    """Bring the stored revenue per month and country up to date, and return the months recomputed.
 
-    ``refreshed`` marks the rows that have been recomputed since the summary was first written.
-    """
-    refreshed = F.lit(SUMMARY_TABLE in warehouse.current())
+def compact(warehouse: Warehouse, max_folders: int = MAX_FOLDERS, small_bytes: int = FILE_BYTES) -> dict[str, int]:
+    """Merge the small folders of partitions that have over ``max_folders``, and return how many went in each table.
 
-    def summarise(lines):
-        return revenue_by(lines, ["invoice_month", "country"]).withColumn("refreshed", refreshed)
+    No row changes. A large folder of large files is never rewritten, so the work follows recent appends rather than
+    the size of the tables.
+    """
+    return warehouse.run(lambda tables: merge_small_folders(tables, max_folders, small_bytes))
 
-    return _refresh_by_month(warehouse, SUMMARY_TABLE, summarise)
 
+def compact_fact_table(warehouse: Warehouse) -> DataFrame:
+    """Merge the small files of every month of the fact table that has several, and report on all months.
 
-def refresh_market_sketches(warehouse: Warehouse) -> list[date]:
-    """Bring the stored sketches of customers and invoices up to date, and return the months recomputed."""
-    return _refresh_by_month(warehouse, SKETCH_TABLE, market_sketches)
+    The report has each month's lines, quantity and revenue as they are then stored, and its files before and after.
+    """
 
+    def usage(tables: Tables) -> dict[str, Usage]:
+        return {month: tables.usage(*folders) for month, folders in tables.folders(FACT_TABLE).items()}
 
-def compact(warehouse: Warehouse, max_folders: int = 8, small_bytes: int = 128 * 2**20) -> dict[str, int]:
-    """Merge the small folders that many appends leave, and return how many were merged in each table.
+    def merge(tables: Tables) -> tuple[DataFrame, list[tuple]]:
+        before = usage(tables)
+        tables.merge_small_folders(FACT_TABLE, max_folders=1, partitions=before)
+        after = usage(tables)
+        files = [(date.fromisoformat(month), old.files, after[month].files, old.size) for month, old in before.items()]
+        return tables.read(FACT_TABLE), files
 
-    No row changes. A folder of ``small_bytes`` or more is never rewritten, so the work follows recent appends
-    rather than the size of the tables.
-    """
-    with warehouse.update() as tables:
-        return {name: tables.merge_small_folders(name, max_folders, small_bytes) for name in list(tables.entries)}
+    lines, files = warehouse.run(merge)
+    totals = lines.groupBy("invoice_month").agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("total_quantity"),
+        money_sum("line_revenue").alias("revenue"),
+    )
+    columns = "invoice_month date, files_before bigint, files_after bigint, bytes_before bigint"
+    return totals.join(warehouse.spark.createDataFrame(files, columns), "invoice_month")

@@ -4,18 +4,22 @@ A job that stores tables gets a new warehouse in the shared checkpoint folder, a
 """
 
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import estimates, quality
 from tillbook.operators.selection import Selection
-from tillbook.plans import build, incremental, views
-from tillbook.plans.sales_report import sales_report
+from tillbook.plans import build, incremental, mart, sales_report, summaries, views
 from tillbook.plans.warehouse import QUARANTINE_TABLE, RAW_TABLE, SKETCH_TABLE, SUMMARY_TABLE, Warehouse, new_warehouse
 from tillbook.sources import workbooks
 from tillbook.sources.dataset import corrections, deliveries, export, feed, history, selections
+from tillbook.sources.scratch import new_location
+from tillbook.sources.store import TableStore
 
 _log = logging.getLogger(__name__)
 
@@ -31,6 +35,12 @@ def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _share(warehouse: Warehouse) -> str:
+    database = f"tillbook_{uuid.uuid4().hex[:12]}"
+    warehouse.share(database)
+    return database
+
+
 def write_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all rows and columns of the complete workbooks, and report how full each column is."""
     warehouse = new_warehouse(spark)
@@ -58,10 +68,48 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.stored_contents(warehouse)
 
 
+def refresh_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed and the corrections, rebuild from the export, and load both twice more.
+
+    Reports each month's lines and revenue after each of the four stages. The third brings back what the rebuild
+    dropped, and the fourth changes nothing.
+    """
+    warehouse = _warehouse_with_history(spark, data_dir)
+
+    def load():
+        incremental.append_feed(feed(spark, data_dir), warehouse)
+        incremental.merge_corrections(corrections(spark, data_dir), warehouse)
+
+    def rebuild():
+        build.full_refresh(export(spark, data_dir), warehouse)
+
+    stages = []
+    for number, job in enumerate([load, rebuild, load, load], start=1):
+        job()
+        stages.append(build.monthly_contents(warehouse).select(F.lit(number).alias("stage"), "*"))
+    return reduce(DataFrame.unionByName, stages)
+
+
 def publish_metric_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the nine metric views over the history, and report the rows and control total of each."""
-    views.publish_metric_views(history(spark, data_dir))
-    return views.control_totals(spark)
+    """Store the history, publish the nine views in this session and in the catalog, and report each one's totals."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse.publish_views()
+    return views.control_totals(spark, _share(warehouse)).withColumnRenamed("relation_name", "view_name")
+
+
+def share_warehouse_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of a shared warehouse's tables and views as another session sees them, before and after a refresh."""
+    warehouse, reader, readings = _warehouse_with_history(spark, data_dir), spark.newSession(), new_location(spark, "read")
+    database = _share(warehouse)
+
+    def take_reading(number: int, *tables: str) -> None:
+        totals = views.control_totals(reader, database, [*tables, *views.METRIC_VIEWS])
+        totals.select(F.lit(number).alias("reading"), "*").write.mode("append").parquet(readings)
+
+    take_reading(1, views.FACT_TABLE)
+    build.full_refresh(export(spark, data_dir), warehouse)
+    take_reading(2, views.FACT_TABLE, RAW_TABLE)
+    return spark.read.parquet(readings)
 
 
 def setup_and_check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +127,22 @@ def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_report(spark: SparkSession, data_dir: str, selection: Selection = MAIN_MARKETS_2023) -> DataFrame:
     """The whole sales report on the history for one selection, as one table."""
-    return sales_report(history(spark, data_dir), selection).as_rows()
+    return sales_report.sales_report(history(spark, data_dir), selection).as_rows()
+
+
+def export_saved_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a report with its filter choices for every saved selection, and read the export back."""
+    output = new_location(spark, "reports")
+    sales_report.export_saved_reports(history(spark, data_dir), selections(spark, data_dir), output)
+    return sales_report.saved_reports(TableStore(spark, output))
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history and then the feed into a new mart, and return its sales with their dimensions and keys."""
+    store = TableStore(spark, new_location(spark, "mart"))
+    mart.load_history(history(spark, data_dir), store)
+    mart.load_feed(feed(spark, data_dir), store)
+    return mart.sales_with_dimensions(store)
 
 
 def append_daily_feed(
@@ -104,15 +167,15 @@ def restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_with_history(spark, data_dir)
     reported = warehouse.current().version
     incremental.merge_corrections(corrections(spark, data_dir), warehouse)
-    return incremental.restated_revenue(warehouse, reported)
+    return summaries.restated_revenue(warehouse, reported)
 
 
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the history by month and country, merge the corrections, and recompute the months they touch."""
     warehouse = _warehouse_with_history(spark, data_dir)
-    incremental.refresh_revenue_summary(warehouse)
+    summaries.refresh_revenue_summary(warehouse)
     incremental.merge_corrections(corrections(spark, data_dir), warehouse)
-    incremental.refresh_revenue_summary(warehouse)
+    summaries.refresh_revenue_summary(warehouse)
     return warehouse.current().read(SUMMARY_TABLE)
 
 

@@ -1,5 +1,6 @@
-"""The sales report for one selection of months and countries. It only reads the fact table."""
+"""The sales report, for one selection of months and countries or for all saved ones. It only reads the fact table."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -9,18 +10,55 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.display import month_label
 from tillbook.operators import metrics, report
-from tillbook.operators.ranking import largest_first, with_position
-from tillbook.operators.retention import RetentionRule, customer_retention_monthly
-from tillbook.operators.selection import Selection
+from tillbook.operators.ranking import largest_first
+from tillbook.operators.retention import RetentionRule, retention_counts, retention_series
+from tillbook.operators.selection import PER_SELECTION, Selection, per_selection
+from tillbook.operators.series import months_in
+from tillbook.plans import summaries
+from tillbook.plans.views import FACT_TABLE
+from tillbook.plans.warehouse import Warehouse
 from tillbook.schema import ORDER_KEY
-from tillbook.sources.scratch import checkpoint, stage
+from tillbook.sources.scratch import Workspace, checkpoint, stage
 from tillbook.sources.store import TableStore
 
+SAVED_REPORTS = "saved_reports"
+
 
 class NoSalesError(RuntimeError):
     """There is nothing to report on."""
 
 
+def _month_range(months: Sequence[date]) -> tuple[date, date]:
+    if not months:
+        raise NoSalesError("The fact table has no lines. Build the warehouse from a source with valid sales first.")
+    return min(months), max(months)
+
+
+def _stacked(sections: Mapping[str, DataFrame]) -> DataFrame:
+    named = (points.select(F.lit(name).alias("section"), "*") for name, points in sections.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
+
+
+def _selected_sections(
+    kpi: DataFrame, mrr: DataFrame, top_products: DataFrame, country: DataFrame, by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """The sections that depend on the selection, each as ``position``, ``label`` and ``value``."""
+    figures = [
+        F.struct(F.lit(position).alias("position"), F.lit(name).alias("label"), F.col(name).alias("value"))
+        for position, name in enumerate(report.KPI_COLUMNS, start=1)
+    ]
+    return {
+        "kpi": kpi.select(*by, F.inline(F.array(*figures))),
+        "mrr": report.chart_series(mrr, month_label(), "mrr", ["invoice_month"], by),
+        "top_products": report.chart_series(top_products, F.col("label"), "total_revenue", metrics.product_order(), by),
+        "country": report.chart_series(country, F.col("country"), "revenue", largest_first("revenue", "country"), by),
+    }
+
+
+def _retention_section(retention: DataFrame) -> DataFrame:
+    return report.chart_series(retention, month_label(), "retention_rate", ["invoice_month"])
+
+
 @dataclass(frozen=True)
 class SalesReport:
     """What can be selected, and the report's five sections as tables."""
@@ -37,56 +75,96 @@ class SalesReport:
     def sections(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in ("kpi", "mrr", "retention", "top_products", "country")}
 
+    def choices(self) -> dict[str, DataFrame]:
+        """The range of months and the countries that a reader may select from."""
+        bounds = F.lit(self.first_month).alias("first_month"), F.lit(self.last_month).alias("last_month")
+        months = self.kpi.sparkSession.range(1, numPartitions=1).select(*bounds)
+        return {"month_choices": months, "country_choices": self.available_countries}
+
     def save(self, store: TableStore) -> None:
-        """Publish the sections together as tables, for a dashboard to read."""
+        """Publish the sections and the choices together as tables, for a dashboard to read."""
         with store.update() as tables:
-            for name, section in self.sections().items():
-                tables.replace(name, section)
+            for name, table in (self.sections() | self.choices()).items():
+                tables.replace(name, table)
 
     def as_rows(self) -> DataFrame:
         """All sections in one table of ``section``, ``position``, ``label`` and ``value``."""
-        figures = [
-            F.struct(F.lit(position).alias("position"), F.lit(name).alias("label"), F.col(name).alias("value"))
-            for position, name in enumerate(report.KPI_COLUMNS, start=1)
-        ]
-        countries = with_position(self.country, largest_first("revenue", "country"))
-        series = {
-            "kpi": self.kpi.select(F.inline(F.array(*figures))),
-            "mrr": report.chart_series(self.mrr, month_label(), "mrr", ["invoice_month"]),
-            "retention": report.chart_series(self.retention, month_label(), "retention_rate", ["invoice_month"]),
-            "top_products": report.chart_series(
-                self.top_products, F.col("label"), "total_revenue", metrics.product_order()
-            ),
-            "country": countries.select(
-                F.col("position").cast("int"), F.col("country").alias("label"), F.col("revenue").alias("value")
-            ),
-        }
-        named = (points.select(F.lit(name).alias("section"), "*") for name, points in series.items())
-        return reduce(DataFrame.unionByName, named)
+        selected = _selected_sections(self.kpi, self.mrr, self.top_products, self.country)
+        return _stacked(selected | {"retention": _retention_section(self.retention)})
 
 
-def sales_report(
-    fact: DataFrame, selection: Selection = Selection(), rule: RetentionRule = RetentionRule.DOCUMENTED
-) -> SalesReport:
-    """The report on the selected lines of ``fact``. Retention ignores the selection.
-
-    The lines are reduced at once to orders, best sellers and the retention series. All sections come from those
-    three, so reading or saving them does not scan the fact table again.
-    """
-    bounds = report.month_bounds(fact).first()
-    if bounds.min_month is None:
-        raise NoSalesError("The fact table has no lines. Build the warehouse from a source with valid sales first.")
-    selected = selection.apply(fact)
+def _report(selected: DataFrame, months: Sequence[date], countries: DataFrame, retention: DataFrame) -> SalesReport:
+    """The selected lines are reduced at once to orders and best sellers, so reading a section scans them no more."""
+    first_month, last_month = _month_range(months)
     orders = stage(metrics.revenue_by(selected, [*ORDER_KEY, "country"], "line_revenue"))
     top_products = checkpoint(report.labelled_top_products(selected))
-    retention = checkpoint(customer_retention_monthly(fact, rule=rule))
     return SalesReport(
-        first_month=bounds.min_month,
-        last_month=bounds.max_month,
-        available_countries=report.distinct_countries(fact),
-        kpi=report.headline_figures(orders, top_products, retention),
+        first_month=first_month,
+        last_month=last_month,
+        available_countries=report.distinct_countries(countries),
+        kpi=report.headline_figures(orders, top_products, report.latest_retention(retention)),
         mrr=metrics.mrr_monthly(orders),
         retention=retention,
         top_products=top_products,
         country=metrics.revenue_by_country(orders),
     )
+
+
+def sales_report(
+    fact: DataFrame, selection: Selection = Selection(), rule: RetentionRule = RetentionRule.DOCUMENTED
+) -> SalesReport:
+    """The report on the selected lines of ``fact``. Retention and the choices ignore the selection."""
+    counts = checkpoint(retention_counts(fact))
+    return _report(selection.apply(fact), months_in(counts), fact, retention_series(counts, rule=rule))
+
+
+def warehouse_report(
+    warehouse: Warehouse, selection: Selection = Selection(), rule: RetentionRule = RetentionRule.DOCUMENTED
+) -> SalesReport:
+    """``sales_report`` on a warehouse, which reads only the lines of selected months and of months not yet summarised.
+
+    The range of months comes from the list of partitions, and retention and countries from the stored summaries.
+    """
+    tables = warehouse.current()
+    selected, months = selection.apply(tables.read(FACT_TABLE)), [*map(date.fromisoformat, tables.folders(FACT_TABLE))]
+    counts = checkpoint(summaries.RETENTION.up_to_date(warehouse, tables))
+    return _report(selected, months, summaries.REVENUE.up_to_date(warehouse, tables), retention_series(counts, rule=rule))
+
+
+def export_saved_reports(fact: DataFrame, selections: DataFrame, output: str) -> None:
+    """Store a self-contained report for every saved selection at ``output``, in place of the last export.
+
+    Each report has the five sections and the choices of months and countries. All selections share the same few
+    passes over the fact table, however many there are.
+    """
+    spark = fact.sparkSession
+    with Workspace(spark) as work:
+        orders = work.stage(metrics.revenue_by(fact, [*ORDER_KEY, "country"], "line_revenue"))
+        counts = work.stage(retention_counts(orders))
+        bounds = F.lit([f"{month:%Y-%m}" for month in _month_range(months_in(counts))])
+        retention = retention_series(counts)
+        top_products = work.stage(report.labelled_top_products(per_selection(fact, selections), PER_SELECTION))
+
+        selected = per_selection(orders, selections)
+        own = _selected_sections(
+            report.headline_figures_per_selection(selections, selected, top_products, report.latest_retention(retention)),
+            metrics.mrr_monthly(selected, PER_SELECTION),
+            top_products,
+            metrics.revenue_by_country(selected, PER_SELECTION),
+            PER_SELECTION,
+        )
+        position = F.col("id").cast("int").alias("position")
+        common = {
+            "retention": _retention_section(retention),
+            "month_choices": spark.range(1, 3).select(position, F.element_at(bounds, position).alias("label")),
+            "country_choices": report.numbered_countries(orders).withColumnRenamed("country", "label"),
+        }
+        every_report = F.explode(selections.agg(F.collect_list("filter_id")).scalar())
+        rows = _stacked(own).unionByName(_stacked(common).withColumn("filter_id", every_report))
+        rows = rows.select("filter_id", "section", "position", "label", "value").hint("rebalance", "filter_id")
+        TableStore(spark, output).run(lambda tables: tables.replace(SAVED_REPORTS, rows))
+
+
+def saved_reports(store: TableStore) -> DataFrame:
+    """The last export: a row for each ``filter_id``, ``section`` and ``position``, with its ``label`` and ``value``."""
+    return store.current().read(SAVED_REPORTS)

@@ -1,24 +1,7 @@
 -- The selection statements read report_filters, so the report's one selection takes that name here.
 WITH report_filters(filter_id, start_date, end_date, countries) AS (
     VALUES (1, DATE '2023-02-01', DATE '2023-11-01', ['Norvessa', 'Kaldria', 'Ostrevia'])
-), sections AS (
-    SELECT 'kpi' AS section, unnest(range(1, 6)) AS place,
-           unnest(['current_mrr', 'current_retention', 'aov', 'median_clv', 'top_product_revenue']) AS label,
-           unnest([current_mrr, current_retention, aov, median_clv, top_product_revenue]) AS value
-    FROM {{kpi_summary}}
-    UNION ALL
-    SELECT 'mrr', row_number() OVER (ORDER BY invoice_month), strftime(invoice_month, '%Y-%m'), mrr
-    FROM {{filtered_mrr}}
-    UNION ALL
-    SELECT 'retention', row_number() OVER (ORDER BY invoice_month), strftime(invoice_month, '%Y-%m'), retention_rate
-    FROM {{customer_retention_monthly}}
-    UNION ALL
-    SELECT 'top_products',
-           row_number() OVER (ORDER BY round(total_revenue, 4) DESC, stock_code, description NULLS LAST),
-           label, total_revenue
-    FROM {{filtered_top_products}}
-    UNION ALL
-    SELECT 'country', row_number() OVER (ORDER BY round(revenue, 4) DESC, country NULLS LAST), country, revenue
-    FROM {{filtered_revenue_by_country}}
 )
-SELECT section, place::INTEGER AS position, label, value FROM sections
+SELECT section, position, label, value
+FROM {{export_saved_reports}}
+WHERE section NOT IN ('month_choices', 'country_choices')

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum
 from tillbook.operators import metrics, retention
+from tillbook.operators.series import from_previous_month
 
 FACT_TABLE = "fct_transactions"
 
@@ -32,15 +33,19 @@ def publish_metric_views(fact: DataFrame) -> None:
         metric(fact).createOrReplaceTempView(name)
 
 
-def control_totals(spark: SparkSession) -> DataFrame:
-    """Each published view's rows and control total. The five revenue totals must equal the fact table's."""
-    totals = (
-        spark.table(name).select(
-            F.lit(name).alias("view_name"), F.count("*").alias("row_count"), money_sum(column).alias("control_total")
-        )
-        for name, (_, column) in METRIC_VIEWS.items()
-    )
-    return reduce(DataFrame.unionByName, totals)
+def control_totals(spark: SparkSession, database: str, names: Iterable[str] = tuple(METRIC_VIEWS)) -> DataFrame:
+    """The rows and the control total of relations in a shared database. All revenue totals must be equal.
+
+    A table other than the fact table has no control total.
+    """
+    summed = {FACT_TABLE: "line_revenue"} | {name: column for name, (_, column) in METRIC_VIEWS.items()}
+
+    def totals(name: str) -> DataFrame:
+        total = money_sum(summed.get(name, F.lit(None).cast("double"))).alias("control_total")
+        relation = spark.table(f"{database}.{name}")
+        return relation.select(F.lit(name).alias("relation_name"), F.count("*").alias("row_count"), total)
+
+    return reduce(DataFrame.unionByName, map(totals, names))
 
 
 def list_relations(spark: SparkSession, tables: Iterable[str]) -> DataFrame:
@@ -64,11 +69,15 @@ def preview(spark: SparkSession, name: str, rows: int = 5) -> DataFrame:
 
 
 def monthly_figures(spark: SparkSession) -> DataFrame:
-    """Revenue, active customers, order value and retention per month, side by side, from the published views."""
-    rates = spark.table("customer_retention_monthly").select("invoice_month", "retention_rate")
-    return (
-        spark.table("mrr_monthly")
-        .join(spark.table("customer_monthly_active"), "invoice_month")
-        .join(spark.table("aov_monthly"), "invoice_month")
-        .join(rates, "invoice_month", "left")
+    """Revenue, active customers, order value and retention per month, from one pass over the published orders."""
+    customer_months = spark.table("order_revenue").groupBy("invoice_month", "customer_id")
+    spend = customer_months.agg(money_sum("order_revenue").alias("revenue"), F.count("*").alias("orders"))
+    spend = spend.withColumn("returned", from_previous_month("invoice_month", "customer_id").isNotNull())
+    months = spend.groupBy("invoice_month").agg(
+        money_sum("revenue").alias("mrr"),
+        F.count("*").alias("active_customers"),
+        (money_sum("revenue") / F.sum("orders")).alias("aov"),
+        F.count_if("returned").alias("customers_retained"),
     )
+    series = retention.with_customers_previous(months)
+    return series.select("invoice_month", "mrr", "active_customers", "aov", retention.retention_rate())

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.plans import sharing
 from tillbook.plans.views import FACT_TABLE, publish_metric_views
 from tillbook.schema import FACT_COLUMNS
 from tillbook.sources.keyed import current_rows
@@ -15,6 +16,8 @@ RAW_TABLE = "raw_transactions"
 QUARANTINE_TABLE = "rejected_lines"
 LOAD_LOG_TABLE = "workbook_loads"
 CORRECTIONS_TABLE = "applied_corrections"
+FACT_MESSAGES_TABLE = f"{FACT_TABLE}_messages"
+RETENTION_TABLE = "retention_summary"
 SUMMARY_TABLE = "revenue_summary"
 SKETCH_TABLE = "market_sketches"
 
@@ -39,8 +42,8 @@ class Warehouse(TableStore):
     def publish_views(self) -> None:
         """Make every table and metric view queryable by name in this session, all from the same version.
 
-        The views follow each update that this session makes at this location. After an update by another
-        application they go on showing their own version, whole, until they are published again.
+        The views follow each update that this session makes at this location, and no others, which gives a job one
+        steady picture. Readers that must see every job's updates use a database made by ``share``.
         """
         tables = self.current()
         publish_metric_views(tables.read(FACT_TABLE).select(*FACT_COLUMNS))
@@ -51,10 +54,18 @@ class Warehouse(TableStore):
         self.spark.conf.set(_PUBLISHED_LOCATION, self.location)
         self.spark.conf.set(_PUBLISHED_TABLES, " ".join(tables.entries))
 
+    def share(self, database: str) -> None:
+        """Make the tables and metric views queryable as ``database.name`` by every session of this catalog.
+
+        From then on, each update at this location reaches those names, whichever session of the catalog makes it.
+        """
+        sharing.create_database(self, database)
+
     @contextmanager
     def update(self) -> Iterator[Tables]:
         with super().update() as tables:
             yield tables
+        sharing.update_databases(self)
         if self.spark.conf.get(_PUBLISHED_LOCATION, None) == self.location:
             self.publish_views()
 

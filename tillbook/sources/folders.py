@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         unqualified = self._hadoop_path(path)
         self._files = unqualified.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -26,8 +35,25 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(subfolder))
 
-    def bytes_in(self, name: str) -> int:
-        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self / name))
+
+    def parquet_usage(self, name: str) -> Usage:
+        """The number of Parquet files in a subfolder, and their bytes."""
+        entries = self._files.listStatus(self._hadoop_path(self / name))
+        sizes = [entry.getLen() for entry in entries if entry.getPath().getName().endswith(".parquet")]
+        return Usage(len(sizes), sum(sizes))
+
+    def all_paths(self) -> Iterator[str]:
+        """Everything in and below the folder, hidden names included. Each level of depth is fetched in one piece."""
+        pattern = self / "*"
+        while entries := self._files.globStatus(self._hadoop_path(pattern)):
+            paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+            yield from self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+            pattern += "/*"
+
+    def is_file(self, path: str) -> bool:
+        return self._files.isFile(self._hadoop_path(path))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self / name))
@@ -45,5 +71,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(self / name)
+        try:
+            if self._files.getUri().getScheme() == "file":
+                # A local rename would replace a file that appeared a moment ago. A link refuses to.
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            elif self._files.exists(target) or not self._files.rename(draft, target):
+                raise FileExistsError(self / name)
+        finally:
+            self._files.delete(draft, False)

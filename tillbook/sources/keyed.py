@@ -1,43 +1,72 @@
-"""Upserts into tables that are too large to rewrite for every micro-batch."""
+"""Lookups and upserts in tables that are too large to read or rewrite for every micro-batch."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.sources.store import Tables
 
-_VERSION = "_upserted_in"
+UPSERT_STAMP = "_upserted_in"
+_LOOKUP_RANGES = 16
+
+
+def near(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a table sorted by a non-null ``key`` that lie in a few ranges which cover the keys of ``wanted``.
+
+    The ranges reach the Parquet reader, which skips all other pages. A few keys get a range each, and many keys that
+    lie close together, as new invoice numbers do, still leave nearly all of a long history unread.
+    """
+    slices = wanted.select(key).distinct().repartitionByRange(_LOOKUP_RANGES, key)
+    ranges = slices.withColumn("slice", F.spark_partition_id()).groupBy("slice").agg(F.min(key), F.max(key)).collect()
+    return stored.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False)))
+
+
+def _latest_rows(stored: DataFrame) -> DataFrame:
+    latest = F.max(UPSERT_STAMP).over(Window.partitionBy(*stored.schema[UPSERT_STAMP].metadata["keys"]))
+    return stored.withColumn("_current", F.col(UPSERT_STAMP) == latest).where("_current").drop("_current")
 
 
 def current_rows(stored: DataFrame) -> DataFrame:
     """A stored table without the rows that upserts have outdated. One that takes no upserts is returned as it is."""
-    if _VERSION not in stored.columns:
-        return stored
-    latest = F.max(_VERSION).over(Window.partitionBy(*stored.schema[_VERSION].metadata["keys"]))
-    return stored.withColumn("_current", F.col(_VERSION) == latest).where("_current").drop("_current", _VERSION)
+    return _latest_rows(stored).drop(UPSERT_STAMP) if UPSERT_STAMP in stored.columns else stored
+
+
+def _recent_folders(tables: Tables, folders: list[str]) -> list[str]:
+    """The last two or more folders, as far back as none is over twice the size of all that follow it."""
+    sizes = [tables.usage(folder).size for folder in folders]
+    first = len(folders) - 2
+    while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return folders[first:]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row for each value of its non-null ``keys``.
+    """A table with one current row for each value of its non-null ``keys``, stored in their order.
 
-    An upsert writes only the changed rows, stamped with the warehouse version, and readers take each key's
-    latest row. After ``max_upserts`` of them a partition is rewritten without its outdated rows, which also
-    bounds the number of rows that one key can have.
+    An upsert writes only the changed rows, stamped with the warehouse version, and readers take each key's latest
+    row. A partition keeps at most ``max_upserts`` folders, which bounds the rows that one key can have. Beyond that,
+    the recent folders are merged without their outdated rows; an old, large one waits until they have caught up.
     """
 
     name: str
     keys: tuple[str, ...]
     partition_by: str | None = None
-    max_upserts: int = 16
+    max_upserts: int = 8
+
+    @property
+    def _sorted_by(self) -> str:
+        return next(key for key in self.keys if key != self.partition_by)
 
     def read(self, tables: Tables, partitions: Iterable | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those in ``partitions`` whose keys occur in ``matching``."""
         rows = tables.read(self.name, partitions)
         if matching is not None:
-            rows = rows.join(matching.select(*self.keys), list(self.keys), "left_semi")
+            rows = near(rows, matching, self._sorted_by).join(matching.select(*self.keys), list(self.keys), "left_semi")
         return current_rows(rows)
 
     def with_stored(self, tables: Tables, changes: DataFrame, partitions: Iterable | None = None) -> DataFrame:
@@ -48,9 +77,9 @@ class KeyedTable:
 
     def upsert(self, tables: Tables, rows: DataFrame) -> DataFrame:
         """Make ``rows`` current for their keys, known or new, and return them as stored. Once per version."""
-        stamp = F.lit(tables.version).alias(_VERSION, metadata={"keys": list(self.keys)})
-        stored = tables.append(self.name, rows.select("*", stamp), self.partition_by)
-        if crowded := tables.fragmented(self.name, self.max_upserts):
-            current = self.read(tables, crowded).select("*", stamp)
-            tables.replace_partitions(self.name, current, self.partition_by, crowded)
-        return stored.drop(_VERSION)
+        stamp = F.lit(tables.version).alias(UPSERT_STAMP, metadata={"keys": list(self.keys)})
+        stored = tables.append(self.name, rows.select("*", stamp), self.partition_by, sorted_by=self._sorted_by)
+        folders = tables.folders(self.name)
+        crowded = {key: _recent_folders(tables, folders[key]) for key in tables.fragmented(self.name, self.max_upserts)}
+        tables.rewrite(self.name, crowded, _latest_rows)
+        return stored.drop(UPSERT_STAMP)

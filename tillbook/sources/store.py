@@ -13,19 +13,31 @@ Until that file appears, readers see the previous version. Nothing is ever overw
 from __future__ import annotations
 
 import json
+import logging
+import math
 import uuid
-from collections.abc import Container, Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from dataclasses import asdict, dataclass, field, replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.folders import Folder
+from tillbook.sources.folders import Folder, Usage
 
+_log = logging.getLogger(__name__)
+Result = TypeVar("Result")
+
+FILE_BYTES = 128 * 2**20
 _VERSIONS = "_versions"
 _WHOLE_TABLE = ""
+_ATTEMPTS = 20
+# A file is small if it has less than this share of the size that merging aims at.
+_SMALL_FILE_SHARE = 1 / 8
+# Short pages without a dictionary let a reader of a sorted table fetch little more than the keys that it asks for.
+_FOR_LOOKUPS = {"parquet.page.row.count.limit": 500, "parquet.block.size": 2**23, "parquet.enable.dictionary": False}
 
 
 class MissingTableError(LookupError):
@@ -38,12 +50,19 @@ class ConcurrentUpdateError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableEntry:
-    """What a version records about a table; ``written_in`` is the version that last changed it."""
+    """What a version records about a table.
+
+    ``written_in`` is the update that last changed its rows, ``changed_in`` the same for each partition, and
+    ``replaced_in`` the update that last started it afresh. Merging files changes only ``folders``.
+    """
 
     schema: dict
     partition_by: str | None
     folders: dict[str, list[str]]
     written_in: int
+    changed_in: dict[str, int] = field(default_factory=dict)
+    replaced_in: int = 0
+    sorted_by: str | None = None
 
 
 class Tables:
@@ -54,6 +73,7 @@ class Tables:
         self.version = version
         self.entries = entries
         self._root = root
+        self._forgotten: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self.entries
@@ -83,15 +103,25 @@ class Tables:
         """Take ``partitions`` out of a table and add ``rows``. No file of any other partition is touched."""
         self._add(name, rows, partition_by, replaced=set(self._folders_of(name, partitions)))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        *,
+        sorted_by: str | None = None,
+        rebalance: bool = True,
+    ) -> DataFrame:
         """Add ``rows`` to a table, creating it if need be, and return them as stored.
 
-        Earlier rows are null in columns that are new, and the added rows in columns that they lack.
+        Earlier rows are null in columns that are new, and the added rows in columns that they lack. A table that is
+        ``sorted_by`` a column suits lookups by it. Without ``rebalance``, every task writes the rows that it has.
         """
-        return self._scan(name, self._add(name, rows, partition_by))
+        return self._scan(name, self._add(name, rows, partition_by, sorted_by=sorted_by, rebalance=rebalance))
 
     def forget(self, *names: str) -> None:
         """Leave tables out of this version. Their files stay."""
+        self._forgotten.update(names)
         for name in names:
             self.entries.pop(name, None)
 
@@ -99,43 +129,86 @@ class Tables:
         """The partitions of a table that appends have spread over more than ``max_folders`` folders."""
         return [partition for partition, folders in self.folders(name).items() if len(folders) > max_folders]
 
-    def merge_small_folders(self, name: str, max_folders: int, small_bytes: int) -> int:
-        """Where a partition has over ``max_folders`` small folders, rewrite those as one; return how many went."""
-        merged = []
-        for partition in self.fragmented(name, max_folders):
-            small = [folder for folder in self.folders(name)[partition] if self._root.bytes_in(folder) < small_bytes]
-            if len(small) > max_folders:
-                merged += small
-        if merged:
-            partition_by, rows = self.entries[name].partition_by, self._scan(name, merged)
-            self._add(name, rows if partition_by else rows.hint("rebalance"), partition_by, replaced=set(merged))
-        return len(merged)
+    def usage(self, *folders: str) -> Usage:
+        """The data files in some of the ``folders`` of tables."""
+        each = [self._root.parquet_usage(folder) for folder in folders]
+        return Usage(sum(usage.files for usage in each), sum(usage.size for usage in each))
+
+    def merge_small_folders(
+        self, name: str, max_folders: int, small_bytes: int = FILE_BYTES, partitions: Iterable[str] | None = None
+    ) -> int:
+        """Merge the folders that are small or hold small files, and return how many went.
+
+        This happens in each of ``partitions``, by default the ``fragmented`` ones, where those folders have more than
+        ``max_folders`` files between them and these are small on average.
+        """
+        small_file, chosen = small_bytes * _SMALL_FILE_SHARE, {}
+        for partition in self.fragmented(name, max_folders) if partitions is None else partitions:
+            usages = {folder: self.usage(folder) for folder in self.folders(name)[partition]}
+            small = {key: used for key, used in usages.items() if used.size < max(small_bytes, used.files * small_file)}
+            files, size = sum(used.files for used in small.values()), sum(used.size for used in small.values())
+            if files > max(max_folders, math.ceil(size / small_file)):
+                chosen[partition] = list(small)
+        self.rewrite(name, chosen)
+        return sum(map(len, chosen.values()))
+
+    def rewrite(
+        self, name: str, folders: Mapping[str, list[str]], tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite some ``folders`` of each partition as one, with few and large files. This is no change of rows."""
+        if not folders:
+            return
+        entry, merged = self.entries[name], [folder for own in folders.values() for folder in own]
+        rows = tidy(self._scan(name, merged))
+        if entry.sorted_by is None:
+            files = {key: max(1, self.usage(*own).size // FILE_BYTES) for key, own in folders.items()}
+            partition = F.col(entry.partition_by).cast("string") if entry.partition_by else F.lit(_WHOLE_TABLE)
+            own_files = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[partition]
+            rows = rows.repartition(sum(files.values()), partition, F.pmod(F.xxhash64(F.struct(*rows)), own_files))
+        self._write(name, entry, rows, replaced=set(merged))
 
     def _folders_of(self, name: str, partitions: Iterable) -> list[str]:
         return [folder for key in sorted(set(map(str, partitions))) for folder in self.folders(name).get(key, ())]
 
-    def _add(self, name: str, rows: DataFrame, partition_by: str | None, replaced: Container[str] = ()) -> list[str]:
-        schema = self._widened_schema(name, rows.schema)
-        folders = {
-            key: kept
-            for key, stored in self.folders(name).items()
-            if (kept := [folder for folder in stored if folder not in replaced])
-        }
-        written = self._write(f"{name}/write=v{self.version}-{uuid.uuid4().hex[:12]}", rows, partition_by)
-        for key, folder in written.items():
-            folders[key] = [*folders.get(key, ()), folder]
-        self.entries[name] = TableEntry(schema.jsonValue(), partition_by, folders, self.version)
+    def _add(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        replaced: Container[str] = (),
+        sorted_by: str | None = None,
+        rebalance: bool = True,
+    ) -> list[str]:
+        fresh = TableEntry({}, partition_by, {}, 0, replaced_in=self.version if name in self._forgotten else 0)
+        schema = self._widened_schema(name, rows.schema).jsonValue()
+        entry = replace(self.entries.get(name, fresh), schema=schema, written_in=self.version, sorted_by=sorted_by)
+        if partition_by and rebalance and not sorted_by:
+            # Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs.
+            rows = rows.hint("rebalance", partition_by)
+        written = self._write(name, entry, rows, replaced)
+        changed_in = {key: self.version if key in written else entry.changed_in.get(key, 0) for key in self.folders(name)}
+        self.entries[name] = replace(self.entries[name], changed_in=changed_in)
         return list(written.values())
 
-    def _write(self, folder: str, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
-        if partition_by is None:
-            rows.write.parquet(self._root / folder)
-            return {_WHOLE_TABLE: folder}
-        # Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self._root / folder)
-        prefix = f"{partition_by}="
-        children = (child for child in self._root.names_in(folder) if child.startswith(prefix))
-        return {child.removeprefix(prefix): f"{folder}/{child}" for child in children}
+    def _write(self, name: str, entry: TableEntry, rows: DataFrame, replaced: Container[str]) -> dict[str, str]:
+        """Store ``rows`` in place of the ``replaced`` folders, and return the new folder of each partition."""
+        folder = f"{name}/write=v{self.version}-{uuid.uuid4().hex[:12]}"
+        partitioning, writer = [entry.partition_by] if entry.partition_by else [], rows.write
+        if entry.sorted_by:
+            order = [*partitioning, entry.sorted_by]
+            writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**_FOR_LOOKUPS)
+        writer.partitionBy(partitioning).parquet(self._root / folder)
+
+        written = {_WHOLE_TABLE: folder}
+        if entry.partition_by:
+            prefix = f"{entry.partition_by}="
+            children = (child for child in self._root.names_in(folder) if child.startswith(prefix))
+            written = {child.removeprefix(prefix): f"{folder}/{child}" for child in children}
+        folders = {key: [old for old in stored if old not in replaced] for key, stored in entry.folders.items()}
+        for key, new in written.items():
+            folders.setdefault(key, []).append(new)
+        self.entries[name] = replace(entry, folders={key: own for key, own in folders.items() if own})
+        return written
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema = self.schema(name)
@@ -147,31 +220,41 @@ class Tables:
         return reader.option("basePath", self._root / name).parquet(*paths).select(*schema.names)
 
     def _widened_schema(self, name: str, added: StructType) -> StructType:
-        fields = {field.name.lower(): field for field in self.schema(name)}
-        for field in added:
-            stored = fields.setdefault(field.name.lower(), field)
-            if stored.dataType.simpleString() != field.dataType.simpleString():
-                raise TypeError(f"Table {name} holds {stored.simpleString()}, not {field.simpleString()}.")
-            stored.metadata = stored.metadata | field.metadata
-        return StructType(list(fields.values()))
+        columns = {column.name.lower(): column for column in self.schema(name)}
+        for column in added:
+            stored = columns.setdefault(column.name.lower(), column)
+            if stored.dataType.simpleString() != column.dataType.simpleString():
+                raise TypeError(f"Table {name} holds {stored.simpleString()}, not {column.simpleString()}.")
+            stored.metadata = stored.metadata | column.metadata
+        return StructType(list(columns.values()))
 
     def _empty(self, schema: StructType) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
         return self.spark.range(0).select(*nulls).where(F.lit(False))
 
 
 class TableStore:
-    """A location that holds tables. It takes any number of readers and one writing job at a time."""
+    """A location that holds tables, for any number of readers and writing jobs."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._root = Folder(spark, str(location))
         self.location = self._root.path
+        self._last_seen = 0
 
     def current(self) -> Tables:
-        """The latest published version; version 0 holds nothing."""
-        published = [name for name in self._root.names_in(_VERSIONS) if name.endswith(".json")]
-        return self.as_of(int(published[-1].removesuffix(".json")) if published else 0)
+        """The latest published version; version 0 holds nothing.
+
+        Versions are numbered without gaps, so a few probes past the last one seen find it without listing them all.
+        """
+        latest, step = self._last_seen, 1
+        while step:
+            if self._root.has(_version_file(latest + step)):
+                latest, step = latest + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen = latest
+        return self.as_of(latest)
 
     def as_of(self, version: int) -> Tables:
         listed = json.loads(self._root.read_text(_version_file(version))) if version else {}
@@ -179,17 +262,35 @@ class TableStore:
 
     @contextmanager
     def update(self) -> Iterator[Tables]:
-        """Publish everything written inside the block as one new version, unless the block fails."""
+        """Publish everything written inside the block as one new version, unless the block fails.
+
+        Other jobs may publish in the meantime. Only if one of them changes a table that this block changes too does
+        the block end with ``ConcurrentUpdateError``.
+        """
         before = self.current()
         tables = Tables(self.spark, self._root, before.version + 1, dict(before.entries))
         yield tables
-        if tables.entries == before.entries:
-            return
-        listing = json.dumps({name: asdict(table) for name, table in tables.entries.items()})
-        try:
-            self._root.create_text(_version_file(tables.version), listing)
-        except FileExistsError as taken:
-            raise ConcurrentUpdateError(f"Another job changed {self.location} during this update.") from taken
+        changed = _differing(before, tables)
+        while changed:
+            latest = self.current()
+            if clashes := changed & _differing(before, latest):
+                raise ConcurrentUpdateError(f"Another job changed {', '.join(sorted(clashes))} in {self.location}.")
+            entries = latest.entries | {name: tables.entries.get(name) for name in sorted(changed)}
+            listing = json.dumps({name: asdict(entry) for name, entry in entries.items() if entry})
+            with suppress(FileExistsError):
+                self._root.create_text(_version_file(latest.version + 1), listing)
+                return
+
+    def run(self, job: Callable[[Tables], Result]) -> Result:
+        """Run ``job`` as one ``update``. If another job gets in its way, run it again on the version that one left."""
+        for _ in range(_ATTEMPTS - 1):
+            try:
+                with self.update() as tables:
+                    return job(tables)
+            except ConcurrentUpdateError as clash:
+                _log.info("%s Running the job again.", clash)
+        with self.update() as tables:
+            return job(tables)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to clear once no job needs them."""
@@ -203,5 +304,9 @@ class TableStore:
         return [self._root / folder for folder in unused]
 
 
+def _differing(one: Tables, other: Tables) -> set[str]:
+    return {name for name in one.entries | other.entries if one.entries.get(name) != other.entries.get(name)}
+
+
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:010d}.json"

@@ -5,6 +5,7 @@ Input is a frame of files with ``file_id`` and ``file_bytes``. Executors unpack
 """
 
 import logging
+import re
 from collections.abc import Iterable, Mapping
 from itertools import chain, count
 
@@ -18,17 +19,17 @@ from pyspark.sql.types import StructType
 from tillbook.schema import SOURCE_COLUMNS
 from tillbook.sources import xlsx
 from tillbook.sources.dataset import file_stream
-from tillbook.sources.scratch import stage
+from tillbook.sources.folders import Folder
+from tillbook.sources.scratch import new_location, stage
 
 cloudpickle.register_pickle_by_value(xlsx)
 _log = logging.getLogger(__name__)
 
 OK, MISSING_COLUMNS, UNREADABLE = "ok", "missing_columns", "unreadable"
-FILE_LINEAGE, ROW_LINEAGE = "_file_id", "_sheet_row"
+FILE_LINEAGE, ROW_LINEAGE, OTHER_CELLS = "_file_id", "_sheet_row", "_other_cells"
 
 _HEADER_ROW = 1
 _ROWS_PER_BATCH = 10_000
-_FILES_NAMED_IN_WARNING = 20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -41,7 +42,7 @@ def _files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files in and below a folder. A file's id is its path.
 
-    Spark passes over files of zero bytes and names that start with a dot or an underscore.
+    Spark passes over some files without a word; ``overlooked_files`` accounts for those.
     """
     return _files(spark.read, folder)
 
@@ -51,6 +52,25 @@ def arriving_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return _files(file_stream(spark), folder)
 
 
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A sheet row with an ``error`` for each ``.xlsx`` file of a folder that ``workbook_files`` has no row for.
+
+    These are the files of zero bytes, and those under a name that starts with a dot or an underscore. Such a name
+    marks an unfinished upload by convention, so the file is reported and not loaded.
+    """
+    root = Folder(spark, str(folder))
+    listed = [path for path in root.all_paths() if path.lower().endswith(".xlsx")]
+    seen = set(workbook_files(spark, folder).select("file_id").toArrow()["file_id"].to_pylist())
+    missed = [path for path in listed if path not in seen and root.is_file(path)]
+
+    def reason(path: str) -> str:
+        hidden = re.search("/[._]", path.removeprefix(root.path))
+        return "a name in its path starts with a dot or an underscore" if hidden else "it has zero bytes"
+
+    columns = {"file_id": pa.array(missed, pa.string()), "error": pa.array(map(reason, missed), pa.string())}
+    return spark.createDataFrame(pa.table(columns)).withColumn("sheet_row", F.lit(_HEADER_ROW))
+
+
 def sheet_rows(files: DataFrame) -> DataFrame:
     """Unpack files into ``file_id``, ``sheet_row``, the file's stripped ``headers``, ``cells`` and ``error``.
 
@@ -92,27 +112,25 @@ def sheet_rows(files: DataFrame) -> DataFrame:
 
 
 def open_workbooks(files: DataFrame) -> DataFrame:
-    """The files' sheet rows, unpacked once for any number of readers. Files with a problem are logged."""
-    rows = stage(sheet_rows(files))
-    warn_about_problems(rows)
-    return rows
+    """The files' sheet rows, unpacked once for any number of readers.
 
-
-def warn_about_empty_files(files: DataFrame) -> None:
-    """Log how many ``workbook_files`` have zero bytes. Spark lists those but gives them no row."""
-    if empty := len(files._jdf.inputFiles()) - files.count():
-        _log.warning("Workbooks of zero bytes, which load nothing: %d", empty)
+    Files with a problem are logged, and the ``check_headers`` of all files is stored in the shared folder.
+    """
+    rows, report = stage(sheet_rows(files)), new_location(files.sparkSession, "workbook-check")
+    check_headers(rows).write.parquet(report)
+    problems = warn_about_problems(rows)
+    _log.log(logging.WARNING if problems else logging.INFO, "%d workbooks have a problem; see %s", problems, report)
+    return rows
 
 
-def warn_about_problems(rows: DataFrame) -> None:
-    """Log the files that cannot be opened or lack expected columns; ``check_headers`` gives them as a table."""
-    problems = check_headers(rows).where(F.col("status") != OK)
-    named = problems.orderBy("file_id").take(_FILES_NAMED_IN_WARNING)
-    for file in named:
+def warn_about_problems(rows: DataFrame) -> int:
+    """Log every file that cannot be opened or lacks expected columns, and return how many there are."""
+    problems = 0
+    for file in check_headers(rows).where(F.col("status") != OK).hint("rebalance").toLocalIterator():
         problem = f"is unreadable ({file.error})" if file.error else f"lacks {', '.join(file.missing_columns)}"
         _log.warning("Workbook %s %s", file.file_id, problem)
-    if len(named) == _FILES_NAMED_IN_WARNING:
-        _log.warning("%d workbooks have a problem in all; the header check lists each of them", problems.count())
+        problems += 1
+    return problems
 
 
 def _expected_headers() -> Column:
@@ -143,27 +161,35 @@ def invoice_lines(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("sheet_row") > _HEADER_ROW).select("file_id", "sheet_row", *cells)
 
 
-def raw_lines(rows: DataFrame, stored_columns: Mapping[str, str] | None = None) -> DataFrame:
+def raw_lines(
+    rows: DataFrame, stored_columns: Mapping[str, str] | None = None, max_columns: int = xlsx.MAX_SHEET_COLUMNS
+) -> DataFrame:
     """Every line of the files that have all expected headers, with a column for each header found in any of them.
 
     Spark ignores case in column names, so a header that clashes with another gets a numbered name; its own
     spelling is kept with the column (see ``header_columns``). Pass the ``header_columns`` of an existing table
     as ``stored_columns`` to keep its names.
+
+    If the files have more than ``max_columns`` different headers, the commonest get columns. The cells under the
+    others are kept as JSON in ``_other_cells``, and their files are logged.
     """
     complete = rows.where(F.array_size(F.array_except(_expected_headers(), "headers")) == 0)
-    found = _distinct_headers(complete)
+    commonest = _commonest_headers(complete, max_columns + 1)
+    found = set(commonest[:max_columns])
     names = _column_names([*SOURCE_COLUMNS, *sorted(found)], stored_columns or {})
-    cells = (
+    cells = [
         _cell(header).alias(name, metadata={"header": header} if header in found else {})
         for header, name in names.items()
-    )
+    ]
+    if len(commonest) > max_columns:
+        cells.append(_other_cells(complete, list(names)))
     lineage = F.col("file_id").alias(FILE_LINEAGE), F.col("sheet_row").alias(ROW_LINEAGE)
     return complete.where(F.col("sheet_row") > _HEADER_ROW).select(*cells, *lineage)
 
 
 def _column_names(headers: Iterable[str], settled: Mapping[str, str]) -> dict[str, str]:
     names = dict(settled)
-    taken = {name.lower() for name in (FILE_LINEAGE, ROW_LINEAGE, "", *names.values())}
+    taken = {name.lower() for name in (FILE_LINEAGE, ROW_LINEAGE, OTHER_CELLS, "", *names.values())}
     for header in headers:
         if header not in names:
             choices = chain([header], (f"{header}_{number}" for number in count(2)))
@@ -172,12 +198,17 @@ def _column_names(headers: Iterable[str], settled: Mapping[str, str]) -> dict[st
     return names
 
 
-def _distinct_headers(rows: DataFrame) -> set[str]:
-    headers = rows.where(F.col("sheet_row") == _HEADER_ROW).select(F.explode("headers").alias("header"))
-    found = headers.dropna().distinct().orderBy("header").take(xlsx.MAX_SHEET_COLUMNS + 1)
-    if len(found) > xlsx.MAX_SHEET_COLUMNS:
-        raise ValueError(f"The workbooks use over {xlsx.MAX_SHEET_COLUMNS} different headers, too many for one table.")
-    return {row.header for row in found}
+def _commonest_headers(rows: DataFrame, count: int) -> list[str]:
+    headers = rows.where(F.col("sheet_row") == _HEADER_ROW).select(F.explode("headers").alias("header")).dropna()
+    order = F.col("header").isin(*SOURCE_COLUMNS).desc(), F.desc("count"), "header"
+    return [row.header for row in headers.groupBy("header").count().orderBy(*order).take(count)]
+
+
+def _other_cells(rows: DataFrame, with_columns: list[str]) -> Column:
+    others = F.filter(F.arrays_zip("headers", "cells"), lambda cell: ~cell["headers"].isin(with_columns))
+    for file in rows.where((F.col("sheet_row") == _HEADER_ROW) & (F.size(others) > 0)).select("file_id").toLocalIterator():
+        _log.warning("Workbook %s has rare headers, whose cells are kept in %s", file.file_id, OTHER_CELLS)
+    return F.when(F.size(others) > 0, F.to_json(others)).alias(OTHER_CELLS)
 
 
 def header_columns(schema: StructType) -> dict[str, str]:

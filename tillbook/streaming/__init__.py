@@ -2,6 +2,7 @@
 
 A line may be months late and a redelivery may come at any time, so no watermark could expire state without
 changing results. The jobs therefore keep nothing in Spark's state store. What they must remember lives in
-month-partitioned warehouse tables, published in the same version as each micro-batch's output. A batch that
-is replayed after a stop, or after the loss of the stream's checkpoint, then changes nothing.
+warehouse tables, published in the same version as each micro-batch's output. A batch that is replayed after a
+stop, or after the loss of the stream's checkpoint, then changes nothing. Those tables are partitioned by day or
+month, or sorted by key, so that a batch reads only the parts that its own lines touch.
 """

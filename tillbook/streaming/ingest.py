@@ -7,23 +7,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.cleaning import clean_messages
 from tillbook.plans.build import add_workbooks
-from tillbook.plans.incremental import add_each_message_once, without_known
+from tillbook.plans.incremental import add_each_message_once, add_messages_to_fact, merge_small_folders, without_known
+from tillbook.plans.views import FACT_TABLE
 from tillbook.plans.warehouse import LOAD_LOG_TABLE, Warehouse
 from tillbook.sources import workbooks
 from tillbook.sources.dataset import use_all_cores
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Tables
-from tillbook.streaming.live_tables import LIVE_TABLES
+from tillbook.streaming.live_tables import LIVE_MESSAGES, LIVE_TABLES
 
 
 def _start(
     stream: DataFrame, warehouse: Warehouse, name: str, load: Callable[[Tables, DataFrame], None], every: str | None
 ) -> StreamingQuery:
+    """Each batch is one update, which is run again if another job gets in its way, and which tidies up after itself."""
+
     def publish(batch, _batch_id):
-        with warehouse.update() as tables:
+        def load_and_compact(tables):
             load(tables, batch)
+            merge_small_folders(tables)
+
+        warehouse.run(load_and_compact)
 
-    progress = f"{warehouse.location}/_streams/{name}"
+    # A rebuild forgets what was loaded, so a stream that starts after one must read its source from the beginning.
+    fact = warehouse.current().entries.get(FACT_TABLE)
+    progress = f"{warehouse.location}/_streams/{name}/since-{fact.replaced_in if fact else 0}"
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", progress)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -35,30 +43,42 @@ def follow_feed(
 
     With ``every``, such as ``"5 minutes"``, the stream runs until it is stopped; without, it takes in what has
     arrived and ends. Starting with another set of tables reads the feed from its beginning, which fills the
-    new tables and leaves the others as they are.
+    new tables and leaves the others as they are. Other jobs may write to the warehouse while the stream runs.
     """
-    updates = {name: LIVE_TABLES[name] for name in sorted(names)}
+    updates = {name: LIVE_TABLES[name] for name in sorted(names) if name != FACT_TABLE}
 
     def load(tables, batch):
         with cached(clean_messages(batch)) as messages:
-            for name, add in updates.items():
-                add_each_message_once(tables, name, messages, add)
+            if FACT_TABLE in names:
+                add_messages_to_fact(tables, messages)
+            if updates:
+                add_each_message_once(tables, LIVE_MESSAGES, updates, messages)
 
-    return _start(feed, warehouse, "-".join(updates), load, every)
+    return _start(feed, warehouse, "-".join(sorted(set(names))), load, every)
 
 
-def follow_workbooks(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load a stream of workbook files into the raw and fact tables, skipping any that the load log has.
+def follow_workbooks(source: DataFrame | str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Load workbooks into the raw and fact tables as they arrive, skipping any that the load log has.
 
-    ``every`` is as in ``follow_feed``.
+    ``source`` is a folder or a stream of files, and ``every`` is as in ``follow_feed``. A folder is also searched for
+    ``overlooked_files``, at the start and with each batch, so that these get their rows in the load log too.
     """
+    spark, folder = warehouse.spark, None if isinstance(source, DataFrame) else source
+    files = source if folder is None else workbooks.arriving_workbook_files(spark, folder)
 
-    def load(tables, batch):
-        batch = use_all_cores(batch)
-        if LOAD_LOG_TABLE in tables:
-            batch = without_known(batch, tables.read(LOAD_LOG_TABLE), ["file_id"])
-        with cached(workbooks.sheet_rows(batch)) as rows:
-            workbooks.warn_about_problems(rows)
-            add_workbooks(tables, rows)
+    def unlogged(tables, rows):
+        return without_known(rows, tables.read(LOAD_LOG_TABLE), ["file_id"]) if LOAD_LOG_TABLE in tables else rows
 
+    def load(tables, batch):
+        rows = workbooks.sheet_rows(unlogged(tables, use_all_cores(batch)))
+        if folder is not None:
+            overlooked = unlogged(tables, workbooks.overlooked_files(spark, folder))
+            rows = rows.unionByName(overlooked, allowMissingColumns=True)
+        with cached(rows):
+            if LOAD_LOG_TABLE not in tables or not rows.isEmpty():
+                workbooks.warn_about_problems(rows)
+                add_workbooks(tables, rows)
+
+    if folder is not None:
+        warehouse.run(lambda tables: load(tables, spark.createDataFrame([], files.schema).limit(0)))
     return _start(files, warehouse, LOAD_LOG_TABLE, load, every)

@@ -5,7 +5,7 @@ goes back to earlier lines, so the final tables do not depend on the order or ba
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillbook.functions.money import money_sum, money_sum_if
-from tillbook.functions.months import shift_month
+from tillbook.functions.months import month_after, month_before, shift_month
 from tillbook.operators import metrics, retention
 from tillbook.operators.ranking import top_rows
 from tillbook.plans.incremental import AddLines, add_to_fact, without_known
 from tillbook.plans.views import FACT_TABLE
 from tillbook.plans.warehouse import BY_MONTH, Warehouse
 from tillbook.schema import ORDER_KEY, PRODUCT_KEY
-from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.keyed import KeyedTable, near
 from tillbook.sources.scratch import cached
 from tillbook.sources.store import Tables
 
@@ -29,6 +29,7 @@ MONTHLY_REVENUE = "live_monthly_revenue"
 RETENTION = "live_retention"
 TOP_PRODUCTS = "live_top_products"
 CUSTOMER_VALUE = KeyedTable("live_customer_value", ("customer_id",))
+LIVE_MESSAGES = "live_messages"
 
 _MONTHLY_ORDERS = f"{MONTHLY_REVENUE}_orders"
 _CUSTOMER_MONTHS = f"{RETENTION}_customers"
@@ -85,11 +86,6 @@ def update_monthly_revenue(tables: Tables, lines: DataFrame, months: Sequence[da
     tables.replace(MONTHLY_REVENUE, series.withColumn("aov", F.try_divide("mrr", "order_count")))
 
 
-def _adjacent_months(month: date) -> tuple[date, date]:
-    one_day, into_month_after_next = timedelta(days=1), timedelta(days=32)
-    return month.replace(day=1) - one_day, (month + into_month_after_next).replace(day=1) - one_day
-
-
 def update_retention(tables: Tables, lines: DataFrame, months: Sequence[date]) -> None:
     """Active and retained customers per month.
 
@@ -99,7 +95,7 @@ def update_retention(tables: Tables, lines: DataFrame, months: Sequence[date]) -
     newly_active = _remember(tables, _CUSTOMER_MONTHS, lines.select("invoice_month", "customer_id"), months)
     beside = F.explode(F.array(shift_month("invoice_month", -1), shift_month("invoice_month", 1)))
     sought = newly_active.withColumn("new_month", F.col("invoice_month")).withColumn("invoice_month", beside)
-    active = tables.read(_CUSTOMER_MONTHS, (adjacent for month in months for adjacent in _adjacent_months(month)))
+    active = tables.read(_CUSTOMER_MONTHS, [*map(month_before, months), *map(month_after, months)])
     pairs = active.join(sought, ["customer_id", "invoice_month"])
     retained = pairs.select("customer_id", F.greatest("invoice_month", "new_month").alias("invoice_month")).distinct()
 
@@ -130,16 +126,19 @@ def update_top_products(tables: Tables, lines: DataFrame, months: Sequence[date]
 def update_customer_value(tables: Tables, lines: DataFrame, months: Sequence[date] = ()) -> None:
     """Lifetime value per customer. Only the customers on ``lines`` are written.
 
-    An invoice number counts once over a customer's whole life, so it is looked up in all months.
+    An invoice number counts once over a customer's whole life, so it is looked up in all months. Orders are
+    stored by invoice number and customers by id, and only the pages around those of ``lines`` are read.
     """
     invoice, known = ["customer_id", "invoice_no"], F.col("known")
     arrived = lines.select(*ORDER_KEY, "line_revenue", F.lit(False).alias("known"))
     stored = tables.read(_CUSTOMER_ORDERS, if_absent=lines.select(*ORDER_KEY).schema)
+    if _CUSTOMER_ORDERS in tables:
+        stored = near(stored, lines, "invoice_no")
     related = stored.join(lines.select(invoice).distinct(), invoice, "left_semi").withColumn("known", F.lit(True))
     grouped = _stack(arrived, related).groupBy(*ORDER_KEY)
 
     with cached(grouped.agg(money_sum("line_revenue").alias("revenue"), F.max(known).alias("known"))) as orders:
-        tables.append(_CUSTOMER_ORDERS, orders.where(~known).select(*ORDER_KEY))
+        tables.append(_CUSTOMER_ORDERS, orders.where(~known).select(*ORDER_KEY), sorted_by="invoice_no")
         invoices = orders.groupBy(invoice).agg(
             F.min("invoice_month").alias("first_order_month"),
             F.max("invoice_month").alias("last_order_month"),
