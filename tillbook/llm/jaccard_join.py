@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, distinct_per_row, ranges, row_sums
-from tillbook.llm.shards import SHARD_BYTES, Shards, magnitudes_of
+from tillbook.llm.shards import Shards, magnitudes_of
 from tillbook.llm.signature_tiles import reaches
 from tillbook.llm.signature_tree import block_links
 from tillbook.llm.words import Words, utf8_slices, window_hashes
@@ -126,7 +126,7 @@ def jaccard_join(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     tile_members: int = 1024,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.

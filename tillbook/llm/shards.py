@@ -19,7 +19,9 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import pack, unpack
 
-SHARD_BYTES = 6 * 2**20
+_SMALLEST_SHARD, _LARGEST_SHARD = 6 * 2**20, 64 * 2**20
+# Parcels are worth their overhead while each stands for at least this much text.
+_TEXT_BYTES_PER_PARCEL = 400
 _SHARDS_PER_CORE = 3
 
 
@@ -64,14 +66,15 @@ def magnitudes_of(hashes: np.ndarray, answers: pa.Table, buckets: int) -> np.nda
 class Shards:
     """``documents`` in shards with about ``shard_bytes`` of text each, and as many hash buckets.
 
-    A task needs some twenty times ``shard_bytes`` of memory. Parcels get emptier as shards get more numerous, so
-    give a corpus of many terabytes shards of a few hundred megabytes. No result depends on the setting.
+    Parcels get emptier as shards get more numerous, so by default shards grow with the square root of the corpus,
+    from 6 to 64 MiB. A task needs some twenty times that in memory. No result depends on the size.
 
     Functions get a shard's documents in order of ``doc_id`` (null last) and text, the same in every pass.
     """
 
-    def __init__(self, documents: DataFrame, shard_bytes: int = SHARD_BYTES):
+    def __init__(self, documents: DataFrame, shard_bytes: int | None = None):
         size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
+        shard_bytes = shard_bytes or np.clip(math.sqrt(size * _TEXT_BYTES_PER_PARCEL), _SMALLEST_SHARD, _LARGEST_SHARD)
         cores = documents.sparkSession.sparkContext.defaultParallelism
         self.number = max(math.ceil(size / shard_bytes), _SHARDS_PER_CORE * cores)
         self._documents = documents.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(self.number)))
@@ -85,7 +88,8 @@ class Shards:
             shard = documents["shard"][0].as_py()
             return parcels(shard, slots >> 32, keys=slots.astype(np.uint32), counts=counts.astype(np.uint32))
 
-        sent = self._documents.groupBy("shard").applyInArrow(send, "bucket long, shard long, keys binary, counts binary")
+        shards = self._documents.groupBy("shard")
+        sent = shards.applyInArrow(send, "bucket long, shard long, keys binary, counts binary")
         return sent.groupBy("bucket").applyInArrow(_tally, "bucket long, shard long, magnitudes binary")
 
     def apply(

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.llm.arrays import SPANS, bounds_of, merge_spans, ranges, row_sums, span_lists, unpack
-from tillbook.llm.shards import SHARD_BYTES, Shards, bucket_of, magnitudes_of, parcels
+from tillbook.llm.arrays import SPANS, bounds_of, merge_spans, pack, ranges, row_sums, span_lists, unpack
+from tillbook.llm.shards import Shards, bucket_of, magnitudes_of, parcels
 from tillbook.llm.words import Words, utf8_slices, window_hashes
 
 # Perfect difference sets by their period: the smallest difference covers that there are.
@@ -111,9 +111,9 @@ def _judge_claims(claims: pa.Table) -> pa.Table:
     distinct, same_window = np.unique(keys, return_inverse=True)
     earliest = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(earliest, same_window, ids)
-    late = ids > earliest[same_window]
-    beaten = [starts[start:end][late[start:end]].tobytes() for start, end in zip(bounds[:-1], bounds[1:])]
-    return claims.select(["shard", "repeats"]).append_column("beaten", pa.array(beaten, pa.binary()))
+    late = np.flatnonzero(ids > earliest[same_window])
+    beaten = pack(starts[late], np.searchsorted(late, bounds))
+    return claims.select(["shard", "repeats"]).append_column("beaten", beaten)
 
 
 def _without(text: str, starts: np.ndarray, ends: np.ndarray) -> str:
@@ -150,7 +150,7 @@ def _cut(documents: pa.Table, verdicts: pa.Table, window: int) -> dict[str, pa.A
     }
 
 
-def _shortened(documents: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, dict[str, Column]]:
+def _shortened(documents: DataFrame, window: int, shard_bytes: int | None) -> tuple[DataFrame, dict[str, Column]]:
     """The result columns, beside the input's columns under names that cannot clash; and those by their own names."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -169,7 +169,7 @@ def _shortened(documents: DataFrame, window: int, shard_bytes: int) -> tuple[Dat
     return shortened, {name: F.col(alias).alias(name) for name, alias in zip(names, aliases)}
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 20, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 20, shard_bytes: int | None = None) -> DataFrame:
     """Keep only the first occurrence of every run of ``window`` words.
 
     Words are what white space separates, compared exactly. A word goes if it lies in a window whose words also
@@ -187,7 +187,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, shard_bytes
 
 
 def drop_repeated_passages(
-    documents: DataFrame, window: int = 20, length_column: str | None = None, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame, window: int = 20, length_column: str | None = None, shard_bytes: int | None = None
 ) -> DataFrame:
     """``remove_repeated_passages`` as a filter: the same columns as the input, without the rows that lose every word.
 
