@@ -18,13 +18,19 @@ from tillbook.llm.token_counts import count_tokens, load_tokenizer
 from tillbook.llm.toxicity import fit_toxicity
 from tillbook.sources.dataset import table_path
 
+_SMALL_INPUT_BYTES_PER_CORE = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    """The documents' ids and texts. A table too small to have a split for every core is spread over them first."""
+    documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = int(str(documents._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    texts = documents.select("doc_id", "text")
+    return texts.repartition(cores) if size < cores * _SMALL_INPUT_BYTES_PER_CORE else texts
 
 
 def _predictions(scored: DataFrame, held_out: Column, verdict: str) -> DataFrame:
