@@ -39,7 +39,8 @@ def test_planted_excerpts_equal_brute_force_however_the_benchmark_is_split(spark
     chance = random.Random(1)
     lead_in = babble(chance, 12)
     wordings = [babble(chance, length) for length in (2, 3, 5, 9, 10, 11, 40, 300)]
-    wordings += [["solitary"], ["again"] * 12, chance.choices("ab", k=30), *(lead_in + babble(chance, 5) for _ in range(9))]
+    wordings += [["solitary"], ["again"] * 12, chance.choices("ab", k=30)]
+    wordings += [lead_in + babble(chance, 5) for _ in range(9)]
     items = [(at, " ".join(words)) for at, words in enumerate(wordings)]
     items += [items[6], (6, "another wording"), (None, "nobody owns this"), (50, None), (51, "?!")]
 
@@ -48,11 +49,15 @@ def test_planted_excerpts_equal_brute_force_however_the_benchmark_is_split(spark
         start = chance.choice([0, chance.randrange(len(words))])
         return chance.choice([" ", ", ", "_\n"]).join(words[start : start + chance.randint(1, 25)]).title()
 
-    texts = [" ".join(f"{excerpt()} {' '.join(babble(chance, chance.choice([0, 3, 150])))}" for _ in "abc") for _ in range(150)]
-    texts += [*ODD_TEXTS, "Nobody owns this!", " ".join(babble(chance, 50_000) + wordings[4]), " ".join(chance.choices("ab", k=999))]
+    def filler():
+        return " ".join(babble(chance, chance.choice([0, 3, 150])))
+
+    texts = [" ".join(f"{excerpt()} {filler()}" for _ in range(3)) for _ in range(150)]
+    texts += [*ODD_TEXTS, "Nobody owns this!", " ".join(chance.choices("ab", k=999))]
+    texts.append(" ".join(babble(chance, 50_000) + wordings[4]))
     table = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     found = find_benchmark_passages(frame(spark, table, TEXTS), frame(spark, items, ITEMS), part_bytes=part_bytes)
-    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), by_brute_force(table, items))
+    assert_same_rows(found.drop("text", "hit_spans"), by_brute_force(table, items))
 
 
 def test_the_sample_documents_equal_brute_force(spark, datasets):

@@ -5,7 +5,8 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, TEXTS, ascii_lower, babble, documents, edited, split, with_extra_columns
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_agrees_with_sql, assert_same_rows, frame, rows
+from tillbook import sql
 from tillbook.llm import queries, signature_tree
 from tillbook.llm.jaccard_join import drop_near_duplicates, jaccard_join
 
@@ -49,10 +50,9 @@ def test_groups_and_link_counts_equal_brute_force(spark, width, threshold, tile_
     assert_same_rows(found, by_brute_force(table, width, Fraction(threshold)))
 
 
-def test_the_sample_documents_equal_brute_force(spark, datasets):
-    folder = str(datasets / "sf0.001")
-    table = rows(queries.read_table(spark, folder, "documents").select("doc_id", "text"))
-    assert_same_rows(queries.ngram_jaccard_join(spark, folder), by_brute_force(table))
+def test_the_sample_documents_agree_with_sql(spark, datasets):
+    folder = datasets / "sf0.01"
+    assert_agrees_with_sql(queries.ngram_jaccard_join(spark, str(folder)), sql.statement("ngram_jaccard_join"), folder)
 
 
 def test_ties_case_short_texts_and_odd_ids(spark):

@@ -48,7 +48,8 @@ def test_every_paragraph_of_a_long_text_is_read(spark, classifier):
     filler = prose(random.Random(2), 20_000)
     text = f"All rights reserved.\n\n{filler}\n{filler[:900].replace(chr(10), ' ')} Released under the MIT License."
     found = classifier.scan(documents(spark, [text])).first()
-    assert (found.licence, found.licences, found.n_paragraphs) == ("proprietary", ["MIT", "proprietary"], text.count("\n"))
+    assert (found.licence, found.licences) == ("proprietary", ["MIT", "proprietary"])
+    assert found.n_paragraphs == text.count("\n")
     assert [finding.paragraph for finding in found.findings] == [0, found.n_paragraphs - 1]
 
 
@@ -81,6 +82,7 @@ def test_the_licence_lines_of_the_sample_documents_are_all_found(spark, datasets
         "MIT": "MIT License",
         "proprietary": "All rights reserved",
     }
-    result = queries.licence_scan(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id").collect()
+    texts = queries.read_table(spark, folder, "documents")
+    result = queries.licence_scan(spark, folder).join(texts, "doc_id").collect()
     expected = [[family for family, mark in marks.items() if mark in row.text] for row in result]
     assert [row.licences for row in result] == expected and sum(map(len, expected)) > 30

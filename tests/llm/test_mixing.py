@@ -33,7 +33,8 @@ def test_the_limit_on_repetition_comes_before_the_target(spark):
 
 
 @pytest.mark.parametrize(
-    ("tokens", "target", "quotas"), [([60, 40], 0.5, [60, 40]), ([70, 30], 1.0, [50, 50]), ([9], 1.0, [9]), ([5, 5], 1.0, [5, 5])]
+    ("tokens", "target", "quotas"),
+    [([60, 40], 0.5, [60, 40]), ([70, 30], 1.0, [50, 50]), ([9], 1.0, [9]), ([5, 5], 1.0, [5, 5])],
 )
 def test_the_ends_of_the_range(spark, tokens, target, quotas):
     assert [row.quota for row in planned(spark, tokens, target_entropy=target)] == quotas
@@ -68,7 +69,7 @@ def test_quotas_are_filled_evenly_and_reproducibly(spark):
 
 
 def test_odd_rows_clashing_columns_and_a_plan_without_python(spark):
-    table = [*((at, text, "only") for at, text in enumerate(ODD_TEXTS)), (3, "one", "only"), (None, "w " * 200_000, "only")]
+    table = [(at, text, "only") for at, text in [*enumerate(ODD_TEXTS), (3, "one"), (None, "w " * 200_000)]]
     clashing = with_extra_columns(frame(spark, table, SOURCED), "epoch", "size", "block", "row")
     mixed = mix_sources(clashing)
     expected = [(*row, "a.b `c`", "size", "block", "row", len(split(row[1])), 0) for row in table if split(row[1])]

@@ -21,7 +21,8 @@ def measured(text: str | None) -> tuple[int, ...]:
 
 def test_measures_equal_brute_force(spark):
     chance = random.Random(1)
-    texts = ["".join(chance.choices(["a ", "b ", "é#", "\n", "\r", "<>"], k=chance.randint(0, 150))) for _ in range(150)]
+    pieces = ["a ", "b ", "é#", "\n", "\r", "<>"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 150))) for _ in range(150)]
     texts += [*ODD_TEXTS, " ".join(babble(chance, 30_000) * 2)]
     table = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     judged = apply_quality_rules(frame(spark, table, TEXTS), sample_rows=20, with_measures=True)

@@ -1,10 +1,10 @@
-import hashlib
 import random
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, TEXTS, babble, documents, plan, split, with_extra_columns
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_agrees_with_sql, assert_same_rows, frame
+from tillbook import sql
 from tillbook.llm import queries
 from tillbook.llm.substrings import DIFFERENCE_COVERS, drop_repeated_passages, remove_repeated_passages
 
@@ -61,11 +61,9 @@ def test_patchwork_texts_equal_brute_force(spark, window):
     assert_same_rows(outcome(result), by_brute_force(table, window))
 
 
-def test_the_sample_documents_equal_brute_force(spark, datasets):
-    folder = str(datasets / "sf0.01")
-    table = rows(queries.read_table(spark, folder, "documents").select("doc_id", "text"))
-    expected = [(*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in by_brute_force(table)]
-    assert_same_rows(queries.substring_dedup(spark, folder), expected)
+def test_the_sample_documents_agree_with_sql(spark, datasets):
+    folder = datasets / "sf0.01"
+    assert_agrees_with_sql(queries.substring_dedup(spark, str(folder)), sql.statement("substring_dedup"), folder)
 
 
 def test_the_layout_of_what_stays_is_kept_and_the_texts_are_shuffled_once(spark):

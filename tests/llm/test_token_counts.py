@@ -29,7 +29,8 @@ def other_library():
 
 def by_brute_force(other_library, parts: list[str], rule: str) -> tuple[int, int, list[int]]:
     part_of = [at for at, part in enumerate(parts) for _ in part]
-    spans = [part_of[start:end] for start, end in other_library.encode("".join(parts), add_special_tokens=False).offsets]
+    offsets = other_library.encode("".join(parts), add_special_tokens=False).offsets
+    spans = [part_of[start:end] for start, end in offsets]
     chosen = [{"first": span[0], "last": span[-1], "largest": max(span, key=span.count)}[rule] for span in spans]
     return len(spans), sum(span[0] != span[-1] for span in spans), [chosen.count(at) for at in range(len(parts))]
 
@@ -47,7 +48,8 @@ def test_random_cuts_equal_the_offsets_of_another_library(spark, tokenizer, othe
 
 
 @pytest.mark.parametrize(
-    ("rule", "three_way", "tie"), [("first", [1, 0, 0, 0], [1, 0]), ("last", [0, 0, 0, 1], [0, 1]), ("largest", [0, 0, 1, 0], [1, 0])]
+    ("rule", "three_way", "tie"),
+    [("first", [1, 0, 0, 0], [1, 0]), ("last", [0, 0, 0, 1], [0, 1]), ("largest", [0, 0, 1, 0], [1, 0])],
 )
 def test_one_token_across_parts_goes_to_exactly_one(spark, tokenizer, rule, three_way, tie):
     table = frame(spark, [(["H", None, "ell", "o"],), (["wo", "rd"],), (None,)], PARTS)

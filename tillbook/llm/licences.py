@@ -156,7 +156,8 @@ class LicenceClassifier:
         - ``licence``: the family of the first such finding, or ``unknown``.
         """
         find = text_function(
-            lambda texts: self._findings(texts, least_probability), f"struct<n_paragraphs: bigint, findings: {_FINDINGS}>"
+            lambda texts: self._findings(texts, least_probability),
+            f"struct<n_paragraphs: bigint, findings: {_FINDINGS}>",
         )
         found = F.col("findings")
         confirmed = F.filter(found["findings"], lambda finding: finding["similarity"] >= least_similarity)["family"]

@@ -145,12 +145,10 @@ def best_drop_share(strengths: DataFrame, labels: DataFrame) -> float:
     counts = F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
     histogram = marked.groupBy("strength").agg(*counts).toArrow().sort_by("strength")
     values, documents, good, poor = (column.to_numpy() for column in histogram.columns)
-    if not poor.any():
-        return 0.0
     errors = np.cumsum(good - poor)
-    best = np.flatnonzero(errors == errors.min())
-    if errors.min() >= 0:
+    if errors.min(initial=0) == 0:
         return 0.0
+    best = np.flatnonzero(errors == errors.min())
     cut = (values[best[0]] + values[min(best[-1] + 1, len(values) - 1)]) / 2
     return float(documents[: best[values[best] <= cut][-1] + 1].sum() / documents.sum())
 

@@ -90,7 +90,8 @@ class Rule:
 
 def _most_lines_match(pattern: str, share: float) -> Callable[[Text], Column]:
     def too_many(lines: Column) -> Column:
-        return (F.size(lines) >= 5) & (F.size(F.filter(lines, lambda line: line.rlike(pattern))) > share * F.size(lines))
+        matching = F.filter(lines, lambda line: line.rlike(pattern))
+        return (F.size(lines) >= 5) & (F.size(matching) > share * F.size(lines))
 
     return lambda text: let(text.lines(), too_many)
 

@@ -53,7 +53,8 @@ def _tiles(members: DataFrame, threshold: Fraction, tile_members: int) -> DataFr
     arrow_schema = to_arrow_schema(schema)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        portions = (batch[at : at + 256] for batch in batches for at in range(0, len(batch), 256))
+        rows = (row for portion in portions for row in portion.to_pylist())
         pending, size = [], 0
         for tile in _tile_rows(rows, threshold, tile_members):
             pending.append(tile)
@@ -182,7 +183,8 @@ def _links_across_tiles(tiles: DataFrame, threshold: Fraction, work: Workspace)
     doubtful = _with_both(pairs.where("left_first != right_first"), tiles, "first", "tile")
     # A pair of tiles is few bytes but much work, so the number of tasks must not follow the bytes.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    yield _compare(doubtful.repartition(tasks, "left_first", "right_first").select("left_tile", "right_tile"), threshold)
+    doubtful = doubtful.repartition(tasks, "left_first", "right_first")
+    yield _compare(doubtful.select("left_tile", "right_tile"), threshold)
 
 
 def block_links(members: DataFrame, threshold: Fraction, tile_members: int, work: Workspace) -> DataFrame:

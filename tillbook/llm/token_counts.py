@@ -125,7 +125,11 @@ def count_tokens(
 
 
 def count_field_tokens(
-    records: DataFrame, tokenizer: tiktoken.Encoding, fields: Sequence[str], separator: str = "\n", rule: str = "largest"
+    records: DataFrame,
+    tokenizer: tiktoken.Encoding,
+    fields: Sequence[str],
+    separator: str = "\n",
+    rule: str = "largest",
 ) -> DataFrame:
     """``count_tokens`` for documents that are made of columns, with ``field_tokens`` as a map from their names.
 
