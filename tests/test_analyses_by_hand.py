@@ -104,7 +104,12 @@ def test_scores_and_deciles_tie_at_four_decimals(spark):
     spend = {1: 10.00001, 2: 10.00004, 3: 10.0002, 4: 1.0}
     lines = [sale(f"2024-01-0{min(customer, 3)}", amount, customer) for customer, amount in spend.items()]
     lines = fact(spark, [*lines, sale("2024-01-01", 1.0, customer=4, invoice="nan")])
-    scores = [(1, 2, 1, 10.00001, 1, 1, 2), (2, 1, 1, 10.00004, 2, 1, 2), (3, 0, 1, 10.0002, 3, 1, 4), (4, 0, 2, 2.0, 3, 4, 1)]
+    scores = [
+        (1, 2, 1, 10.00001, 1, 1, 2),
+        (2, 1, 1, 10.00004, 2, 1, 2),
+        (3, 0, 1, 10.0002, 3, 1, 4),
+        (4, 0, 2, 2.0, 3, 4, 1),
+    ]
     assert_same_rows(customers.rfm_scores(lines), scores)
     deciles = customers.clv_deciles(lines).select("decile", "customer_count", "revenue")
     assert_same_rows(deciles, [(1, 1, 10.0002), (3, 1, 10.00001), (6, 1, 10.00004), (8, 1, 2.0)])
@@ -124,7 +129,8 @@ def test_products_under_one_wording_and_tied_totals(spark):
     assert_same_rows(products.canonical_product_ranking(lines), ranking)
 
     tied = [sale(code="B"), sale(description=None), sale(), sale(revenue=20, code="Z"), sale(country=None)]
-    top = [(1, "Z", "MUG", 20.0, 0.4), (2, "A", "MUG", 10.0, 0.2), (3, "A", None, 10.0, 0.2), (4, "B", "MUG", 10.0, 0.2)]
+    top = [(1, "Z", "MUG", 20.0, 0.4), (2, "A", "MUG", 10.0, 0.2)]
+    top += [(3, "A", None, 10.0, 0.2), (4, "B", "MUG", 10.0, 0.2)]
     expected = [*((JAN, "Aland", *row) for row in top), (JAN, None, 1, "A", "MUG", 10.0, 1.0)]
     assert_same_rows(products.top_products_by_country_month(fact(spark, tied)), expected)
 
@@ -139,7 +145,8 @@ def test_a_cancellation_takes_the_latest_sale_up_to_its_own_moment(spark):
     noon = "2025-01-10 12:00"
     sales = [exported("10", noon, "1"), exported("9", noon, "1"), exported("8", "2025-01-02", "1")]
     sales += [exported("11", "2025-03-01", "1"), exported("12", noon, "1", code=None)]
-    cancelled = [exported("C1", noon, "-1.5"), exported("c2", "2025-01-10 11:59", "2"), exported("C3", "2025-01-01", "-1")]
+    cancelled = [exported("C1", noon, "-1.5"), exported("c2", "2025-01-10 11:59", "2")]
+    cancelled += [exported("C3", "2025-01-01", "-1")]
     cancelled += [exported("C4", noon, "-1", code=None), exported("C5", noon, "-1", customer="2")]
     matched = reconciliation.match_cancellations(frame(spark, sales + cancelled, EXPORT_SCHEMA))
     expected = [("C1", 1.5, "9", datetime(2025, 1, 10, 12)), ("c2", 2.0, "8", datetime(2025, 1, 2))]

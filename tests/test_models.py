@@ -169,7 +169,8 @@ def test_a_department_is_found_by_rare_words_beside_ten_thousand_commoner_ones(s
 
     def shop_range(name, wordings):
         lines = [(f"{name}{number}", f"{name}IA {wording}") for number, wording in enumerate(wordings)]
-        return [sale(invoice=f"{name}{order}", code=code, description=text) for order in range(5) for code, text in lines]
+        orders = [f"{name}{number}" for number in range(5)]
+        return [sale(invoice=order, code=code, description=text) for order in orders for code, text in lines]
 
     wordy = [" ".join(map(word, range(part, 10_500, 3))) for part in range(3)]
     sales = [line for letter in "ABCD" for line in shop_range(f"W{letter}", wordy)]

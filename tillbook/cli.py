@@ -147,7 +147,8 @@ def _load_mart(spark: SparkSession, options: Options) -> None:
     before_feed = incremental.fact_with_messages(Warehouse(spark, options.warehouse)).where("message_id IS NULL")
     store = TableStore(spark, options.mart)
     mart.load_history(before_feed, store)
-    _print_months("Months with new lines", mart.load_feed(spark.read.schema(FEED_SCHEMA).parquet(options.source), store))
+    feed = spark.read.schema(FEED_SCHEMA).parquet(options.source)
+    _print_months("Months with new lines", mart.load_feed(feed, store))
 
 
 def _sql(spark: SparkSession, options: Options) -> None:

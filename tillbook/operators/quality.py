@@ -180,7 +180,8 @@ def outlying_lines(lines: DataFrame, quantity_factor: float = 100, price_factor:
         return F.round(F.greatest(price, "median_price") / F.least(price, "median_price"), 6) > price_factor
 
     lines = with_known_code(lines)
-    usual = _usual_values(lines).where(far_quantity("most_quantity") | far_price("least_price") | far_price("most_price"))
+    has_outliers = far_quantity("most_quantity") | far_price("least_price") | far_price("most_price")
+    usual = _usual_values(lines).where(has_outliers)
     suspects = stage(usual.select("stock_code", "median_quantity", "median_price"))
     shown = ("invoice_no", "invoice_timestamp", "customer_id", "stock_code", "quantity", "unit_price", "line_revenue")
     flags = {"quantity_outlier": far_quantity("quantity"), "price_outlier": far_price("unit_price")}

@@ -62,7 +62,8 @@ def current_retention(
     if RetentionRule(rule) is RetentionRule.AS_CODED:
         return latest_retention(customer_retention_monthly(lines, rule=rule))
     months = months_in(lines) if months is None else months
-    earlier, later = max(((month_before(one), one) for one in months if month_before(one) in months), default=[None] * 2)
+    adjacent = ((month_before(month), month) for month in months if month_before(month) in months)
+    earlier, later = max(adjacent, default=(None, None))
     month = F.col("invoice_month")
     customers = lines.where(month.isin(earlier, later)).groupBy("customer_id")
     bought = customers.agg((F.min(month) == earlier).alias("before"), (F.max(month) == later).alias("again"))

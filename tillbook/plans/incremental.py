@@ -141,7 +141,9 @@ def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[date
     return warehouse.run(merge)
 
 
-def merge_small_folders(tables: Tables, max_folders: int = MAX_FOLDERS, small_bytes: int = FILE_BYTES) -> dict[str, int]:
+def merge_small_folders(
+    tables: Tables, max_folders: int = MAX_FOLDERS, small_bytes: int = FILE_BYTES
+) -> dict[str, int]:
     """``compact`` within an update. Tables that take upserts merge their own folders."""
     names = [name for name in tables.entries if UPSERT_STAMP not in tables.schema(name).names]
     return {name: tables.merge_small_folders(name, max_folders, small_bytes) for name in names}

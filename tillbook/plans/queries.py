@@ -99,7 +99,8 @@ def publish_metric_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_warehouse_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a shared warehouse's tables and views as another session sees them, before and after a refresh."""
-    warehouse, reader, readings = _warehouse_with_history(spark, data_dir), spark.newSession(), new_location(spark, "read")
+    warehouse, reader = _warehouse_with_history(spark, data_dir), spark.newSession()
+    readings = new_location(spark, "readings")
     database = _share(warehouse)
 
     def take_reading(number: int, *tables: str) -> None:

@@ -128,7 +128,8 @@ def warehouse_report(
     tables = warehouse.current()
     selected, months = selection.apply(tables.read(FACT_TABLE)), [*map(date.fromisoformat, tables.folders(FACT_TABLE))]
     counts = checkpoint(summaries.RETENTION.up_to_date(warehouse, tables))
-    return _report(selected, months, summaries.REVENUE.up_to_date(warehouse, tables), retention_series(counts, rule=rule))
+    countries = summaries.REVENUE.up_to_date(warehouse, tables)
+    return _report(selected, months, countries, retention_series(counts, rule=rule))
 
 
 def export_saved_reports(fact: DataFrame, selections: DataFrame, output: str) -> None:
@@ -145,9 +146,9 @@ def export_saved_reports(fact: DataFrame, selections: DataFrame, output: str) ->
         retention = retention_series(counts)
         top_products = work.stage(report.labelled_top_products(per_selection(fact, selections), PER_SELECTION))
 
-        selected = per_selection(orders, selections)
+        selected, current_retention = per_selection(orders, selections), report.latest_retention(retention)
         own = _selected_sections(
-            report.headline_figures_per_selection(selections, selected, top_products, report.latest_retention(retention)),
+            report.headline_figures_per_selection(selections, selected, top_products, current_retention),
             metrics.mrr_monthly(selected, PER_SELECTION),
             top_products,
             metrics.revenue_by_country(selected, PER_SELECTION),

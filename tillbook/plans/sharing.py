@@ -89,7 +89,7 @@ def _names_in(spark: SparkSession, database: str) -> set[str]:
 
 
 def _publish(store: TableStore, database: str) -> None:
-    """Point the database at the current version, again if that moves on meanwhile, so no older one has the last word."""
+    """Point the database at the current version, and again if that has moved on, so the newest has the last word."""
     published = None
     with _one_at_a_time:
         while (tables := store.current()).version != published:

@@ -20,7 +20,7 @@ from tillbook.sources.store import Tables
 
 def _changed_months(earlier: Tables, later: Tables) -> list[date]:
     """The months that gained or lost lines between two versions, through whatever job. Merging files is neither."""
-    before, after = (tables.entries[FACT_TABLE].changed_in if FACT_TABLE in tables else {} for tables in (earlier, later))
+    before, after = (one.entries[FACT_TABLE].changed_in if FACT_TABLE in one else {} for one in (earlier, later))
     return sorted(date.fromisoformat(month) for month in before | after if before.get(month) != after.get(month))
 
 

@@ -186,7 +186,8 @@ class Tables:
             # Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs.
             rows = rows.hint("rebalance", partition_by)
         written = self._write(name, entry, rows, replaced)
-        changed_in = {key: self.version if key in written else entry.changed_in.get(key, 0) for key in self.folders(name)}
+        changed_in = {key: entry.changed_in.get(key, 0) for key in self.folders(name)}
+        changed_in |= dict.fromkeys(written, self.version)
         self.entries[name] = replace(self.entries[name], changed_in=changed_in)
         return list(written.values())
 

@@ -206,7 +206,8 @@ def _commonest_headers(rows: DataFrame, count: int) -> list[str]:
 
 def _other_cells(rows: DataFrame, with_columns: list[str]) -> Column:
     others = F.filter(F.arrays_zip("headers", "cells"), lambda cell: ~cell["headers"].isin(with_columns))
-    for file in rows.where((F.col("sheet_row") == _HEADER_ROW) & (F.size(others) > 0)).select("file_id").toLocalIterator():
+    files = rows.where((F.col("sheet_row") == _HEADER_ROW) & (F.size(others) > 0)).select("file_id")
+    for file in files.toLocalIterator():
         _log.warning("Workbook %s has rare headers, whose cells are kept in %s", file.file_id, OTHER_CELLS)
     return F.when(F.size(others) > 0, F.to_json(others)).alias(OTHER_CELLS)
 
