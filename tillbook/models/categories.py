@@ -40,7 +40,7 @@ def _order_entries(lines: DataFrame) -> DataFrame:
 def _product_words(products: DataFrame) -> DataFrame:
     """A row for each distinct ``word`` of each stock code's usual description."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0))
-    return products.select("stock_code", F.explode(words).alias("word"))
+    return with_known_code(products).select("stock_code", F.explode(words).alias("word"))
 
 
 def _word_lifts(words: DataFrame, entries: DataFrame) -> DataFrame:
