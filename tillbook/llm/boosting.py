@@ -59,7 +59,10 @@ def _grow(bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray) -> tuple
 
 
 def fit_trees(rows: np.ndarray, labels: np.ndarray, count: int, seed: int = 0) -> Trees:
-    """Fit ``count`` trees, each on a random part of the features. Their sum estimates the log odds of label 1."""
+    """Fit ``count`` trees, each on a random part of the features. Their sum estimates the log odds of label 1.
+
+    Of features that split equally well, the earlier column is taken.
+    """
     random = np.random.default_rng(seed)
     edges = np.stack([_bin_edges(column) for column in rows.T])
     bins = np.stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(edges, rows.T)])
@@ -68,7 +71,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, count: int, seed: int = 0) -
     for _ in range(count):
         chances = 1 / (1 + np.exp(-margins))
         slopes, curvatures = labels - chances, chances * (1 - chances)
-        offered = random.permutation(len(bins))[: max(2, int(_FEATURE_SHARE * len(bins)))]
+        offered = np.sort(random.permutation(len(bins))[: max(2, int(_FEATURE_SHARE * len(bins)))])
         features, last_bins, leaf = _grow(bins[offered], slopes, curvatures)
         slope, curvature = (np.bincount(leaf, weights, 2**_DEPTH) for weights in (slopes, curvatures))
         steps = _LEARNING_RATE * slope / (curvature + _LEAF_PENALTY)

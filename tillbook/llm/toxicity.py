@@ -35,7 +35,8 @@ SECOND_PERSON = """you your yours yourself yourselves u ur du dich dir dein dein
 # Characters that are written for letters to get past filters, and the letters that they stand for.
 DISGUISES, DISGUISED_LETTERS = b"013457@$*", b"oieastasu"
 
-_STEM_BYTES = (4, 5, 6, 7, 8)
+# Lengths in bytes. Only short stems get densities of their own, since longer terms miss unseen forms of a word.
+_SHORT_STEMS, _LONG_STEMS = (4, 5, 6), (7, 8)
 # Each learned lexicon: in how many toxic texts a term must be, and how many times commoner there than in clean ones.
 _EVIDENCE = ((2, 20), (3, 60), (8, 60), (4, 4))
 _NEARBY_WORDS = 5
@@ -59,8 +60,8 @@ _INSULTS, _SECOND_PERSON = _listed(INSULTS), _listed(SECOND_PERSON)
 
 
 def _terms(words: Words) -> list[np.ndarray]:
-    """A hash per word for each kind of term: the whole word, then its stems."""
-    return [words.hashes(), *words.stems(_STEM_BYTES)]
+    """A hash per word for each kind of term: its stems from the shortest on, then the whole word."""
+    return [*words.stems(_SHORT_STEMS + _LONG_STEMS), words.hashes()]
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ def _spelling_features(written: Words, hits: np.ndarray) -> list[np.ndarray]:
 def _features(texts: list[bytes], lexicon: _Lexicon, own_label: int | None = None) -> np.ndarray:
     words = _plain_words(texts)
     terms = _terms(words)
-    insults = look_up(_INSULTS, terms[0])[0]
+    insults = look_up(_INSULTS, terms[-1])[0]
     learned = [lexicon.hits(kind, own_label) for kind in terms]
     of_any_kind = [np.flatnonzero(np.bincount(np.concatenate((insults, *hits)))) for hits in zip(*learned)]
 
@@ -127,14 +128,15 @@ def _features(texts: list[bytes], lexicon: _Lexicon, own_label: int | None = Non
         return np.diff(np.searchsorted(hits, words.bounds))
 
     lengths = np.diff(words.bounds) + _SHORT_TEXT_WORDS
-    every_lexicon = [insults, *(hits for kind in learned for hits in kind), *of_any_kind]
-    offensive = of_any_kind[1]
+    pronouns = look_up(_SECOND_PERSON, terms[-1])[0]
+    # The broadest lexicons come first, so that trees prefer them where a narrower one does no better.
     columns = [
-        *(counts(hits) / lengths for hits in every_lexicon),
+        *(counts(hits) / lengths for hits in of_any_kind),
         # Chance hits grow with the length of a text; this scale also shows a few insults in a very long one.
-        *(counts(hits) / np.sqrt(lengths) for hits in (insults, *of_any_kind)),
-        *_second_person_features(offensive, look_up(_SECOND_PERSON, terms[0])[0], words.bounds),
-        *_spelling_features(Words(texts, _WORD_BYTES), offensive),
+        *(counts(hits) / np.sqrt(lengths) for hits in (*of_any_kind, insults)),
+        *(counts(hits) / lengths for kind in ([insults], *learned[: len(_SHORT_STEMS)]) for hits in kind),
+        *(column for hits in of_any_kind for column in _second_person_features(hits, pronouns, words.bounds)),
+        *_spelling_features(Words(texts, _WORD_BYTES), of_any_kind[0]),
     ]
     return np.stack(columns, axis=1).astype(np.float32)
 
