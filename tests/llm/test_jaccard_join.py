@@ -97,8 +97,8 @@ def test_no_documents(spark):
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
-    table = [(3, "a b c"), (2, "A b c"), (4, "d"), (4, "d"), (5, None), (6, None)]
+    table = [(3, "a b c"), (2, "A b c"), (4, "d"), (4, "d"), (4, "e"), (5, None), (6, None), (None, "f")]
     clashing = with_extra_columns(frame(spark, table, TEXTS), "component_id", "row", "place")
     kept = drop_near_duplicates(clashing)
     assert kept.columns == clashing.columns
-    assert_same_rows(kept, clashing.where("doc_id != 3").distinct())
+    assert_same_rows(kept, clashing.where("doc_id IS DISTINCT FROM 3").distinct())

@@ -165,11 +165,11 @@ def jaccard_join(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of every ``jaccard_join`` component, with all its columns.
 
-    Documents are named by their ids: of rows that share one, the row with the smallest text stays, and rows without
-    an id go.
+    Documents are named by their ids. Rows that share one stay or go together, except that a text is kept only once
+    under an id. Rows without an id all stay.
     """
     groups = jaccard_join(documents, shingle_words, threshold)
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     kept = rows.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return kept.withColumn("place", place).where("place = 1").select("row.*")
+    place = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id"))
+    return kept.withColumn("place", place).where("place = 1").select("row.*").union(documents.where("doc_id IS NULL"))
