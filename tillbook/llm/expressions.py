@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OTHER_WHITE_SPACE = "\t\n\v\f\r"
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
@@ -19,11 +17,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column | str) -> Column:
     """The array of what ASCII white space separates; empty for a null text."""
-    spaced = F.coalesce(text, F.lit(""))
-    for character in _OTHER_WHITE_SPACE:
-        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
-    # Splitting at one fixed character needs no regular expression, and is several times faster.
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0)
 
 
 def sha256_of(parts: Column, separator: str) -> Column:

@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import let, words
-from tillbook.llm.words import WORD_PATTERN
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REPEAT_WINDOW = 5
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in windows that occur twice or more. Sorting brings equal ones together, in n log n."""
+    """How many words lie in windows whose 64-bit hash occurs twice or more. Sorting finds those in n log n."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -58,7 +57,7 @@ class Text:
 
     def lines(self) -> Column:
         """The lines that have a word."""
-        return F.filter(F.split(self.content, "\n"), lambda line: line.rlike(WORD_PATTERN))
+        return F.filter(F.split(self.content, "\n"), lambda line: line.rlike(r"\S"))
 
     def _n_words(self) -> Column:
         return F.size(self.words)
@@ -73,11 +72,9 @@ class Text:
         return let(self.lines(), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
     def _n_repeat_words(self) -> Column:
-        def window(first: Column, at: Column) -> Column:
-            return F.concat_ws(" ", first, *(F.get(self.words, at + step) for step in range(1, _REPEAT_WINDOW)))
-
-        firsts = F.slice(self.words, 1, F.greatest(F.size(self.words) - _REPEAT_WINDOW + 1, F.lit(0)))
-        return let(F.transform(firsts, window), _words_in_repeats)
+        windows = F.greatest(F.size(self.words) - _REPEAT_WINDOW + 1, F.lit(0))
+        shifted = (F.slice(self.words, step + 1, windows) for step in range(_REPEAT_WINDOW))
+        return let(F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window)), _words_in_repeats)
 
 
 @dataclass(frozen=True)
@@ -96,6 +93,10 @@ def _most_lines_match(pattern: str, share: float) -> Callable[[Text], Column]:
     return lambda text: let(text.lines(), too_many)
 
 
+def _mostly_repeated_lines(text: Text) -> Column:
+    return let(text["n_dup_lines"], lambda repeats: (repeats > 0) & (2 * repeats > F.size(text.lines())))
+
+
 def too_short(measures: Text | DataFrame) -> Column:
     return measures["n_words"] < 10
 
@@ -107,7 +108,7 @@ def too_repetitive(measures: Text | DataFrame) -> Column:
 RULES = (
     Rule("too_short", too_short),
     Rule("repeated_phrases", too_repetitive),
-    Rule("repeated_lines", lambda text: 2 * text["n_dup_lines"] > F.size(text.lines())),
+    Rule("repeated_lines", _mostly_repeated_lines),
     Rule("symbols", lambda text: 4 * text["n_symbols"] > text["n_words"]),
     Rule("word_length", lambda text: ~F.try_divide(text["word_chars"], text["n_words"]).between(2, 20)),
     Rule("capitals", lambda text: 2 * text.count(r"\p{Lu}{2,}") > text["n_words"]),
@@ -115,7 +116,7 @@ RULES = (
     Rule("bullet_lines", _most_lines_match(r"^\s*+[-*•‣◦]", 0.9)),
     Rule("ellipsis_lines", _most_lines_match(r"(\.\.\.|…)\s*+$", 0.3)),
     Rule("placeholder_text", lambda text: text.content.contains("orem ipsum dolor")),
-    Rule("broken_encoding", lambda text: 20 * text.count("�") > text["n_words"]),
+    Rule("broken_encoding", lambda text: text.content.contains("�") & (20 * text.count("�") > text["n_words"])),
 )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import bounds_of, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SLICE_BYTES = 2**20
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
