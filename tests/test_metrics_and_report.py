@@ -107,5 +107,6 @@ def test_the_report_offers_all_choices_and_stores_each_section_as_a_table(spark,
 
     french.save(TableStore(spark, tmp_path))
     stored = TableStore(spark, tmp_path).current()
-    assert set(stored.entries) == {"kpi", "mrr", "retention", "top_products", "country"}
+    sections = {"kpi", "mrr", "retention", "top_products", "country"}
+    assert set(stored.entries) == sections | {"month_choices", "country_choices"}
     assert rows(report.format_kpis(stored.read("kpi"))) == [("£8", "0.0%", "£17.67", "£53", "£30")]
