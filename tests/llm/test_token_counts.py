@@ -58,7 +58,7 @@ def test_one_token_across_parts_goes_to_exactly_one(spark, tokenizer, rule, thre
 
 
 def test_odd_and_very_long_texts_are_counted_whole(spark, tokenizer, other_library):
-    texts = [*ODD_TEXTS, prose(random.Random(2), 16_000), " " * 1_200_000 + "x", "ab" * 600_000]
+    texts = [*ODD_TEXTS, prose(random.Random(2), 16_000), " " * 1_200_000 + "x", "ab" * 600_000, "a.b" * 100_000]
     table = [*enumerate(texts), (3, "one"), (None, "one")]
     counted = count_tokens(with_extra_columns(frame(spark, table, TEXTS), "n_tokens", "sections"), tokenizer)
     for (_, text), row in zip(table, counted.collect(), strict=True):

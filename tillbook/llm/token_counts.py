@@ -45,7 +45,7 @@ def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> tik
 
 def sentences(text: Column | str = "text") -> Column:
     """A text cut after every line break, and after the space that follows the end of a sentence."""
-    return F.split(text, r"(?<=[.!?] |\n)(?!\z)")
+    return F.regexp_extract_all(text, F.lit(r"(?!\z)(?:[^.!?\n]+|[.!?](?! ))*+(?:[.!?] |\n|\z)"), 0)
 
 
 def _byte_lengths(tokenizer: tiktoken.Encoding) -> np.ndarray:
@@ -117,7 +117,7 @@ def count_tokens(
     ``parts`` is an array of strings that make up the document when joined with nothing between them. Returns every
     row, repeated ones too, with ``n_tokens``, ``n_crossing`` (tokens in more than one part) and ``sections``: each
     part's characters from ``start`` up to ``end`` and its ``n_tokens``, which add up to the document's. These replace
-    columns of the same names. A null text has no tokens and no sections; an empty or null part has no tokens.
+    columns of the same names. A null or empty text has no tokens and no sections, and such a part no tokens.
     """
     counts = _counts(sentences() if parts is None else parts, tokenizer, rule)
     counted = documents.withColumn("sections", counts)
