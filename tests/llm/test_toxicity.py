@@ -75,7 +75,7 @@ def test_held_out_sample_documents_are_classified_and_calibrated_well(spark, dat
     result = queries.toxicity(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
     assert result.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in result.doc_id]
     unseen = result[result.held_out]
-    # About one in twenty of the texts that the sample marks as toxic holds no insult at all.
+    # Some of the texts that the sample marks as toxic hold no insult at all.
     assert unseen.predicted[unseen.toxic == 1].mean() > 0.9
     assert unseen.predicted[unseen.toxic == 0].mean() < 0.005
     assert ((unseen.score - unseen.toxic) ** 2).mean() < 0.01
