@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import pack, unpack
@@ -96,8 +97,10 @@ class Shards:
         self, function: Callable[[pa.Table, pa.Table], pa.Table], answers: DataFrame, schema: StructType | str
     ) -> DataFrame:
         """Call ``function`` with each shard's documents and the rows of ``answers`` that name it as their shard."""
+        # Spark sends some types, such as times and maps, in another Arrow form than the one that it takes back.
+        expected = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
         def in_order(documents: pa.Table, received: pa.Table) -> pa.Table:
-            return function(_ordered(documents), received)
+            return function(_ordered(documents), received).cast(expected)
 
         return self._documents.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(in_order, schema)
