@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import pytest
 
@@ -53,6 +54,35 @@ def test_every_paragraph_of_a_long_text_is_read(spark, classifier):
     assert [finding.paragraph for finding in found.findings] == [0, found.n_paragraphs - 1]
 
 
+def test_a_notice_is_found_wherever_its_lines_are_wrapped(spark, classifier):
+    wrapped = [
+        ("\r\n * ".join(textwrap.wrap(text, width, break_long_words=False)), [family])
+        for text, family in UNSEEN_NOTICES
+        for width in range(12, 80, 3)
+    ]
+    texts, families = zip(*wrapped)
+    assert [row.licences for row in classifier.scan(documents(spark, texts)).collect()] == list(families)
+
+
+def test_a_sentence_end_or_a_blank_line_parts_paragraphs_and_texts_never_join(spark, classifier):
+    texts = ["a\nb", "a.\nb", "# a\n#\n# b", "a. b\n", "Released under the MIT", "License"]
+    found = classifier.scan(documents(spark, texts).coalesce(1)).select("n_paragraphs", "licences")
+    assert rows(found) == [(count, []) for count in (1, 2, 2, 1, 1, 1)]
+
+
+def test_a_paragraph_may_name_several_licences_but_a_name_within_another_does_not_count(spark, classifier):
+    notices = {
+        "Dual licensed under the MIT License or the Apache License, Version 2.0, at your option.": ["Apache", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "Code is under the GNU General Public License and text under CC BY-SA 4.0.": ["CC-BY-SA", "GPL"],
+        "Licensed under a Creative Commons Attribution-\nNonCommercial licence (CC BY-NC 4.0).": ["CC-BY-NC"],
+        "Released under the GNU Lesser General Public License (GNU LGPL).": ["LGPL"],
+    }
+    found = classifier.scan(documents(spark, notices)).collect()
+    assert {row.text: row.licences for row in found} == notices
+    assert all(len(row.findings) == len(row.licences) for row in found)
+
+
 def test_a_prediction_without_a_matching_template_is_reported_but_not_confirmed(spark, classifier):
     found = classifier.scan(documents(spark, ["This software is released under the terms of the MIT"])).first()
     assert [(finding.family, finding.similarity < 0.8) for finding in found.findings] == [("MIT", True)]

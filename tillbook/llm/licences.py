@@ -4,10 +4,13 @@ The classifier is a multinomial logistic regression on the presence of words and
 licence families and *unknown*. It learns the families from composed notices, alone and set into paragraphs of the
 corpus, and the unknown class from a sample of those paragraphs and from sentences that only look like notices.
 Examples held back from training then calibrate its confidence and the weight of the unknown class.
+
+A paragraph may name several licences. So once a template has confirmed a prediction, its words are struck out and
+the rest of the paragraph is classified again.
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -16,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import lists, look_up, owners_of, structs
+from tillbook.llm.arrays import bounds_of, lists, look_up, owners_of, ranges, structs
 from tillbook.llm.licence_notices import FAMILIES, UNKNOWN, compose, templates
 from tillbook.llm.samples import bounded_sample
-from tillbook.llm.words import ALPHANUMERIC, Words, text_function, window_hashes
+from tillbook.llm.words import ALPHANUMERIC, Words, byte_class, text_function, window_hashes
 
 _CLASSES = (*FAMILIES, UNKNOWN)
 _EXAMPLES_PER_FAMILY = 200
 _LONGEST_BACKGROUND = 4000
 _STEPS, _STEP_SIZE, _PENALTY = 80, 0.3, 1e-5
+_LINE_BREAK, _SENTENCE_END = byte_class(b"\n".__eq__), byte_class(b".!?".__contains__)
 _FINDING = pa.struct({"paragraph": pa.int64(), "family": pa.string(), "probability": "f8", "similarity": "f8"})
 _FINDINGS = "array<struct<paragraph: bigint, family: string, probability: double, similarity: double>>"
 
@@ -33,16 +37,28 @@ def _words(texts: Sequence[bytes]) -> Words:
     return Words(texts, ALPHANUMERIC, lower=True)
 
 
-def _ngrams(words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and adjacent pairs within some rows of words, and the row of each."""
-    hashes, rows = words.hashes(), owners_of(bounds)
+def _paragraph_starts(words: Words) -> np.ndarray:
+    """The first word of every text, and of every line after the end of a sentence or after a line without words."""
+    lines = words.line_starts()
+
+    def since_last_word(kind: bytes) -> np.ndarray:
+        places = np.flatnonzero(words.flags(kind))
+        return np.searchsorted(places, words.starts[lines]) - np.searchsorted(places, words.ends[lines - 1])
+
+    parted = (since_last_word(_SENTENCE_END) > 0) | (since_last_word(_LINE_BREAK) > 1)
+    return lines[parted | np.isin(lines, words.bounds)]
+
+
+def _ngrams(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and adjacent pairs within some rows of word hashes, and the row of each."""
+    rows = owners_of(bounds)
     pairs = np.flatnonzero(rows[1:] == rows[:-1])
     return np.concatenate((hashes, window_hashes(hashes, pairs, 2))), np.concatenate((rows, rows[pairs]))
 
 
 def _vocabulary(texts: Sequence[str]) -> np.ndarray:
     words = _words([text.encode() for text in texts])
-    return np.sort(np.unique(_ngrams(words, words.bounds)[0]))
+    return np.sort(np.unique(_ngrams(words.hashes(), words.bounds)[0]))
 
 
 @dataclass(frozen=True)
@@ -53,8 +69,8 @@ class _Presence:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, bounds: np.ndarray, vocabulary: np.ndarray) -> "_Presence":
-        hashes, rows = _ngrams(words, bounds)
+    def of(cls, word_hashes: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray) -> "_Presence":
+        hashes, rows = _ngrams(word_hashes, bounds)
         known, columns = look_up(vocabulary, hashes)
         constants = np.arange(len(bounds) - 1) << 32 | len(vocabulary)
         cells = np.sort(np.concatenate((rows[known] << 32 | columns, constants)))
@@ -64,7 +80,7 @@ class _Presence:
     @classmethod
     def of_texts(cls, texts: Sequence[str], vocabulary: np.ndarray) -> "_Presence":
         words = _words([text.encode() for text in texts])
-        return cls.of(words, words.bounds, vocabulary)
+        return cls.of(words.hashes(), words.bounds, vocabulary)
 
     def row(self, number: int) -> np.ndarray:
         return self.columns[self.bounds[number] : self.bounds[number + 1] - 1]
@@ -117,10 +133,23 @@ class _Templates:
             rows = _Presence.of_texts(templates(family), vocabulary)
             self._sets[family] = [frozenset(rows.row(at).tolist()) for at in range(len(templates(family)))]
 
-    def similarity(self, ngrams: np.ndarray, *families: str) -> float:
-        """The greatest share of one wording's n-grams that a paragraph has."""
+    def closest(self, ngrams: np.ndarray, *families: str) -> tuple[float, frozenset[int]]:
+        """The greatest share of one wording's n-grams that a paragraph has, and the longest wording with that share."""
         present = set(ngrams.tolist())
-        return max(len(wording & present) / len(wording) for family in families for wording in self._sets[family])
+        wordings = (wording for family in families for wording in self._sets[family])
+        shares = ((len(wording & present) / len(wording), wording) for wording in wordings)
+        return max(shares, key=lambda match: (match[0], len(match[1])))
+
+
+def _strike_out(hashes: np.ndarray, wording: np.ndarray) -> bool:
+    """Blank the words that form a pair of a wording, or that are its only word, and say whether there were any."""
+    if len(wording) == 1:
+        places = np.flatnonzero(hashes == wording)
+    else:
+        pairs = np.flatnonzero(np.isin(window_hashes(hashes, np.arange(len(hashes) - 1), 2), wording))
+        places = np.concatenate((pairs, pairs + 1))
+    hashes[places] = 0
+    return len(places) > 0
 
 
 @dataclass(frozen=True)
@@ -129,34 +158,54 @@ class LicenceClassifier:
     weights: np.ndarray
     wordings: _Templates
 
-    def _findings(self, texts: list[bytes], least_probability: float) -> pa.Array:
+    def _predictions(
+        self, hashes: np.ndarray, bounds: np.ndarray, least_probability: float, least_similarity: float
+    ) -> Iterator[tuple[int, str, float, float]]:
+        """Paragraph, family, probability and similarity: first of whole paragraphs, then of what is left of them."""
+        unread, whole = np.arange(len(bounds) - 1), True
+        while len(unread):
+            lengths = np.diff(bounds)[unread]
+            paragraphs = _Presence.of(hashes[ranges(bounds[unread], lengths)], bounds_of(lengths), self.vocabulary)
+            chances = _softmax(paragraphs.times(self.weights))[:, :-1]
+            shortened = []
+            for row in np.flatnonzero(chances.sum(axis=1) >= least_probability):
+                number, family = unread[row], FAMILIES[chances[row].argmax()]
+                similarity, wording = self.wordings.closest(paragraphs.row(row), family)
+                confirmed, own_words = similarity >= least_similarity, hashes[bounds[number] : bounds[number + 1]]
+                if confirmed or whole:
+                    yield number, family, float(chances[row].max()), similarity
+                if confirmed and _strike_out(own_words, self.vocabulary[list(wording)]):
+                    shortened.append(row)
+            unread, whole = unread[shortened], False
+
+    def _findings(self, texts: list[bytes], least_probability: float, least_similarity: float) -> pa.Array:
         words = _words(texts)
-        starts = words.line_starts()
-        paragraphs = _Presence.of(words, np.append(starts, len(words)), self.vocabulary)
-        chances = _softmax(paragraphs.times(self.weights))[:, :-1]
-        notices = np.flatnonzero(chances.sum(axis=1) >= least_probability)
-        bounds = np.searchsorted(starts, words.bounds)
-        found = []
-        for notice, origin in zip(notices, bounds[np.searchsorted(bounds, notices, "right") - 1]):
-            family = FAMILIES[chances[notice].argmax()]
-            similarity = self.wordings.similarity(paragraphs.row(notice), family)
-            found.append((notice - origin, family, float(chances[notice].max()), similarity))
-        findings = lists(pa.array(found, _FINDING), np.searchsorted(notices, bounds))
-        return structs(n_paragraphs=np.diff(bounds), findings=findings)
+        starts = _paragraph_starts(words)
+        bounds, first_of_family = np.searchsorted(starts, words.bounds), {}
+        paragraphs = words.hashes(), np.append(starts, len(words))
+        for prediction in self._predictions(*paragraphs, least_probability, least_similarity):
+            first_of_family.setdefault(prediction[:2], prediction)
+        notices = sorted(first_of_family.values(), key=lambda prediction: prediction[0])
+        numbers = np.array([notice[0] for notice in notices], np.int64)
+        within_text = numbers - bounds[np.searchsorted(bounds, numbers, "right") - 1]
+        found = pa.array([(place, *notice[1:]) for place, notice in zip(within_text, notices)], _FINDING)
+        return structs(n_paragraphs=np.diff(bounds), findings=lists(found, np.searchsorted(numbers, bounds)))
 
     def scan(self, documents: DataFrame, least_probability: float = 0.5, least_similarity: float = 0.8) -> DataFrame:
-        """Classify every paragraph, which is a line with a word, inside the scan and without a shuffle.
+        """Classify every paragraph, inside the scan and without a shuffle.
 
+        A line break ends a paragraph unless it falls within a sentence, so a wrapped notice is read as one.
         Returns every row, repeated ones too, with these columns, which replace any of the same names:
 
         - ``n_paragraphs``, zero for a null or empty text.
         - ``findings``: each ``paragraph`` (from 0) that is a notice with at least ``least_probability``, its likeliest
-          ``family`` with its ``probability``, and its ``similarity`` to the closest wording of that family.
+          ``family`` with its ``probability``, and its ``similarity`` to the closest wording of that family. Further
+          families of the same paragraph follow, each once, if they reach ``least_similarity``.
         - ``licences``: the sorted families of the findings that reach ``least_similarity``.
         - ``licence``: the family of the first such finding, or ``unknown``.
         """
         find = text_function(
-            lambda texts: self._findings(texts, least_probability),
+            lambda texts: self._findings(texts, least_probability, least_similarity),
             f"struct<n_paragraphs: bigint, findings: {_FINDINGS}>",
         )
         found = F.col("findings")
@@ -191,7 +240,7 @@ def fit_licence_classifier(documents: DataFrame, max_paragraphs: int = 3000, see
 
     sampled = _background(documents, max_paragraphs)
     rows = _Presence.of_texts(sampled, vocabulary)
-    plain = ["", *(text for at, text in enumerate(sampled) if wordings.similarity(rows.row(at), *FAMILIES) < 0.8)]
+    plain = ["", *(text for at, text in enumerate(sampled) if wordings.closest(rows.row(at), *FAMILIES)[0] < 0.8)]
     examples = [(f"{text} {chance.choice(plain)}" if chance.random() < 0.4 else text, name) for text, name in notices]
     examples += [(text, UNKNOWN) for text in [*plain, *[""] * _EXAMPLES_PER_FAMILY]]
     chance.shuffle(examples)
