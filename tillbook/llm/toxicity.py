@@ -8,6 +8,8 @@ as whole words and as stems, so the model follows the languages and the slang of
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import distinct_per_row, lists, look_up, owners_of, row_sums
+from tillbook.llm.arrays import lists, look_up, owners_of, row_sums
 from tillbook.llm.boosting import CalibratedTrees
 from tillbook.llm.samples import bounded_sample, known_labels
-from tillbook.llm.words import Words, byte_class, text_function, utf8_slices, window_hashes
+from tillbook.llm.words import Words, byte_class, scramble, text_function, utf8_slices, window_hashes
 from tillbook.sources.scratch import Workspace
 
 _log = logging.getLogger(__name__)
@@ -37,8 +39,12 @@ DISGUISES, DISGUISED_LETTERS = b"013457@$*", b"oieastasu"
 
 # Lengths in bytes. Only short stems get densities of their own, since longer terms miss unseen forms of a word.
 _SHORT_STEMS, _LONG_STEMS = (4, 5, 6), (7, 8)
-# Each learned lexicon: in how many toxic texts a term must be, and how many times commoner there than in clean ones.
-_EVIDENCE = ((2, 20), (3, 60), (8, 60), (4, 4))
+# A text counts for a term in two ways: by having it anywhere, and by having it in a prominent share of its words.
+_ANYWHERE, _PROMINENT = _WAYS = range(2)
+_PROMINENT_SHARE = 0.01
+_EXPLAINING_INSULTS = 2
+# Each learned lexicon: the way to count, the toxic texts that a term needs, and how much rarer it is in clean ones.
+_EVIDENCE = ((_PROMINENT, 2, 20), (_PROMINENT, 3, 60), (_ANYWHERE, 3, 60), (_ANYWHERE, 8, 60), (_ANYWHERE, 4, 4))
 _NEARBY_WORDS = 5
 _SHORT_TEXT_WORDS = 20
 
@@ -64,25 +70,42 @@ def _terms(words: Words) -> list[np.ndarray]:
     return [*words.stems(_SHORT_STEMS + _LONG_STEMS), words.hashes()]
 
 
+def _votes(terms: np.ndarray, bounds: np.ndarray, insults: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ``_WAYS``, whether each word's text counts for its term; and one position per text and term.
+
+    The chance words of a long text are not prominent. Nor is any word of a toxic text that known insults explain.
+    """
+    owners = owners_of(bounds)
+    keys = terms + scramble(owners.view(np.uint64))
+    _, firsts, same, uses = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    explained = label * np.diff(np.searchsorted(insults, bounds)) >= _EXPLAINING_INSULTS
+    prominent = uses[same] >= np.where(explained, np.inf, _PROMINENT_SHARE * np.diff(bounds))[owners]
+    return np.stack((np.ones_like(prominent), prominent)), firsts
+
+
 @dataclass(frozen=True)
 class _Lexicon:
-    """Sorted ``terms``, with the numbers of clean and of toxic texts that have each, and of all such texts."""
+    """Sorted ``terms``, the texts that count for each by label, way and term, and the number of texts by label."""
 
     terms: np.ndarray
-    texts_with_term: np.ndarray
+    votes: np.ndarray
     texts: np.ndarray
 
-    def hits(self, terms: np.ndarray, own_label: int | None) -> list[np.ndarray]:
+    def hits(self, terms: np.ndarray, bounds: np.ndarray, insults: np.ndarray, label: int | None) -> list[np.ndarray]:
         """The positions of the terms that are in each lexicon.
 
-        A training text is judged without its own contribution. Otherwise all its rare words would give its label
-        away, and the trees would trust the lexicons far more than new texts justify.
+        A training text, which has a ``label``, is judged without its own votes. Otherwise all its rare words would
+        give that label away, and the trees would trust the lexicons far more than new texts justify.
         """
         positions, entries = look_up(self.terms, terms)
-        clean, toxic = (self.texts_with_term[entries] - [own_label == 0, own_label == 1]).T
-        all_clean, all_toxic = self.texts
-        telling = ((toxic >= least) & (toxic * all_clean >= lift * clean * all_toxic) for least, lift in _EVIDENCE)
-        return [positions[flags] for flags in telling]
+        votes = self.votes[:, :, entries]
+        if label is not None:
+            votes[label] -= _votes(terms, bounds, insults, label)[0][:, positions]
+        (clean, toxic), (all_clean, all_toxic) = votes, self.texts
+        return [
+            positions[(toxic[way] >= least) & (toxic[way] * all_clean >= lift * clean[way] * all_toxic)]
+            for way, least, lift in _EVIDENCE
+        ]
 
 
 def _second_person_features(hits: np.ndarray, pronouns: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
@@ -121,7 +144,7 @@ def _features(texts: list[bytes], lexicon: _Lexicon, own_label: int | None = Non
     words = _plain_words(texts)
     terms = _terms(words)
     insults = look_up(_INSULTS, terms[-1])[0]
-    learned = [lexicon.hits(kind, own_label) for kind in terms]
+    learned = [lexicon.hits(kind, words.bounds, insults, own_label) for kind in terms]
     of_any_kind = [np.flatnonzero(np.bincount(np.concatenate((insults, *hits)))) for hits in zip(*learned)]
 
     def counts(hits: np.ndarray) -> np.ndarray:
@@ -160,29 +183,42 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return families.agg(F.min("text").alias("text"))
 
 
-def _learn_lexicon(examples: DataFrame) -> _Lexicon:
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in (0, 1):
-                for texts in utf8_slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                    words = _plain_words(texts)
-                    held = np.concatenate([distinct_per_row(kind, words.bounds)[0] for kind in _terms(words)])
-                    terms, counts = np.unique(held.view(np.int64), return_counts=True)
-                    yield pa.record_batch({"term": terms, "clean": counts * (1 - label), "toxic": counts * label})
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, label in ((batch, label) for batch in batches for label in (0, 1)):
+        for texts in utf8_slices(batch["text"].filter(pc.equal(batch["label"], label))):
+            words = _plain_words(texts)
+            kinds = _terms(words)
+            insults = look_up(_INSULTS, kinds[-1])[0]
+            for kind in kinds:
+                votes, firsts = _votes(kind, words.bounds, insults, label)
+                terms, same = np.unique(kind[firsts].view(np.int64), return_inverse=True)
+                counts = (np.bincount(same[votes[way, firsts]], minlength=len(terms)) for way in _WAYS)
+                columns = [terms, np.full(len(terms), label), *counts]
+                yield pa.record_batch(columns, ["term", "label", "anywhere", "prominent"])
 
+
+def _learn_lexicon(examples: DataFrame) -> _Lexicon:
     per_label = dict(examples.groupBy("label").count().collect())
     all_clean, all_toxic = per_label.get(0, 0), per_label.get(1, 0)
     if not (all_clean and all_toxic):
         _log.warning("With %d clean and %d toxic examples, every text gets the same score", all_clean, all_toxic)
-    counted = examples.select("text", "label").mapInArrow(count_terms, "term long, clean long, toxic long")
-    totals = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    least, lift = map(min, zip(*_EVIDENCE))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    found = totals.where((toxic >= least) & (toxic * all_clean >= (clean - 1) * lift * all_toxic)).toArrow()
+    schema = "term long, label long, anywhere long, prominent long"
+    counted = examples.select("text", "label").mapInArrow(_count_votes, schema)
+    clean, toxic = (
+        [F.sum(F.when(F.col("label") == label, F.col(way)).otherwise(0)) for way in ("anywhere", "prominent")]
+        for label in (0, 1)
+    )
+    # One clean vote is spared, since that text is judged without its own.
+    telling = (
+        (toxic[way] >= least) & (toxic[way] * all_clean >= lift * (clean[way] - 1) * all_toxic)
+        for way, least, lift in _EVIDENCE
+    )
+    totals = counted.groupBy("term").agg(F.array(*clean, *toxic).alias("votes"), reduce(or_, telling).alias("telling"))
+    found = totals.where("telling").toArrow()
     terms = found["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
-    texts_with_term = np.stack((found["clean"].to_numpy(), found["toxic"].to_numpy()), axis=1)
-    return _Lexicon(terms[order], texts_with_term[order], np.array([all_clean, all_toxic]))
+    votes = pc.list_flatten(found["votes"]).to_numpy().reshape(-1, 2, len(_WAYS))[order]
+    return _Lexicon(terms[order], np.moveaxis(votes, 0, -1), np.array([all_clean, all_toxic]))
 
 
 def _training_rows(examples: DataFrame, lexicon: _Lexicon, limit: int) -> tuple[np.ndarray, np.ndarray]:
