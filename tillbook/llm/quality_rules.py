@@ -200,3 +200,9 @@ def apply_quality_rules(
     # Unpacked by a generator, the cascade runs once however many of its columns are selected or filtered on.
     judged = documents.drop(*shown, "rejected_by", "kept").select("*", F.inline_outer(_over_text(judge, with_measures)))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
+
+
+def drop_rejected(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> DataFrame:
+    """The rows that ``apply_quality_rules`` keeps, with their columns unchanged."""
+    judged = apply_quality_rules(documents.select("text", F.struct("*").alias("row")), rules, sample_rows)
+    return judged.where("kept").select("row.*")
