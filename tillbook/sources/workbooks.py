@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillbook.schema import SOURCE_COLUMNS
 from tillbook.sources import xlsx
@@ -72,13 +73,17 @@ def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
-    """Unpack files into ``file_id``, ``sheet_row``, the file's stripped ``headers``, ``cells`` and ``error``.
+    """Unpack files into rows of ``file_id`` and ``sheet_row``, with each file's headers matched once.
 
-    Every file gives exactly one row numbered 1, even if it is empty or cannot be opened; ``error`` says why not.
+    Every file gives exactly one row numbered 1, with its stripped ``headers`` or the ``error`` that kept it from being
+    opened. Its later rows have the leftmost cell under each expected header, in a column of that name, and their
+    ``extra_cells`` under the file's ``extra_headers``. ``complete`` marks the rows of files that lack no header.
     """
     text_list = pa.list_(pa.string())
-    column_types = (pa.int32(), text_list, text_list, pa.string())
-    names = ("file_id", "sheet_row", "headers", "cells", "error")
+    column_types = (pa.int32(), text_list, pa.string(), pa.bool_(), text_list, text_list)
+    column_types += (pa.string(),) * len(SOURCE_COLUMNS)
+    names = ("file_id", "sheet_row", "headers", "error", "complete", "extra_headers", "extra_cells", *SOURCE_COLUMNS)
+    no_cells = (None,) * (len(names) - names.index("extra_headers"))
 
     def rows_of(file_id, content):
         try:
@@ -86,9 +91,16 @@ def sheet_rows(files: DataFrame) -> DataFrame:
         except MemoryError:
             raise
         except Exception as damage:
-            return [(file_id, _HEADER_ROW, None, None, f"{type(damage).__name__}: {damage}")]
-        headers = [cell and cell.strip() for cell in rows.setdefault(_HEADER_ROW, [])]
-        return [(file_id, number, headers, cells, None) for number, cells in rows.items()]
+            yield file_id, _HEADER_ROW, None, f"{type(damage).__name__}: {damage}", False, *no_cells
+            return
+        headers = [cell and cell.strip() for cell in rows.pop(_HEADER_ROW, [])]
+        expected = [headers.index(name) if name in headers else xlsx.MAX_SHEET_COLUMNS for name in SOURCE_COLUMNS]
+        extra = [place for place, header in enumerate(headers) if header not in (None, *SOURCE_COLUMNS)]
+        complete, extra_headers = max(expected) < len(headers), [headers[place] for place in extra]
+        yield file_id, _HEADER_ROW, headers, None, complete, *no_cells
+        for number, cells in rows.items():
+            found = [cells[place] if place < len(cells) else None for place in extra + expected]
+            yield file_id, number, None, None, complete, extra_headers, found[: len(extra)], *found[len(extra) :]
 
     def as_batch(rows, id_type):
         return pa.record_batch([pa.array(*column) for column in zip(zip(*rows), (id_type, *column_types))], names)
@@ -106,8 +118,8 @@ def sheet_rows(files: DataFrame) -> DataFrame:
             if pending:
                 yield as_batch(pending, ids.type)
 
-    id_type = files.schema["file_id"].dataType.simpleString()
-    schema = f"file_id {id_type}, sheet_row int, headers array<string>, cells array<string>, error string"
+    types = files.schema["file_id"].dataType, *map(from_arrow_type, column_types)
+    schema = StructType([StructField(*column) for column in zip(names, types)])
     return files.select("file_id", "file_bytes").mapInArrow(unpack, schema)
 
 
@@ -139,7 +151,9 @@ def _expected_headers() -> Column:
 
 def _cell(header: str) -> Column:
     """A row's value under the leftmost column called ``header``; null if the file has none."""
-    return F.get("cells", (F.array_position("headers", header) - 1).cast("int"))
+    if header in SOURCE_COLUMNS:
+        return F.col(header)
+    return F.get("extra_cells", (F.array_position("extra_headers", header) - 1).cast("int"))
 
 
 def check_headers(rows: DataFrame) -> DataFrame:
@@ -173,7 +187,7 @@ def raw_lines(
     If the files have more than ``max_columns`` different headers, the commonest get columns. The cells under the
     others are kept as JSON in ``_other_cells``, and their files are logged.
     """
-    complete = rows.where(F.array_size(F.array_except(_expected_headers(), "headers")) == 0)
+    complete = rows.where("complete")
     commonest = _commonest_headers(complete, max_columns + 1)
     found = set(commonest[:max_columns])
     names = _column_names([*SOURCE_COLUMNS, *sorted(found)], stored_columns or {})
@@ -205,8 +219,9 @@ def _commonest_headers(rows: DataFrame, count: int) -> list[str]:
 
 
 def _other_cells(rows: DataFrame, with_columns: list[str]) -> Column:
-    others = F.filter(F.arrays_zip("headers", "cells"), lambda cell: ~cell["headers"].isin(with_columns))
-    files = rows.where((F.col("sheet_row") == _HEADER_ROW) & (F.size(others) > 0)).select("file_id")
+    extras = F.arrays_zip(F.col("extra_headers").alias("headers"), F.col("extra_cells").alias("cells"))
+    others = F.filter(extras, lambda cell: ~cell["headers"].isin(with_columns))
+    files = rows.where(F.exists("headers", lambda header: ~header.isin(with_columns))).select("file_id")
     for file in files.toLocalIterator():
         _log.warning("Workbook %s has rare headers, whose cells are kept in %s", file.file_id, OTHER_CELLS)
     return F.when(F.size(others) > 0, F.to_json(others)).alias(OTHER_CELLS)
