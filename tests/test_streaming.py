@@ -91,6 +91,24 @@ def test_arriving_workbooks_continue_a_built_warehouse(spark, warehouse, tmp_pat
     assert_same_rows(warehouse.fact(), clean_transactions(frame(spark, lines, EXPORT_SCHEMA)))
 
 
+def test_a_file_that_was_logged_in_mid_upload_is_loaded_once_it_is_whole(spark, warehouse, tmp_path):
+    inbox, whole = tmp_path / "inbox", workbook([SOURCE_COLUMNS, *samples.SMALL_EXPORT[:4]])
+    inbox.mkdir()
+    # Files that are deliberately cut short for the test.
+    for name, length in {"empty": 0, "half": 300, "stalled": 300, "whole": len(whole)}.items():
+        (inbox / f"{name}.xlsx").write_bytes(whole[:length])
+    build.build_warehouse(inbox, warehouse)
+
+    for name in ("empty", "half"):
+        (inbox / f"{name}.xlsx").write_bytes(whole)
+    for _ in range(2):
+        follow_workbooks(str(inbox), warehouse).awaitTermination()
+
+    log = warehouse.current().read(LOAD_LOG_TABLE).orderBy("file_id").select("status", "raw_rows")
+    assert rows(log) == [("loaded", 4), ("loaded", 4), ("unreadable", 0), ("loaded", 4)]
+    assert warehouse.fact().count() == 12
+
+
 def test_a_stream_of_delivered_files_loads_equal_content_each_time_and_logs_the_rest(spark, tmp_path):
     log = queries.stream_workbook_ingest(spark, samples.odd_dataset(tmp_path))
     assert_same_rows(log, [*((file_id, "loaded", 22, 10, 158.0) for file_id in range(3)), (3, "unreadable", 0, 0, 0.0)])

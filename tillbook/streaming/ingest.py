@@ -57,27 +57,38 @@ def follow_feed(
     return _start(feed, warehouse, "-".join(sorted(set(names))), load, every)
 
 
+def _make_room_in_log(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Take the files that open at last out of the load log, and return the sheet rows of the files that it lacks."""
+    log, opened = tables.read(LOAD_LOG_TABLE), rows.where("error IS NULL")
+    files = workbooks.check_headers(opened).select("file_id")
+    if not log.join(files, "file_id", "left_semi").isEmpty():
+        tables.replace(LOAD_LOG_TABLE, log.join(files, "file_id", "left_anti"))
+    return opened.unionByName(without_known(rows.where("error IS NOT NULL"), log, ["file_id"]))
+
+
 def follow_workbooks(source: DataFrame | str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load workbooks into the raw and fact tables as they arrive, skipping any that the load log has.
+    """Load workbooks into the raw and fact tables as they arrive, skipping any that have been opened before.
 
     ``source`` is a folder or a stream of files, and ``every`` is as in ``follow_feed``. A folder is also searched for
-    ``overlooked_files``, at the start and with each batch, so that these get their rows in the load log too.
+    ``overlooked_files``, at the start and with each batch, so that these get their rows in the load log too. A file
+    that is logged as unreadable may have been caught in mid-upload, so it is tried when the stream gets to it.
     """
     spark, folder = warehouse.spark, None if isinstance(source, DataFrame) else source
     files = source if folder is None else workbooks.arriving_workbook_files(spark, folder)
 
-    def unlogged(tables, rows):
-        return without_known(rows, tables.read(LOAD_LOG_TABLE), ["file_id"]) if LOAD_LOG_TABLE in tables else rows
-
     def load(tables, batch):
-        rows = workbooks.sheet_rows(unlogged(tables, use_all_cores(batch)))
+        batch = use_all_cores(batch)
+        if LOAD_LOG_TABLE in tables:
+            log = tables.read(LOAD_LOG_TABLE)
+            batch = without_known(batch, log.where(log.status != workbooks.UNREADABLE), ["file_id"])
+        rows = workbooks.sheet_rows(batch)
         if folder is not None:
-            overlooked = unlogged(tables, workbooks.overlooked_files(spark, folder))
-            rows = rows.unionByName(overlooked, allowMissingColumns=True)
+            rows = rows.unionByName(workbooks.overlooked_files(spark, folder), allowMissingColumns=True)
         with cached(rows):
-            if LOAD_LOG_TABLE not in tables or not rows.isEmpty():
-                workbooks.warn_about_problems(rows)
-                add_workbooks(tables, rows)
+            news = _make_room_in_log(tables, rows) if LOAD_LOG_TABLE in tables else rows
+            if LOAD_LOG_TABLE not in tables or not news.isEmpty():
+                workbooks.warn_about_problems(news)
+                add_workbooks(tables, news)
 
     if folder is not None:
         warehouse.run(lambda tables: load(tables, spark.createDataFrame([], files.schema).limit(0)))
