@@ -2,9 +2,13 @@
 
 import calendar
 import io
+import json
 import math
+import tempfile
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -110,6 +114,37 @@ def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@dataclass
+class Effort:
+    """What the Spark jobs of a block took: the rows that they shuffled, and the most memory of one task."""
+
+    shuffled_rows: int = 0
+    task_bytes: int = 0
+
+
+@contextmanager
+def effort(spark: SparkSession) -> Iterator[Effort]:
+    """Measure the jobs that run inside the block from their event log. The figures are filled in when it ends."""
+    context, jvm, measured = spark.sparkContext._jsc.sc(), spark._jvm, Effort()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        address = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), address, plain)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield measured
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in Path(folder, "events").read_text().splitlines():
+            if metrics := json.loads(event).get("Task Metrics"):
+                measured.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                measured.task_bytes = max(measured.task_bytes, metrics["Peak Execution Memory"])
+
+
 class CellXml(str):
     """The rest of a cell's XML after its address, for cells that the builder has no Python value for."""
 

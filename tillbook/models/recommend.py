@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.holdout import hold_out
+from tillbook.models.rule_scores import ScoringLimits, best_suggestions
 from tillbook.operators.baskets import products_bought_together
 from tillbook.operators.joins import splittable_join
 from tillbook.operators.products import with_known_code
 from tillbook.operators.ranking import top_rows, with_position
-from tillbook.sources.dataset import use_all_cores
-from tillbook.sources.scratch import stage
+from tillbook.sources.scratch import Workspace, stage
 
 # Strengths are whole numbers, so that their sums and ties do not depend on the order of the rows.
 _STRENGTH_UNITS = 1_000_000
@@ -32,7 +32,7 @@ def _rules(lines: DataFrame, min_orders: int, damping: float) -> DataFrame:
         for given, other in ("ab", "ba")
     ]
     beyond_chance = F.greatest(1 - 1 / F.col("lift"), F.lit(0.0))
-    strength = F.ceil(F.col("confidence") * beyond_chance**damping * _STRENGTH_UNITS).alias("strength")
+    strength = F.ceil(F.col("confidence") * beyond_chance**damping * _STRENGTH_UNITS).cast("int").alias("strength")
     rules = pairs.select("lift", F.inline(F.array(*both_ways))).select("stock_code", "suggestion", strength)
     return rules.where(F.col("strength") > 0)
 
@@ -56,7 +56,18 @@ def _best_sellers_for(owned: DataFrame, count: int) -> DataFrame:
     return blocks.repartition("customer_id", "first").select("customer_id", F.explode(ranks).alias("rank"))
 
 
-def recommend_products(lines: DataFrame, count: int = 10, min_orders: int = 10, damping: float = 4.0) -> DataFrame:
+def _by_rank(frame: DataFrame, ranks: DataFrame, code: str, name: str) -> DataFrame:
+    """Replace the stock codes in the column ``code`` with their popularity ranks, in a column of the given ``name``."""
+    return splittable_join(frame, ranks.toDF(code, "_rank"), [code]).drop(code).withColumnRenamed("_rank", name)
+
+
+def recommend_products(
+    lines: DataFrame,
+    count: int = 10,
+    min_orders: int = 10,
+    damping: float = 4.0,
+    limits: ScoringLimits = ScoringLimits(),
+) -> DataFrame:
     """For each customer, the ``count`` best stock codes that they have not bought, by ``position``.
 
     Every purchase adds the strength of its product's rules to their suggestions. Best sellers break ties and
@@ -69,14 +80,13 @@ def recommend_products(lines: DataFrame, count: int = 10, min_orders: int = 10,
     owned = stage(with_known_code(lines).groupBy("customer_id", "stock_code").agg(F.count("*").alias("purchases")))
     buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     ranks = with_position(buyers, [F.desc("buyers"), F.asc("stock_code")])
-    ranks = ranks.select("stock_code", F.col("position").alias("rank"))
-
-    rules = _rules(lines, min_orders, damping)
-    rules = stage(rules.join(ranks.withColumnRenamed("stock_code", "suggestion"), "suggestion"))
-    fired = splittable_join(use_all_cores(owned), rules, ["stock_code"])
-    score = (F.col("purchases") * F.col("strength")).alias("score")
-    evidence = fired.select("customer_id", F.col("suggestion").alias("stock_code"), score, "rank")
-    personal = stage(_best_new(evidence, owned, count))
+    ranks = stage(ranks.select("stock_code", F.col("position").cast("int").alias("rank")))
+
+    with Workspace(lines.sparkSession) as work:
+        rules = _by_rank(_rules(lines, min_orders, damping), ranks, "stock_code", "rank")
+        rules = work.stage(_by_rank(rules, ranks, "suggestion", "suggestion"))
+        best = best_suggestions(work.stage(_by_rank(owned, ranks, "stock_code", "rank")), rules, count, work, limits)
+        personal = stage(splittable_join(best, ranks, ["rank"]))
 
     served = personal.where(F.col("position") == count).select("customer_id")
     owned_by_rest = splittable_join(owned, served, ["customer_id"], "left_anti")
