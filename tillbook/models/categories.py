@@ -17,6 +17,7 @@ from tillbook.functions.money import money_sum
 from tillbook.operators.joins import splittable_join
 from tillbook.operators.products import catalogue, with_known_code
 from tillbook.operators.ranking import top_rows
+from tillbook.operators.spreading import spread
 from tillbook.schema import ORDER_KEY
 from tillbook.sources.scratch import Workspace, checkpoint, stage
 
@@ -28,6 +29,8 @@ _DIMENSIONS = 2**15
 _WORDS_IN_NAME = 3
 # Clusters whose centres have at least this cosine similarity are one category.
 _SAME_CATEGORY = 0.6
+# An order up to this size is worked on by one task, and a larger one by many. This does not change the result.
+_ORDINARY_ORDER = 2_000
 
 
 def _order_entries(lines: DataFrame) -> DataFrame:
@@ -46,9 +49,18 @@ def _product_words(products: DataFrame) -> DataFrame:
 def _word_lifts(words: DataFrame, entries: DataFrame) -> DataFrame:
     """How often a product with a word is accompanied by another with it, against how often chance would do that.
 
-    This follows from how often the word occurs within each whole order, so no pairs of products are formed.
+    This follows from how often the word occurs within each whole order, so no pairs of products are formed. An ordinary
+    order is brought to one task before its words are listed, so no row per order and word is shuffled either.
     """
-    in_orders = splittable_join(entries, words, ["stock_code"]).groupBy(*ORDER_KEY, "size", "word").count()
+    wordings = words.groupBy("stock_code").agg(F.array_join(F.collect_list("word"), " ").alias("words"))
+    worded, ordinary = splittable_join(entries, wordings, ["stock_code"]), F.col("size") <= _ORDINARY_ORDER
+    uses = entries.groupBy("stock_code").count().join(words, "stock_code").agg(F.zeroifnull(F.sum("count"))).first()[0]
+
+    def word_counts(orders: DataFrame) -> DataFrame:
+        return orders.withColumn("word", F.explode(F.split("words", " "))).groupBy(*ORDER_KEY, "size", "word").count()
+
+    in_orders = word_counts(spread(worded.where(ordinary), uses, *ORDER_KEY))
+    in_orders = in_orders.unionByName(word_counts(worded.where(~ordinary)))
     accompanied = F.sum(F.col("count") * (F.col("count") - 1) / (F.col("size") - 1)).alias("accompanied")
     evidence = in_orders.groupBy("word").agg(F.sum("count").alias("orders"), accompanied).where("accompanied > 0")
     by_chance = F.col("orders") ** 2 / entries.groupBy().count().scalar()
