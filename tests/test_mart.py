@@ -1,5 +1,8 @@
+import pytest
+
 from tests import samples
-from tests.support import assert_same_rows, fact, frame, rows
+from tests.support import assert_same_rows, effort, fact, frame, rows, sale
+from tillbook.operators import lookups
 from tillbook.operators.cleaning import clean_messages
 from tillbook.plans import mart
 from tillbook.schema import FACT_COLUMNS, FEED_SCHEMA
@@ -32,3 +35,16 @@ def test_keys_are_unique_and_stay_the_same_through_stopped_and_repeated_loads(sp
         keys, values = map(set, zip(*pairs))
         assert None not in keys and len(keys) == len(values) == len(pairs) == store.current().read(table).count()
     assert not {"stock_code", "customer_id", "country"} & set(store.current().schema(mart.SALES_TABLE).names)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 200])
+def test_lines_of_common_members_get_keys_without_a_shuffle(spark, tmp_path, settings, monkeypatch, broadcast_bytes):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    rare = [sale(customer=number, code=str(number), description=None, country=None) for number in range(2, 50)]
+    sales, store = [*[sale(description=None), sale()] * 5000, *rare], TableStore(spark, tmp_path)
+    with effort(spark) as spent:
+        mart.load_history(fact(spark, sales), store)
+        stored = rows(mart.sales_with_dimensions(store).select(*FACT_COLUMNS))
+    assert_same_rows(stored, sales)
+    assert 0 < spent.shuffled_rows < 1.5 * len(sales)

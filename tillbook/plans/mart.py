@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.months import month_end
 from tillbook.operators.cleaning import clean_messages
 from tillbook.operators.joins import splittable_join
+from tillbook.operators.lookups import look_up
 from tillbook.operators.ranking import with_position
 from tillbook.plans.incremental import add_each_message_once
 from tillbook.plans.warehouse import BY_MONTH
@@ -42,11 +43,10 @@ class Dimension:
         tables.append(self.table, numbered.select((F.col("position") + taken).alias(self.key), *self.columns))
 
 
-DIMENSIONS = (
-    Dimension("dim_product", "product_key", PRODUCT_KEY),
-    Dimension("dim_customer", "customer_key", ("customer_id",)),
-    Dimension("dim_country", "country_key", ("country",)),
-)
+_PRODUCTS = Dimension("dim_product", "product_key", PRODUCT_KEY)
+_CUSTOMERS = Dimension("dim_customer", "customer_key", ("customer_id",))
+_COUNTRIES = Dimension("dim_country", "country_key", ("country",))
+DIMENSIONS = (_PRODUCTS, _CUSTOMERS, _COUNTRIES)
 KEYS = (*(dimension.key for dimension in DIMENSIONS), "date_key")
 
 
@@ -68,12 +68,12 @@ def _add_dates(tables: Tables, lines: DataFrame) -> None:
 
 
 def _add_sales(tables: Tables, lines: DataFrame, months: Sequence[date] = ()) -> None:
-    """Spark broadcasts a stored dimension while its size allows that, and splits a hot member's join otherwise."""
+    """Lines get their keys where they are read, except those of the rarer members of a very large dimension."""
     _add_dates(tables, lines)
     sales = lines.select(*FACT_COLUMNS, _date_key("invoice_timestamp"))
     for dimension in DIMENSIONS:
         dimension.add_members(tables, lines)
-        sales = splittable_join(sales, tables.read(dimension.table), dimension.columns).drop(*dimension.columns)
+        sales = look_up(sales, tables.read(dimension.table), dimension.columns, lines).drop(*dimension.columns)
     tables.append(SALES_TABLE, sales, BY_MONTH)
 
 
@@ -94,7 +94,8 @@ def load_feed(feed: DataFrame, mart: TableStore) -> list[date]:
 def sales_with_dimensions(mart: TableStore) -> DataFrame:
     """The stored sales as the fact lines that they came from, each with its four keys."""
     tables = mart.current()
-    sales = tables.read(SALES_TABLE)
-    for dimension in DIMENSIONS:
-        sales = splittable_join(sales, tables.read(dimension.table), [dimension.key])
+    sales = stored = tables.read(SALES_TABLE)
+    # Text is added last, so that any rows that have to be shuffled are still narrow.
+    for dimension in (_CUSTOMERS, _PRODUCTS, _COUNTRIES):
+        sales = look_up(sales, tables.read(dimension.table), [dimension.key], stored)
     return sales.select(*FACT_COLUMNS, *KEYS)
