@@ -116,10 +116,10 @@ def files_in(folder: Path) -> dict[Path, int]:
 
 @dataclass
 class Effort:
-    """What the Spark jobs of a block took: the rows that they shuffled, and the most memory of one task."""
+    """What the Spark jobs of a block took: the rows that they shuffled, and the most that one task received."""
 
     shuffled_rows: int = 0
-    task_bytes: int = 0
+    task_rows: int = 0
 
 
 @contextmanager
@@ -139,10 +139,10 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
             log.stop()
-        for event in Path(folder, "events").read_text().splitlines():
+        for event in Path(folder, "events").read_bytes().splitlines():
             if metrics := json.loads(event).get("Task Metrics"):
                 measured.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-                measured.task_bytes = max(measured.task_bytes, metrics["Peak Execution Memory"])
+                measured.task_rows = max(measured.task_rows, metrics["Shuffle Read Metrics"]["Total Records Read"])
 
 
 class CellXml(str):

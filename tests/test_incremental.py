@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tests.samples import SMALL_EXPORT
-from tests.support import assert_same_rows, correction, fact, frame, message, month, rows, sale
+from tests.support import assert_same_rows, correction, effort, fact, frame, message, month, rows, sale
 from tillbook.operators.estimates import market_sketches
 from tillbook.operators.retention import retention_counts
 from tillbook.plans import build, incremental, summaries
@@ -144,3 +144,25 @@ def test_stored_retention_follows_a_change_into_the_next_month(spark, warehouse)
     assert_same_rows(summaries.RETENTION.up_to_date(warehouse, warehouse.current()), expected)
     assert summaries.RETENTION.refresh(warehouse) == [JAN, FEB]
     assert_same_rows(warehouse.current().read(summaries.RETENTION.name), expected)
+
+
+def test_a_correction_does_not_shuffle_the_lines_that_stay(spark, warehouse, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sales = [sale(f"2025-0{1 + number % 3}-15", invoice=str(number // 3)) for number in range(6000)]
+    build.write_fact_table(fact(spark, sales), warehouse)
+    with effort(spark) as spent:
+        assert merge(warehouse, correction("2025-05-01", invoice="0", price=7.0)) == [JAN, FEB, MAR]
+    assert_same_rows(warehouse.fact(), [*sales[3:], sale("2025-01-15", 7, invoice="0")])
+    assert 0 < spent.shuffled_rows < 100
+
+
+def test_a_large_source_is_stored_by_month_without_a_shuffle(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(build, "LARGE_SOURCE_BYTES", 1000)
+    sales = [sale(f"2025-0{1 + number % 3}-15", invoice=str(number)) for number in range(900)]
+    source, cores = str(tmp_path / "clean lines"), spark.sparkContext.defaultParallelism
+    fact(spark, sales).repartition(2 * cores).write.parquet(source)
+    with effort(spark) as spent:
+        build.write_fact_table(spark.read.parquet(source), warehouse)
+    assert spent.shuffled_rows == 0 and len(files_of(warehouse, FACT_TABLE, FEB)) <= cores
+    assert_same_rows(warehouse.fact(), sales)
+    assert_same_rows(warehouse.current().read(FACT_TABLE, [FEB]), sales[1::3])

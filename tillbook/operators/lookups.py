@@ -22,6 +22,11 @@ def _fits_broadcast(members: DataFrame) -> bool:
     return members.agg(F.zeroifnull(F.sum(_row_bytes(members)))).first()[0] <= BROADCAST_BYTES
 
 
+def broadcast_if_small(members: DataFrame) -> DataFrame:
+    """Stored ``members``, marked for broadcasting if their measured size allows that."""
+    return F.broadcast(members) if _fits_broadcast(members) else members
+
+
 def _most_used(members: DataFrame, uses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As many of ``members`` as fit a broadcast, starting with those that have the most ``uses``."""
     counted = splittable_join(members, uses.groupBy(*keys).agg(F.count("*").alias("_uses")), keys)

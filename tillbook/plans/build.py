@@ -23,8 +23,9 @@ from tillbook.plans.warehouse import (
 )
 from tillbook.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillbook.sources import workbooks
+from tillbook.sources.folders import reads_more_than
 from tillbook.sources.scratch import Workspace
-from tillbook.sources.store import Tables
+from tillbook.sources.store import FILE_BYTES, Tables
 
 _log = logging.getLogger(__name__)
 
@@ -32,6 +33,9 @@ LOADED = "loaded"
 # The records of what has gone into the fact table. They go with its lines, so that all of it can be loaded again.
 _LOAD_RECORDS = (FACT_MESSAGES_TABLE, CORRECTIONS_TABLE, LOAD_LOG_TABLE)
 _PREVIEWED = (FACT_TABLE, "mrr_monthly")
+# A smaller source is shuffled into one file a month. For a larger one, that shuffle would take several times the disk
+# space of the table itself, so each core writes a file a month from the lines that it reads.
+LARGE_SOURCE_BYTES = FILE_BYTES
 
 
 class RowCounts(NamedTuple):
@@ -61,7 +65,10 @@ def stored_contents(warehouse: Warehouse) -> DataFrame:
 
 
 def _replace_fact(tables: Tables, lines: DataFrame) -> None:
-    tables.replace(FACT_TABLE, lines.select(*FACT_COLUMNS).to(FACT_SCHEMA), BY_MONTH)
+    lines = lines.select(*FACT_COLUMNS).to(FACT_SCHEMA)
+    if large := reads_more_than(lines, LARGE_SOURCE_BYTES):
+        lines = lines.coalesce(tables.spark.sparkContext.defaultParallelism)
+    tables.replace(FACT_TABLE, lines, BY_MONTH, rebalance=not large)
     tables.forget(*_LOAD_RECORDS)
 
 

@@ -14,6 +14,7 @@ from tillbook.functions.money import money_sum
 from tillbook.functions.parsing import is_present, strip
 from tillbook.operators import cleaning
 from tillbook.operators.joins import splittable_join
+from tillbook.operators.lookups import broadcast_if_small
 from tillbook.operators.series import months_in
 from tillbook.plans.views import FACT_TABLE
 from tillbook.plans.warehouse import BY_MONTH, CORRECTIONS_TABLE, FACT_MESSAGES_TABLE, Warehouse
@@ -128,14 +129,15 @@ def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[date
         pending = latest.join(applied, outdated, "left_anti")
         if pending.isEmpty():
             return []
-        pending = tables.append(CORRECTIONS_TABLE, pending)
+        pending = broadcast_if_small(tables.append(CORRECTIONS_TABLE, pending))
 
         inserted = cleaning.clean_transactions(splittable_join(restated, pending, version, "left_semi"))
-        stored_invoices = tables.read(FACT_TABLE).select("invoice_no", "invoice_month").distinct()
-        removed = stored_invoices.join(pending, "invoice_no", "left_semi")
+        removed = splittable_join(tables.read(FACT_TABLE), pending, ["invoice_no"], "left_semi")
         months = months_in(removed.select("invoice_month").union(inserted.select("invoice_month")))
         kept = splittable_join(tables.read(FACT_TABLE, months), pending, ["invoice_no"], "left_anti")
-        tables.replace_partitions(FACT_TABLE, kept.unionByName(inserted, allowMissingColumns=True), BY_MONTH, months)
+        # The lines that stay are read month by month, so only the new ones have to be sorted into months.
+        merged = kept.unionByName(inserted.hint("rebalance", BY_MONTH), allowMissingColumns=True)
+        tables.replace_partitions(FACT_TABLE, merged, BY_MONTH, months, rebalance=False)
         return months
 
     return warehouse.run(merge)

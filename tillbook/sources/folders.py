@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Usage(NamedTuple):
@@ -15,6 +16,15 @@ class Usage(NamedTuple):
     size: int
 
 
+def reads_more_than(frame: DataFrame, size: int) -> bool:
+    """Whether the files behind ``frame`` hold more than ``size`` bytes."""
+    spark = frame.sparkSession
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    paths = (spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file)) for file in frame.inputFiles())
+    sizes = (path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+    return any(total > size for total in accumulate(sizes))
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk, reached with the session's Hadoop settings."""
 
