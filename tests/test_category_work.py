@@ -1,7 +1,9 @@
 """Learning categories moves each order line a fixed number of times, however wordy the products are."""
 
-from tests.support import assert_same_rows, effort, frame, rows
+from tests.support import assert_same_rows, effort, fact, frame, rows, sale
 from tillbook.models import categories
+from tillbook.operators import spreading
+from tillbook.sources.scratch import Workspace
 
 
 def test_words_are_counted_within_orders_without_shuffling_a_row_for_each(spark):
@@ -12,3 +14,20 @@ def test_words_are_counted_within_orders_without_shuffling_a_row_for_each(spark)
         lifts = rows(categories._word_lifts(frame(spark, words, "stock_code string, word string"), entries))
     assert_same_rows(lifts, {(word, round(2001 / 1001, 6)) for _, word in words})
     assert 0 < spent.shuffled_rows < 4 * 4000
+
+
+def test_orders_are_sized_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    lines = fact(spark, [sale(invoice=str(order), code=str(code)) for order in range(1000) for code in range(20)])
+    with effort(spark) as spent, Workspace(spark) as work:
+        assert rows(categories._order_entries(lines, work).groupBy("size").count()) == [(20, 20_000)]
+    assert 0 < spent.task_rows < 2000 and spent.shuffled_rows < 25_000
+
+
+def test_bulk_orders_are_sized_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr(categories, "_ORDINARY_ORDER", 3)
+    orders = ["AAAA", "AABCD", "AAB", "C"]
+    lines = fact(spark, [sale(invoice=order, code=code) for order in orders for code in [*order, "nan"]])
+    with Workspace(spark) as work:
+        entries = categories._order_entries(lines, work).select("invoice_no", "stock_code", "size")
+        assert_same_rows(entries, [*(("AABCD", code, 4) for code in "ABCD"), *(("AAB", code, 2) for code in "AB")])

@@ -33,11 +33,17 @@ _SAME_CATEGORY = 0.6
 _ORDINARY_ORDER = 2_000
 
 
-def _order_entries(lines: DataFrame) -> DataFrame:
+def _order_entries(lines: DataFrame, work: Workspace) -> DataFrame:
     """The distinct stock codes of every order that has several, each with that ``size``."""
-    entries = with_known_code(lines).select(*ORDER_KEY, "stock_code").distinct()
-    sizes = entries.groupBy(*ORDER_KEY).agg(F.count("*").alias("size"))
-    return splittable_join(entries, sizes.where(F.col("size") > 1), ORDER_KEY)
+    entries = with_known_code(lines).select(*ORDER_KEY, "stock_code")
+    bulk_orders = work.stage(entries.groupBy(*ORDER_KEY).count().where(F.col("count") > _ORDINARY_ORDER))
+    ordinary = spread(splittable_join(entries, bulk_orders, ORDER_KEY, "left_anti"), lines.count(), *ORDER_KEY)
+    sized = ordinary.distinct().withColumn("size", F.count("*").over(Window.partitionBy(*ORDER_KEY)))
+    if not bulk_orders.isEmpty():
+        bulk = splittable_join(entries, bulk_orders, ORDER_KEY, "left_semi").distinct()
+        sizes = bulk.groupBy(*ORDER_KEY).agg(F.count("*").alias("size"))
+        sized = sized.unionByName(splittable_join(bulk, sizes, ORDER_KEY))
+    return sized.where(F.col("size") > 1)
 
 
 def _product_words(products: DataFrame) -> DataFrame:
@@ -139,7 +145,7 @@ def _adopted_categories(placed: DataFrame, entries: DataFrame, work: Workspace)
 def categorise_products(lines: DataFrame, max_categories: int = 24, seed: int = 1) -> DataFrame:
     """Every stock code with its ``category`` and ``total_revenue``, learned from all words and all whole orders."""
     with Workspace(lines.sparkSession) as work:
-        products, entries = work.stage(catalogue(lines)), work.stage(_order_entries(lines))
+        products, entries = work.stage(catalogue(lines)), work.stage(_order_entries(lines, work))
         words = _product_words(products)
         ranges = work.stage(_ranges(words, entries))
         range_words = words.join(ranges, "stock_code").select("range", "word").distinct()
