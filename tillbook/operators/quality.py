@@ -10,10 +10,14 @@ from tillbook.operators.cleaning import is_cancellation, require_columns
 from tillbook.operators.joins import splittable_join
 from tillbook.operators.products import with_known_code
 from tillbook.operators.ranking import distribution, quantile
+from tillbook.operators.spreading import spread
 from tillbook.schema import FACT_COLUMNS, ORDER_KEY, SOURCE_COLUMNS
 from tillbook.sources.scratch import stage
 
 _REVENUE_TOLERANCE = 0.0001
+# A line with about this many copies is counted by many tasks. A sample of this share is enough to spot it.
+_MANY_COPIES = 2_000
+_SPOTTING_SHARE = 0.005
 
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
@@ -50,11 +54,26 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+    """Every different line with its exact number of ``copies``.
+
+    Most lines have none, so they are dealt out before they are counted. Only lines that would swamp a task are counted
+    where they are read. The sample just chooses between these two ways, which give the same counts.
+    """
+    lines = lines.select(*FACT_COLUMNS)
+    seen = lines.sample(_SPOTTING_SHARE, seed=1).groupBy(*FACT_COLUMNS).count()
+    common = stage(seen.where(F.col("count") >= _MANY_COPIES * _SPOTTING_SHARE))
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+
+    if common.isEmpty():
+        return counted(spread(lines, lines.count(), *FACT_COLUMNS))
+    rare, frequent = (splittable_join(lines, common, FACT_COLUMNS, how) for how in ("left_anti", "left_semi"))
+    return counted(spread(rare, lines.count(), *FACT_COLUMNS)).unionByName(counted(frequent))
 
 
 def fact_data_tests(lines: DataFrame) -> DataFrame:
-    """Ten data tests in one pass over the fact table, each with its number of failing lines."""
+    """Ten data tests in one aggregation of the fact table, each with its number of failing lines."""
     billed = F.col("quantity") * F.col("unit_price")
     failures = {
         "invoice_no_present": ~is_present(F.col("invoice_no")),
