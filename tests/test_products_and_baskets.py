@@ -5,8 +5,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.support import assert_same_rows, fact, frame, sale
-from tillbook.operators import baskets, products
+from tests.support import assert_same_rows, effort, fact, frame, rows, sale
+from tillbook.operators import baskets, products, spreading
 from tillbook.operators.components import connected_components
 
 
@@ -49,6 +49,17 @@ def test_pairs_are_exact_however_the_work_is_divided(spark, orders, min_orders,
     assert_same_rows(baskets.products_bought_together(order_lines(spark, orders), min_orders, limits), expected)
 
 
+def test_more_pairs_make_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10_000)
+    generator, catalogue = random.Random(2), [f"P{number:03}" for number in range(400)]
+    orders = [generator.sample(catalogue, 40) for _ in range(500)]
+    with effort(spark) as spent:
+        pairs = rows(baskets.products_bought_together(order_lines(spark, orders).coalesce(1), 14))
+    expected = [(*pair, count) for pair, count in sets_of(orders, 2).items() if count >= 14]
+    assert_same_rows([pair[:3] for pair in pairs], expected)
+    assert expected and 0 < spent.task_rows < 2000
+
+
 def test_frequent_sets_of_every_size_reach_both_thresholds(spark, orders):
     orders = [*orders[:150], *[list("UVWXYZ")] * 7, *[["nan", "U", "P00"]] * 43]
     expected = [

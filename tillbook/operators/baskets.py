@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import splittable_join
 from tillbook.operators.products import with_known_code
 from tillbook.operators.ranking import top_rows, with_position
+from tillbook.operators.spreading import spread
 from tillbook.schema import ORDER_KEY
 from tillbook.sources.dataset import use_all_cores
 from tillbook.sources.scratch import stage
 
+# So many pairs within stripes take about as much memory as one row of counts.
+_PAIRS_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class WorkLimits:
@@ -42,7 +46,7 @@ def order_baskets(lines: DataFrame, codes: DataFrame, sizes: DataFrame, basket_l
     """Each order's sorted ``items``, computed at once. A bulk order is cut by item into ``pieces``, a row each."""
     pieces = F.ceil(F.col("lines") / basket_lines).alias("pieces")
     bulk_orders = sizes.where(F.col("lines") > basket_lines).select(*ORDER_KEY, pieces)
-    entries = splittable_join(lines, codes.select("stock_code", "item"), ["stock_code"])
+    entries = splittable_join(lines, codes.select("stock_code", F.col("item").cast("int")), ["stock_code"])
     if bulk_orders.isEmpty():
         entries = entries.withColumn("pieces", F.lit(1))
     else:
@@ -60,9 +64,16 @@ def item_orders(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("orders"))
 
 
-def _stripes(baskets: DataFrame) -> DataFrame:
+def _pair_total(baskets: DataFrame) -> int:
+    """The number of pairs within the rows of ``baskets``."""
+    size = F.size("items").cast("bigint")
+    return baskets.agg(F.zeroifnull(F.sum(size * (size - 1)))).first()[0] // 2
+
+
+def _stripes(baskets: DataFrame, pair_total: int) -> DataFrame:
     """A *stripe* is one item of one order with its ``partners``, the more popular items of that order."""
-    placed = use_all_cores(baskets).select("*", F.posexplode("items").alias("place", "item")).where(F.col("place") > 0)
+    baskets = spread(baskets, pair_total // _PAIRS_PER_ROW, *ORDER_KEY)
+    placed = baskets.select("*", F.posexplode("items").alias("place", "item")).where(F.col("place") > 0)
     return placed.select(*ORDER_KEY, "item", F.slice("items", 1, F.col("place")).alias("partners"))
 
 
@@ -79,16 +90,17 @@ def _shard_counts(codes: DataFrame, shard_lines: int) -> Column:
     return F.when(F.col("item") <= best_sellers, F.ceil((lines or 0) / shard_lines / F.col("item"))).otherwise(1)
 
 
-def _count_partners(stripes: DataFrame, shards: Column) -> DataFrame:
+def _count_partners(stripes: DataFrame, shards: Column, pair_total: int) -> DataFrame:
     """The pairs that have as many stripes as their item has ``needed``.
 
     An item's stripes meet in one task, which counts its partners and drops the rare ones on the spot. Only
     the shards of a best seller pass on partial counts, and it has few partners more popular than itself.
+    The number of tasks follows ``pair_total``, since the counts take many times the memory of the stripes.
     """
     enough = F.col("order_count") >= F.col("needed")
+    sharded = stripes.select("item", "needed", "partners", F.pmod(F.xxhash64(*ORDER_KEY), shards).alias("shard"))
     return (
-        stripes.select("item", "needed", "partners", F.pmod(F.xxhash64(*ORDER_KEY), shards).alias("shard"))
-        .repartition("item", "shard")
+        spread(sharded, pair_total, "item", "shard")
         .withColumn("partner", F.explode("partners"))
         .groupBy("item", "shard", "needed", "partner")
         .agg(F.count("*").alias("order_count"))
@@ -113,12 +125,14 @@ def _count_with_bulk_orders(baskets: DataFrame, shards: Column, min_orders: int)
     largest_orders_first = [F.desc("pieces"), *map(F.asc, ORDER_KEY)]
     unread = stage(top_rows(entries, largest_orders_first, min_orders - 1, ["item"]).select(entry))
 
-    stripes = _stripes(baskets.where(F.col("pieces") == 1)).unionByName(
-        _bulk_stripes(entries.join(unread, entry, "left_anti"), bulk)
-    )
+    ordinary, read = baskets.where(F.col("pieces") == 1), entries.join(unread, entry, "left_anti")
+    sizes = bulk.groupBy(*ORDER_KEY).agg(F.sum(F.size("items")).alias("size"))
+    bulk_pairs = splittable_join(read, sizes, ORDER_KEY).agg(F.zeroifnull(F.sum(F.least("size", "item")))).first()[0]
+    ordinary_pairs = _pair_total(ordinary)
+    stripes = _stripes(ordinary, ordinary_pairs).unionByName(_bulk_stripes(read, bulk))
     needs = unread.groupBy("item").agg((min_orders - F.count("*")).alias("needed"))
     stripes = splittable_join(stripes, needs, ["item"], "left").fillna({"needed": min_orders})
-    found = stage(_count_partners(stripes, shards))
+    found = stage(_count_partners(stripes, shards, ordinary_pairs + bulk_pairs))
 
     held = entries.withColumnRenamed("item", "partner")
     in_unread = found.join(unread, "item").join(held, [*ORDER_KEY, "partner"], "left_semi")
@@ -140,7 +154,9 @@ def products_bought_together(lines: DataFrame, min_orders: int = 10, limits: Wor
     if order_total and most_lines > limits.basket_lines:
         pairs = _count_with_bulk_orders(baskets, shards, min_orders)
     else:
-        pairs = _count_partners(_stripes(baskets).withColumn("needed", F.lit(min_orders)), shards)
+        pair_total = _pair_total(baskets)
+        stripes = _stripes(baskets, pair_total).withColumn("needed", F.lit(min_orders))
+        pairs = _count_partners(stripes, shards, pair_total)
 
     named = codes.join(item_orders(baskets), "item").select("item", F.struct("stock_code", "orders"))
     for side, name in (("item", "one"), ("partner", "other")):
