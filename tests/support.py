@@ -116,10 +116,11 @@ def files_in(folder: Path) -> dict[Path, int]:
 
 @dataclass
 class Effort:
-    """What the Spark jobs of a block took: the rows that they shuffled, and the most that one task received."""
+    """What the Spark jobs of a block took in all, and the most rows and working memory that one task had."""
 
     shuffled_rows: int = 0
     task_rows: int = 0
+    task_bytes: int = 0
 
 
 @contextmanager
@@ -143,6 +144,7 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
             if metrics := json.loads(event).get("Task Metrics"):
                 measured.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 measured.task_rows = max(measured.task_rows, metrics["Shuffle Read Metrics"]["Total Records Read"])
+                measured.task_bytes = max(measured.task_bytes, metrics["Peak Execution Memory"])
 
 
 class CellXml(str):

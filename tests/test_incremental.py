@@ -10,6 +10,7 @@ from tillbook.plans import build, incremental, summaries
 from tillbook.plans.views import FACT_TABLE
 from tillbook.plans.warehouse import SKETCH_TABLE, SUMMARY_TABLE
 from tillbook.schema import CORRECTION_SCHEMA, EXPORT_SCHEMA, FEED_SCHEMA
+from tillbook.sources import store
 
 JAN, FEB, MAR, APR = (month(f"2025-0{number}") for number in range(1, 5))
 
@@ -136,6 +137,41 @@ def test_compacting_the_fact_table_touches_only_months_with_several_files(spark,
     assert warehouse.current().version == version
 
 
+def test_compaction_neither_shuffles_nor_sorts_lines(spark, warehouse):
+    feed = [message(1), message(2), message(3, time="2025-03-01", country=None)]
+    incremental.append_feed(frame(spark, feed, FEED_SCHEMA), warehouse)
+    before = rows(incremental.fact_with_messages(warehouse))
+    with effort(spark) as spent:
+        assert incremental.compact(warehouse, max_folders=1)[FACT_TABLE] == 4
+    assert spent.shuffled_rows == spent.task_bytes == 0
+    assert [len(files_of(warehouse, FACT_TABLE, one)) for one in (JAN, FEB, MAR)] == [1, 1, 1]
+    assert_same_rows(incremental.fact_with_messages(warehouse), before)
+
+
+@pytest.mark.parametrize("partition_by", ["shelf", None])
+def test_compaction_keeps_null_odd_and_repeated_rows(spark, warehouse, partition_by):
+    items = [(None, 1), ("a/b=c: 5%", None), ("plain", 2), ("plain", 2)]
+    with warehouse.update() as tables:
+        for load in (items, [], items):
+            tables.append("items", spark.createDataFrame(load, "shelf string, item int"), partition_by)
+    assert incremental.compact(warehouse, max_folders=1)["items"]
+    stored = warehouse.current().read("items")
+    assert len(stored.inputFiles()) == (3 if partition_by else 1)
+    assert_same_rows(stored, items * 2)
+
+
+def test_a_large_month_is_rewritten_as_several_files(spark, warehouse, monkeypatch):
+    for number in range(3):
+        incremental.append_feed(frame(spark, [message(number)], FEED_SCHEMA), warehouse)
+    before = rows(warehouse.fact())
+    with warehouse.update() as tables:
+        january = tables.folders(FACT_TABLE)[str(JAN)]
+        monkeypatch.setattr(store, "FILE_BYTES", tables.usage(*january).size // 2)
+        tables.rewrite(FACT_TABLE, {str(JAN): january})
+    assert len(files_of(warehouse, FACT_TABLE, JAN)) == 2
+    assert_same_rows(warehouse.fact(), before)
+
+
 def test_stored_retention_follows_a_change_into_the_next_month(spark, warehouse):
     summaries.RETENTION.refresh(warehouse)
     incremental.append_feed(frame(spark, [message(1, customer=2)], FEED_SCHEMA), warehouse)

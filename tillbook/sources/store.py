Compact partitions without a shuffle or a sort in run_live_warehouse

Symptom: run_live_warehouse spills to disk while it merges the small files of a large fact table.
Evidence: Compaction hashed whole months into tasks and sorted them by month again. On 0.08 GB that step shuffled 198 MB and had the query's largest task, 101 MB, which grows with the size of a month.
Fix: Copy each partition with a write of its own, several side by side, still a file for each 128 MB. Rows only pass through the tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1009 -> 801 s, shuffle 6.66 -> 1.70 GB, spill 0.89 -> 0.00 GB, read 10.65 -> 10.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 805 -> 201 MB; at 6 GB of input CPU 2557 -> 2368 s, shuffle 12.04 -> 7.51 GB, spill 1.51 -> 0.00 GB, read 51.17 -> 46.63 GB, longest task 55 -> 57 s, peak JVM execution memory of a task 2684 -> 436 MB; with hot keys, at 1 GB of input CPU 1019 -> 829 s, shuffle 6.69 -> 1.72 GB, spill 0.89 -> 0.00 GB, read 10.71 -> 10.76 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 805 -> 268 MB.

@@ -17,10 +17,12 @@ import logging
 import math
 import uuid
 from collections.abc import Callable, Container, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext, suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -165,13 +167,38 @@ class Tables:
         if not folders:
             return
         entry, merged = self.entries[name], [folder for own in folders.values() for folder in own]
-        rows = tidy(self._scan(name, merged))
-        if entry.sorted_by is None:
-            files = {key: max(1, self.usage(*own).size // FILE_BYTES) for key, own in folders.items()}
-            partition = F.col(entry.partition_by).cast("string") if entry.partition_by else F.lit(_WHOLE_TABLE)
-            own_files = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[partition]
-            rows = rows.repartition(sum(files.values()), partition, F.pmod(F.xxhash64(F.struct(*rows)), own_files))
-        self._write(name, entry, rows, replaced=set(merged))
+        if entry.sorted_by:
+            self._write(name, entry, tidy(self._scan(name, merged)), replaced=set(merged))
+        else:
+            self._record(name, entry, self._copy_partitions(name, folders, tidy), replaced=set(merged))
+
+    def _copy_partitions(
+        self, name: str, folders: Mapping[str, list[str]], tidy: Callable[[DataFrame], DataFrame]
+    ) -> dict[str, str]:
+        """Copy the ``folders`` of each partition into one new folder, and return the new folder of each partition.
+
+        One write for all partitions would have to shuffle and sort rows that are stored apart already. With a write
+        for each, side by side, the rows only pass through the tasks.
+        """
+        write, column = self._new_folder(name), self.entries[name].partition_by
+
+        def copy(partition: str) -> str:
+            rows, target = tidy(self._scan(name, folders[partition])), write
+            if column:
+                rows, target = rows.drop(column), f"{write}/{column}={partition}"
+            files = max(1, self.usage(*folders[partition]).size // FILE_BYTES)
+            rows.coalesce(files).write.parquet(self._root / target)
+            return target
+
+        with ThreadPoolExecutor(self.spark.sparkContext.defaultParallelism) as pool:
+            copies = {key: pool.submit(inheritable_thread_target(self.spark)(copy), key) for key in folders}
+            try:
+                return {key: copied.result() for key, copied in copies.items()}
+            finally:
+                pool.shutdown(cancel_futures=True)
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/write=v{self.version}-{uuid.uuid4().hex[:12]}"
 
     def _folders_of(self, name: str, partitions: Iterable) -> list[str]:
         return [folder for key in sorted(set(map(str, partitions))) for folder in self.folders(name).get(key, ())]
@@ -201,7 +228,7 @@ class Tables:
         self, name: str, entry: TableEntry, rows: DataFrame, replaced: Container[str], unsorted: bool = False
     ) -> dict[str, str]:
         """Store ``rows`` in place of the ``replaced`` folders, and return the new folder of each partition."""
-        folder = f"{name}/write=v{self.version}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(name)
         partitioning, writer = [entry.partition_by] if entry.partition_by else [], rows.write
         if entry.sorted_by:
             order = [*partitioning, entry.sorted_by]
@@ -216,11 +243,14 @@ class Tables:
             prefix = f"{entry.partition_by}="
             children = (child for child in self._root.names_in(folder) if child.startswith(prefix))
             written = {child.removeprefix(prefix): f"{folder}/{child}" for child in children}
+        self._record(name, entry, written, replaced)
+        return written
+
+    def _record(self, name: str, entry: TableEntry, written: Mapping[str, str], replaced: Container[str]) -> None:
         folders = {key: [old for old in stored if old not in replaced] for key, stored in entry.folders.items()}
         for key, new in written.items():
             folders.setdefault(key, []).append(new)
         self.entries[name] = replace(entry, folders={key: own for key, own in folders.items() if own})
-        return written
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema = self.schema(name)
