@@ -118,6 +118,7 @@ def files_in(folder: Path) -> dict[Path, int]:
 class Effort:
     """What the Spark jobs of a block took in all, and the most rows and working memory that one task had."""
 
+    rows_read: int = 0
     shuffled_rows: int = 0
     task_rows: int = 0
     task_bytes: int = 0
@@ -142,6 +143,7 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
             log.stop()
         for event in Path(folder, "events").read_bytes().splitlines():
             if metrics := json.loads(event).get("Task Metrics"):
+                measured.rows_read += metrics["Input Metrics"]["Records Read"]
                 measured.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 measured.task_rows = max(measured.task_rows, metrics["Shuffle Read Metrics"]["Total Records Read"])
                 measured.task_bytes = max(measured.task_bytes, metrics["Peak Execution Memory"])

@@ -4,13 +4,14 @@ import pytest
 
 from tests.samples import SMALL_EXPORT
 from tests.support import assert_same_rows, correction, effort, fact, frame, message, month, rows, sale
+from tillbook.operators.cleaning import clean_messages
 from tillbook.operators.estimates import market_sketches
 from tillbook.operators.retention import retention_counts
-from tillbook.plans import build, incremental, summaries
+from tillbook.plans import build, incremental, queries, summaries
 from tillbook.plans.views import FACT_TABLE
 from tillbook.plans.warehouse import SKETCH_TABLE, SUMMARY_TABLE
-from tillbook.schema import CORRECTION_SCHEMA, EXPORT_SCHEMA, FEED_SCHEMA
-from tillbook.sources import store
+from tillbook.schema import CORRECTION_SCHEMA, EXPORT_SCHEMA, FACT_SCHEMA, FEED_SCHEMA
+from tillbook.sources import dataset, store
 
 JAN, FEB, MAR, APR = (month(f"2025-0{number}") for number in range(1, 5))
 
@@ -202,3 +203,49 @@ def test_a_large_source_is_stored_by_month_without_a_shuffle(spark, warehouse, t
     assert spent.shuffled_rows == 0 and len(files_of(warehouse, FACT_TABLE, FEB)) <= cores
     assert_same_rows(warehouse.fact(), sales)
     assert_same_rows(warehouse.current().read(FACT_TABLE, [FEB]), sales[1::3])
+
+
+def test_a_month_that_only_gains_corrected_lines_keeps_its_files(warehouse):
+    summaries.refresh_revenue_summary(warehouse)
+    untouched = files_of(warehouse, FACT_TABLE, MAR)
+    moved = correction("2025-05-01", invoice="1", time="2025-03-01", price=7.0, country=None)
+    assert merge(warehouse, moved, moved, correction("2025-05-01", invoice=None, time="2025-02-01")) == [JAN, MAR]
+    assert untouched < files_of(warehouse, FACT_TABLE, MAR)
+    assert_same_rows(warehouse.fact(), [*HISTORY[2:], *[sale("2025-03-01", 7, country="nan")] * 2])
+    assert summaries.refresh_revenue_summary(warehouse) == [JAN, MAR]
+
+    assert merge(warehouse, correction("2025-05-01", invoice="unknown", time="2025-02-01")) == [FEB]
+    assert merge(warehouse, correction("2025-05-01", invoice="void", quantity=0.0)) == []
+    assert summaries.refresh_revenue_summary(warehouse) == [FEB]
+
+
+@pytest.mark.parametrize("large_source_bytes", [build.LARGE_SOURCE_BYTES, 1])
+@pytest.mark.parametrize("lines, valid", [(SMALL_EXPORT * 2, 20), ([(None,) * 8], 0), ([], 0)])
+def test_a_rebuild_counts_rows_as_it_writes(spark, warehouse, tmp_path, monkeypatch, large_source_bytes, lines, valid):
+    monkeypatch.setattr(build, "LARGE_SOURCE_BYTES", large_source_bytes)
+    source = str(tmp_path / "export")
+    frame(spark, lines, EXPORT_SCHEMA).write.parquet(source)
+    with effort(spark) as spent:
+        assert build.full_refresh(spark.read.parquet(source), warehouse) == (len(lines), valid)
+    assert spent.rows_read == 2 * len(lines)
+
+    incremental.append_feed(frame(spark, [message(1)], FEED_SCHEMA), warehouse)
+    assert build.stored_row_counts(warehouse) == (len(lines), valid + 1)
+
+
+def test_loads_around_a_rebuild_read_the_feed_once(spark, tmp_path):
+    count = 1000
+    inputs = {
+        "transaction_history": ([], FACT_SCHEMA),
+        "invoice_feed": ([message(number, country=None) for number in range(count)] * 2, FEED_SCHEMA),
+        "invoice_corrections": ([], CORRECTION_SCHEMA),
+        "raw_invoice_lines": ([], EXPORT_SCHEMA),
+    }
+    for table, (content, columns) in inputs.items():
+        frame(spark, content, columns).write.parquet(dataset.table_path(tmp_path, table))
+    with effort(spark) as spent:
+        stages = queries.refresh_after_feed(spark, str(tmp_path))
+    assert_same_rows(stages, [(stage, JAN, count, 10.0 * count) for stage in (1, 3, 4)])
+    feed_rows, ledger_rows = 2 * count, count
+    assert spent.rows_read < 1.5 * feed_rows + ledger_rows
+    assert not clean_messages(dataset.feed(spark, str(tmp_path))).storageLevel.useMemory

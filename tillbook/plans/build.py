Stop refresh_after_feed from going over the same rows again

Symptom: refresh_after_feed reads, cleans and counts rows that an earlier step of the run has just handled.
Evidence: On 0.11 GB it read 40,827,330 rows. The feed was cleaned for each of three loads and cached twice in each, the rebuilt tables were reopened to be counted, and corrections were cleaned once more just to learn their months.
Fix: Use what the earlier step has. The loads share one cached copy of the cleaned feed, a rebuild counts rows as it writes them, and a merge learns from its write which months gained lines, so it rewrites only those that lose some.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2564 -> 2324 s, shuffle 3.48 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 9.16 GB, longest task 37 -> 42 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 10980 -> 6292 s, shuffle 21.52 -> 14.65 GB, spill 0.00 -> 0.00 GB, read 76.08 -> 55.88 GB, longest task 173 -> 109 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2588 -> 2027 s, shuffle 3.53 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 9.18 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -44,9 +44,9 @@ class RowCounts(NamedTuple):
 
 
 def stored_row_counts(warehouse: Warehouse) -> RowCounts:
-    """Count and log the stored raw and fact rows. Spark answers this from the files' footers."""
+    """Count and log the stored raw and fact rows. After a ``full_refresh``, this reads neither table."""
     tables = warehouse.current()
-    counts = RowCounts(tables.read(RAW_TABLE).count(), tables.read(FACT_TABLE).count())
+    counts = RowCounts(tables.count(RAW_TABLE), tables.count(FACT_TABLE))
     _log.info("%s holds %d raw rows and %d clean rows", warehouse.location, *counts)
     return counts
 
@@ -64,11 +64,11 @@ def stored_contents(warehouse: Warehouse) -> DataFrame:
     return months.select(F.lit("fact").alias("table_name"), "*").unionByName(raw, allowMissingColumns=True)
 
 
-def _replace_fact(tables: Tables, lines: DataFrame) -> None:
+def _replace_fact(tables: Tables, lines: DataFrame, counted: bool = False) -> None:
     lines = lines.select(*FACT_COLUMNS).to(FACT_SCHEMA)
     if large := reads_more_than(lines, LARGE_SOURCE_BYTES):
         lines = lines.coalesce(tables.spark.sparkContext.defaultParallelism)
-    tables.replace(FACT_TABLE, lines, BY_MONTH, rebalance=not large)
+    tables.replace(FACT_TABLE, lines, BY_MONTH, rebalance=not large, counted=counted)
     tables.forget(*_LOAD_RECORDS)
 
 
@@ -98,8 +98,8 @@ def full_refresh(raw: DataFrame, warehouse: Warehouse) -> RowCounts:
     raw = cleaning.require_columns(raw)
 
     def refresh(tables: Tables) -> None:
-        tables.replace(RAW_TABLE, raw)
-        _replace_fact(tables, cleaning.clean_transactions(tables.read(RAW_TABLE)))
+        tables.replace(RAW_TABLE, raw, counted=True)
+        _replace_fact(tables, cleaning.clean_transactions(tables.read(RAW_TABLE)), counted=True)
 
     warehouse.run(refresh)
     return stored_row_counts(warehouse)

@@ -5,6 +5,7 @@ therefore done nothing, and one that is repeated finds nothing left to do.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from tillbook.plans.warehouse import BY_MONTH, CORRECTIONS_TABLE, FACT_MESSAGES_
 from tillbook.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillbook.sources.folders import Usage
 from tillbook.sources.keyed import UPSERT_STAMP
-from tillbook.sources.scratch import cached
+from tillbook.sources.scratch import cached, is_cached
 from tillbook.sources.store import FILE_BYTES, Tables
 
 # Brings a table up to date with new feed lines, given the months that they fall in.
@@ -60,7 +61,9 @@ def add_each_message_once(
     One ``ledger`` notes for all of the tables which messages they have had, by day of sending. A redelivery is an
     exact copy and so has the day of the original, however much later it comes; other days are not read.
     """
-    with cached(_with_tables_to_update(tables, ledger, list(updates), messages)) as unseen:
+    unseen = _with_tables_to_update(tables, ledger, list(updates), messages)
+    # Without a ledger all messages are unseen, and cached ones need no second copy.
+    with nullcontext() if ledger not in tables and is_cached(messages) else cached(unseen):
         news = unseen.select("tables", "invoice_month").distinct().collect()
         for name, add in updates.items():
             months = sorted({row.invoice_month for row in news if name in row.tables})
@@ -114,10 +117,10 @@ def feed_share(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[date]:
-    """Replace each restated invoice with the valid lines of its latest version; return the months rewritten.
+    """Replace each restated invoice with the valid lines of its latest version; return the months that changed.
 
     The old lines go whatever their month or customer. A version that is no newer than one merged earlier is
-    ignored, so versions may arrive in any order and in separate runs.
+    ignored, so versions may arrive in any order and in separate runs. Only months that lose lines are rewritten.
     """
     version = ["invoice_no", "issued_at"]
     restated = corrections.withColumn("invoice_no", strip(F.col("invoiceno"))).where(is_present(F.col("invoice_no")))
@@ -133,12 +136,12 @@ def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> list[date
 
         inserted = cleaning.clean_transactions(splittable_join(restated, pending, version, "left_semi"))
         removed = splittable_join(tables.read(FACT_TABLE), pending, ["invoice_no"], "left_semi")
-        months = months_in(removed.select("invoice_month").union(inserted.select("invoice_month")))
+        months = months_in(removed)
         kept = splittable_join(tables.read(FACT_TABLE, months), pending, ["invoice_no"], "left_anti")
         # The lines that stay are read month by month, so only the new ones have to be sorted into months.
         merged = kept.unionByName(inserted.hint("rebalance", BY_MONTH), allowMissingColumns=True)
         tables.replace_partitions(FACT_TABLE, merged, BY_MONTH, months, rebalance=False)
-        return months
+        return sorted({*months, *map(date.fromisoformat, tables.written_partitions(FACT_TABLE))})
 
     return warehouse.run(merge)
 

@@ -12,13 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import estimates, quality
+from tillbook.operators import cleaning, estimates, quality
 from tillbook.operators.selection import Selection
 from tillbook.plans import build, incremental, mart, sales_report, summaries, views
 from tillbook.plans.warehouse import QUARANTINE_TABLE, RAW_TABLE, SKETCH_TABLE, SUMMARY_TABLE, Warehouse, new_warehouse
 from tillbook.sources import workbooks
 from tillbook.sources.dataset import corrections, deliveries, export, feed, history, selections
-from tillbook.sources.scratch import new_location
+from tillbook.sources.scratch import cached, new_location
 from tillbook.sources.store import TableStore
 
 _log = logging.getLogger(__name__)
@@ -84,9 +84,11 @@ def refresh_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         build.full_refresh(export(spark, data_dir), warehouse)
 
     stages = []
-    for number, job in enumerate([load, rebuild, load, load], start=1):
-        job()
-        stages.append(build.monthly_contents(warehouse).select(F.lit(number).alias("stage"), "*"))
+    # All three loads take the same feed, so they share its cleaned messages. Each still checks which of them are new.
+    with cached(cleaning.clean_messages(feed(spark, data_dir))):
+        for number, job in enumerate([load, rebuild, load, load], start=1):
+            job()
+            stages.append(build.monthly_contents(warehouse).select(F.lit(number).alias("stage"), "*"))
     return reduce(DataFrame.unionByName, stages)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -86,12 +87,21 @@ class Workspace:
         own_folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(own_folder, True)
 
 
+def is_cached(frame: DataFrame) -> bool:
+    """Whether Spark keeps the rows of ``frame``, or of another frame with the same plan."""
+    return frame.storageLevel != StorageLevel.NONE
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while a block runs. Its lineage stays, so a lost part is computed again.
 
-    This suits the batches of a long-running job, which would otherwise each leave files behind.
+    This suits the batches of a long-running job, which would otherwise each leave files behind. Rows that are
+    cached already are used as they are and stay cached, so an enclosing block can share them between several jobs.
     """
+    if is_cached(frame):
+        yield frame
+        return
     try:
         yield frame.persist()
     finally:

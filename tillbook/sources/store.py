@@ -23,7 +23,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,7 @@ class TableEntry:
 
     ``written_in`` is the update that last changed its rows, ``changed_in`` the same for each partition, and
     ``replaced_in`` the update that last started it afresh. Merging files changes only ``folders``.
+    ``row_count`` is known from a counted ``replace`` until the rows next change.
     """
 
     schema: dict
@@ -69,6 +70,7 @@ class TableEntry:
     changed_in: dict[str, int] = field(default_factory=dict)
     replaced_in: int = 0
     sorted_by: str | None = None
+    row_count: int | None = None
 
 
 class Tables:
@@ -100,10 +102,23 @@ class Tables:
             return self._empty(if_absent)
         return self._scan(name, self._folders_of(name, self.folders(name) if partitions is None else partitions))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, *, rebalance: bool = True) -> None:
-        """Make ``rows`` the whole table."""
+    def count(self, name: str) -> int:
+        """The number of rows in a table, which is read only if they were not counted as they were written."""
+        known = self.entries[name].row_count if name in self else None
+        return self.read(name).count() if known is None else known
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        *,
+        rebalance: bool = True,
+        counted: bool = False,
+    ) -> None:
+        """Make ``rows`` the whole table. If they are ``counted`` on the way, ``count`` need not read them again."""
         self.forget(name)
-        self._add(name, rows, partition_by, rebalance=rebalance)
+        self._add(name, rows, partition_by, rebalance=rebalance, counted=counted)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str | None, partitions: Iterable, *, rebalance: bool = True
@@ -133,6 +148,10 @@ class Tables:
         for name in names:
             self.entries.pop(name, None)
 
+    def written_partitions(self, name: str) -> list[str]:
+        """The partitions of a table that the update in progress has written rows to."""
+        return [partition for partition, version in self.entries[name].changed_in.items() if version == self.version]
+
     def fragmented(self, name: str, max_folders: int) -> list[str]:
         """The partitions of a table that appends have spread over more than ``max_folders`` folders."""
         return [partition for partition, folders in self.folders(name).items() if len(folders) > max_folders]
@@ -211,6 +230,7 @@ class Tables:
         replaced: Container[str] = (),
         sorted_by: str | None = None,
         rebalance: bool = True,
+        counted: bool = False,
     ) -> list[str]:
         fresh = TableEntry({}, partition_by, {}, 0, replaced_in=self.version if name in self._forgotten else 0)
         schema = self._widened_schema(name, rows.schema).jsonValue()
@@ -218,10 +238,15 @@ class Tables:
         if partition_by and rebalance and not sorted_by:
             # Rebalancing gives a small partition one file, and splits a large one over as many tasks as it needs.
             rows = rows.hint("rebalance", partition_by)
+        tally = Observation()
+        if counted:
+            # This comes after the shuffle, because only in the last stage does Spark count a repeated task once.
+            rows = rows.observe(tally, F.count("*").alias("rows"))
         written = self._write(name, entry, rows, replaced, unsorted=not rebalance)
         changed_in = {key: entry.changed_in.get(key, 0) for key in self.folders(name)}
         changed_in |= dict.fromkeys(written, self.version)
-        self.entries[name] = replace(self.entries[name], changed_in=changed_in)
+        row_count = tally.get["rows"] if counted else None
+        self.entries[name] = replace(self.entries[name], changed_in=changed_in, row_count=row_count)
         return list(written.values())
 
     def _write(
