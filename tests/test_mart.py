@@ -48,3 +48,30 @@ def test_lines_of_common_members_get_keys_without_a_shuffle(spark, tmp_path, set
         stored = rows(mart.sales_with_dimensions(store).select(*FACT_COLUMNS))
     assert_same_rows(stored, sales)
     assert 0 < spent.shuffled_rows < 1.5 * len(sales)
+
+
+def test_a_load_reads_its_lines_once_for_all_members_and_once_for_the_sales(spark, tmp_path):
+    sales, source = [sale(customer=number % 3) for number in range(5000)], str(tmp_path / "lines")
+    fact(spark, sales).write.parquet(source)
+    with effort(spark) as spent:
+        mart.load_history(spark.read.parquet(source), TableStore(spark, tmp_path / "mart"))
+    assert 2 * len(sales) <= spent.rows_read < 2.5 * len(sales)
+
+
+def test_null_and_repeated_members_count_once_and_only_in_their_own_dimension(spark, tmp_path):
+    blank = sale(customer=2, code=None, description=None, country=None)
+    sales, store = [blank, blank, sale(description=None, country="nan"), sale(country="")], TableStore(spark, tmp_path)
+    mart.load_history(fact(spark, sales), store)
+    tables = store.current()
+    assert_same_rows(tables.read("dim_product"), [(1, None, None), (2, "A", None), (3, "A", "MUG")])
+    assert_same_rows(tables.read("dim_customer"), [(1, 1), (2, 2)])
+    assert_same_rows(tables.read("dim_country"), [(1, None), (2, ""), (3, "nan")])
+    assert_same_rows(tables.read(mart.DATE_TABLE).select("date_key"), [(20240115,)])
+    assert_same_rows(mart.sales_with_dimensions(store).select(*FACT_COLUMNS), sales)
+
+
+def test_no_lines_give_no_members(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    mart.load_history(fact(spark, []), store)
+    tables = store.current()
+    assert [tables.read(name).count() for name in tables.entries] == [0] * 5

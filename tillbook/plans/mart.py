Find the members of all dimensions in one pass in build_star_schema

Symptom: build_star_schema reads the lines of each load five times, once for each dimension and once for the sales.
Evidence: On 0.08 GB, with 5,000,000 history lines, it read 32,213,383 rows, 20,000,000 of them in the four scans for distinct members.
Fix: One aggregation with grouping sets finds the products, customers, countries and dates together, and each dimension takes its members from that result. Keys are numbered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1436 -> 1206 s, shuffle 2.38 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 5.12 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6997 -> 6348 s, shuffle 27.06 -> 27.41 GB, spill 0.00 -> 0.00 GB, read 80.18 -> 51.78 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1815 -> 1912 s, shuffle 3.53 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 13.34 -> 8.83 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,9 +3,11 @@
 Each load is one update of the mart, so a load that stops leaves neither members nor sales behind.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +36,9 @@ class Dimension:
     key: str
     columns: tuple[str, ...]
 
-    def add_members(self, tables: Tables, lines: DataFrame) -> None:
-        members, taken = lines.select(*self.columns).distinct(), 0
+    def add_members(self, tables: Tables, members: DataFrame) -> None:
+        """Number and store those of the distinct ``members`` that the table lacks."""
+        taken = 0
         if self.table in tables:
             stored = tables.read(self.table)
             members, taken = splittable_join(members, stored, self.columns, "left_anti"), stored.count()
@@ -54,8 +57,20 @@ def _date_key(time: str) -> Column:
     return (F.year(time).cast("bigint") * 10_000 + F.month(time) * 100 + F.day(time)).alias("date_key")
 
 
-def _add_dates(tables: Tables, lines: DataFrame) -> None:
-    days = lines.select(F.col("invoice_timestamp").cast("date").alias("date")).distinct()
+@contextmanager
+def _distinct_members(lines: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The members that occur on ``lines`` for each dimension table, all from one pass over the lines."""
+    columns = {dimension.table: dimension.columns for dimension in DIMENSIONS} | {DATE_TABLE: ("date",)}
+    dated = lines.withColumn("date", F.col("invoice_timestamp").cast("date"))
+    groups = dated.groupingSets(list(columns.values()), *chain(*columns.values()))
+    # Null is a value, so only ``grouping`` can tell which dimension a row belongs to.
+    owner = F.coalesce(*(F.when(F.grouping(own[0]) == 0, table) for table, own in columns.items()))
+    with cached(groups.agg(owner.alias("owner"))) as members:
+        yield {table: members.where(F.col("owner") == table).select(*own) for table, own in columns.items()}
+
+
+def _add_dates(tables: Tables, days: DataFrame) -> None:
+    """Store those of the distinct ``days`` that are new. At 365 rows a year, one file holds them."""
     days = days.select(
         _date_key("date"),
         "date",
@@ -64,15 +79,18 @@ def _add_dates(tables: Tables, lines: DataFrame) -> None:
         F.quarter("date").alias("quarter"),
         F.year("date").alias("year"),
     )
-    tables.append(DATE_TABLE, days.join(tables.read(DATE_TABLE, if_absent=days.schema), "date_key", "left_anti"))
+    new_days = days.join(tables.read(DATE_TABLE, if_absent=days.schema), "date_key", "left_anti")
+    tables.append(DATE_TABLE, new_days.repartition(1))
 
 
 def _add_sales(tables: Tables, lines: DataFrame, months: Sequence[date] = ()) -> None:
     """Lines get their keys where they are read, except those of the rarer members of a very large dimension."""
-    _add_dates(tables, lines)
+    with _distinct_members(lines) as members:
+        _add_dates(tables, members[DATE_TABLE])
+        for dimension in DIMENSIONS:
+            dimension.add_members(tables, members[dimension.table])
     sales = lines.select(*FACT_COLUMNS, _date_key("invoice_timestamp"))
     for dimension in DIMENSIONS:
-        dimension.add_members(tables, lines)
         sales = look_up(sales, tables.read(dimension.table), dimension.columns, lines).drop(*dimension.columns)
     tables.append(SALES_TABLE, sales, BY_MONTH)
 
